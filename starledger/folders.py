@@ -46,8 +46,9 @@ class Location:
         """Create this file without content; fails if it is there already."""
         self._system.create(self._hadoop_path, False).close()
 
-    def modified_millis(self) -> int:
-        return self._system.getFileStatus(self._hadoop_path).getModificationTime()
+    def move_to(self, destination: Location) -> None:
+        if not self._system.rename(self._hadoop_path, destination._hadoop_path):
+            raise OSError(f"cannot move {self.path} to {destination.path}")
 
     def set_modified_millis(self, millis: int) -> None:
         self._system.setTimes(self._hadoop_path, millis, -1)

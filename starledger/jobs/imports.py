@@ -17,6 +17,7 @@ from starledger.schemas import DATE, RATING, REJECTED_MESSAGE, REVIEW, record, r
 from starledger.session import cached
 from starledger.sinks.lake import LakeTable, MonthlyTable
 from starledger.sinks.quarantine import write_quarantine
+from starledger.sources.ratings import read_lines
 from starledger.sources.topics import open_topic
 
 log = logging.getLogger(__name__)
@@ -29,8 +30,7 @@ def publish_file(spark: SparkSession, file: str, destination: str) -> None:
 
     ``destination`` is a Kafka address or a folder. Consumers set their own pace with a batch limit.
     """
-    topic = open_topic(destination)
-    topic.publish(spark.read.text(file).withColumnRenamed("value", "raw_line"))
+    open_topic(destination).publish(read_lines(spark, file))
     log.info("published %s to %s", file, destination)
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from starledger.analytics.monthly import current_averages, review_averages
+from starledger.functions.times import review_month
 from starledger.jobs.loading import staged_batches
+from starledger.operators.merge import fold_onto
 from starledger.operators.products import latest_records, refresh_product_fields
-from starledger.operators.reviews import dated_stage
+from starledger.operators.reviews import NEWEST_REVIEW_RULE, dated_stage
 from starledger.schemas import MONTHLY_SUMMARY, REVIEW, record
 from starledger.sinks.averages import LiveAverages
 from starledger.sinks.lake import KeyedTable, LakeTable, MonthlyTable
@@ -18,10 +21,14 @@ from starledger.sinks.lake import KeyedTable, LakeTable, MonthlyTable
 REFRESHED_REVIEW = record(REVIEW, refreshed=BooleanType())
 
 
-def compact_log(table: KeyedTable, staged: DataFrame, log_name: str) -> None:
-    """Fold a log of staged reviews into a new version of ``table``, under the table's own rule."""
-    table.upsert(dated_stage(staged), log_name, arrival="stage_no")
-    table.compact()
+def compact_log(table: KeyedTable, staged: DataFrame) -> None:
+    """Fold a log of staged reviews into a new version of ``table``, partitioned by month.
+
+    The newest review of an id wins, so replaying an old log never moves a review back in time.
+    Readers see the old version until the new one is complete. Nothing else may write meanwhile.
+    """
+    merged = fold_onto(table.read(), dated_stage(staged), NEWEST_REVIEW_RULE, F.col("stage_no"))
+    table.replace(merged.select("*", review_month()), partition_by=["review_month"])
 
 
 def refresh_metadata(reviews: DataFrame, metadata: DataFrame, output: str) -> LakeTable:

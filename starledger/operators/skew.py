@@ -140,5 +140,6 @@ class JoinSide:
 
     def join(self, values: DataFrame) -> DataFrame:
         """The rows whose key is in ``values``, with its columns; it has one row per key."""
-        replicated = self._hot.replicate(values).hint("merge")
+        typed = with_key_types(values, self.rows, self._hot.keys)
+        replicated = self._hot.replicate(typed).hint("merge")
         return self.rows.join(replicated, self._hot.salted_keys).drop(SALT)

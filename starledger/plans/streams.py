@@ -159,4 +159,4 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with at least ten good messages in a sliding five-minute window."""
     work, run = _job(spark, "trending")
     activity = monitoring.record_activity(_archive(spark, data_dir), f"{work}/activity", run)
-    return monitoring.trending(activity.read())
+    return monitoring.trending(activity)

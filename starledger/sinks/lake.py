@@ -58,6 +58,13 @@ class LakeTable:
         self._markers = Location(spark, f"{self.path}/commits")
         self._own_folders: dict[Commit, OwnFolder] = {}
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> LakeTable:
+        """An existing table without a key, with the schema of its latest files."""
+        table = LakeTable(spark, path, StructType())
+        table.schema = table._stored_schema() or table.schema
+        return table
+
     def exists(self) -> bool:
         return self._markers.exists()
 
@@ -65,11 +72,8 @@ class LakeTable:
         """Check an existing table against the schema; create a missing one, if that is allowed."""
         if create and not self.exists():
             self._markers.make_folder()
-            return
-        for commit in self._commits()[-1:]:
-            if Location(self.spark, self._folder(commit)).names():
-                stored = self.spark.read.parquet(self._folder(commit)).schema
-                require_fields(stored, self.schema, f"table {self.path}")
+        elif stored := self._stored_schema():
+            require_fields(stored, self.schema, f"table {self.path}")
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write under the name ``batch`` has been published."""
@@ -79,12 +83,12 @@ class LakeTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name was added before."""
         if not self.has_batch(batch):
-            self._write(conform(rows, self.schema), _BATCH, batch)
+            self._write(rows, _BATCH, batch)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: str = "") -> None:
         """Make ``rows`` the whole table, unless that was already done under the name ``batch``."""
         if not (batch and self.has_batch(batch)):
-            self._write(conform(rows, self.schema), _SNAPSHOT, batch, partition_by)
+            self._write(rows, _SNAPSHOT, batch, partition_by)
 
     def read(self) -> DataFrame:
         snapshot, batches = self._live()
@@ -106,6 +110,12 @@ class LakeTable:
         snapshot = max((commit for commit in commits if commit.kind == _SNAPSHOT), default=None)
         return snapshot, [commit for commit in commits if not snapshot or commit > snapshot]
 
+    def _stored_schema(self) -> StructType | None:
+        for folder in reversed(self.folders()):
+            if Location(self.spark, folder).names():
+                return self.spark.read.parquet(folder).schema
+        return None
+
     def _folder(self, commit: Commit) -> str:
         return f"{self._data}/{commit.folder}"
 
@@ -136,6 +146,7 @@ class LakeTable:
         if number is None:
             number = earlier[-1].number + 1 if earlier else 1
         stage = OwnFolder(self.spark, self._data, f"commit={number}")
+        rows = conform(rows, self.schema, *(set(partition_by) - set(self.schema.names)))
         if partition_by:
             # Rebalancing gathers a small partition in one file and splits a large one over tasks.
             rows = rows.hint("rebalance", *partition_by)
@@ -227,7 +238,7 @@ class MonthlyTable(LakeTable):
     def replace_month(self, month: dt.date, rows: DataFrame) -> None:
         """Replace ``month`` by its ``rows``, which may be none. No other month's file is touched."""
         first_day = month.replace(day=1)
-        of_month = conform(rows, self.schema).where(F.col("review_month") == first_day)
+        of_month = rows.where(F.col("review_month") == first_day)
         self._write(of_month, _BATCH, first_day.isoformat(), ["review_month"])
 
     def read(self) -> DataFrame:

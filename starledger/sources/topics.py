@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from starledger.folders import Location
+from starledger.folders import Location, OwnFolder
 from starledger.schemas import MESSAGE
 
 KAFKA_SCHEME = "kafka://"
@@ -74,14 +74,15 @@ class FolderTopic:
         published = folder.names()
         last = self.read(spark).agg(F.max("msg_id")).first()[0] if published else None
         numbered = lines.withColumn("msg_id", F.monotonically_increasing_id() + (last or 0) + 1)
-        numbered.select(
+        messages = numbered.select(
             "msg_id",
             F.lit(folder.path.rpartition("/")[2]).alias("topic"),
             F.lit(0).cast("long").alias("partition_id"),
             F.col("msg_id").alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
             "raw_line",
-        ).write.mode("append").parquet(self.path)
+        )
+        _deliver(messages, folder, _LARGEST_SEGMENT_ROWS)
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+def open_topic(
+    address: str, batch_limit: int | None = None, kafka_options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at ``kafka://host:port/name``, or else the folder at ``address``.
 
     ``batch_limit`` counts messages for Kafka and files for a folder.
@@ -144,7 +147,7 @@ def open_topic(address: str, batch_limit: int | None = None) -> Topic:
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {address!r}")
-    return KafkaTopic(servers, name, batch_limit)
+    return KafkaTopic(servers, name, batch_limit, kafka_options or {})
 
 
 def replay(
@@ -164,20 +167,26 @@ def replay(
         math.ceil(messages_per_batch / _LARGEST_SEGMENT_ROWS),
     )
     ordered = archive.select(*MESSAGE.names).orderBy(*order)
-    ordered.write.option("maxRecordsPerFile", messages_per_batch // files_per_batch).parquet(path)
-    _date_files_in_order(Location(spark, path))
+    _deliver(ordered, Location(spark, path), messages_per_batch // files_per_batch)
     return FolderTopic(path, files_per_batch)
 
 
-def _date_files_in_order(folder: Location) -> None:
-    """Streams take files by modification time, so make that follow the order of their rows."""
+def _deliver(messages: DataFrame, folder: Location, messages_per_file: int) -> None:
+    """Add ``messages`` to a topic's folder so that a stream takes them in their present order.
+
+    The files are written in parallel where consumers do not look. Streams go by modification time,
+    so each file is then dated after the one before it and moved in.
+    """
 
     def position(name: str) -> tuple[int, ...]:
         return tuple(map(int, re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", name).groups()))
 
-    names = sorted(folder.names(), key=position)
-    start = int(time.time() * 1000) - len(names)
-    for index, name in enumerate(names):
-        (folder / name).set_modified_millis(start + index)
-    if names and (folder / names[0]).modified_millis() != start:
-        raise RuntimeError(f"{folder.path} cannot set file times, so it cannot keep a replay's order")
+    incoming = OwnFolder(folder.spark, folder.path, "_incoming")
+    messages.write.option("maxRecordsPerFile", messages_per_file).parquet(incoming.path)
+    millis = 0
+    for name in sorted(incoming.names(), key=position):
+        millis = max(millis + 1, time.time_ns() // 1_000_000)
+        segment = incoming / name
+        segment.set_modified_millis(millis)
+        segment.move_to(folder / f"{millis}-{name}")
+    incoming.remove()

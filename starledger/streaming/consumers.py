@@ -22,6 +22,11 @@ NUMBERED_MESSAGE = record(POSITION, raw_line=TEXT, batch_no=LONG)
 _ONCE_PER_OFFSET = MergeRule(key=tuple(POSITION.names), first=tuple(RATING.names))
 
 
+def delivered_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`resume_group` fills, with one row per offset."""
+    return KeyedTable(spark, path, DELIVERED_RATING, _ONCE_PER_OFFSET)
+
+
 def resume_group(
     source: Topic, commit_log: LakeTable, group: str, output: str, run: StreamRun
 ) -> KeyedTable:
@@ -32,7 +37,7 @@ def resume_group(
     a stop in between doubles nothing, even if the checkpoint is lost as well.
     """
     spark = commit_log.spark
-    delivered = KeyedTable(spark, output, DELIVERED_RATING, _ONCE_PER_OFFSET)
+    delivered = delivered_table(spark, output)
     delivered.ensure()
     own_commits = commit_log.read().where(F.col("consumer_group") == group)
     start = materialize(committed_positions(own_commits).drop("consumer_group"), "positions")

@@ -8,9 +8,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starledger.plans.statements import with_views
+
 
 def _plain_rows(table: pa.Table) -> list[tuple]:
     def plain(value):
@@ -56,7 +59,14 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return table.column_names, _plain_rows(table)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def view(name: str, data_dir: str) -> pd.DataFrame:
+    """One of the shared SQL views, as the input of a plain Python version of a query."""
+    columns, rows = run_sql(with_views(f"SELECT * FROM {name}"), data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, at_least: int = 0) -> None:
     columns, rows = run_sql(sql, data_dir)
+    assert len(rows) >= at_least
     assert frame.columns == columns
     assert_rows(frame, rows)
