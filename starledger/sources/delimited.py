@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField, StructType
 
-from starledger.functions.text import DECIMAL_LITERAL, matches
-from starledger.schemas import TEXT
+from starledger.functions.text import DECIMAL_LITERAL, evaluated_once, matches
 
 
 def read_delimited(
@@ -15,12 +14,23 @@ def read_delimited(
 ) -> DataFrame:
     """One row for every line that is not blank; the files have no header.
 
-    Inside quotes a backslash escapes the quote. Text is not trimmed and extra fields are ignored.
-    A field that is empty, missing or not of its type is null, and the rest of its row stays.
+    Inside quotes a backslash escapes the quote, and an unclosed quote runs to the end of the line.
+    Text is not trimmed and extra fields are ignored. A field that is empty, missing or not of its
+    type is null, and the rest of its row stays.
     """
-    as_text = StructType([StructField(field.name, TEXT) for field in schema])
-    rows = spark.read.csv(path, schema=as_text, sep=separator, quote=quote, escape="\\")
-    return rows.select(*[_typed(rows[index], field) for index, field in enumerate(schema)])
+    line = F.col("value")
+    # The CSV parser takes a last field that is only an opening quote for text. Dropping that quote
+    # is harmless where it closes a field instead, because the end of the line does the same.
+    dangling = line.endswith(separator + quote) | (line == quote)
+    tidy = F.when(dangling, F.left(line, F.length(line) - 1)).otherwise(line)
+    as_text = ", ".join(f"_{index} string" for index in range(len(schema)))
+    parsed = F.from_csv(tidy, as_text, {"sep": separator, "quote": quote, "escape": "\\"})
+    return (
+        spark.read.text(path)
+        .where(line.rlike(r"\S"))
+        .select(evaluated_once(parsed).alias("fields"))
+        .select(*[_typed(F.col(f"fields._{index}"), field) for index, field in enumerate(schema)])
+    )
 
 
 def _typed(text: Column, field: StructField) -> Column:

@@ -62,7 +62,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def view(name: str, data_dir: str) -> pd.DataFrame:
     """One of the shared SQL views, as the input of a plain Python version of a query."""
     columns, rows = run_sql(with_views(f"SELECT * FROM {name}"), data_dir)
-    return pd.DataFrame(rows, columns=columns)
+    # Review times reach the year 2286, which pandas cannot hold in its default nanoseconds.
+    times = [name for name, value in zip(columns, rows[0]) if isinstance(value, dt.datetime)]
+    return pd.DataFrame(rows, columns=columns).astype(dict.fromkeys(times, "datetime64[us]"))
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, at_least: int = 0) -> None:

@@ -76,6 +76,8 @@ class _Maker(random.Random):
             rows.append([self.rarely(value, [None], 0.02) for value in values])
         rows += [[f"S{n}", "P3", 5.0, "1705000000"] for n in range(12)]
         rows += [["R5", "P5", 2.0, "1704100000"]] * 200
+        regulars = [(f"R{n}", f"P{p}") for n in range(10, 16) for p in range(10, 16) if n != p]
+        rows += [[*pair, float(1 + n % 5), "1700000000"] for n, pair in enumerate(regulars)]
         return [dict(zip(("reviewer_id", "asin", "overall", "unix_review_time"), r)) for r in rows]
 
     def rating_messages(self) -> list[dict]:
