@@ -16,21 +16,25 @@ from starledger.scratch import materialize
 
 
 def id_collisions(ratings: DataFrame) -> DataFrame:
-    """The pairs whose ids are equal exactly, or in a database blind to case and trailing spaces."""
-    folded = ascii_upper(F.rtrim(review_id()))
-    keyed = ratings.select(*PAIR).dropna()
-    pairs = keyed.distinct().withColumn("folded_id", folded)
+    """The pairs whose ids are equal exactly, or in a database blind to case and trailing spaces.
+
+    Collisions are rare. So a first pass over nothing but hashes finds the ids that are worth a
+    look, and only their pairs are compared as text.
+    """
+    unpadded = F.rtrim(review_id())
+    keyed = ratings.select(*PAIR, F.xxhash64(F.upper(unpadded)).alias("id_hash")).dropna()
+    pair_hash = F.xxhash64(*PAIR)
+    spans = keyed.groupBy("id_hash").agg((F.min(pair_hash) != F.max(pair_hash)).alias("shared"))
+    suspects = materialize(spans.where("shared").select("id_hash"), "suspect-ids").rows
+    distinct = lookup(keyed, suspects, ["id_hash"], "left_semi").select(*PAIR).distinct()
+    ids = {"id": review_id(), "folded_id": ascii_upper(unpadded)}
+    pairs = materialize(distinct.withColumns(ids), "suspect-pairs").rows
+
     shared = pairs.groupBy("folded_id").agg(F.count("*").alias("pair_count"))
-    colliding = lookup(
-        pairs,
-        shared.where(F.col("pair_count") > 1),
-        ["folded_id"],
-        "inner",
-        skewed_like=keyed.withColumn("folded_id", folded),
-    )
-    stored = materialize(colliding.withColumn("id", review_id()), "collisions").rows
-    exact = stored.groupBy("id").agg((F.count("*") > 1).alias("exact_clash"))
-    return lookup(stored, exact, ["id"]).select(*PAIR, "folded_id", "pair_count", "exact_clash")
+    exact = pairs.groupBy("id").agg((F.count("*") > 1).alias("exact_clash"))
+    colliding = lookup(pairs, shared.where(F.col("pair_count") > 1), ["folded_id"], "inner")
+    clashing = lookup(colliding, exact, ["id"], skewed_like=pairs)
+    return clashing.select(*PAIR, "folded_id", "pair_count", "exact_clash")
 
 
 def duplicates_by_month(ratings: DataFrame) -> DataFrame:

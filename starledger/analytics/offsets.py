@@ -18,14 +18,14 @@ def offset_range_columns() -> list[Column]:
         F.min("msg_offset").alias("from_offset"),
         (F.max("msg_offset") + 1).alias("until_offset"),
         F.count("*").alias("message_count"),
-        log_stamp(F.max("arrived_at")).alias("log_stamp"),
     ]
 
 
 def offset_ranges(messages: DataFrame, batch_seconds: int = MINUTE) -> DataFrame:
     """The offsets that each batch of ``batch_seconds`` took from each partition."""
     batch_start = period_start("arrived_at", batch_seconds).alias("batch_start")
-    return messages.groupBy(batch_start, *PARTITION).agg(*offset_range_columns())
+    stamp = log_stamp(F.max("arrived_at")).alias("log_stamp")
+    return messages.groupBy(batch_start, *PARTITION).agg(*offset_range_columns(), stamp)
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def reviewer_summaries(current: DataFrame) -> DataFrame:
     """Each reviewer's activity and mean, beside ``peer_avg``: what others gave the same products.
 
     The others' mean is the product's total without the reviewer's own rating, so reviewers are
-    never paired with each other.
+    never paired with each other. A reviewer's set of months is bounded by the calendar.
     """
     stored = materialize(current.drop("row_count"), "current-ratings").rows
     totals = stored.groupBy("asin").agg(F.sum("overall").alias("total"), F.count("*").alias("n"))
@@ -58,7 +58,7 @@ def reviewer_summaries(current: DataFrame) -> DataFrame:
         .groupBy("reviewer_id")
         .agg(
             *count_and_mean(),
-            F.count_distinct(review_month()).alias("active_months"),
+            F.size(F.collect_set(review_month())).cast("long").alias("active_months"),
             F.max("review_date_time").alias("last_rated"),
             F.avg(others).alias("peer_avg"),
         )

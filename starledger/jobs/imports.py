@@ -14,7 +14,7 @@ from starledger.operators.product_json import keyed_products, parse_files, rejec
 from starledger.operators.products import enrich, latest_records
 from starledger.operators.ratings import current_ratings, invalid_ratings
 from starledger.schemas import DATE, RATING, REJECTED_MESSAGE, REVIEW, record, require_fields
-from starledger.session import cached
+from starledger.session import cached, side_by_side
 from starledger.sinks.lake import LakeTable, MonthlyTable
 from starledger.sinks.quarantine import write_quarantine
 from starledger.sources.ratings import read_lines
@@ -42,10 +42,13 @@ def import_history(
     Invalid rows go to ``quarantine``. A rerun replaces both tables.
     """
     require_fields(ratings.schema, RATING, "the ratings input")
-    write_quarantine(invalid_ratings(ratings), quarantine)
     reviews = enrich(current_ratings(ratings), latest_records(metadata), skewed_like=ratings)
     table = MonthlyTable(ratings.sparkSession, output, MONTHLY_REVIEW)
-    table.replace_all(reviews.select("*", review_id().alias("id"), review_month()))
+    side_by_side(
+        table.spark,
+        lambda: table.replace_all(reviews.select("*", review_id().alias("id"), review_month())),
+        lambda: write_quarantine(invalid_ratings(ratings), quarantine),
+    )
     return table
 
 
@@ -55,8 +58,11 @@ def load_products(files: DataFrame, output: str, quarantine: str) -> LakeTable:
     with cached(parse_files(files).withColumn("text", unreadable_text)) as pieces:
         products = keyed_products(pieces)
         table = LakeTable(files.sparkSession, output, products.schema)
-        table.replace(products)
-        write_quarantine(rejected_pieces(pieces), quarantine)
+        side_by_side(
+            table.spark,
+            lambda: table.replace(products),
+            lambda: write_quarantine(rejected_pieces(pieces), quarantine),
+        )
     return table
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from starledger.analytics.monthly import current_averages, review_averages
@@ -27,7 +26,7 @@ def compact_log(table: KeyedTable, staged: DataFrame) -> None:
     The newest review of an id wins, so replaying an old log never moves a review back in time.
     Readers see the old version until the new one is complete. Nothing else may write meanwhile.
     """
-    merged = fold_onto(table.read(), dated_stage(staged), NEWEST_REVIEW_RULE, F.col("stage_no"))
+    merged = fold_onto(table.read(), dated_stage(staged), NEWEST_REVIEW_RULE, "stage_no")
     table.replace(merged.select("*", review_month()), partition_by=["review_month"])
 
 
@@ -44,8 +43,7 @@ def refresh_metadata(reviews: DataFrame, metadata: DataFrame, output: str) -> La
 
 def maintain_averages(averages: LiveAverages, staged: DataFrame) -> None:
     """Apply the staged batches in order; those that were applied before are skipped."""
-    for batch, rows in staged_batches(staged):
-        averages.upsert(dated_stage(rows), batch, arrival="stage_no")
+    averages.catch_up(dated_stage(staged), staged_batches(staged), arrival="stage_no")
 
 
 def summary_table(spark: SparkSession, path: str) -> MonthlyTable:

@@ -1,12 +1,15 @@
 """Product scores that are found by alternating between products and their reviewers.
 
-The ratings are laid out twice, by reviewer and by product. Each half step joins one value per key
-to the matching layout and aggregates by the other key, so only those values are ever shuffled.
+The ratings are laid out once by reviewer and, if there are too many products to broadcast, once by
+product. Each half step joins one value per key to a layout and aggregates by the other key, so only
+those values are ever shuffled.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +18,9 @@ from starledger.functions.stars import MIDDLE_STARS, count_and_mean, on_star_sca
 from starledger.operators.skew import JoinSide, lookup
 from starledger.schemas import PAIR
 from starledger.scratch import Materialized, materialize
+from starledger.session import fits_broadcast
 
-# A written table after this many iterations keeps plans small and bounds the cost of a lost executor.
+# Writing a table this often keeps plans small and bounds the cost of a lost executor.
 _ITERATIONS_PER_TABLE = 3
 
 
@@ -41,24 +45,31 @@ def _alternate(
         raise ValueError(f"at least one iteration is needed, got {iterations}")
     product_figures = [product_value.alias("value"), *count_and_mean()]
     reviewer_figure = reviewer_value.alias("value")
-    with (
-        JoinSide(ratings.rows, "reviewer_id", ratings.row_count) as by_reviewer,
-        JoinSide(ratings.rows, "asin", ratings.row_count) as by_product,
-    ):
-        weighed = by_product.rows.withColumn("value", F.lit(start))
-        stored = None
-        for iteration in range(1, iterations + 1):
+    first_step = ratings.rows.withColumn("value", F.lit(start)).groupBy("asin").agg(*product_figures)
+    stored = materialize(first_step, "product-values")
+    products = stored.rows
+    with ExitStack() as layouts:
+        by_reviewer = layouts.enter_context(JoinSide(ratings.rows, "reviewer_id", ratings.row_count))
+        if fits_broadcast(products.select("asin", "value")):
+            join_products = partial(_join_broadcast, by_reviewer.rows)
+        else:
+            by_product = JoinSide(ratings.rows, "asin", ratings.row_count)
+            join_products = layouts.enter_context(by_product).join
+        for remaining in reversed(range(iterations - 1)):
+            scored = join_products(products.select("asin", "value"))
+            weighed = by_reviewer.join(scored.groupBy("reviewer_id").agg(reviewer_figure))
             products = weighed.groupBy("asin").agg(*product_figures)
-            if (iterations - iteration) % _ITERATIONS_PER_TABLE == 0:
+            if remaining % _ITERATIONS_PER_TABLE == 0:
                 previous, stored = stored, materialize(products, "product-values")
                 products = stored.rows
-                if previous:
-                    previous.discard()
-            scored = by_product.join(products.select("asin", "value"))
-            weighed = by_reviewer.join(scored.groupBy("reviewer_id").agg(reviewer_figure))
+                previous.discard()
     return products
 
 
+def _join_broadcast(ratings: DataFrame, products: DataFrame) -> DataFrame:
+    return ratings.join(F.broadcast(products), "asin")
+
+
 @dataclass(frozen=True)
 class BiasModel:
     """A rating as the overall ``mean`` plus a bias of its product and a bias of its reviewer."""

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.session import fits_broadcast
+
+_BEFORE_ANY_ARRIVAL = -(2**63)
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -28,40 +32,39 @@ class MergeRule:
     newest_by: tuple[str, ...] = ()
 
 
-def fold(rows: DataFrame, rule: MergeRule, arrival: Column | None = None) -> DataFrame:
+def fold(rows: DataFrame, rule: MergeRule, arrival: str) -> DataFrame:
     """One row per key, as if ``rows`` had been upserted singly in the order of ``arrival``.
 
-    Every policy is associative. So folding batches and then folding their results equals folding
-    everything at once, and a hot key collapses in each task before the shuffle.
+    ``arrival`` names a column of whole numbers. Every policy is associative. So folding batches and
+    then folding their results equals folding everything at once, and a hot key collapses in each
+    task before the shuffle. Each column is its own aggregate, so unused ones are not even read.
     """
-    order = F.struct(*rule.newest_by, (F.lit(0) if arrival is None else arrival).alias("_arrival"))
-    aggregates = [F.sum(name).alias(name) for name in rule.summed]
-    aggregates += [
-        F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in rule.last_known
-    ]
-    columns = [*rule.key, *rule.summed, *rule.last_known]
-    for label, pick, names in (("_first", F.min_by, rule.first), ("_last", F.max_by, rule.last)):
-        if names:
-            aggregates.append(pick(F.struct(*names), order).alias(label))
-            columns.append(f"{label}.*")
-    return rows.groupBy(*rule.key).agg(*aggregates).select(*columns)
-
-
-def fold_onto(stored: DataFrame, changes: DataFrame, rule: MergeRule, arrival: Column) -> DataFrame:
+    order = F.struct(*rule.newest_by, arrival) if rule.newest_by else F.col(arrival)
+    values = {
+        **{name: F.min_by(name, order) for name in rule.first},
+        **{name: F.max_by(name, order) for name in rule.last},
+        **{name: F.max_by(name, F.when(F.isnotnull(name), order)) for name in rule.last_known},
+        **{name: F.sum(name) for name in rule.summed},
+    }
+    return rows.groupBy(*rule.key).agg(*values.values()).toDF(*rule.key, *values)
+
+
+def fold_onto(stored: DataFrame, changes: DataFrame, rule: MergeRule, arrival: str) -> DataFrame:
     """Fold ``changes`` in the order of ``arrival``, with the ``stored`` rows coming before all."""
-    ordered = changes.withColumn("_change", arrival)
-    return fold(stored.unionByName(ordered, allowMissingColumns=True), rule, F.col("_change"))
+    earlier = stored.withColumn(arrival, F.lit(_BEFORE_ANY_ARRIVAL))
+    return fold(earlier.unionByName(changes, allowMissingColumns=True), rule, arrival)
 
 
-def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, arrival: Column) -> DataFrame:
+def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, arrival: str) -> DataFrame:
     """``target`` after ``changes``: known keys updated, new keys inserted, the rest untouched.
 
-    Only the changed keys are folded. While they are few enough for Spark to broadcast, the target
-    is not shuffled at all; beyond that both joins share one shuffle of it.
+    While the changed keys are few enough for Spark to broadcast, a large target is not shuffled at
+    all. Otherwise it is shuffled once, together with the changes.
     """
     key = list(rule.key)
-    keyed = target.dropna(subset=key)
     changed = changes.select(*key)
-    untouched = keyed.join(changed, key, "left_anti")
-    known = keyed.join(changed, key, "left_semi")
+    if fits_broadcast(target) or not fits_broadcast(changed):
+        return fold_onto(target, changes, rule, arrival)
+    untouched = target.join(changed, key, "left_anti")
+    known = target.join(changed, key, "left_semi")
     return untouched.unionByName(fold_onto(known, changes, rule, arrival))

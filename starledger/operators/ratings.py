@@ -61,9 +61,20 @@ def current_ratings(ratings: DataFrame, since: dt.date | None = None) -> DataFra
     valid = valid_ratings(ratings)
     if since is not None:
         valid = valid.where(F.col("review_date_time") >= midnight(since))
-    latest = F.max(F.struct("review_date_time", "overall"))
-    return (
-        valid.groupBy(*PAIR)
-        .agg(latest.alias("latest"), F.count("*").alias("row_count"))
-        .select(*PAIR, "latest.overall", "latest.review_date_time", "row_count")
-    )
+    return valid.groupBy(*PAIR).agg(*_latest_rating(), F.count("*").alias("row_count"))
+
+
+def _latest_rating() -> list[Column]:
+    """Aggregates for the ``overall`` and ``review_date_time`` of the latest valid rating.
+
+    Ten times the seconds plus the stars is one number that orders ratings. Spark takes its maximum
+    in a hash table, whereas that of a struct costs two sorts. The number is a plain long for whole
+    stars, and only ratings with a fraction also need it as a decimal.
+    """
+    tens, stars = F.unix_seconds("review_date_time") * 10, F.col("overall")
+    whole_stars = F.floor(stars)
+    whole = F.max(tens + whole_stars)
+    fractional = F.max(F.when(stars != whole_stars, tens + stars.cast("decimal(17, 16)")))
+    overall = F.when(fractional > whole, (fractional % 10).cast("double")).otherwise(whole % 10)
+    instant = F.timestamp_seconds(F.floor(whole / 10))
+    return [overall.alias("overall"), instant.alias("review_date_time")]

@@ -19,11 +19,14 @@ from starledger.session import estimated_bytes, fits_broadcast, shuffle_partitio
 TASK_ROWS_SETTING = "spark.starledger.rowsPerTask"
 SALT = "_salt"
 
-_DEFAULT_TASK_ROWS = 1_000_000
+_DEFAULT_TASK_ROWS = 250_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SMALLEST_ROW_BYTES = 8
 _SMALLEST_PARTITION_ROWS = 25_000
 
+# Salts fall on tasks by hash, so it takes several for each task to load them evenly.
+_SALTS_PER_TASK = 8
+
 # A key beyond the hottest thousand has under a thousandth of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 1_000
 
@@ -46,7 +49,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count ``keys`` in a sample of ``rows``, unless ``rows`` is too small to have a hot key."""
+        """Count ``keys`` in a sample of ``rows``, unless those are too few to have a hot key."""
         spark = rows.sparkSession
         limit = rows_per_task(spark)
         if estimated_bytes(rows) < limit * _SMALLEST_ROW_BYTES:
@@ -61,7 +64,10 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(_MAX_HOT_KEYS)
         )
-        return cls(tuple(keys), tuple(row.hash for row in hottest), 4 * shuffle_partitions(spark))
+        if not hottest:
+            return cls(tuple(keys))
+        tasks = min(math.ceil(hottest[0]["count"] / (limit * fraction)), shuffle_partitions(spark))
+        return cls(tuple(keys), tuple(row.hash for row in hottest), _SALTS_PER_TASK * tasks)
 
     @property
     def salted_keys(self) -> list[str]:
@@ -74,13 +80,13 @@ class HotKeys:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts.
 
-        The salt comes from the input partition. Unlike a hash of the row it separates identical
+        The salt is a hash of the row and its input partition. So it separates even identical
         copies, and unlike a random number it is the same when a lost task runs again.
         """
         if not self.hashes:
             return rows
-        salt = F.when(self.is_hot(), F.spark_partition_id() % self.salts).otherwise(0)
-        return rows.withColumn(SALT, salt)
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(self.salts)).cast("int")
+        return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for every salt."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger.analytics import audits, offsets, sketches
 from starledger.analytics.revisions import rating_versions
@@ -44,7 +43,7 @@ def split_stage_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews on which the table and the index disagree."""
     applicable, _ = split_requests(read_table(spark, data_dir, "review_documents"))
-    index = fold(applicable, INDEX_RULE, F.col("request_no"))
+    index = fold(applicable, INDEX_RULE, "request_no")
     return audits.reconcile(read_table(spark, data_dir, "stored_reviews"), index)
 
 

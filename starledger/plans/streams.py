@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,17 @@ from pyspark.sql import functions as F
 from starledger.analytics.monthly import monthly_answers
 from starledger.plans.monthly import REPORT_MONTH
 from starledger.schemas import OFFSET_COMMIT, PARTITION, PRODUCT_UPDATE, REVIEW
-from starledger.scratch import scratch_folder
+from starledger.scratch import passing_folder, scratch_folder
 from starledger.sinks.lake import LakeTable
 from starledger.sources.tables import read_table, table_path
-from starledger.sources.topics import FolderTopic, replay, stream_parquet
+from starledger.sources.topics import FolderTopic, replay, replay_in_batches, stream_parquet
 from starledger.streaming import catalog, consumers, dedupe, monitoring
 from starledger.streaming.averages import follow_monthly_averages
 from starledger.streaming.ingest import IngestSettings, ingest_ratings
 from starledger.streaming.runner import StreamRun
 
+_BY_ID = ("msg_id",)
+_BY_TIME = ("arrived_at", "msg_id")
 _BY_OFFSET = (*PARTITION, "msg_offset")
 
 
@@ -32,12 +35,13 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderTopic(table_path(data_dir, "rating_messages")).stream(spark)
 
 
+@contextmanager
 def _replayed(
-    spark: SparkSession, data_dir: str, order: Sequence[str] = ("msg_id",), batches: int = 3
-) -> FolderTopic:
+    spark: SparkSession, data_dir: str, order: Sequence[str] = _BY_ID, batches: int = 3
+) -> Iterator[FolderTopic]:
     messages = read_table(spark, data_dir, "rating_messages")
-    limit = max(1, math.ceil(messages.count() / batches))
-    return replay(messages, f"{scratch_folder(spark, 'replay')}/topic", limit, order)
+    with passing_folder(spark, "replay") as folder:
+        yield replay_in_batches(messages, folder, batches, order)
 
 
 def _job(spark: SparkSession, name: str) -> tuple[str, StreamRun]:
@@ -48,16 +52,18 @@ def _job(spark: SparkSession, name: str) -> tuple[str, StreamRun]:
 
 def _ingest(spark: SparkSession, data_dir: str, push_to_index: str) -> DataFrame:
     work, run = _job(spark, "ingest")
-    settings = IngestSettings(
-        source=_replayed(spark, data_dir),
-        target=f"{work}/reviews",
-        checkpoint=run.checkpoint,
-        quarantine=f"{work}/rejected",
-        push_to_index=push_to_index,
-        interval_seconds=None,
-    )
-    LakeTable(spark, settings.target, REVIEW).replace(read_table(spark, data_dir, "stored_reviews"))
-    return ingest_ratings(read_table(spark, data_dir, "product_meta"), settings).read()
+    target = LakeTable(spark, f"{work}/reviews", REVIEW)
+    target.replace(read_table(spark, data_dir, "stored_reviews"))
+    with _replayed(spark, data_dir) as source:
+        settings = IngestSettings(
+            source=source,
+            target=target.path,
+            checkpoint=run.checkpoint,
+            quarantine=f"{work}/rejected",
+            push_to_index=push_to_index,
+            interval_seconds=None,
+        )
+        return ingest_ratings(read_table(spark, data_dir, "product_meta"), settings).read()
 
 
 def ingest_ratings_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,15 +90,20 @@ def resume_from_committed_offsets(
     work, run = _job(spark, "resume")
     commit_log = LakeTable(spark, f"{work}/offsets", OFFSET_COMMIT)
     commit_log.replace(read_table(spark, data_dir, "offset_commits"))
-    source = _replayed(spark, data_dir, _BY_OFFSET, batches=2)
-    return consumers.resume_group(source, commit_log, group, f"{work}/delivered", run).read()
+    with _replayed(spark, data_dir, _BY_OFFSET, batches=2) as source:
+        return consumers.resume_group(source, commit_log, group, f"{work}/delivered", run).read()
 
 
-def stream_rate_limited_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with the batch that delivered it, no batch holding over a quarter of them."""
+def stream_rate_limited_catchup(
+    spark: SparkSession, data_dir: str, batch_share: float = 0.25
+) -> DataFrame:
+    """Every message with the batch that delivered it, no batch holding over a share of them."""
     work, run = _job(spark, "catch-up")
-    source = _replayed(spark, data_dir, _BY_OFFSET, batches=4)
-    return consumers.work_off_backlog(spark, source, f"{work}/delivered", run.checkpoint).read()
+    backlog = read_table(spark, data_dir, "rating_messages")
+    limit = max(1, math.ceil(backlog.count() * batch_share))
+    with passing_folder(spark, "replay") as folder:
+        source = replay(backlog, folder, limit, _BY_OFFSET)
+        return consumers.work_off_backlog(spark, source, f"{work}/delivered", run.checkpoint).read()
 
 
 def stream_metadata_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,22 +128,23 @@ def stream_enrich_changing_metadata(spark: SparkSession, data_dir: str) -> DataF
 def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating event of the stream exactly once, however far apart its repeats arrive."""
     work, run = _job(spark, "dedupe")
-    messages = _replayed(spark, data_dir).stream(spark)
-    return dedupe.dedupe_events(messages, f"{work}/events", run).read()
+    with _replayed(spark, data_dir) as source:
+        return dedupe.dedupe_events(source.stream(spark), f"{work}/events", run).read()
 
 
 def stream_dedupe_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are no resend of an event from the five minutes before them."""
     work, run = _job(spark, "resends")
-    messages = _replayed(spark, data_dir, ("arrived_at", "msg_id")).stream(spark)
-    return dedupe.suppress_resends(messages, f"{work}/passed", f"{work}/recent", run).read()
+    with _replayed(spark, data_dir, _BY_TIME) as source:
+        messages = source.stream(spark)
+        return dedupe.suppress_resends(messages, f"{work}/passed", f"{work}/recent", run).read()
 
 
 def stream_monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly product averages kept live, with a re-rating replacing the earlier one."""
     work, run = _job(spark, "live-averages")
-    messages = _replayed(spark, data_dir).stream(spark)
-    return follow_monthly_averages(messages, f"{work}/averages", run).read()
+    with _replayed(spark, data_dir) as source:
+        return follow_monthly_averages(source.stream(spark), f"{work}/averages", run).read()
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

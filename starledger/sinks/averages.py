@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starledger.functions.stars import has_valid_stars
 from starledger.functions.times import review_month
-from starledger.operators.merge import MergeRule, fold, fold_onto
+from starledger.operators.merge import MergeRule, fold
 from starledger.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
-from starledger.session import cached
+from starledger.scratch import Materialized, materialize
+from starledger.session import side_by_side
 from starledger.sinks.lake import KeyedTable
 
 # Stars are summed as decimals, so taking a rating back leaves no rounding error behind.
@@ -30,34 +32,63 @@ class LiveAverages:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        kept = () if "asin" in key else ("asin",)
-        schema = record(**dict.fromkeys((*key, *kept), TEXT), review_date_time=INSTANT, overall=DOUBLE)
-        rule = MergeRule(key=tuple(key), first=kept, last=_REPLACED)
-        self._last_in_batch = MergeRule(key=tuple(key), last=(*kept, *_REPLACED))
+        self._key = list(key)
+        self._kept = () if "asin" in key else ("asin",)
+        names = dict.fromkeys((*key, *self._kept), TEXT)
+        schema = record(**names, review_date_time=INSTANT, overall=DOUBLE)
+        rule = MergeRule(key=tuple(key), first=self._kept, last=_REPLACED)
         self.ratings = KeyedTable(spark, f"{path}/ratings", schema, rule)
         self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS, _ADD_TOTALS)
 
     def ensure(self) -> None:
+        """Create the two tables, empty, where they are missing."""
         self.ratings.ensure()
         self.totals.ensure()
 
     def start_from(self, reviews: DataFrame) -> None:
         """Replace both tables by ``reviews``, which has one row per key, and their totals."""
-        self.ratings.replace(reviews)
-        self.totals.replace(_totals(reviews.withColumn("sign", F.lit(1))))
+        side_by_side(
+            reviews.sparkSession,
+            lambda: self.ratings.replace(reviews),
+            lambda: self.totals.replace(_totals(reviews.withColumn("sign", F.lit(1)))),
+        )
 
     def upsert(self, rows: DataFrame, batch: str, arrival: str) -> None:
         """Apply each key's last row by ``arrival``, once for the name ``batch``."""
         if self.ratings.has_batch(batch):
             return
-        with cached(fold(rows, self._last_in_batch, F.col(arrival))) as incoming:
-            before = self.ratings.read_keys(incoming)
-            after = fold_onto(before, incoming, self.ratings.rule, F.lit(1))
-            taken_back = before.withColumn("sign", F.lit(-1))
-            changes = after.withColumn("sign", F.lit(1)).unionByName(taken_back)
-            # Totals go first: they need the old ratings, and a repeat after a stop skips them.
-            self.totals.upsert(_totals(changes), batch)
-            self.ratings.upsert(incoming, batch)
+        incoming = self._last_rows(rows, arrival)
+        replacing = self._beside_stored(incoming.rows)
+        # Totals go first: they need the old ratings, and a repeat after a stop skips them.
+        self.totals.upsert(_totals(_signed(replacing)), batch)
+        self.ratings.upsert(incoming.rows, batch)
+        incoming.discard()
+
+    def catch_up(self, rows: DataFrame, batches: Mapping[int, str], arrival: str) -> None:
+        """Like :meth:`upsert` for each ``batch_no`` in turn, under its name in ``batches``.
+
+        What each batch changes is worked out for all of them at once, so the stored ratings are
+        read only once. Batches up to the last one of an earlier run are skipped.
+        """
+        newest_first = sorted(batches, reverse=True)
+        pending = list(takewhile(lambda n: not self.ratings.has_batch(batches[n]), newest_first))
+        if not pending:
+            return
+        unapplied = rows.where(F.col("batch_no") >= min(pending))
+        incoming = self._last_rows(unapplied, arrival, "batch_no")
+        in_turn = Window.partitionBy(*self._key).orderBy("batch_no")
+        replacing = self._beside_stored(incoming.rows).withColumns(
+            {
+                "asin": F.first("asin").over(in_turn),
+                "old": F.coalesce(F.lag("new").over(in_turn), "old"),
+            }
+        )
+        changes = materialize(_totals(_signed(replacing), "batch_no"), "changed-totals")
+        for number in sorted(pending):
+            self.totals.upsert(changes.rows.where(F.col("batch_no") == number), batches[number])
+        self.ratings.upsert(incoming.rows, batches[max(pending)], arrival="batch_no")
+        incoming.discard()
+        changes.discard()
 
     def read(self) -> DataFrame:
         """``asin``, ``review_month``, ``rating_count`` and ``avg_rating``; no emptied months."""
@@ -65,11 +96,33 @@ class LiveAverages:
         rated = self.totals.read().where(F.col("rating_count") > 0)
         return rated.select("asin", "review_month", "rating_count", mean.alias("avg_rating"))
 
+    def _last_rows(self, rows: DataFrame, arrival: str, *per: str) -> Materialized:
+        """Each key's last row. It is stored, so that Spark knows whether it can be broadcast."""
+        rule = MergeRule(key=(*self._key, *per), last=(*self._kept, *_REPLACED))
+        return materialize(fold(rows, rule, arrival), "incoming-ratings")
+
+    def _beside_stored(self, incoming: DataFrame) -> DataFrame:
+        """``incoming`` with its ``new`` rating, and the ``old`` one and ``asin`` of a known key."""
+        rating = F.struct(*_REPLACED)
+        stored = self.ratings.read_keys(incoming).select(
+            *self._key, F.col("asin").alias("known_asin"), rating.alias("old")
+        )
+        return incoming.join(stored, self._key, "left").withColumns(
+            {"asin": F.coalesce("known_asin", "asin"), "new": rating}
+        )
+
+
+def _signed(replacing: DataFrame) -> DataFrame:
+    """Two rows for each: the ``old`` rating with the ``sign`` -1, and the ``new`` one with 1."""
+    both = F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "rating")
+    fields = {name: F.col(f"rating.{name}") for name in _REPLACED}
+    return replacing.select("*", both).withColumns(fields)
+
 
-def _totals(signed: DataFrame) -> DataFrame:
+def _totals(signed: DataFrame, *per: str) -> DataFrame:
     stars = (F.col("sign") * F.col("overall")).cast(_EXACT_STARS)
     return (
         signed.where(has_valid_stars())
-        .groupBy("asin", review_month())
+        .groupBy("asin", review_month(), *per)
         .agg(F.sum("sign").alias("rating_count"), F.sum(stars).alias("star_sum"))
     )

@@ -92,7 +92,10 @@ class LakeTable:
 
     def read(self) -> DataFrame:
         snapshot, batches = self._live()
-        return self._scan(snapshot).unionByName(self._scan_batches(batches).drop("commit"))
+        if not batches:
+            return self._scan(snapshot)
+        appended = self._scan_batches(batches).drop("commit")
+        return self._scan(snapshot).unionByName(appended) if snapshot else appended
 
     def folders(self) -> list[str]:
         """The Parquet folders that the table consists of now; older ones may be expired."""
@@ -121,10 +124,9 @@ class LakeTable:
 
     def _scan(self, commit: Commit | None) -> DataFrame:
         if commit is None:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self.spark.read.schema(self.schema).parquet().limit(0)
         files = self.spark.read.schema(self.schema).parquet(self._folder(commit))
-        return files.select(*self.schema.names)
+        return conform(files, self.schema)
 
     def _scan_batches(self, batches: Sequence[Commit]) -> DataFrame:
         """All ``batches`` in one scan, each row with the number of its ``commit``."""
@@ -195,7 +197,7 @@ class KeyedTable(LakeTable):
             threshold = _COMPACTION_SHARE * estimated_bytes(self._scan(snapshot))
             if estimated_bytes(self._scan_batches(pending)) >= threshold:
                 self.compact()
-        self.append(fold(rows, self.rule, F.col(arrival)) if arrival else rows, batch)
+        self.append(fold(rows, self.rule, arrival) if arrival else rows, batch)
 
     def read(self) -> DataFrame:
         return self._merge(*self._live())
@@ -208,7 +210,7 @@ class KeyedTable(LakeTable):
             scan.join(rows.select(*key), key, "left_semi")
             for scan in (self._scan(snapshot), self._scan_batches(pending))
         )
-        return conform(fold_onto(stored, changes, self.rule, F.col("commit")), self.schema)
+        return conform(fold_onto(stored, changes, self.rule, "commit"), self.schema)
 
     def compact(self) -> None:
         """Fold the pending batches into a new snapshot. What the table holds does not change."""
@@ -223,10 +225,12 @@ class KeyedTable(LakeTable):
     def _merge(self, snapshot: Commit | None, pending: Sequence[Commit]) -> DataFrame:
         if not pending:
             return self._scan(snapshot)
-        changes, arrival = self._scan_batches(pending), F.col("commit")
-        if snapshot is None:
-            return conform(fold(changes, self.rule, arrival), self.schema)
-        return conform(upsert(self._scan(snapshot), changes, self.rule, arrival), self.schema)
+        changes = self._scan_batches(pending)
+        if snapshot is not None:
+            changes = upsert(self._scan(snapshot), changes, self.rule, "commit")
+        elif len(pending) > 1:
+            changes = fold(changes, self.rule, "commit")
+        return conform(changes, self.schema)
 
 
 class MonthlyTable(LakeTable):

@@ -19,8 +19,11 @@ class ReviewSink(Protocol):
     def ensure(self, create: bool = True) -> None:
         """Make sure that the store can be written to, creating it only if ``create`` allows."""
 
-    def upsert(self, rows: DataFrame, batch: str, arrival: str) -> None:
-        """Apply ``rows`` in the order of the column ``arrival``; doing so twice changes nothing."""
+    def upsert(self, rows: DataFrame, batch: str, arrival: str | None = None) -> None:
+        """Apply ``rows``; doing so twice changes nothing.
+
+        ``arrival`` names the column that orders the rows of an id; leave it out if ids are unique.
+        """
 
     def read(self) -> DataFrame:
         """One row per ``id``, with the nine review columns."""

@@ -1,4 +1,4 @@
-"""The review index in Elasticsearch, through its Spark connector, which must be on the class path."""
+"""The review index in Elasticsearch. Its Spark connector must be on the class path."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger.functions.text import KEYWORD_LIMIT
 from starledger.functions.times import CALENDAR_FORMATS, EPOCH_MILLIS
@@ -46,9 +45,9 @@ class SearchIndex:
         """Fail unless the index is there with the review fields. It is never created from here."""
         require_fields(self._load().schema, REVIEW, f"index {self.options['es.resource']}")
 
-    def upsert(self, rows: DataFrame, batch: str, arrival: str) -> None:
+    def upsert(self, rows: DataFrame, batch: str, arrival: str | None = None) -> None:
         """Send one partial document per id; the connector leaves null fields out."""
-        documents = conform(fold(rows, INDEX_RULE, F.col(arrival)), REVIEW)
+        documents = conform(fold(rows, INDEX_RULE, arrival) if arrival else rows, REVIEW)
         documents.write.save(format=_CONNECTOR, mode="append", **self.options)
 
     def read(self) -> DataFrame:

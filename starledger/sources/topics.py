@@ -16,12 +16,15 @@ from pyspark.sql.types import StructType
 
 from starledger.folders import Location, OwnFolder
 from starledger.schemas import MESSAGE
+from starledger.session import estimated_bytes
 
 KAFKA_SCHEME = "kafka://"
 
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _LARGEST_SEGMENT_ROWS = 4_000_000
 _SMALLEST_SEGMENT_ROWS = 10_000
+_SMALLEST_SEGMENT_BYTES = 256 * 1024
+_MOST_SEGMENTS = 100_000
 
 
 class Topic(Protocol):
@@ -171,11 +174,28 @@ def replay(
     return FolderTopic(path, files_per_batch)
 
 
-def _deliver(messages: DataFrame, folder: Location, messages_per_file: int) -> None:
+def replay_in_batches(
+    archive: DataFrame, path: str, batches: int, order: Sequence[str] = ("msg_id",)
+) -> FolderTopic:
+    """Like :func:`replay`, in ``batches`` of about equal size, or more if those were too large.
+
+    Each range of the archive becomes one file, so nothing has to be counted or sorted.
+    """
+    spark = archive.sparkSession
+    size, cores = estimated_bytes(archive), spark.sparkContext.defaultParallelism
+    files_per_batch = min(cores, 1 + size // (batches * _SMALLEST_SEGMENT_BYTES))
+    files = max(batches * files_per_batch, min(size // _BATCH_BYTES_PER_CORE, _MOST_SEGMENTS))
+    ranges = archive.select(*MESSAGE.names).repartitionByRange(files, *order)
+    _deliver(ranges, Location(spark, path))
+    return FolderTopic(path, files_per_batch)
+
+
+def _deliver(messages: DataFrame, folder: Location, messages_per_file: int = 0) -> None:
     """Add ``messages`` to a topic's folder so that a stream takes them in their present order.
 
     The files are written in parallel where consumers do not look. Streams go by modification time,
-    so each file is then dated after the one before it and moved in.
+    so each file is then dated after the one before it and moved in. Without ``messages_per_file``
+    every partition becomes one file.
     """
 
     def position(name: str) -> tuple[int, ...]:

@@ -21,7 +21,7 @@ from starledger.schemas import (
     record,
 )
 from starledger.scratch import materialize
-from starledger.session import cached
+from starledger.session import cached, side_by_side
 from starledger.sinks.lake import KeyedTable, LakeTable
 from starledger.streaming.runner import StreamRun
 
@@ -57,8 +57,11 @@ def follow_updates(updates: DataFrame, table: KeyedTable, quarantine: str, run:
 
     def apply(parsed: DataFrame, batch: str) -> None:
         with cached(parsed):
-            table.upsert(parsed.where(F.isnull("reason")), batch, arrival="update_no")
-            rejected.append(parsed.where(F.isnotnull("reason")), batch)
+            side_by_side(
+                table.spark,
+                lambda: table.upsert(parsed.where(F.isnull("reason")), batch, arrival="update_no"),
+                lambda: rejected.append(parsed.where(F.isnotnull("reason")), batch),
+            )
 
     run.consume(parse_updates(updates), apply)
 
@@ -75,12 +78,13 @@ def enrich_as_of_arrival(
     table.ensure()
     fields = ("title", "price")
     parsed = parse_updates(updates).where(F.isnull("reason"))
-    changes = materialize(parsed.select("asin", *fields, *_VERSION), "product-changes")
-    products = materialize(latest_records(metadata, fields), "products")
+    changes, products = side_by_side(
+        table.spark,
+        lambda: materialize(parsed.select("asin", *fields, *_VERSION), "product-changes"),
+        lambda: materialize(latest_records(metadata, fields), "products"),
+    )
     version = F.col("version")
-    held = {
-        name: F.when(version.isNull(), F.col(name)).otherwise(version[name]) for name in fields
-    }
+    held = {name: F.when(version.isNull(), F.col(name)).otherwise(version[name]) for name in fields}
 
     def append(ratings: DataFrame, batch: str) -> None:
         with cached(ratings):

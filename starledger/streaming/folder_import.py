@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.parsing import parse_lines
 from starledger.schemas import DOUBLE, INSTANT, TEXT, record
-from starledger.session import cached
+from starledger.session import cached, side_by_side
 from starledger.sinks.lake import LakeTable
 from starledger.sources.topics import file_stream
 from starledger.streaming.runner import StreamRun
@@ -35,8 +35,11 @@ def import_new_files(
 
     def append(lines: DataFrame, batch: str) -> None:
         with cached(lines):
-            ratings.append(lines.where(F.isnull("reason")), batch)
-            rejected.append(lines.where(F.isnotnull("reason")), batch)
+            side_by_side(
+                spark,
+                lambda: ratings.append(lines.where(F.isnull("reason")), batch),
+                lambda: rejected.append(lines.where(F.isnotnull("reason")), batch),
+            )
 
     files = file_stream(spark, files_per_batch).option("maxFileAge", _ANY_FILE_AGE).text(folder)
     lines = files.select("_metadata.file_path", F.col("value").alias("raw_line"))

@@ -6,17 +6,18 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.analytics.offsets import offset_range_columns
 from starledger.functions.limits import first_violation
 from starledger.functions.text import review_id
-from starledger.operators.parsing import BAD_TIME, parse_lines
+from starledger.operators.parsing import parse_lines
 from starledger.operators.products import enrich, latest_records
+from starledger.operators.reviews import index_documents, table_rows
 from starledger.schemas import PARTITION, REJECTED_MESSAGE
 from starledger.scratch import materialize
-from starledger.session import cached
+from starledger.session import cached, side_by_side
 from starledger.sinks.database import ReviewDatabase
 from starledger.sinks.lake import LakeTable
 from starledger.sinks.reviews import ReviewSink, review_index, review_table
@@ -86,43 +87,54 @@ def ingest_ratings(metadata: DataFrame, settings: IngestSettings) -> ReviewSink:
     quarantine = LakeTable(spark, settings.quarantine, REJECTED_MESSAGE)
     quarantine.ensure()
     products = materialize(latest_records(metadata), "products")
-    reason = _reason_to_set_aside(settings, sink)
+    to_reviews = index_documents if settings.to_index else table_rows
 
     def load(messages: DataFrame, batch: str) -> None:
+        if isinstance(sink, ReviewDatabase):
+            messages = _mark_unfit(messages, products.rows)
         with cached(messages):
-            reviews = enrich(messages, products.rows).withColumn("reason", reason)
-            total, set_aside = _log_batch(reviews, batch)
-            if set_aside:
-                quarantine.append(reviews.where(F.isnotnull("reason")), batch)
-            if total > set_aside:
-                sink.upsert(reviews.where(F.isnull("reason")), batch, arrival="msg_id")
-
-    ratings = parse_lines(settings.source.stream(spark)).withColumn("id", review_id())
+            total, set_aside = _log_batch(messages, batch)
+
+            def reject() -> None:
+                if set_aside:
+                    quarantine.append(messages.where(F.isnotnull("reason")), batch)
+
+            def store() -> None:
+                if total > set_aside:
+                    usable = messages.where(F.isnull("reason"))
+                    sink.upsert(to_reviews(usable, products.rows, "msg_id"), batch)
+
+            side_by_side(spark, reject, store)
+
+    ratings = _parsed(settings.source.stream(spark), settings.keep_stand_ins)
     StreamRun(settings.checkpoint, settings.interval_seconds).consume(ratings, load)
     products.discard()
     return sink
 
 
-def _reason_to_set_aside(settings: IngestSettings, sink: ReviewSink) -> Column:
-    reason = F.col("reason")
-    if settings.keep_stand_ins:
-        reason = F.when(reason == BAD_TIME, reason)
-    if isinstance(sink, ReviewDatabase):
-        # One value that a column cannot hold would fail its batch on every restart.
-        reason = F.coalesce(reason, F.concat(F.lit("unfit_"), first_violation()))
-    return reason
+def _parsed(messages: DataFrame, keep_stand_ins: bool) -> DataFrame:
+    """The messages as ratings. Those with a ``reason`` to be set aside also keep their line."""
+    parsed = parse_lines(messages).drop("unix_review_time")
+    if keep_stand_ins:
+        parsed = parsed.withColumn("reason", F.when(~F.col("malformed"), F.col("reason")))
+    return parsed.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+
+
+def _mark_unfit(messages: DataFrame, products: DataFrame) -> DataFrame:
+    """Give a ``reason`` to what the database cannot hold; it would fail its batch on every run."""
+    reviews = enrich(messages.withColumn("id", review_id()), products)
+    reason = F.coalesce("reason", F.concat(F.lit("unfit_"), first_violation()))
+    return reviews.withColumn("reason", reason).select(*messages.columns)
 
 
-def _log_batch(reviews: DataFrame, batch: str) -> tuple[int, int]:
-    """Log what the batch took from each partition; return its messages and those set aside."""
-    ranges = reviews.groupBy(*PARTITION).agg(
+def _log_batch(messages: DataFrame, batch: str) -> tuple[int, int]:
+    """Log a line for each partition of the topic; return all messages and those set aside."""
+    per_partition = messages.groupBy(*PARTITION).agg(
         *offset_range_columns(),
         F.count_if("malformed").alias("malformed"),
         F.count("reason").alias("set_aside"),
     )
-    total = set_aside = 0
-    for taken in ranges.toLocalIterator():
+    ranges = sorted(per_partition.collect())
+    for taken in ranges:
         log.info("batch %s: %s", batch, taken.asDict())
-        total += taken.message_count
-        set_aside += taken.set_aside
-    return total, set_aside
+    return sum(taken.message_count for taken in ranges), sum(taken.set_aside for taken in ranges)

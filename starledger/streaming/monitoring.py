@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.times import MINUTE, period_start
-from starledger.operators.merge import MergeRule, fold
+from starledger.operators.merge import MergeRule
 from starledger.operators.parsing import BAD_TIME, accepted_lines, good_lines, parse_lines
 from starledger.schemas import DOUBLE, EVENT, INSTANT, LONG, TEXT, record
 from starledger.scratch import materialize
@@ -80,7 +80,8 @@ def count_per_minute(
         )
         unmatched = F.when(F.col("known"), 0).otherwise(F.col("accepted_count"))
         matched = per_product.join(catalog.rows, "asin", "left")
-        table.upsert(fold(matched.withColumn("unmatched_count", unmatched), _ADD_METRICS), batch)
+        minutes = matched.withColumn("unmatched_count", unmatched).groupBy("batch_start")
+        table.upsert(minutes.agg(*[F.sum(name).alias(name) for name in _COUNTS]), batch)
 
     run.consume_aggregate(marks, add, table.has_batch)
     catalog.discard()

@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starledger.operators.merge import MergeRule, fold, upsert
 from tests.builders import frame
@@ -30,8 +29,7 @@ def test_two_batches_equal_single_writes(spark, earlier, later):
     def batch(writes):
         return frame(spark, SCHEMA, [(number, *write) for number, write in enumerate(writes)][::-1])
 
-    arrival = F.col("arrival")
-    merged = upsert(fold(batch(earlier), RULE, arrival), batch(later), RULE, arrival)
+    merged = upsert(fold(batch(earlier), RULE, "arrival"), batch(later), RULE, "arrival")
     assert_rows(merged.select(*COLUMNS), applied_singly(earlier + later))
 
 
@@ -39,4 +37,4 @@ def test_newest_row_beats_a_later_arrival(spark):
     rule = MergeRule(("key",), last=("version", "value"), newest_by=("version",))
     rows = [(1, "a", 5, "first"), (2, "a", 5, "tie"), (3, "a", 4, "old"), (4, "a", None, "undated")]
     writes = frame(spark, "arrival long, key string, version long, value string", rows)
-    assert_rows(fold(writes, rule, F.col("arrival")), [("a", 5, "tie")])
+    assert_rows(fold(writes, rule, "arrival"), [("a", 5, "tie")])
