@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.text import ascii_upper, review_id
-from starledger.functions.times import review_month
+from starledger.functions.times import day_of, review_month, utc_clock
 from starledger.operators.products import latest_records
 from starledger.operators.ratings import valid_ratings
 from starledger.operators.reviews import UPDATED_FIELDS, VALUE_FIELDS, dated_stage
@@ -63,6 +63,18 @@ def duplicates_by_month(ratings: DataFrame) -> DataFrame:
     )
 
 
+def zone_shifts(current: DataFrame, zone: str) -> DataFrame:
+    """Per UTC month, how many ratings a clock in ``zone`` would put on another day or month."""
+    wall_clock = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock("review_date_time"))
+    local_day, utc_day = wall_clock.cast("date"), day_of("review_date_time")
+    other_month = F.trunc(local_day, "month") != F.trunc(utc_day, "month")
+    return current.groupBy(review_month()).agg(
+        F.count("*").alias("rating_count"),
+        F.count_if(local_day != utc_day).alias("other_day_count"),
+        F.count_if(other_month).alias("other_month_count"),
+    )
+
+
 def coverage_gaps(ratings: DataFrame, metadata: DataFrame) -> DataFrame:
     """The rated products that lack a record, a title or a price.
 

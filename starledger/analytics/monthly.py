@@ -147,11 +147,11 @@ def running_averages(averages: DataFrame) -> DataFrame:
 def weighted_ranking(averages: DataFrame, prior_ratings: int = 10) -> DataFrame:
     """Rank all products of each month as if each also had ``prior_ratings`` of the month's mean."""
     stored = materialize(averages, "monthly-averages").rows
-    month_mean = (F.sum(_star_sum()) / F.sum("rating_count")).alias("month_mean")
-    score = (_star_sum() + prior_ratings * F.col("month_mean")) / (
-        F.col("rating_count") + prior_ratings
-    )
-    scored = lookup(stored, stored.groupBy("review_month").agg(month_mean), ["review_month"]).select(
+    month_mean = F.sum(_star_sum()) / F.sum("rating_count")
+    means = stored.groupBy("review_month").agg(month_mean.alias("month_mean"))
+    prior_stars = prior_ratings * F.col("month_mean")
+    score = (_star_sum() + prior_stars) / (F.col("rating_count") + prior_ratings)
+    scored = lookup(stored, means, ["review_month"]).select(
         "review_month",
         "asin",
         "rating_count",

@@ -14,7 +14,7 @@ _TIME = "review_date_time"
 
 
 def rating_versions(ratings: DataFrame) -> DataFrame:
-    """One row for each run of equal stars in a pair's history, with ``valid_from`` and ``valid_to``.
+    """One row per run of equal stars in a pair's history, with ``valid_from`` and ``valid_to``.
 
     Valid rows of the same instant count as one, with the highest stars.
     """

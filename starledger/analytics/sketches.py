@@ -18,11 +18,12 @@ _DELAY_PERCENTS = (10, 50, 90, 99)
 
 
 def monthly_reviewer_sketches(ratings: DataFrame) -> DataFrame:
-    """Per month, the exact ``row_count`` of valid rows and a HyperLogLog ``sketch`` of reviewers."""
+    """Per month, the ``row_count`` of valid rows and a HyperLogLog ``sketch`` of reviewers."""
     # The sketch ignores empty text, but an empty id is a reviewer like any other.
     reviewer = F.concat(F.lit("#"), "reviewer_id")
     sketch = F.hll_sketch_agg(reviewer, _SKETCH_BITS).alias("sketch")
-    return valid_ratings(ratings).groupBy(review_month()).agg(F.count("*").alias("row_count"), sketch)
+    months = valid_ratings(ratings).groupBy(review_month())
+    return months.agg(F.count("*").alias("row_count"), sketch)
 
 
 def reviewers_per_period(sketches: DataFrame) -> DataFrame:

@@ -5,13 +5,19 @@ from __future__ import annotations
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from starledger.cli import options
 from starledger.cli.options import Command, metadata_of, option, ratings_of, required
 from starledger.jobs import imports, loading, maintenance
 from starledger.operators.product_json import ARRAY, LINES
+from starledger.schemas import PRODUCT_EXPORT
+from starledger.sinks.averages import LiveAverages
 from starledger.sinks.database import ReviewDatabase
+from starledger.sinks.lake import LakeTable, open_table
 from starledger.sinks.reviews import review_index, review_table
+from starledger.sources import topics
+from starledger.sources.delimited import read_delimited
 from starledger.sources.metadata import read_json_files
 
 
@@ -20,6 +26,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     imports.publish_file(spark, args.file, args.destination)
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Lay an archive of messages out as a folder topic that delivers them in arrival order."""
+    topic = topics.replay(spark.read.parquet(args.archive), args.destination, args.batch_messages)
+    print(f"consume {topic.path} with --batch-limit {topic.files_per_batch}")
+
+
 def import_history(spark: SparkSession, args: Namespace) -> None:
     """Validate, deduplicate and enrich a whole ratings file into a table partitioned by month."""
     ratings, metadata = ratings_of(spark, args), metadata_of(spark, args)
@@ -32,6 +44,18 @@ def load_metadata(spark: SparkSession, args: Namespace) -> None:
     imports.load_products(files, args.output, args.quarantine)
 
 
+def load_export(spark: SparkSession, args: Namespace) -> None:
+    """Load delimited files without a header; by default they are a product export."""
+    schema = StructType.fromDDL(args.schema) if args.schema else PRODUCT_EXPORT
+    rows = read_delimited(spark, args.files, args.separator, args.quote, schema)
+    LakeTable(spark, args.output, schema).replace(rows)
+
+
+def conform(spark: SparkSession, args: Namespace) -> None:
+    """Write the staged reviews that fit the relational table, and set the others aside."""
+    loading.conform_stage(spark.read.parquet(args.staged), args.output, args.quarantine)
+
+
 def load_database(spark: SparkSession, args: Namespace) -> None:
     """Upsert staged batches of reviews into a relational database through its staging table."""
     database = ReviewDatabase(spark, args.url, args.name, dict(args.property), args.connections)
@@ -51,6 +75,7 @@ def load_documents(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the review table's pending batches, and a staged log, into a version by month."""
     table = review_table(spark, args.table)
+    table.ensure(create=False)
     if args.staged:
         maintenance.compact_log(table, spark.read.parquet(args.staged))
     else:
@@ -59,13 +84,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the product fields of the review table up to date; stop the ingestion first."""
-    reviews = review_table(spark, args.table).read()
-    maintenance.refresh_metadata(reviews, metadata_of(spark, args), args.table)
+    maintenance.refresh_in_place(review_table(spark, args.table), metadata_of(spark, args))
 
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Write the monthly product averages of the review table, partitioned by month."""
-    maintenance.summarize_reviews(review_table(spark, args.table).read(), args.output)
+    maintenance.summarize_reviews(open_table(spark, args.table).read(), args.output)
+
+
+def maintain_averages(spark: SparkSession, args: Namespace) -> None:
+    """Apply new staged batches to monthly averages, which start as those of the review table."""
+    averages = LiveAverages(spark, args.output, key=["id"])
+    averages.start_from(open_table(spark, args.table).read())
+    maintenance.maintain_averages(averages, spark.read.parquet(args.staged))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -78,12 +109,24 @@ _PUBLISH = (
     option("file", "a UTF-8 text file, or a folder of them"),
     option("destination", "kafka://host:port/topic, or the folder that stands in for a topic"),
 )
+_REPLAY = (
+    option("archive", "the Parquet folder of archived messages"),
+    option("destination", "the new folder that stands in for a topic"),
+    required("--batch-messages", "the most messages in one batch", type=options.positive),
+)
 _JSON_FILES = (
     required("--files", "the JSON file or folder"),
     required("--layout", "one object per line, or one array per file", choices=(LINES, ARRAY)),
 )
+_EXPORT = (
+    required("--files", "the delimited file or folder"),
+    option("--separator", "the character between fields", default="|"),
+    option("--quote", "the character that encloses a field", default="'"),
+    option("--schema", "the fields, written like 'asin string, price double'"),
+)
+_STAGED = required("--staged", "the Parquet folder of staged reviews")
 _DATABASE = (
-    required("--staged", "the Parquet folder of staged reviews"),
+    _STAGED,
     required("--url", "the JDBC address"),
     option("--name", "the name of the target table", default="reviews"),
     option("--property", "a connection property", **options.KEY_VALUES),
@@ -95,13 +138,17 @@ _WRITES = (options.OUTPUT, options.QUARANTINE)
 
 COMMANDS = (
     Command(publish, _PUBLISH),
+    Command(replay, _REPLAY),
     Command(import_history, (*options.RATINGS, *options.METADATA, *_WRITES)),
     Command(load_metadata, (*_JSON_FILES, *_WRITES)),
+    Command(load_export, (*_EXPORT, options.OUTPUT)),
+    Command(conform, (_STAGED, *_WRITES)),
     Command(load_database, (*_DATABASE, options.QUARANTINE)),
     Command(create_index, (options.OUTPUT,)),
     Command(load_documents, (_REQUESTS, *_WRITES)),
     Command(compact, (options.TABLE, _LOG)),
     Command(refresh, (options.TABLE, *options.METADATA)),
     Command(summarize, (options.TABLE, options.OUTPUT)),
+    Command(maintain_averages, (options.TABLE, _STAGED, options.OUTPUT)),
     Command(backfill, (*options.RATINGS, options.MONTH, options.OUTPUT)),
 )

@@ -4,46 +4,50 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from starledger.analytics.monthly import monthly_answers
 from starledger.cli import options
 from starledger.cli.options import Command, option, present
-from starledger.jobs.loading import document_index
-from starledger.jobs.maintenance import summary_table
 from starledger.plans.registry import named_queries
-from starledger.schemas import PAIR
-from starledger.sinks.averages import LiveAverages
-from starledger.sinks.lake import LakeTable
-from starledger.sinks.reviews import review_index, review_table
-from starledger.streaming import catalog, consumers, monitoring
-
-_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "rows": lambda spark, path: LakeTable.open(spark, path).read(),
-    "reviews": lambda spark, path: review_table(spark, path).read(),
-    "index": lambda spark, path: review_index(spark, path).read(),
-    "documents": lambda spark, path: document_index(spark, path).read(),
-    "products": lambda spark, path: catalog.product_table(spark, path).read(),
-    "summary": lambda spark, path: summary_table(spark, path).read(),
-    "averages": lambda spark, path: LiveAverages(spark, path, PAIR).read(),
-    "delivered": lambda spark, path: consumers.delivered_table(spark, path).read(),
-    "metrics": lambda spark, path: monitoring.metrics_table(spark, path).read(),
-    "traffic": lambda spark, path: monitoring.traffic_table(spark, path).read(),
-    "trending": lambda spark, path: monitoring.trending(monitoring.activity_table(spark, path)),
-}
+from starledger.sinks.averages import read_averages
+from starledger.sinks.lake import open_table
+from starledger.streaming import monitoring
 
 
 def answer(spark: SparkSession, args: Namespace) -> None:
     """List a month's best, worst and rising products from the review table."""
-    answers = monthly_answers(review_table(spark, args.table).read(), args.month, args.length)
+    answers = monthly_answers(open_table(spark, args.table).read(), args.month, args.length)
     present(answers.orderBy("question", "place"), args)
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Read a table that one of the jobs has written."""
-    present(_READERS[args.kind](spark, args.folder), args)
+    present(open_table(spark, args.folder).read(), args)
+
+
+def averages(spark: SparkSession, args: Namespace) -> None:
+    """Read the monthly averages that follow-averages or maintain-averages keeps."""
+    present(read_averages(spark, args.folder), args)
+
+
+def trending(spark: SparkSession, args: Namespace) -> None:
+    """List the products with a burst of ratings, from the table that follow-activity keeps."""
+    activity = open_table(spark, args.folder).read()
+    present(monitoring.trending(activity, args.minutes, args.min_messages), args)
+
+
+def folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a table consists of now; its other data folders are old versions."""
+    for folder in open_table(spark, args.folder).folders():
+        print(folder)
+
+
+def queries(spark: SparkSession, args: Namespace) -> None:
+    """List the named queries with their purposes."""
+    for name, function in sorted(named_queries().items()):
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -60,9 +64,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     present(result, args)
 
 
-_SHOW = (
-    option("kind", "the kind of table; 'rows' is any table without a key", choices=_READERS),
-    option("folder", "the folder of the table"),
+_FOLDER = option("folder", "the folder of the table")
+_BURST = (
+    option("--minutes", "the length of the sliding window", type=options.positive, default=5),
+    option("--min-messages", "the fewest messages in a burst", type=options.positive, default=10),
 )
 _QUERY = (
     option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
@@ -75,6 +80,10 @@ _QUERY = (
 
 COMMANDS = (
     Command(answer, (options.TABLE, options.MONTH, options.LENGTH, *options.RESULT)),
-    Command(show, (*_SHOW, *options.RESULT)),
+    Command(show, (_FOLDER, *options.RESULT)),
+    Command(averages, (_FOLDER, *options.RESULT)),
+    Command(trending, (_FOLDER, *_BURST, *options.RESULT)),
+    Command(folders, (_FOLDER,)),
+    Command(queries, ()),
     Command(query, (*_QUERY, *options.RESULT)),
 )

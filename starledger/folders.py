@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +21,11 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
+        """Whether there is a file here, and not a folder."""
         return self._system.isFile(self._hadoop_path)
 
     def names(self) -> list[str]:
@@ -39,7 +42,18 @@ class Location:
         names = (line.rpartition("/")[2] for line in joined.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def read_text(self) -> str:
+        """The content of this small UTF-8 file."""
+        with closing(self._system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make ``text`` the content of this file."""
+        with closing(self._system.create(self._hadoop_path)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self) -> None:
+        """Create this folder, and the folders above it where they are missing."""
         self._system.mkdirs(self._hadoop_path)
 
     def make_empty_file(self) -> None:
@@ -47,10 +61,12 @@ class Location:
         self._system.create(self._hadoop_path, False).close()
 
     def move_to(self, destination: Location) -> None:
+        """Rename this file within its file system."""
         if not self._system.rename(self._hadoop_path, destination._hadoop_path):
             raise OSError(f"cannot move {self.path} to {destination.path}")
 
     def set_modified_millis(self, millis: int) -> None:
+        """Set the time of the last change, in epoch milliseconds."""
         self._system.setTimes(self._hadoop_path, millis, -1)
 
 
@@ -62,6 +78,7 @@ class OwnFolder(Location):
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
         self._system.cancelDeleteOnExit(self._hadoop_path)
         self._system.delete(self._hadoop_path, True)
 

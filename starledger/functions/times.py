@@ -87,14 +87,15 @@ def review_month() -> Column:
     return F.trunc(day_of("review_date_time"), "month").alias("review_month")
 
 
-def _wall_clock(instant: Column | str) -> Column:
+def utc_clock(instant: Column | str) -> Column:
+    """What a clock in UTC shows at ``instant``, as a timestamp without a time zone."""
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def utc_text(instant: Column | str) -> Column:
     """``instant`` written ``yyyy-MM-dd HH:mm:ss``, followed by a fraction if it has one."""
-    return _wall_clock(instant).cast("string")
+    return utc_clock(instant).cast("string")
 
 
 def from_utc_text(text: Column | str) -> Column:
@@ -104,7 +105,7 @@ def from_utc_text(text: Column | str) -> Column:
 
 def log_stamp(instant: Column | str) -> Column:
     """``instant`` as log lines write it, without leading zeros: ``1/4/2024 0:7:59``."""
-    clock = _wall_clock(instant)
+    clock = utc_clock(instant)
     parts = (F.dayofmonth, F.month, F.year, F.hour, F.minute, F.second)
     return F.format_string("%d/%d/%d %d:%d:%d", *[part(clock) for part in parts])
 

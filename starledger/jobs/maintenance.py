@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType
 from starledger.analytics.monthly import current_averages, review_averages
 from starledger.functions.times import review_month
 from starledger.jobs.loading import staged_batches
-from starledger.operators.merge import fold_onto
+from starledger.operators.merge import upsert
 from starledger.operators.products import latest_records, refresh_product_fields
 from starledger.operators.reviews import NEWEST_REVIEW_RULE, dated_stage
 from starledger.schemas import MONTHLY_SUMMARY, REVIEW, record
@@ -26,21 +26,26 @@ def compact_log(table: KeyedTable, staged: DataFrame) -> None:
     The newest review of an id wins, so replaying an old log never moves a review back in time.
     Readers see the old version until the new one is complete. Nothing else may write meanwhile.
     """
-    merged = fold_onto(table.read(), dated_stage(staged), NEWEST_REVIEW_RULE, "stage_no")
-    table.replace(merged.select("*", review_month()), partition_by=["review_month"])
+    merged = upsert(table.read(), dated_stage(staged), NEWEST_REVIEW_RULE, "stage_no")
+    _publish_by_month(table, merged)
 
 
 def refresh_metadata(reviews: DataFrame, metadata: DataFrame, output: str) -> LakeTable:
-    """Write ``reviews`` with up-to-date product fields and a flag on the rows that changed.
-
-    ``output`` may be the review table that ``reviews`` was read from, while nothing else writes to
-    it. Readers of that table do not see the flag.
-    """
+    """Write ``reviews`` with up-to-date product fields and a flag on the rows that changed."""
     table = LakeTable(reviews.sparkSession, output, REFRESHED_REVIEW)
     table.replace(refresh_product_fields(reviews, latest_records(metadata)))
     return table
 
 
+def refresh_in_place(table: KeyedTable, metadata: DataFrame) -> None:
+    """Publish a version of ``table`` with up-to-date product fields, while nothing else writes."""
+    _publish_by_month(table, refresh_product_fields(table.read(), latest_records(metadata)))
+
+
+def _publish_by_month(table: KeyedTable, reviews: DataFrame) -> None:
+    table.replace(reviews.select("*", review_month()), partition_by=["review_month"])
+
+
 def maintain_averages(averages: LiveAverages, staged: DataFrame) -> None:
     """Apply the staged batches in order; those that were applied before are skipped."""
     averages.catch_up(dated_stage(staged), staged_batches(staged), arrival="stage_no")

@@ -45,16 +45,19 @@ def _alternate(
         raise ValueError(f"at least one iteration is needed, got {iterations}")
     product_figures = [product_value.alias("value"), *count_and_mean()]
     reviewer_figure = reviewer_value.alias("value")
-    first_step = ratings.rows.withColumn("value", F.lit(start)).groupBy("asin").agg(*product_figures)
-    stored = materialize(first_step, "product-values")
+    weighed = ratings.rows.withColumn("value", F.lit(start))
+    stored = materialize(weighed.groupBy("asin").agg(*product_figures), "product-values")
     products = stored.rows
     with ExitStack() as layouts:
-        by_reviewer = layouts.enter_context(JoinSide(ratings.rows, "reviewer_id", ratings.row_count))
+
+        def laid_out_by(key: str) -> JoinSide:
+            return layouts.enter_context(JoinSide(ratings.rows, key, ratings.row_count))
+
+        by_reviewer = laid_out_by("reviewer_id")
         if fits_broadcast(products.select("asin", "value")):
             join_products = partial(_join_broadcast, by_reviewer.rows)
         else:
-            by_product = JoinSide(ratings.rows, "asin", ratings.row_count)
-            join_products = layouts.enter_context(by_product).join
+            join_products = laid_out_by("asin").join
         for remaining in reversed(range(iterations - 1)):
             scored = join_products(products.select("asin", "value"))
             weighed = by_reviewer.join(scored.groupBy("reviewer_id").agg(reviewer_figure))
@@ -86,7 +89,8 @@ class BiasModel:
     def predict(self, pairs: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add ``predicted``, from 1 to 5. An unseen reviewer or product has no bias."""
         sampled = pairs if skewed_like is None else skewed_like
-        known = lookup(pairs, self.products.select("asin", "product_bias"), ["asin"], "left", sampled)
+        product_biases = self.products.select("asin", "product_bias")
+        known = lookup(pairs, product_biases, ["asin"], "left", sampled)
         known = lookup(known, self.reviewers, ["reviewer_id"], "left", sampled)
         estimate = self.mean + F.zeroifnull("product_bias") + F.zeroifnull("reviewer_bias")
         return known.select(*pairs.columns, on_star_scale(estimate).alias("predicted"))

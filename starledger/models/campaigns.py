@@ -49,7 +49,8 @@ class CampaignDetector:
                 "day": period_number("review_date_time", DAY),
             }
         ).dropna(subset="direction")
-        in_bursts = lookup(extreme, self._burst_days(extreme), ["asin", "direction", "day"], "inner")
+        burst_days = self._burst_days(extreme)
+        in_bursts = lookup(extreme, burst_days, ["asin", "direction", "day"], "inner")
         suspects = materialize(in_bursts, "burst-ratings").rows
 
         linked = lookup(suspects, self._campaign_of_bursts(suspects), ["burst"], "inner")

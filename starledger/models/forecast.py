@@ -32,5 +32,6 @@ def forecast_averages(
 
 def with_actuals(estimates: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``actual_count`` and ``actual_avg`` of ``ratings`` to one estimate per product."""
-    actual = ratings.groupBy("asin").agg(*count_and_mean()).toDF("asin", "actual_count", "actual_avg")
+    rated = ratings.groupBy("asin").agg(*count_and_mean())
+    actual = rated.toDF("asin", "actual_count", "actual_avg")
     return estimates.join(actual, "asin", "left").fillna({"actual_count": 0})

@@ -111,7 +111,8 @@ class Recommender:
         )
         # A very active reviewer needs many places, so those are dealt out to tasks in runs.
         last = F.col("picks") + self.length
-        runs = habits.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        run_starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
+        runs = habits.withColumn("first", F.explode(run_starts))
         dealt = materialize(runs.repartition("reviewer_id", "first"), "habits").rows
         run_end = F.least(last, F.col("first") + _PLACES_PER_ROW - 1)
         return dealt.withColumn("place", F.explode(F.sequence("first", run_end)))

@@ -51,7 +51,9 @@ def segment_reviewers(
         array_to_vector(F.array(*map(F.avg, scaled))).alias("features"),
         F.count("*").alias("reviewers"),
     )
-    k_means = KMeans(k=segments, weightCol="reviewers", predictionCol="segment", seed=seed, tol=0.02)
+    k_means = KMeans(
+        k=segments, weightCol="reviewers", predictionCol="segment", seed=seed, tol=0.02
+    )
     model = k_means.fit(cells.select("features", "reviewers"))
     located = stored.rows.withColumn("features", array_to_vector(F.array(*scaled)))
     return model.transform(located).drop("features")

@@ -32,7 +32,8 @@ def most_similar(
     """Each product's ``length`` partners by cosine similarity; ``ratings`` has one row per pair."""
     entries = _entries(materialize(ratings.select(*PAIR), "ratings").rows, min_shared, block_size)
     shared = F.sum("weight") + F.bit_count(F.col("a_mask").bitwiseAND(F.col("b_mask")))
-    similarity = F.col("shared_reviewers") / F.sqrt(F.col("a_size").cast("double") * F.col("b_size"))
+    norm = F.sqrt(F.col("a_size").cast("double") * F.col("b_size"))
+    similarity = F.col("shared_reviewers") / norm
     both_ways = F.array(
         *[
             F.struct(F.col(one).alias("asin"), F.col(other).alias("similar_asin"))

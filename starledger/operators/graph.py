@@ -21,7 +21,7 @@ def _both_directions(rows: DataFrame, one: Column, other: Column) -> DataFrame:
 
 
 def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
-    """The largest subset of ``edges`` in which every ``left`` and ``right`` has ``min_degree`` rows.
+    """The largest subset of ``edges`` in which every ``left`` and ``right`` has ``min_degree``.
 
     Nodes with too few edges are peeled off until none is left. A step only tells the neighbours of
     the nodes that just fell, so the edges are laid out once and never rewritten.

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.analytics import audits, offsets, sketches
+from starledger.analytics import audits, offsets, sketches, upserts
 from starledger.analytics.revisions import rating_versions
 from starledger.operators.merge import fold
+from starledger.operators.ratings import current_ratings
 from starledger.operators.reviews import INDEX_RULE, split_requests
 from starledger.scratch import scratch_folder
 from starledger.sinks.lake import LakeTable
@@ -47,6 +48,24 @@ def reconcile_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(read_table(spark, data_dir, "stored_reviews"), index)
 
 
+def batch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that a 60-second batch holds with several events, which a keyed stage must merge."""
+    return upserts.key_conflicts(read_table(spark, data_dir, "rating_messages"))
+
+
+def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that the ingestion replaces by older ones, because those arrive later."""
+    messages = read_table(spark, data_dir, "rating_messages")
+    return upserts.stale_overwrites(messages, read_table(spark, data_dir, "stored_reviews"))
+
+
+def time_zone_shift_audit(
+    spark: SparkSession, data_dir: str, zone: str = "America/New_York"
+) -> DataFrame:
+    """How many current ratings would change their day or month if they were dated in local time."""
+    return audits.zone_shifts(current_ratings(read_table(spark, data_dir, "ratings")), zone)
+
+
 def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each 60-second batch took from each partition, with its log time stamp."""
     return offsets.offset_ranges(read_table(spark, data_dir, "rating_messages"))

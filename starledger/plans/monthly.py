@@ -70,7 +70,7 @@ def running_product_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products of every month, ranked so that one five-star rating cannot beat many good ones."""
+    """All products of every month, ranked so that one top rating cannot beat many good ones."""
     return monthly.weighted_ranking(_averages(spark, data_dir))
 
 

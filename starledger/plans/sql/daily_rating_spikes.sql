@@ -8,6 +8,7 @@ WITH busy AS (
 SELECT busy.*, count(r.overall) AS prior_count, avg(r.overall) AS prior_avg
 FROM busy
 LEFT JOIN current_ratings r
-  ON r.asin = busy.asin AND CAST(r.review_date_time AS DATE) BETWEEN review_day - 28 AND review_day - 1
+  ON r.asin = busy.asin
+ AND CAST(r.review_date_time AS DATE) BETWEEN review_day - 28 AND review_day - 1
 GROUP BY ALL
 HAVING 28 * rating_count > 5 * prior_count

@@ -1,6 +1,7 @@
 WITH rating_events AS (
     SELECT review_month, count(*) AS copies, count(DISTINCT overall) AS variants,
-           review_date_time < max(review_date_time) OVER (PARTITION BY reviewer_id, asin) AS outdated
+           review_date_time < max(review_date_time) OVER (PARTITION BY reviewer_id, asin)
+               AS outdated
     FROM usable_ratings
     GROUP BY reviewer_id, asin, review_date_time, review_month
 )

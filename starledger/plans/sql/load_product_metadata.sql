@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT file_id, layout, unnest(if(layout = 'lines', string_split(body, chr(10)), [body])) AS piece
+    SELECT file_id, layout,
+           unnest(if(layout = 'lines', string_split(body, chr(10)), [body])) AS piece
     FROM metadata_files
 ), parsed AS (
     SELECT file_id, CASE WHEN json_valid(piece) THEN json(piece) END AS whole,

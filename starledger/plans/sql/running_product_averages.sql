@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT asin, CAST(
-               unnest(generate_series(min(review_month), max(review_month), INTERVAL 1 MONTH)) AS DATE
+               unnest(generate_series(min(review_month), max(review_month), INTERVAL 1 MONTH))
+               AS DATE
            ) AS review_month
     FROM current_ratings
     GROUP BY asin

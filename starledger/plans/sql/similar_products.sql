@@ -8,7 +8,9 @@ WITH sized AS (
     HAVING count(*) >= 3
 )
 SELECT asin,
-       row_number() OVER (PARTITION BY asin ORDER BY round(similarity, 9) DESC, similar_asin) AS place,
+       row_number() OVER (
+           PARTITION BY asin ORDER BY round(similarity, 9) DESC, similar_asin
+       ) AS place,
        similar_asin, shared_reviewers, similarity
 FROM partners
 QUALIFY place <= 10

@@ -14,7 +14,8 @@ WITH cut AS (
                 WHEN regexp_full_match(stars, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?')
                 THEN try_cast(rtrim(stars, 'dDfF') AS DOUBLE)
                 WHEN hex.whole || hex.fraction <> ''
-                THEN if(hex.sign = '-', -1, 1) * try_cast('0x' || hex.whole || hex.fraction AS BIGINT)
+                THEN if(hex.sign = '-', -1, 1)
+                     * try_cast('0x' || hex.whole || hex.fraction AS BIGINT)
                      * pow(2, try_cast(hex.power AS INT) - 4 * length(hex.fraction))
            END AS number,
            CASE WHEN raw_line IS NULL THEN 'null_line'

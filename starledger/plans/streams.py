@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from starledger.analytics.monthly import monthly_answers
 from starledger.plans.monthly import REPORT_MONTH
-from starledger.schemas import OFFSET_COMMIT, PARTITION, PRODUCT_UPDATE, REVIEW
+from starledger.schemas import OFFSET_COMMIT, PARTITION, PRODUCT_UPDATE
 from starledger.scratch import passing_folder, scratch_folder
 from starledger.sinks.lake import LakeTable
+from starledger.sinks.reviews import review_index, review_table
 from starledger.sources.tables import read_table, table_path
 from starledger.sources.topics import FolderTopic, replay, replay_in_batches, stream_parquet
 from starledger.streaming import catalog, consumers, dedupe, monitoring
@@ -50,14 +51,12 @@ def _job(spark: SparkSession, name: str) -> tuple[str, StreamRun]:
     return work, StreamRun(f"{work}/checkpoint")
 
 
-def _ingest(spark: SparkSession, data_dir: str, push_to_index: str) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, target: str, push_to_index: str) -> DataFrame:
     work, run = _job(spark, "ingest")
-    target = LakeTable(spark, f"{work}/reviews", REVIEW)
-    target.replace(read_table(spark, data_dir, "stored_reviews"))
     with _replayed(spark, data_dir) as source:
         settings = IngestSettings(
             source=source,
-            target=target.path,
+            target=target,
             checkpoint=run.checkpoint,
             quarantine=f"{work}/rejected",
             push_to_index=push_to_index,
@@ -68,12 +67,17 @@ def _ingest(spark: SparkSession, data_dir: str, push_to_index: str) -> DataFrame
 
 def ingest_ratings_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table after all messages were parsed, enriched and upserted into it."""
-    return _ingest(spark, data_dir, push_to_index="N")
+    table = review_table(spark, scratch_folder(spark, "reviews"))
+    table.replace(read_table(spark, data_dir, "stored_reviews"))
+    return _ingest(spark, data_dir, table.path, push_to_index="N")
 
 
 def ingest_ratings_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review index after the same ingestion; there, missing values keep stored fields."""
-    return _ingest(spark, data_dir, push_to_index="Y")
+    index = review_index(spark, scratch_folder(spark, "index"))
+    stored = read_table(spark, data_dir, "stored_reviews")
+    index.replace(stored.withColumn("request_count", F.lit(0)))
+    return _ingest(spark, data_dir, index.path, push_to_index="Y").drop("request_count")
 
 
 def monthly_answers_end_to_end(
@@ -163,12 +167,13 @@ def stream_union_topics(
         names = read_table(spark, data_dir, "rating_messages").select("topic").distinct()
         topics = sorted(row.topic for row in names.collect())
     subscriptions = [_archive(spark, data_dir).where(F.col("topic") == name) for name in topics]
-    silent = _archive(spark, data_dir).where(F.isnull("topic"))
-    return monitoring.track_products(subscriptions or [silent], f"{work}/traffic", run).read()
+    if not subscriptions:
+        return spark.createDataFrame([], monitoring.PRODUCT_TRAFFIC)
+    return monitoring.track_products(subscriptions, f"{work}/traffic", run).read()
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with at least ten good messages in a sliding five-minute window."""
     work, run = _job(spark, "trending")
     activity = monitoring.record_activity(_archive(spark, data_dir), f"{work}/activity", run)
-    return monitoring.trending(activity)
+    return monitoring.trending(activity.read())

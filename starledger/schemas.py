@@ -57,6 +57,7 @@ REVIEW = record(
     im_url=TEXT,
     title=TEXT,
 )
+INDEXED_REVIEW = record(REVIEW, request_count=LONG)
 
 MONTHLY_SUMMARY = record(asin=TEXT, review_month=DATE, rating_count=LONG, avg_rating=DOUBLE)
 

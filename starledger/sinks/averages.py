@@ -15,7 +15,7 @@ from starledger.operators.merge import MergeRule, fold
 from starledger.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from starledger.scratch import Materialized, materialize
 from starledger.session import side_by_side
-from starledger.sinks.lake import KeyedTable
+from starledger.sinks.lake import KeyedTable, open_table
 
 # Stars are summed as decimals, so taking a rating back leaves no rounding error behind.
 _EXACT_STARS = DecimalType(28, 16)
@@ -32,6 +32,7 @@ class LiveAverages:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.path = path
         self._key = list(key)
         self._kept = () if "asin" in key else ("asin",)
         names = dict.fromkeys((*key, *self._kept), TEXT)
@@ -46,11 +47,12 @@ class LiveAverages:
         self.totals.ensure()
 
     def start_from(self, reviews: DataFrame) -> None:
-        """Replace both tables by ``reviews``, which has one row per key, and their totals."""
+        """Fill both tables from ``reviews``, one per key, unless an earlier run has done so."""
+        totals = _totals(reviews.withColumn("sign", F.lit(1)))
         side_by_side(
             reviews.sparkSession,
-            lambda: self.ratings.replace(reviews),
-            lambda: self.totals.replace(_totals(reviews.withColumn("sign", F.lit(1)))),
+            lambda: self.ratings.replace(reviews, batch="start"),
+            lambda: self.totals.replace(totals, batch="start"),
         )
 
     def upsert(self, rows: DataFrame, batch: str, arrival: str) -> None:
@@ -91,10 +93,8 @@ class LiveAverages:
         changes.discard()
 
     def read(self) -> DataFrame:
-        """``asin``, ``review_month``, ``rating_count`` and ``avg_rating``; no emptied months."""
-        mean = F.try_divide(F.col("star_sum").cast("double"), "rating_count")
-        rated = self.totals.read().where(F.col("rating_count") > 0)
-        return rated.select("asin", "review_month", "rating_count", mean.alias("avg_rating"))
+        """The averages as they are now; see :func:`read_averages`."""
+        return read_averages(self.totals.spark, self.path)
 
     def _last_rows(self, rows: DataFrame, arrival: str, *per: str) -> Materialized:
         """Each key's last row. It is stored, so that Spark knows whether it can be broadcast."""
@@ -112,6 +112,13 @@ class LiveAverages:
         )
 
 
+def read_averages(spark: SparkSession, path: str) -> DataFrame:
+    """``asin``, ``review_month``, ``rating_count`` and ``avg_rating``, without emptied months."""
+    mean = F.try_divide(F.col("star_sum").cast("double"), "rating_count")
+    rated = open_table(spark, f"{path}/totals").read().where(F.col("rating_count") > 0)
+    return rated.select("asin", "review_month", "rating_count", mean.alias("avg_rating"))
+
+
 def _signed(replacing: DataFrame) -> DataFrame:
     """Two rows for each: the ``old`` rating with the ``sign`` -1, and the ``new`` one with 1."""
     both = F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "rating")

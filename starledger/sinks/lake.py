@@ -3,6 +3,7 @@
 Spark cannot update plain Parquet in place, so nothing here does. Every write fills an empty stage
 folder under ``data/`` and then publishes it by creating one marker file under ``commits/``. Readers
 follow the markers and therefore see all of a write or none of it, on object stores too.
+``table.json`` holds the declared schema and, for a keyed table, the rule by which rows merge.
 
 A table has one writer at a time. Only ``KeyedTable.compact`` may run beside it.
 """
@@ -10,8 +11,10 @@ A table has one writer at a time. Only ``KeyedTable.compact`` may run beside it.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -26,6 +29,7 @@ from starledger.session import estimated_bytes
 
 log = logging.getLogger(__name__)
 
+_DEFINITION = "table.json"
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
@@ -50,6 +54,9 @@ class Commit(NamedTuple):
 class LakeTable:
     """A table made of its latest snapshot and the batches that were appended since."""
 
+    kind = "rows"
+    rule: MergeRule | None = None
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -58,22 +65,22 @@ class LakeTable:
         self._markers = Location(spark, f"{self.path}/commits")
         self._own_folders: dict[Commit, OwnFolder] = {}
 
-    @staticmethod
-    def open(spark: SparkSession, path: str) -> LakeTable:
-        """An existing table without a key, with the schema of its latest files."""
-        table = LakeTable(spark, path, StructType())
-        table.schema = table._stored_schema() or table.schema
-        return table
-
     def exists(self) -> bool:
+        """Whether the table has been created; it may be empty."""
         return self._markers.exists()
 
     def ensure(self, create: bool = True) -> None:
-        """Check an existing table against the schema; create a missing one, if that is allowed."""
+        """Check that an existing table is this one; create a missing one, if that is allowed."""
         if create and not self.exists():
+            rule = self.rule and asdict(self.rule)
+            definition = {"kind": self.kind, "rule": rule, "schema": self.schema.jsonValue()}
+            Location(self.spark, f"{self.path}/{_DEFINITION}").write_text(json.dumps(definition))
             self._markers.make_folder()
-        elif stored := self._stored_schema():
-            require_fields(stored, self.schema, f"table {self.path}")
+            return
+        stored = open_table(self.spark, self.path)
+        require_fields(stored.schema, self.schema, f"table {self.path}")
+        if (stored.kind, stored.rule) != (self.kind, self.rule):
+            raise ValueError(f"table {self.path} was created to combine its rows in another way")
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write under the name ``batch`` has been published."""
@@ -82,15 +89,19 @@ class LakeTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name was added before."""
+        if not self.exists():
+            self.ensure()
         if not self.has_batch(batch):
             self._write(rows, _BATCH, batch)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: str = "") -> None:
         """Make ``rows`` the whole table, unless that was already done under the name ``batch``."""
+        self.ensure()
         if not (batch and self.has_batch(batch)):
             self._write(rows, _SNAPSHOT, batch, partition_by)
 
     def read(self) -> DataFrame:
+        """The rows that are published now. Later writes do not show in the result."""
         snapshot, batches = self._live()
         if not batches:
             return self._scan(snapshot)
@@ -113,18 +124,13 @@ class LakeTable:
         snapshot = max((commit for commit in commits if commit.kind == _SNAPSHOT), default=None)
         return snapshot, [commit for commit in commits if not snapshot or commit > snapshot]
 
-    def _stored_schema(self) -> StructType | None:
-        for folder in reversed(self.folders()):
-            if Location(self.spark, folder).names():
-                return self.spark.read.parquet(folder).schema
-        return None
-
     def _folder(self, commit: Commit) -> str:
         return f"{self._data}/{commit.folder}"
 
     def _scan(self, commit: Commit | None) -> DataFrame:
         if commit is None:
-            return self.spark.read.schema(self.schema).parquet().limit(0)
+            nulls = [F.lit(None).alias(name) for name in self.schema.names]
+            return conform(self.spark.range(1).select(*nulls).limit(0), self.schema)
         files = self.spark.read.schema(self.schema).parquet(self._folder(commit))
         return conform(files, self.schema)
 
@@ -144,7 +150,7 @@ class LakeTable:
         partition_by: Sequence[str] = (),
         number: int | None = None,
     ) -> None:
-        earlier = self._commits() if self.exists() else []
+        earlier = self._commits()
         if number is None:
             number = earlier[-1].number + 1 if earlier else 1
         stage = OwnFolder(self.spark, self._data, f"commit={number}")
@@ -174,6 +180,8 @@ class KeyedTable(LakeTable):
     that result as the next snapshot, with one folder for each value of the ``partitions`` columns.
     """
 
+    kind = "keyed"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -200,6 +208,7 @@ class KeyedTable(LakeTable):
         self.append(fold(rows, self.rule, arrival) if arrival else rows, batch)
 
     def read(self) -> DataFrame:
+        """One row per key, with all published upserts applied."""
         return self._merge(*self._live())
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
@@ -236,19 +245,38 @@ class KeyedTable(LakeTable):
 class MonthlyTable(LakeTable):
     """A table partitioned by ``review_month`` in which single months can be replaced."""
 
+    kind = "monthly"
+
     def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, with one folder per month."""
         self.replace(rows, partition_by=["review_month"])
 
     def replace_month(self, month: dt.date, rows: DataFrame) -> None:
-        """Replace ``month`` by its ``rows``, which may be none. No other month's file is touched."""
+        """Replace ``month`` by its ``rows``, which may be none; other months are untouched."""
         first_day = month.replace(day=1)
         of_month = rows.where(F.col("review_month") == first_day)
         self._write(of_month, _BATCH, first_day.isoformat(), ["review_month"])
 
     def read(self) -> DataFrame:
+        """Every month as it was last written."""
         snapshot, batches = self._live()
         replaced = {dt.date.fromisoformat(commit.label): commit for commit in batches}
         rows = self._scan(snapshot).where(~F.col("review_month").isin(*replaced))
         for commit in replaced.values():
             rows = rows.unionByName(self._scan(commit))
         return rows
+
+
+def open_table(spark: SparkSession, path: str) -> LakeTable:
+    """The table at ``path`` as it was declared, whichever job wrote it."""
+    file = Location(spark, f"{path}/{_DEFINITION}")
+    if not file.exists():
+        raise MissingTableError(f"there is no table at {path}")
+    definition = json.loads(file.read_text())
+    schema = StructType.fromJson(definition["schema"])
+    if definition["kind"] == KeyedTable.kind:
+        rule = MergeRule(**{policy: tuple(names) for policy, names in definition["rule"].items()})
+        return KeyedTable(spark, path, schema, rule)
+    if definition["kind"] == MonthlyTable.kind:
+        return MonthlyTable(spark, path, schema)
+    return LakeTable(spark, path, schema)

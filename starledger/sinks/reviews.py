@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.functions.times import review_month
 from starledger.operators.merge import MergeRule
 from starledger.operators.reviews import INDEX_RULE, TABLE_RULE
-from starledger.schemas import REVIEW
+from starledger.schemas import INDEXED_REVIEW, REVIEW
 from starledger.sinks.lake import KeyedTable
 
 
@@ -19,14 +19,11 @@ class ReviewSink(Protocol):
     def ensure(self, create: bool = True) -> None:
         """Make sure that the store can be written to, creating it only if ``create`` allows."""
 
-    def upsert(self, rows: DataFrame, batch: str, arrival: str | None = None) -> None:
-        """Apply ``rows``; doing so twice changes nothing.
-
-        ``arrival`` names the column that orders the rows of an id; leave it out if ids are unique.
-        """
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Apply ``rows``, which has one row per ``id``; doing so twice in a row changes nothing."""
 
     def read(self) -> DataFrame:
-        """One row per ``id``, with the nine review columns."""
+        """One row per ``id``, with at least the nine review columns."""
 
 
 def review_table(spark: SparkSession, path: str, rule: MergeRule = TABLE_RULE) -> KeyedTable:
@@ -35,5 +32,8 @@ def review_table(spark: SparkSession, path: str, rule: MergeRule = TABLE_RULE) -
 
 
 def review_index(spark: SparkSession, path: str) -> KeyedTable:
-    """The document store at ``path``, in which missing values leave stored fields alone."""
-    return KeyedTable(spark, path, REVIEW, INDEX_RULE)
+    """The document store at ``path``, in which missing values leave stored fields alone.
+
+    ``request_count`` tells how many requests have been applied to each document.
+    """
+    return KeyedTable(spark, path, INDEXED_REVIEW, INDEX_RULE)

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.text import KEYWORD_LIMIT
 from starledger.functions.times import CALENDAR_FORMATS, EPOCH_MILLIS
-from starledger.operators.merge import fold
-from starledger.operators.reviews import INDEX_RULE
 from starledger.schemas import DOUBLE, INSTANT, REVIEW, TEXT, conform, require_fields
 
 _CONNECTOR = "org.elasticsearch.spark.sql"
@@ -45,12 +43,12 @@ class SearchIndex:
         """Fail unless the index is there with the review fields. It is never created from here."""
         require_fields(self._load().schema, REVIEW, f"index {self.options['es.resource']}")
 
-    def upsert(self, rows: DataFrame, batch: str, arrival: str | None = None) -> None:
-        """Send one partial document per id; the connector leaves null fields out."""
-        documents = conform(fold(rows, INDEX_RULE, arrival) if arrival else rows, REVIEW)
-        documents.write.save(format=_CONNECTOR, mode="append", **self.options)
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Send ``rows``, one per id, as partial documents; the connector leaves null fields out."""
+        conform(rows, REVIEW).write.save(format=_CONNECTOR, mode="append", **self.options)
 
     def read(self) -> DataFrame:
+        """All documents, with the nine review columns."""
         return conform(self._load(), REVIEW)
 
     def _load(self) -> DataFrame:

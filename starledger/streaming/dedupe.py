@@ -102,7 +102,7 @@ def after_silence(ratings: DataFrame, remembered: DataFrame, silence_seconds: in
 
 
 def still_recent(ratings: DataFrame, remembered: DataFrame, silence_seconds: int) -> DataFrame:
-    """The events seen within ``silence_seconds`` of the latest arrival, with their last sighting."""
+    """The events seen within ``silence_seconds`` of the latest arrival, with ``last_seen``."""
     arrivals = ratings.select(*EVENT, F.unix_micros("arrived_at").alias("last_seen"))
     sightings = arrivals.unionByName(remembered)
     horizon = sightings.agg(F.max("last_seen") - silence_seconds * _MICROS).scalar()

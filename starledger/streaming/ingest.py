@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,34 +93,26 @@ def ingest_ratings(metadata: DataFrame, settings: IngestSettings) -> ReviewSink:
     def load(messages: DataFrame, batch: str) -> None:
         if isinstance(sink, ReviewDatabase):
             messages = _mark_unfit(messages, products.rows)
-        with cached(messages):
-            total, set_aside = _log_batch(messages, batch)
-
-            def reject() -> None:
-                if set_aside:
-                    quarantine.append(messages.where(F.isnotnull("reason")), batch)
-
-            def store() -> None:
-                if total > set_aside:
-                    usable = messages.where(F.isnull("reason"))
-                    sink.upsert(to_reviews(usable, products.rows, "msg_id"), batch)
-
-            side_by_side(spark, reject, store)
-
-    ratings = _parsed(settings.source.stream(spark), settings.keep_stand_ins)
+        is_set_aside = F.isnotnull("reason")
+        needed_line = F.when(is_set_aside, F.col("raw_line"))
+        with cached(messages.withColumn("raw_line", needed_line)) as judged:
+            total, set_aside = _log_batch(judged, batch)
+            writes = []
+            if set_aside:
+                writes.append(partial(quarantine.append, judged.where(is_set_aside), batch))
+            if total > set_aside:
+                reviews = to_reviews(judged.where(~is_set_aside), products.rows, "msg_id")
+                writes.append(partial(sink.upsert, reviews, batch))
+            side_by_side(spark, *writes)
+
+    ratings = parse_lines(settings.source.stream(spark)).drop("unix_review_time", "arrived_at")
+    if settings.keep_stand_ins:
+        ratings = ratings.withColumn("reason", F.when(~F.col("malformed"), F.col("reason")))
     StreamRun(settings.checkpoint, settings.interval_seconds).consume(ratings, load)
     products.discard()
     return sink
 
 
-def _parsed(messages: DataFrame, keep_stand_ins: bool) -> DataFrame:
-    """The messages as ratings. Those with a ``reason`` to be set aside also keep their line."""
-    parsed = parse_lines(messages).drop("unix_review_time")
-    if keep_stand_ins:
-        parsed = parsed.withColumn("reason", F.when(~F.col("malformed"), F.col("reason")))
-    return parsed.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
-
-
 def _mark_unfit(messages: DataFrame, products: DataFrame) -> DataFrame:
     """Give a ``reason`` to what the database cannot hold; it would fail its batch on every run."""
     reviews = enrich(messages.withColumn("id", review_id()), products)

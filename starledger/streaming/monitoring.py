@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.times import MINUTE, period_start
@@ -35,21 +35,6 @@ _ADD_ACTIVITY = MergeRule(key=("minute", "asin"), summed=("message_count", "star
 _LATEST_TRAFFIC = MergeRule(key=("asin",), last=tuple(PRODUCT_TRAFFIC.names[1:]))
 
 
-def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`count_per_minute` keeps."""
-    return KeyedTable(spark, path, MINUTE_METRICS, _ADD_METRICS)
-
-
-def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`track_products` keeps."""
-    return KeyedTable(spark, path, PRODUCT_TRAFFIC, _LATEST_TRAFFIC)
-
-
-def activity_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`record_activity` keeps."""
-    return KeyedTable(spark, path, PRODUCT_MINUTE, _ADD_ACTIVITY)
-
-
 def count_per_minute(
     messages: DataFrame, metadata: DataFrame, output: str, run: StreamRun
 ) -> KeyedTable:
@@ -58,7 +43,7 @@ def count_per_minute(
     A minute may be spread over batches. So each accepted line is counted as a duplicate, and the
     first sighting of its event in that minute, which the state store knows, takes one back.
     """
-    table = metrics_table(messages.sparkSession, output)
+    table = KeyedTable(messages.sparkSession, output, MINUTE_METRICS, _ADD_METRICS)
     table.ensure()
     catalog = materialize(metadata.select("asin", F.lit(True).alias("known")).distinct(), "asins")
 
@@ -91,7 +76,7 @@ def count_per_minute(
 def track_products(subscriptions: Sequence[DataFrame], output: str, run: StreamRun) -> KeyedTable:
     """Merge several message streams into one job that keeps each product's traffic across them."""
     merged = reduce(DataFrame.unionByName, subscriptions)
-    table = traffic_table(merged.sparkSession, output)
+    table = KeyedTable(merged.sparkSession, output, PRODUCT_TRAFFIC, _LATEST_TRAFFIC)
     table.ensure()
     traffic = (
         accepted_lines(merged)
@@ -112,24 +97,23 @@ def record_activity(messages: DataFrame, output: str, run: StreamRun) -> KeyedTa
 
     Sums of minutes add up to any window, so the stream needs neither state nor a watermark.
     """
-    table = activity_table(messages.sparkSession, output)
+    table = KeyedTable(messages.sparkSession, output, PRODUCT_MINUTE, _ADD_ACTIVITY)
     table.ensure()
 
     def add(ratings: DataFrame, batch: str) -> None:
         minutes = ratings.groupBy(period_start("arrived_at", MINUTE).alias("minute"), "asin")
-        totals = minutes.agg(F.count("*").alias("message_count"), F.sum("overall").alias("star_sum"))
-        table.upsert(totals, batch)
+        totals = [F.count("*").alias("message_count"), F.sum("overall").alias("star_sum")]
+        table.upsert(minutes.agg(*totals), batch)
 
     run.consume(good_lines(messages).select("arrived_at", "asin", "overall"), add)
     return table
 
 
-def trending(activity: KeyedTable, window_minutes: int = 5, min_messages: int = 10) -> DataFrame:
+def trending(activity: DataFrame, window_minutes: int = 5, min_messages: int = 10) -> DataFrame:
     """The products with ``min_messages`` in a sliding window, from :func:`record_activity`."""
     window = F.window("minute", f"{window_minutes} minutes", "1 minute")
     return (
-        activity.read()
-        .groupBy(window, "asin")
+        activity.groupBy(window, "asin")
         .agg(
             F.sum("message_count").alias("message_count"),
             (F.sum("star_sum") / F.sum("message_count")).alias("avg_rating"),

@@ -1,4 +1,4 @@
-"""Running a stream into a batch function, with progress recorded only after the function returns."""
+"""Running a stream into a batch function, with progress recorded only after it returns."""
 
 from __future__ import annotations
 

@@ -15,13 +15,16 @@ from tests.odd_tables import write_odd_tables
 # A zone with daylight saving time, for both Spark and the JVM: no result may depend on either.
 _ZONE = "America/New_York"
 
+# As on a cluster, a failed task is run again.
+_TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "starledger tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": f"local[*,{_TASK_ATTEMPTS}]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Duser.timezone={_ZONE}",
             "spark.sql.session.timeZone": _ZONE,

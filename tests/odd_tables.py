@@ -20,12 +20,15 @@ NAN, INF = float("nan"), float("inf")
 _ASINS = ["c", "bc", "", "p1 ", "p1", "～", "\U0001f3ac", *[f"P{n}" for n in range(25)]]
 _REVIEWERS = ["a", "ab", "AB", "", " r1", "RØ", *[f"R{n}" for n in range(60)]]
 _STARS = [1.0, 2.0, 3.0, 4.0, 5.0] * 6 + [3.5, 4.3, 0.0, 10.0, NAN, INF]
-_EDGE_TIMES = [1704067199, 1704067200, 1706745599, 1706745600, 1699164000, 1678588200, 0, 9999999999]
+_MONTH_ENDS = [1704067199, 1704067200, 1706745599, 1706745600]
+_CLOCK_CHANGES = [1699164000, 1678588200]
+_EDGE_TIMES = [*_MONTH_ENDS, *_CLOCK_CHANGES, 0, 9999999999]
 _BAD_TIMES = ["", "-5", " 1704067200", "1704067200\n", "1704067200000", "1.5", "soon", "１"]
 _TEXTS = [None, "", "Film", "film", "Film ", 'a "b"\nc', "\U0001f3ac" * 256, "x" * 257, "y" * 1001]
 _PRICES = [None, 0.0, 9.99, 10.0, 25.0, 50.0, 12.5, 12.5, 12.5, -1.0, NAN, INF]
 _BAD_LINES = [None, "", "x", ",", "a,b", "a,b,5,", "a,b,5,,,", ",b,5,1", "a,b,nan,1", "a,b,5,,x"]
-_BAD_DATES = [None, "2023-02-30 00:00:00", "55912-04-18 08:00:00", "2023-01-05 24:00:00", "2023-1-5"]
+_IMPOSSIBLE_DATES = ["2023-02-30 00:00:00", "55912-04-18 08:00:00", "2023-01-05 24:00:00"]
+_BAD_DATES = [None, *_IMPOSSIBLE_DATES, "2023-1-5"]
 _BAD_JSON = [None, "", "null", "[]", "{}", '{"asin": null}', '{"asin": "P1"', '{"asin": "P1"} x']
 _STREAM_START = dt.datetime(2023, 11, 5, 5, 45, tzinfo=dt.timezone.utc)
 
@@ -107,16 +110,20 @@ class _Maker(random.Random):
 
     def product_meta(self) -> list[dict]:
         def links(most: int) -> list | None:
-            targets = [self.rarely(self.asin(), [None, "gone"]) for _ in range(self.randint(0, most))]
+            count = self.randint(0, most)
+            targets = [self.rarely(self.asin(), [None, "gone"]) for _ in range(count)]
             return self.rarely(targets, [None])
 
+        def related() -> dict | None:
+            return self.rarely({"also_bought": links(5), "bought_together": links(1)}, [None])
+
         paths = [None, [], [None, ["Film"]], [["Film", "Drama", None], ["Film"]], [["TV", "Drama"]]]
         return [
             {
                 "record_no": number,
                 "asin": self.rarely(self.asin(), [None, "c", "bc"], 0.15),
                 "categories": self.choice(paths),
-                "related": self.rarely({"also_bought": links(5), "bought_together": links(1)}, [None]),
+                "related": related(),
                 **self.product_fields(),
             }
             for number in range(70)

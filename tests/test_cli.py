@@ -1,4 +1,4 @@
-"""The commands, run one after another as an operator would."""
+"""The commands, run one after another as an operator would. All input is made up for the tests."""
 
 import json
 
@@ -6,7 +6,9 @@ import pytest
 
 from starledger.cli import build_parser, main
 from starledger.plans.statements import statement
-from tests.compare import assert_matches_sql, assert_rows
+from starledger.sinks.reviews import review_table
+from starledger.sources.tables import read_table
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 
 
 @pytest.fixture
@@ -34,42 +36,88 @@ def files(tmp_path):
     (tmp_path / "inbox/ratings.csv").write_text("\n".join(lines))
     for name in ("Old", "New"):
         (tmp_path / f"{name}.json").write_text(json.dumps({"asin": "P", "title": name}))
+    paths = {"source": "topic", "metadata": "Old.json", "checkpoint": "seen", "quarantine": "bad"}
+    settings = [f"--{flag}={tmp_path}/{name}" for flag, name in paths.items()]
+    (tmp_path / "job").write_text("\n".join([*settings, "--metadata-layout=lines"]))
 
 
-def test_from_a_ratings_file_to_the_monthly_answers(command, files, tmp_path, capsys):
-    settings = {"source": "topic", "metadata": "Old.json", "checkpoint": "progress", "target": "reviews"}
-    (tmp_path / "job").write_text("\n".join(f"--{k}={tmp_path}/{v}" for k, v in settings.items()))
+def test_from_a_ratings_file_to_the_monthly_answers(command, files, capsys):
     command("publish ~/inbox ~/topic")
     answers = command(
-        "ingest-and-answer @~/job --metadata-layout lines --quarantine ~/bad --month 2024-01 --length 1",
-        save=True,
+        "ingest-and-answer @~/job --target ~/reviews --month 2024-01 --length 1", save=True
     )
     expected = [("top", 1, "P", 5.0, 1), ("bottom", 1, "Q", 3.0, 1), ("riser", 1, "P", 3.0, 1)]
     assert_rows(answers, expected)
 
     command("compact --table ~/reviews")
     command("refresh --table ~/reviews --metadata ~/New.json --metadata-layout lines")
-    titles = command("show reviews ~/reviews", save=True).select("id", "title")
+    titles = command("show ~/reviews", save=True).select("id", "title")
     assert_rows(titles, [("aP", "New"), ("bP", "New"), ("cQ", None), ("NANA", None)])
     command("answer --table ~/reviews --month 2024-01")
     assert "riser" in capsys.readouterr().out
+    command("folders ~/reviews")
+    assert len(capsys.readouterr().out.splitlines()) == 1
 
     command("summarize --table ~/reviews --output ~/summary")
     command("backfill --ratings ~/inbox --ratings-format lines --month 2023-12 --output ~/summary")
-    assert command("show summary ~/summary", save=True).count() == 3
+    assert command("show ~/summary", save=True).count() == 3
+
+
+def test_ingestion_into_a_created_index(command, files):
+    command("publish ~/inbox ~/topic")
+    command("create-index --output ~/index")
+    command("ingest @~/job --target ~/index --push-to-index y --no-stand-ins --once")
+    documents = command("show ~/index", save=True).select("id", "title")
+    assert_rows(documents, [("aP", "Old"), ("bP", "Old"), ("cQ", None)])
 
 
 def test_file_imports(command, files):
     command("load-metadata --files ~/New.json --layout lines --output ~/products --quarantine ~/q1")
-    assert_rows(command("show rows ~/products", save=True).select("asin", "title"), [("P", "New")])
+    assert_rows(command("show ~/products", save=True).select("asin", "title"), [("P", "New")])
     command(
         "import-history --ratings ~/inbox --ratings-format lines --metadata ~/New.json"
         " --metadata-layout lines --output ~/history --quarantine ~/q2"
     )
-    command("import-folder --folder ~/inbox --checkpoint ~/seen --once --output ~/new --quarantine ~/q3")
+    command(
+        "import-folder --folder ~/inbox --checkpoint ~/seen --once --output ~/new --quarantine ~/q3"
+    )
     for table, quarantine in (("history", "q2"), ("new", "q3")):
-        assert command(f"show rows ~/{table}", save=True).count() == 3
-        assert_rows(command(f"show rows ~/{quarantine}", save=True).select("raw_line"), [["broken"]])
+        assert command(f"show ~/{table}", save=True).count() == 3
+        assert_rows(command(f"show ~/{quarantine}", save=True).select("raw_line"), [["broken"]])
+
+
+def test_a_delimited_export_is_loaded(command, tmp_path):
+    (tmp_path / "export.txt").write_text("P;'a;b';2.5\n")
+    command("load-export --files ~/export.txt --separator ; --output ~/products")
+    assert_rows(command("show ~/products", save=True), [("P", "a;b", 2.5, None, None)])
+
+
+def test_a_replayed_archive_is_worked_off_within_its_limit(command, capsys, odd_dir):
+    command("replay ^rating_messages ~/topic --batch-messages 400")
+    limit = capsys.readouterr().out.split()[-1]
+    command(f"catch-up --source ~/topic --batch-limit {limit} --checkpoint ~/seen --output ~/table")
+    delivered = command("show ~/table", save=True)
+    everything = "SELECT topic, partition_id, msg_offset, raw_line FROM rating_messages"
+    assert_matches_sql(delivered.drop("batch_no"), everything, odd_dir)
+    assert delivered.groupBy("batch_no").count().where("count > 400").isEmpty()
+
+
+def test_the_stage_is_split_by_fit(command, odd_dir):
+    command("conform --staged ^staged_reviews --output ~/fitting --quarantine ~/unfit")
+    _, rows = run_sql(statement("conform_to_target_schema"), odd_dir)
+    unfit = [(stage_no, violation) for stage_no, *_, violation in rows if violation]
+    assert_rows(command("show ~/unfit", save=True).select("stage_no", "violation"), unfit)
+    assert command("show ~/fitting", save=True).count() == len(rows) - len(unfit)
+
+
+def test_averages_take_only_the_batches_that_are_new(command, spark, odd_dir, tmp_path):
+    review_table(spark, f"{tmp_path}/reviews").replace(read_table(spark, odd_dir, "stored_reviews"))
+    staged = read_table(spark, odd_dir, "staged_reviews")
+    staged.where("batch_no = 1").write.parquet(f"{tmp_path}/first")
+    for stage in ("~/first", "^staged_reviews"):
+        command(f"maintain-averages --table ~/reviews --staged {stage} --output ~/averages")
+    averages = command("averages ~/averages", save=True)
+    assert_matches_sql(averages, statement("maintain_monthly_averages"), odd_dir)
 
 
 STREAM = "--checkpoint ~/progress --once --output ~/table"
@@ -77,37 +125,38 @@ SOURCE = f"--source ^rating_messages {STREAM}"
 CATALOG = "--updates ^metadata_updates --metadata ^product_meta"
 
 JOBS = {
-    "stream_batch_metrics": (f"follow-metrics {SOURCE} --metadata ^product_meta", "metrics"),
-    "stream_monthly_averages": (f"follow-averages {SOURCE}", "averages"),
-    "stream_trending_products": (f"follow-activity {SOURCE}", "trending"),
-    "stream_union_topics": (f"follow-traffic --sources ^rating_messages {STREAM}", "traffic"),
-    "stream_dedupe_ratings": (f"drop-repeats {SOURCE}", "rows"),
-    "stream_dedupe_five_minutes": (f"drop-resends {SOURCE}", "rows"),
-    "stream_enrich_changing_metadata": (f"enrich-on-arrival {SOURCE} {CATALOG}", "rows"),
-    "stream_metadata_updates": (f"follow-products {CATALOG} {STREAM} --quarantine ~/q", "products"),
+    "stream_batch_metrics": f"follow-metrics {SOURCE} --metadata ^product_meta",
+    "stream_monthly_averages": f"follow-averages {SOURCE}",
+    "stream_trending_products": f"follow-activity {SOURCE}",
+    "stream_union_topics": f"follow-traffic --sources ^rating_messages {STREAM}",
+    "stream_dedupe_ratings": f"drop-repeats {SOURCE}",
+    "stream_dedupe_five_minutes": f"drop-resends {SOURCE}",
+    "stream_enrich_changing_metadata": f"enrich-on-arrival {SOURCE} {CATALOG}",
+    "stream_metadata_updates": f"follow-products {CATALOG} {STREAM} --quarantine ~/q",
     "resume_from_committed_offsets": (
-        f"resume {SOURCE} --group table-loader --commits ~/log --initial-commits ^offset_commits",
-        "delivered",
+        f"resume {SOURCE} --group table-loader --commits ~/log --initial-commits ^offset_commits"
     ),
     "upsert_partial_documents": (
-        "load-documents --requests ^review_documents --output ~/table --quarantine ~/q",
-        "documents",
+        "load-documents --requests ^review_documents --output ~/table --quarantine ~/q"
     ),
 }
+READERS = {"stream_monthly_averages": "averages", "stream_trending_products": "trending"}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_command_writes_what_its_query_returns(command, odd_dir, name):
-    line, kind = JOBS[name]
-    command(line)
-    table = command(f"show {kind} ~/table", save=True)
-    assert_matches_sql(table.drop("update_no") if kind == "products" else table, statement(name), odd_dir)
+    command(JOBS[name])
+    table = command(f"{READERS.get(name, 'show')} ~/table", save=True)
+    if name == "stream_metadata_updates":
+        table = table.drop("update_no")
+    assert_matches_sql(table, statement(name), odd_dir)
 
 
 def test_query_takes_the_month_and_the_length(command, odd_dir):
-    listed = command(f"query top_bottom_products_of_month {odd_dir} --month 2023-11 --length 2", True)
-    sql = statement("top_bottom_products_of_month").replace("2024-01", "2023-11")
-    assert_matches_sql(listed, sql.replace("place <= 5", "place <= 2"), odd_dir, at_least=4)
+    name = "top_bottom_products_of_month"
+    listed = command(f"query {name} {odd_dir} --month 2023-11 --length 2", save=True)
+    sql = statement(name).replace("2024-01", "2023-11").replace("place <= 5", "place <= 2")
+    assert_matches_sql(listed, sql, odd_dir, at_least=4)
     with pytest.raises(SystemExit, match="takes no month"):
         command(f"query reviewer_profiles {odd_dir} --month 2023-11")
 

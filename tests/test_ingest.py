@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 
 from starledger.sinks.embedded import embedded_database
-from starledger.sinks.lake import LakeTable, MissingTableError
+from starledger.sinks.lake import MissingTableError, open_table
 from starledger.sinks.reviews import review_index, review_table
 from starledger.sources.topics import FolderTopic, replay
 from starledger.streaming.ingest import IngestSettings, ingest_ratings
@@ -40,7 +40,7 @@ def settings_for(spark, tmp_path, messages_per_batch=3) -> IngestSettings:
 
 
 def set_aside(spark, settings):
-    return LakeTable.open(spark, settings.quarantine).read().select("msg_offset", "reason")
+    return open_table(spark, settings.quarantine).read().select("msg_offset", "reason")
 
 
 @pytest.mark.parametrize("messages_per_batch", [1, 6])
@@ -50,13 +50,14 @@ def test_table_does_not_depend_on_batch_boundaries(spark, tmp_path, metadata, me
     assert_rows(set_aside(spark, settings), [(1, "bad_time")])
 
 
-@pytest.mark.parametrize(("flag", "messages_per_batch"), [("Y", 3), ("y", 6)])
-def test_index_must_exist_and_keeps_known_values(spark, tmp_path, metadata, flag, messages_per_batch):
-    settings = replace(settings_for(spark, tmp_path, messages_per_batch), push_to_index=flag)
+@pytest.mark.parametrize(("flag", "batch_size"), [("Y", 3), ("y", 6)])
+def test_index_must_exist_and_keeps_known_values(spark, tmp_path, metadata, flag, batch_size):
+    settings = replace(settings_for(spark, tmp_path, batch_size), push_to_index=flag)
     with pytest.raises(MissingTableError):
         ingest_ratings(metadata, settings)
     review_index(spark, settings.target).ensure()
-    assert_rows(ingest_ratings(metadata, settings).read(), [IN_INDEX, STAND_IN, NOT_A_NUMBER])
+    with_request_counts = [(*IN_INDEX, 3), (*STAND_IN, 1), (*NOT_A_NUMBER, 1)]
+    assert_rows(ingest_ratings(metadata, settings).read(), with_request_counts)
 
 
 def test_table_is_created_only_if_the_setting_allows_it(spark, tmp_path, metadata):
@@ -68,7 +69,10 @@ def test_database_target_gets_only_rows_that_fit(spark, tmp_path, metadata):
     with embedded_database(spark) as url:
         settings = replace(settings_for(spark, tmp_path), target=url, keep_stand_ins=False)
         assert_rows(ingest_ratings(metadata, settings).read(), [IN_TABLE])
-    assert_rows(set_aside(spark, settings), [(1, "bad_time"), (3, "no_comma"), (5, "unfit_overall")])
+    reasons = [(1, "bad_time"), (3, "no_comma"), (5, "unfit_overall")]
+    assert_rows(set_aside(spark, settings), reasons)
+    lines = open_table(spark, settings.quarantine).read().select("raw_line")
+    assert_rows(lines, [[LINES[offset]] for offset, _ in reasons])
 
 
 @pytest.mark.parametrize("published", [False, True])

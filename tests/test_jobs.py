@@ -10,7 +10,7 @@ from starledger.jobs import imports, loading, maintenance
 from starledger.plans.statements import statement
 from starledger.schemas import RATING, REVIEW
 from starledger.sinks.averages import LiveAverages
-from starledger.sinks.lake import LakeTable
+from starledger.sinks.lake import LakeTable, open_table
 from starledger.sinks.reviews import review_table
 from starledger.sources.tables import read_table
 from tests.builders import STAGED, catalog, frame, messages, stopped_at_commit, utc
@@ -27,9 +27,10 @@ def test_history_import(spark, tmp_path):
     ratings, metadata = frame(spark, RATING, rows + invalid), catalog(spark, ("P", "Title"))
     for _ in range(2):
         table = imports.import_history(ratings, metadata, f"{tmp_path}/out", f"{tmp_path}/bad")
-    assert_rows(table.read().select("id", "overall", "title"), [("aP", 4.0, "Title"), ("bQ", 1.0, None)])
+    reviews = table.read().select("id", "overall", "title")
+    assert_rows(reviews, [("aP", 4.0, "Title"), ("bQ", 1.0, None)])
     assert partition_folders(table) == ["review_month=1970-01-01", "review_month=1970-02-01"]
-    reasons = LakeTable.open(spark, f"{tmp_path}/bad").read().select("reason")
+    reasons = open_table(spark, f"{tmp_path}/bad").read().select("reason")
     assert_rows(reasons, [["no_reviewer"], ["no_product"], ["bad_rating"], ["bad_time"]])
 
 
@@ -66,7 +67,7 @@ def test_conforming_names_the_first_column_that_does_not_fit(spark, tmp_path):
     written = spark.read.parquet(*table.folders())
     assert written.schema == REVIEW
     assert_rows(written, [("i", "a", "r", utc(0), 9.0, -1.0, "", "", "")])
-    rejected = LakeTable.open(spark, f"{tmp_path}/bad").read()
+    rejected = open_table(spark, f"{tmp_path}/bad").read()
     assert_rows(rejected.select("stage_no", "violation"), enumerate(misfits))
 
 
@@ -77,13 +78,16 @@ def test_requests_are_applied_once_after_a_stop(spark, odd_dir, tmp_path):
     index = loading.apply_requests(requests, f"{tmp_path}/index", f"{tmp_path}/bad").read()
     assert_matches_sql(index, statement("upsert_partial_documents"), odd_dir)
     applied = index.groupBy().sum("request_count").first()[0]
-    assert applied + LakeTable.open(spark, f"{tmp_path}/bad").read().count() == requests.count()
+    assert applied + open_table(spark, f"{tmp_path}/bad").read().count() == requests.count()
 
 
 def test_compaction_switches_versions_at_once(spark, tmp_path):
     table = review_table(spark, f"{tmp_path}/reviews")
-    table.replace(frame(spark, REVIEW, [("a", "P", "a", utc(9), 1.0), ("b", "P", "b", utc(9), 1.0)]))
-    log = [(1, 1, "a", "P", "a", "1970-03-01 00:00:00", 2.0), (2, 1, "b", "P", "b", str(utc(8)), 2.0)]
+    table.replace(frame(spark, REVIEW, [(name, "P", name, utc(9), 1.0) for name in "ab"]))
+    log = [
+        (1, 1, "a", "P", "a", "1970-03-01 00:00:00", 2.0),
+        (2, 1, "b", "P", "b", "1970-01-01 00:00:08", 2.0),
+    ]
     with stopped_at_commit("reviews", 1, published=False):
         maintenance.compact_log(table, frame(spark, STAGED, log))
     old_version = table.read().select("id", "overall")
@@ -95,14 +99,17 @@ def test_compaction_switches_versions_at_once(spark, tmp_path):
 
 
 def test_a_second_refresh_changes_nothing(spark, odd_dir, tmp_path):
-    metadata, table = read_table(spark, odd_dir, "product_meta"), review_table(spark, str(tmp_path))
+    def outdated_reviews() -> int:
+        flagged = maintenance.refresh_metadata(table.read(), metadata, f"{tmp_path}/flagged")
+        return flagged.read().where("refreshed").count()
+
+    metadata = read_table(spark, odd_dir, "product_meta")
+    table = review_table(spark, f"{tmp_path}/reviews")
     table.replace(read_table(spark, odd_dir, "stored_reviews"))
-    changed = [
-        maintenance.refresh_metadata(table.read(), metadata, table.path).read().where("refreshed")
-        for _ in range(2)
-    ]
-    assert changed[0].count() > 0 and changed[1].count() == 0
-    assert table.read().columns == REVIEW.names
+    assert outdated_reviews() > 0
+    maintenance.refresh_in_place(table, metadata)
+    assert outdated_reviews() == 0
+    assert table.read().columns == REVIEW.names and partition_folders(table)
 
 
 def test_staged_batches_are_not_counted_twice(spark, odd_dir, tmp_path):
@@ -117,8 +124,8 @@ def test_staged_batches_are_not_counted_twice(spark, odd_dir, tmp_path):
 
 
 def test_backfill_leaves_out_ratings_that_were_revised_later(spark, tmp_path):
-    reviews = frame(spark, REVIEW, [("aP", "P", "a", utc(0), 1.0), ("bQ", "Q", "b", utc(2700000), 2.0)])
-    summary = maintenance.summarize_reviews(reviews, str(tmp_path))
+    reviews = [("aP", "P", "a", utc(0), 1.0), ("bQ", "Q", "b", utc(2700000), 2.0)]
+    summary = maintenance.summarize_reviews(frame(spark, REVIEW, reviews), str(tmp_path))
     rows = [("a", "P", 3.0, "1"), ("a", "P", 3.0, "2700000"), ("c", "R", 5.0, "1")]
     maintenance.backfill_month(summary, frame(spark, RATING, rows), dt.date(1970, 1, 20))
     expected = [("R", dt.date(1970, 1, 1), 1, 5.0), ("Q", dt.date(1970, 2, 1), 1, 2.0)]

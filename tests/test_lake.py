@@ -9,17 +9,18 @@ from starledger.jobs.maintenance import summary_table
 from starledger.operators.merge import MergeRule
 from starledger.schemas import LONG, MONTHLY_SUMMARY, TEXT, record
 from starledger.sinks import lake
-from starledger.sinks.lake import KeyedTable, LakeTable, MissingTableError
+from starledger.sinks.lake import KeyedTable, LakeTable, MissingTableError, open_table
 from tests.builders import frame, stopped_at_commit
 from tests.compare import assert_rows
 
 COUNTER = record(key=TEXT, total=LONG)
+ADD_UP = MergeRule(("key",), summed=("total",))
 JANUARY, FEBRUARY = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
 
 @pytest.fixture
 def counters(spark, tmp_path) -> KeyedTable:
-    table = KeyedTable(spark, f"{tmp_path}/counters", COUNTER, MergeRule(("key",), summed=("total",)))
+    table = KeyedTable(spark, f"{tmp_path}/counters", COUNTER, ADD_UP)
     table.ensure()
     return table
 
@@ -27,7 +28,7 @@ def counters(spark, tmp_path) -> KeyedTable:
 def test_a_batch_is_taken_once(spark, tmp_path):
     for batch in ("a/b.c", "a/b.c", "other"):
         LakeTable(spark, str(tmp_path), COUNTER).append(frame(spark, COUNTER, [(batch, 1)]), batch)
-    assert_rows(LakeTable.open(spark, str(tmp_path)).read(), [("a/b.c", 1), ("other", 1)])
+    assert_rows(open_table(spark, str(tmp_path)).read(), [("a/b.c", 1), ("other", 1)])
 
 
 def test_an_unpublished_write_is_invisible_and_can_be_repeated(spark, counters):
@@ -56,6 +57,17 @@ def test_an_existing_table_is_checked_and_left_alone(spark, counters):
         LakeTable(spark, counters.path, record(key=TEXT, total=TEXT)).ensure()
 
 
+def test_a_table_is_opened_with_the_rule_that_it_was_created_with(spark, counters):
+    assert open_table(spark, counters.path).read().schema == COUNTER
+    for batch in ("first", "second"):
+        counters.upsert(frame(spark, COUNTER, [("a", 1)]), batch)
+    assert_rows(open_table(spark, counters.path).read(), [("a", 2)])
+    with pytest.raises(ValueError, match="another way"):
+        KeyedTable(spark, counters.path, COUNTER, MergeRule(("key",), last=("total",))).ensure()
+    with pytest.raises(ValueError, match="another way"):
+        LakeTable(spark, counters.path, COUNTER).replace(frame(spark, COUNTER, []))
+
+
 def test_compaction_starts_by_itself_and_changes_nothing(spark, counters, monkeypatch):
     monkeypatch.setattr(lake, "_COMPACTION_CHECK_BATCHES", 3)
     for number in range(11):
@@ -107,5 +119,5 @@ def test_replacing_a_month_leaves_the_other_files_untouched(spark, tmp_path):
         table.replace_month(JANUARY, frame(spark, MONTHLY_SUMMARY, [("b", JANUARY, 2, 5.0)]))
     assert_rows(table.read(), [("b", JANUARY, 2, 5.0), february])
     table.replace_month(JANUARY, frame(spark, MONTHLY_SUMMARY, []))
-    assert_rows(table.read(), [february])
+    assert_rows(open_table(spark, table.path).read(), [february])
     assert before and files() == before

@@ -19,7 +19,8 @@ def applied_singly(writes):
     table = {}
     for key, kept, replaced, patched, amount in writes:
         _, kept, _, old_patch, total = table.get(key, (key, kept, None, None, 0))
-        table[key] = (key, kept, replaced, old_patch if patched is None else patched, total + amount)
+        patch = old_patch if patched is None else patched
+        table[key] = (key, kept, replaced, patch, total + amount)
     return table.values()
 
 

@@ -55,7 +55,8 @@ def test_reputation_weighted_ratings(spark, odd_dir):
     for _ in range(10):
         total = (weight * rows.overall).groupby(rows.asin).transform("sum")
         score = total / weight.groupby(rows.asin).transform("sum")
-        weight = 1 / (0.5 + ((rows.overall - score) ** 2).groupby(rows.reviewer_id).transform("mean"))
+        squared_errors = (rows.overall - score) ** 2
+        weight = 1 / (0.5 + squared_errors.groupby(rows.reviewer_id).transform("mean"))
     expected = score.groupby(rows.asin).agg(["size", "first"])
     assert_rows(learning.reputation_weighted_ratings(spark, odd_dir), expected.itertuples())
 
@@ -83,16 +84,19 @@ def test_predicted_ratings_beat_the_mean(spark, large_dir):
 
 def test_forecast_beats_the_mean(spark, large_dir):
     past, _ = split(large_dir)
-    rows = learning.forecast_monthly_averages(spark, large_dir).where("actual_count >= 3").toPandas()
+    forecasts = learning.forecast_monthly_averages(spark, large_dir)
+    rows = forecasts.where("actual_count >= 3").toPandas()
     assert len(rows) >= 300
-    assert error(rows.forecast_avg, rows.actual_avg) <= 0.85 * error(past.overall.mean(), rows.actual_avg)
+    plain_error = error(past.overall.mean(), rows.actual_avg)
+    assert error(rows.forecast_avg, rows.actual_avg) <= 0.85 * plain_error
 
 
 def test_metadata_predicts_new_products_better_than_the_mean(spark, large_dir):
     past, _ = split(large_dir, dt.datetime(2023, 1, 1))
     rows = learning.rate_new_products(spark, large_dir).where("actual_count >= 5").toPandas()
     assert len(rows) >= 300
-    assert error(rows.predicted_avg, rows.actual_avg) <= 0.93 * error(past.overall.mean(), rows.actual_avg)
+    plain_error = error(past.overall.mean(), rows.actual_avg)
+    assert error(rows.predicted_avg, rows.actual_avg) <= 0.93 * plain_error
 
 
 def test_estimates_cover_their_products_and_come_with_actuals(spark, odd_dir):
@@ -139,12 +143,15 @@ def test_recommendations_beat_the_most_rated_products(spark, medium_dir):
 def test_recommendations_equal_scoring_every_product(spark, odd_dir, as_if_huge):
     model, (past, _) = Recommender(), split(odd_dir)
     records = view("last_records", odd_dir)
-    first_path = {a: (paths or [None])[0] or [] for a, paths in zip(records.asin, records.categories)}
+    all_paths = dict(zip(records.asin, records.categories))
+    first_path = {asin: (paths or [None])[0] or [] for asin, paths in all_paths.items()}
     age = (NEW_YEAR - past.review_date_time).dt.total_seconds() / 86_400
     weight = (0.5 ** (age / model.half_life_days)).clip(1e-12)
-    popularity = weight.where(past.overall >= 4, weight * model.lukewarm_weight).groupby(past.asin).sum()
+    liking = weight.where(past.overall >= 4, weight * model.lukewarm_weight)
+    popularity = liking.groupby(past.asin).sum()
     shelf = popularity.index.to_series().map(lambda a: "/".join(first_path.get(a, [])[:2]))
-    on_shelf, overall = popularity / popularity.groupby(shelf).transform("sum"), popularity / popularity.sum()
+    on_shelf = popularity / popularity.groupby(shelf).transform("sum")
+    overall = popularity / popularity.sum()
 
     expected = []
     for reviewer, own in past.groupby("reviewer_id").asin:
@@ -184,12 +191,15 @@ def test_campaigns_are_told_from_honest_bursts(spark, as_if_huge):
     # Made-up data: a steady background, two campaigns, a premiere and one bystander of everything.
     draw = random.Random(5)
 
+    def on(day):
+        return str(day * 86_400)
+
     def burst(accounts, asins, stars, day):
-        return [(a, p, stars, str((day + draw.randrange(2)) * 86_400)) for a in accounts for p in asins]
+        return [(a, p, stars, on(day + draw.randrange(2))) for a in accounts for p in asins]
 
     fans, foes, crowd = ([f"{kind}{n}" for n in range(8)] for kind in ("fan", "foe", "guest"))
     rows = [
-        (f"r{n}", draw.choice("ABCDEF"), float(draw.randint(1, 5)), str(draw.randrange(400) * 86_400))
+        (f"r{n}", draw.choice("ABCDEF"), float(draw.randint(1, 5)), on(draw.randrange(400)))
         for n in range(300)
     ]
     rows += burst(fans, "ABC", 5.0, 100) + burst(foes, "DE", 1.0, 200) + burst(crowd, "F", 5.0, 300)

@@ -84,8 +84,8 @@ def test_as_of_join_equals_a_search_through_all_versions(spark, as_if_huge):
     versions = [(draw.choice(keys), utc(draw.randrange(80)), n) for n in range(60)]
 
     def held(key, at):
-        earlier = [(since, n) for other, since, n in versions if key and other == key and since <= at]
-        return max(earlier)[1] if earlier else None
+        earlier = [(since, n) for other, since, n in versions if other == key and since <= at]
+        return max(earlier)[1] if key and earlier else None
 
     joined = as_of_join(
         frame(spark, "n long, key string, at timestamp", events),

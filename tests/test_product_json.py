@@ -8,7 +8,7 @@ import pytest
 from starledger.jobs.imports import load_products
 from starledger.operators.product_json import field_census, parse_updates
 from starledger.operators.products import latest_records
-from starledger.sinks.lake import LakeTable
+from starledger.sinks.lake import open_table
 from starledger.sources.metadata import read_metadata
 from tests.builders import frame, texts
 from tests.compare import assert_rows
@@ -32,7 +32,8 @@ NO_OBJECTS = [
 
 def test_only_one_whole_object_is_an_update(spark):
     parsed = parse_updates(texts(spark, "json_line", [*NO_OBJECTS, "{}", '{"ASIN": "P"}']))
-    assert_rows(parsed.groupBy("reason").count(), [("not_an_object", len(NO_OBJECTS)), ("no_asin", 2)])
+    reasons = parsed.groupBy("reason").count()
+    assert_rows(reasons, [("not_an_object", len(NO_OBJECTS)), ("no_asin", 2)])
 
 
 def test_values_of_other_types(spark):
@@ -90,7 +91,7 @@ def test_lines_are_rejected_singly_and_arrays_whole(spark, tmp_path):
         f"{tmp_path}/rejected",
     )
     assert_rows(table.read().select("file_id", "asin"), [(1, "a"), (1, "a"), (2, "b"), (2, "c")])
-    rejected = LakeTable.open(spark, f"{tmp_path}/rejected").read()
+    rejected = open_table(spark, f"{tmp_path}/rejected").read()
     assert_rows(rejected.select("file_id", "text"), [(1, "broken"), (3, files[2][2]), (4, None)])
 
 

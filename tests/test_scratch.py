@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.scratch import materialize, scratch_folder
+from starledger.folders import Location
+from starledger.scratch import materialize, passing_folder, scratch_folder
 
 
 def session_with(spark, master: str, settings: dict):
@@ -31,3 +32,10 @@ def test_materialized_rows_come_with_their_measures(spark):
     assert (stored.row_count, stored.measures, stored.rows.count()) == (5, {"total": 10}, 5)
     stored.discard()
     assert not stored.folder.exists()
+
+
+def test_a_passing_folder_is_removed_after_a_failure_too(spark):
+    with pytest.raises(ZeroDivisionError), passing_folder(spark, "work") as folder:
+        assert Location(spark, folder).exists()
+        raise ZeroDivisionError
+    assert not Location(spark, folder).exists()

@@ -14,7 +14,7 @@ def data_dir(request) -> str:
 def test_distinct_reviewers(spark, data_dir):
     rows = view("usable_ratings", data_dir)
     months = rows.review_month.astype(str)
-    exact = {"all": rows, **dict(list(rows.groupby(months.str[:4])) + list(rows.groupby(months.str[:7])))}
+    exact = dict([("all", rows), *rows.groupby(months.str[:4]), *rows.groupby(months.str[:7])])
     estimates = rows_of(approx_distinct_reviewers(spark, data_dir))
     assert sorted(period for period, *_ in estimates) == sorted(exact)
     for period, row_count, estimate in estimates:
@@ -31,6 +31,7 @@ def test_delay_quantiles(spark, data_dir):
     for topic, hour, count, *quantiles in estimates:
         delays = exact[topic, hour]
         assert count == len(delays) and quantiles == sorted(quantiles)
+        slack = count / 100 + 1
         for share, value in zip((0.1, 0.5, 0.9, 0.99), quantiles):
-            first, last, slack = (delays < value).sum() + 1, (delays <= value).sum(), count / 100 + 1
+            first, last = (delays < value).sum() + 1, (delays <= value).sum()
             assert first <= last and first - slack <= share * count <= last + slack

@@ -10,7 +10,7 @@ from starledger.analytics.offsets import committed_positions
 from starledger.plans.statements import statement
 from starledger.plans.streams import stream_rate_limited_catchup
 from starledger.schemas import OFFSET_COMMIT, PRODUCT_UPDATE
-from starledger.sinks.lake import LakeTable
+from starledger.sinks.lake import LakeTable, open_table
 from starledger.sources.tables import read_table, table_path
 from starledger.sources.topics import FolderTopic, replay, stream_parquet
 from starledger.streaming import catalog, consumers, dedupe, monitoring
@@ -60,7 +60,7 @@ def test_resends_are_suppressed_and_then_forgotten(spark, tmp_path, output, run,
     memory = f"{tmp_path}/memory"
     table = after_a_stop(lambda: dedupe.suppress_resends(stream, output, memory, run), dies_at)
     assert_rows(table.read().select("msg_id"), [[0], [1], [3], [5]])
-    assert_rows(LakeTable.open(spark, memory).read().select("reviewer_id"), ["a"])
+    assert_rows(open_table(spark, memory).read().select("reviewer_id"), ["a"])
 
 
 @pytest.mark.parametrize("dies_at", ["totals", "ratings"])
@@ -114,7 +114,8 @@ def test_merged_topics_do_not_depend_on_batches(odd_dir, disordered, output, run
 
 def test_trending_drops_no_late_message(odd_dir, disordered, output, run):
     table = after_a_stop(lambda: monitoring.record_activity(disordered, output, run))
-    assert_matches_sql(monitoring.trending(table), statement("stream_trending_products"), odd_dir)
+    bursts = monitoring.trending(table.read())
+    assert_matches_sql(bursts, statement("stream_trending_products"), odd_dir)
 
 
 def test_enrichment_does_not_depend_on_batches(spark, odd_dir, disordered, output, run):
@@ -127,8 +128,9 @@ def test_late_product_updates_lose_to_newer_ones(spark, odd_dir, tmp_path, outpu
     table = catalog.start_product_table(read_table(spark, odd_dir, "product_meta"), output)
     updates = stream_parquet(spark, table_path(odd_dir, "metadata_updates"), PRODUCT_UPDATE, 1)
     after_a_stop(lambda: catalog.follow_updates(updates, table, f"{tmp_path}/rejected", run))
-    assert_matches_sql(table.read().drop("update_no"), statement("stream_metadata_updates"), odd_dir)
-    reasons = LakeTable.open(spark, f"{tmp_path}/rejected").read().select("reason").distinct()
+    products = table.read().drop("update_no")
+    assert_matches_sql(products, statement("stream_metadata_updates"), odd_dir)
+    reasons = open_table(spark, f"{tmp_path}/rejected").read().select("reason").distinct()
     assert_rows(reasons, [["no_asin"], ["not_an_object"]])
 
 
@@ -145,5 +147,5 @@ def test_each_run_imports_only_new_files(spark, tmp_path, output, run):
     (inbox / "restored.csv").write_text("a,P,5,1\na,P,5,soon\n")
     os.utime(inbox / "restored.csv", (10**9, 10**9))
     assert_rows(imported(), [("a", "P", 5.0, utc(1))] * 2)
-    rejected = LakeTable.open(spark, f"{tmp_path}/rejected").read().drop("file_path")
+    rejected = open_table(spark, f"{tmp_path}/rejected").read().drop("file_path")
     assert_rows(rejected, [("broken", "no_comma"), ("a,P,5,soon", "bad_time")])

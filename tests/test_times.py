@@ -9,10 +9,11 @@ from tests.builders import frame, texts, utc
 from tests.compare import assert_rows
 
 SKIPPED_HOUR = dt.datetime(2023, 3, 12, 2, 30)
+A_MOMENT_LATER = SKIPPED_HOUR.replace(microsecond=250000)
 
 READABLE = {
     "2023/03/12 02:30:00": (SKIPPED_HOUR, "yyyy/MM/dd HH:mm:ss"),
-    "2023/03/12 02:30:00.250": (SKIPPED_HOUR.replace(microsecond=250000), "yyyy/MM/dd HH:mm:ss.SSS"),
+    "2023/03/12 02:30:00.250": (A_MOMENT_LATER, "yyyy/MM/dd HH:mm:ss.SSS"),
     "2024/02/29": (dt.datetime(2024, 2, 29), "yyyy/MM/dd"),
     "2023-03-12 02:30:00": (SKIPPED_HOUR, "yyyy-MM-dd HH:mm:ss"),
     "2023-03-12 02:30:00.000": (SKIPPED_HOUR, "yyyy-MM-dd HH:mm:ss.SSS"),
@@ -46,7 +47,8 @@ def test_document_dates(spark):
 
 def test_stage_takes_only_its_own_format(spark):
     dates = texts(spark, "text", [*READABLE, *UNREADABLE])
-    assert_rows(dates.select(times.from_stage_text(F.col("text")).alias("at")).dropna(), [[SKIPPED_HOUR]])
+    instants = dates.select(times.from_stage_text(F.col("text")).alias("at"))
+    assert_rows(instants.dropna(), [[SKIPPED_HOUR]])
 
 
 def test_months_texts_and_stamps(spark):

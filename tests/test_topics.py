@@ -5,7 +5,13 @@ import pytest
 from starledger.jobs.imports import publish_file
 from starledger.schemas import MESSAGE, REVIEW
 from starledger.sinks.search import SearchIndex, index_mapping
-from starledger.sources.topics import FolderTopic, from_kafka_records, open_topic, replay
+from starledger.sources.topics import (
+    FolderTopic,
+    from_kafka_records,
+    open_topic,
+    replay,
+    replay_in_batches,
+)
 from starledger.streaming.consumers import work_off_backlog
 from tests.builders import frame, messages, utc
 from tests.compare import assert_rows, rows_of
@@ -25,16 +31,27 @@ def test_publishing_needs_a_destination(spark, tmp_path):
         publish_file(spark, str(tmp_path), "")
 
 
+def batches_by_offset(spark, topic, tmp_path) -> list[int]:
+    delivered = work_off_backlog(spark, topic, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    return [message.batch_no for message in delivered.read().orderBy("msg_offset").collect()]
+
+
 def test_a_replay_keeps_order_and_the_batch_limit(spark, tmp_path):
     topic = replay(messages(spark, [None, *"abcdefghij"]).repartition(5), f"{tmp_path}/topic", 4)
-    delivered = work_off_backlog(spark, topic, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
-    batches = [batch for _, batch in sorted(rows_of(delivered.read().select("msg_offset", "batch_no")))]
+    batches = batches_by_offset(spark, topic, tmp_path)
     assert len(batches) == 11 and batches == sorted(batches)
     assert max(map(batches.count, batches)) <= 4
 
 
+def test_a_replay_keeps_order_in_a_given_number_of_batches(spark, tmp_path):
+    topic = replay_in_batches(messages(spark, "abc" * 10).repartition(5), f"{tmp_path}/topic", 3)
+    batches = batches_by_offset(spark, topic, tmp_path)
+    assert len(batches) == 30 and batches == sorted(batches) and set(batches) == {0, 1, 2}
+
+
 def test_kafka_address_and_options():
-    topic = open_topic("kafka://a.example:9092,b.example:9092/ratings", 500, {"kafka.group.id": "g"})
+    address = "kafka://a.example:9092,b.example:9092/ratings"
+    topic = open_topic(address, 500, {"kafka.group.id": "g"})
     assert topic.read_options() == {
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
         "subscribe": "ratings",
