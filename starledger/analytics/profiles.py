@@ -54,7 +54,7 @@ def reviewer_summaries(current: DataFrame) -> DataFrame:
     totals = stored.groupBy("asin").agg(F.sum("overall").alias("total"), F.count("*").alias("n"))
     others = F.try_divide(F.col("total") - F.col("overall"), F.col("n") - 1)
     return (
-        lookup(stored, totals, ["asin"], "inner")
+        lookup(stored, materialize(totals, "product-totals").rows, ["asin"], "inner")
         .groupBy("reviewer_id")
         .agg(
             *count_and_mean(),

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from starledger.analytics.monthly import current_averages, review_averages
-from starledger.functions.times import review_month
 from starledger.jobs.loading import staged_batches
-from starledger.operators.merge import upsert
+from starledger.operators.merge import fold, upsert
 from starledger.operators.products import latest_records, refresh_product_fields
 from starledger.operators.reviews import NEWEST_REVIEW_RULE, dated_stage
 from starledger.schemas import MONTHLY_SUMMARY, REVIEW, record
@@ -26,8 +26,8 @@ def compact_log(table: KeyedTable, staged: DataFrame) -> None:
     The newest review of an id wins, so replaying an old log never moves a review back in time.
     Readers see the old version until the new one is complete. Nothing else may write meanwhile.
     """
-    merged = upsert(table.read(), dated_stage(staged), NEWEST_REVIEW_RULE, "stage_no")
-    _publish_by_month(table, merged)
+    newest = fold(dated_stage(staged), NEWEST_REVIEW_RULE, "stage_no").withColumn("batch", F.lit(1))
+    table.replace(upsert(table.read(), newest, NEWEST_REVIEW_RULE, "batch"), by_month=True)
 
 
 def refresh_metadata(reviews: DataFrame, metadata: DataFrame, output: str) -> LakeTable:
@@ -39,11 +39,7 @@ def refresh_metadata(reviews: DataFrame, metadata: DataFrame, output: str) -> La
 
 def refresh_in_place(table: KeyedTable, metadata: DataFrame) -> None:
     """Publish a version of ``table`` with up-to-date product fields, while nothing else writes."""
-    _publish_by_month(table, refresh_product_fields(table.read(), latest_records(metadata)))
-
-
-def _publish_by_month(table: KeyedTable, reviews: DataFrame) -> None:
-    table.replace(reviews.select("*", review_month()), partition_by=["review_month"])
+    table.replace(refresh_product_fields(table.read(), latest_records(metadata)), by_month=True)
 
 
 def maintain_averages(averages: LiveAverages, staged: DataFrame) -> None:

@@ -49,7 +49,7 @@ class CampaignDetector:
                 "day": period_number("review_date_time", DAY),
             }
         ).dropna(subset="direction")
-        burst_days = self._burst_days(extreme)
+        burst_days = materialize(self._burst_days(extreme), "burst-days").rows
         in_bursts = lookup(extreme, burst_days, ["asin", "direction", "day"], "inner")
         suspects = materialize(in_bursts, "burst-ratings").rows
 

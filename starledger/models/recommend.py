@@ -25,6 +25,7 @@ from starledger.operators.ranking import comparable, number_rows, top_places
 from starledger.operators.skew import lookup
 from starledger.schemas import PAIR
 from starledger.scratch import materialize
+from starledger.session import shuffle_partitions, side_by_side
 
 # The whole catalog is treated as one more shelf; the names of real ones start with a slash.
 _CATALOG = "*"
@@ -57,18 +58,22 @@ class Recommender:
         liking = F.when(F.col("overall") >= _LIKED_STARS, 1.0).otherwise(self.lukewarm_weight)
         weight = liking * recency("review_date_time", today, self.half_life_days)
         rated = materialize(ratings.select(*PAIR, weight.alias("weight")), "ratings").rows
-        charts = materialize(self._charts(rated, metadata), "charts").rows
+        charts, own = side_by_side(
+            rated.sparkSession,
+            lambda: materialize(self._charts(rated, metadata), "charts").rows,
+            lambda: materialize(self._of_active_reviewers(rated), "own-ratings").rows,
+        )
 
-        wanted = self._wanted_places(rated, charts)
+        wanted = self._wanted_places(own, charts)
         from_catalog = self.curiosity * F.col("catalog_share")
         from_shelf = F.when(F.col("shelf") != _CATALOG, F.col("picks") * F.col("share"))
         score = (F.zeroifnull(from_shelf) + from_catalog) / (F.col("total") + self.curiosity)
         candidates = lookup(wanted, charts, ["shelf", "place"], "inner")
         unrated = (
             candidates.select(*PAIR, comparable(score).alias("score"))
-            .unionByName(rated, allowMissingColumns=True)
+            .unionByName(own, allowMissingColumns=True)
             .groupBy(*PAIR)
-            .agg(F.max("score").alias("score"), F.count("weight").alias("own_ratings"))
+            .agg(F.max("score").alias("score"), F.count("total").alias("own_ratings"))
             .where(F.col("own_ratings") == 0)
         )
         placed = top_places(unrated, ["reviewer_id"], F.col("score"), "asin", self.length)
@@ -96,16 +101,19 @@ class Recommender:
             (F.col("weight") / F.lit(stored.measures["weight"])).alias("catalog_share"),
         )
 
-    def _wanted_places(self, rated: DataFrame, charts: DataFrame) -> DataFrame:
-        """For each active reviewer and shelf, enough places to hold ``length`` unrated products."""
+    def _of_active_reviewers(self, rated: DataFrame) -> DataFrame:
+        """The pairs of the reviewers who have ``min_ratings``, with their ``total`` of ratings."""
         active = (
             rated.groupBy("reviewer_id")
             .agg(F.count("*").alias("total"))
             .where(F.col("total") >= self.min_ratings)
         )
-        own = lookup(rated, active, ["reviewer_id"], "inner")
+        return lookup(rated.select(*PAIR), active, ["reviewer_id"], "inner")
+
+    def _wanted_places(self, own: DataFrame, charts: DataFrame) -> DataFrame:
+        """For each active reviewer and shelf, enough places to hold ``length`` unrated products."""
         habits = (
-            lookup(own, charts.select("asin", "shelf"), ["asin"], "inner", skewed_like=rated)
+            lookup(own, charts.select("asin", "shelf"), ["asin"], "inner")
             .groupBy("reviewer_id", "total", "shelf")
             .agg(F.count("*").alias("picks"))
         )
@@ -113,6 +121,7 @@ class Recommender:
         last = F.col("picks") + self.length
         run_starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
         runs = habits.withColumn("first", F.explode(run_starts))
-        dealt = materialize(runs.repartition("reviewer_id", "first"), "habits").rows
+        tasks = shuffle_partitions(own.sparkSession)
+        dealt = materialize(runs.repartition(tasks, "reviewer_id", "first"), "habits").rows
         run_end = F.least(last, F.col("first") + _PLACES_PER_ROW - 1)
         return dealt.withColumn("place", F.explode(F.sequence("first", run_end)))

@@ -29,57 +29,71 @@ _MASK_BITS = 63
 def most_similar(
     ratings: DataFrame, length: int = 10, min_shared: int = 3, block_size: int = 256
 ) -> DataFrame:
-    """Each product's ``length`` partners by cosine similarity; ``ratings`` has one row per pair."""
-    entries = _entries(materialize(ratings.select(*PAIR), "ratings").rows, min_shared, block_size)
-    shared = F.sum("weight") + F.bit_count(F.col("a_mask").bitwiseAND(F.col("b_mask")))
-    norm = F.sqrt(F.col("a_size").cast("double") * F.col("b_size"))
-    similarity = F.col("shared_reviewers") / norm
-    both_ways = F.array(
-        *[
-            F.struct(F.col(one).alias("asin"), F.col(other).alias("similar_asin"))
-            for one, other in (("a", "b"), ("b", "a"))
-        ]
+    """Each product's ``length`` partners by cosine similarity; ``ratings`` has one row per pair.
+
+    Candidates far outnumber ratings, so they are counted under numbers in place of names.
+    """
+    rated = _with_reviewer_numbers(materialize(ratings.select(*PAIR), "ratings").rows)
+    products = _numbered_products(rated, min_shared)
+    candidates = _candidates(_entries(rated, products, min_shared, block_size))
+    counts = candidates.groupBy("a", "b").agg(
+        (F.sum("weight") + F.max("shared_by_mask")).alias("shared_reviewers")
     )
-    partners = (
-        _candidates(entries)
-        .groupBy("a", "a_size", "a_mask", "b", "b_size", "b_mask")
-        .agg(shared.alias("shared_reviewers"))
-        .where(F.col("shared_reviewers") >= min_shared)
-        .select(F.inline(both_ways), "shared_reviewers", similarity.alias("similarity"))
+    links = materialize(counts.where(F.col("shared_reviewers") >= min_shared), "links").rows
+
+    named = links
+    for end in ("a", "b"):
+        names = products.select("product", "asin", "size").toDF(end, f"{end}_asin", f"{end}_size")
+        named = lookup(named, names, [end], "inner", skewed_like=links)
+    norm = F.sqrt(F.col("a_size").cast("double") * F.col("b_size"))
+    partners = named.select(
+        F.stack(F.lit(2), "a_asin", "b_asin", "b_asin", "a_asin").alias("asin", "similar_asin"),
+        "shared_reviewers",
+        (F.col("shared_reviewers") / norm).alias("similarity"),
     )
     placed = top_places(partners, ["asin"], F.col("similarity"), "similar_asin", length)
     return placed.select("asin", "place", "similar_asin", "shared_reviewers", "similarity")
 
 
-def _entries(ratings: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    """The ratings that candidates are drawn from, with their product's ``size`` and ``mask``."""
-    activity = ratings.groupBy("reviewer_id").agg(F.count("*").alias("n"))
-    everyone = activity.withColumn("all", F.lit(0))
-    most_active = top_places(everyone, ["all"], F.col("n"), "reviewer_id", _MASK_BITS).select(
-        "reviewer_id", F.expr("shiftleft(1L, place - 1)").alias("bit")
-    )
-    reviewers = materialize(
-        activity.where(F.col("n") > 1).join(most_active, "reviewer_id", "left"), "reviewers"
-    ).rows
-    flagged = lookup(ratings, reviewers, ["reviewer_id"]).fillna({"bit": 0})
+def _with_reviewer_numbers(ratings: DataFrame) -> DataFrame:
+    """Each rating's ``asin`` and ``reviewer``, with their ``activity`` and their ``bit`` or 0."""
+    activity = ratings.groupBy("reviewer_id").agg(F.count("*").alias("activity"))
+    numbered = activity.withColumn("reviewer", F.monotonically_increasing_id())
+    reviewers = materialize(numbered, "reviewers").rows
+    most_active = reviewers.orderBy(F.desc("activity"), "reviewer_id").take(_MASK_BITS)
+    ranking = F.lit([row.reviewer for row in most_active]).cast("array<long>")
+    placed = reviewers.withColumn("place", F.array_position(ranking, F.col("reviewer")))
+    flagged = placed.withColumn("bit", F.expr("if(place > 0, shiftleft(1L, place - 1), 0L)"))
+    rated = lookup(ratings, flagged, ["reviewer_id"]).select("asin", "reviewer", "activity", "bit")
+    return materialize(rated, "numbered-ratings").rows
+
+
+def _numbered_products(rated: DataFrame, min_shared: int) -> DataFrame:
+    """The products with enough ratings for a partner: ``product``, ``size`` and ``mask``."""
     products = (
-        flagged.groupBy("asin")
+        rated.groupBy("asin")
         .agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
         .where(F.col("size") >= min_shared)
+        .withColumn("product", F.monotonically_increasing_id())
     )
+    return materialize(products, "products").rows
+
+
+def _entries(rated: DataFrame, products: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    """The ratings that candidates are drawn from, each in a ``block`` of its reviewer's list."""
     in_mask = F.col("bit") != 0
     more_active = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    blocks = F.ceil(F.col("n") / block_size)
+    blocks = F.ceil(F.col("activity") / block_size)
     entries = (
-        lookup(flagged.dropna(subset="n"), products, ["asin"], "inner", skewed_like=ratings)
+        lookup(rated.where(F.col("activity") > 1), products, ["asin"], "inner")
         .where(~in_mask | (more_active >= min_shared - 1))
         .select(
-            *PAIR,
-            "size",
+            "reviewer",
+            "product",
             "mask",
             (~in_mask).cast("int").alias("weight"),
             blocks.alias("blocks"),
-            F.pmod(F.xxhash64("asin"), blocks).alias("block"),
+            F.pmod(F.xxhash64("product"), blocks).alias("block"),
         )
     )
     return materialize(entries, "entries").rows
@@ -87,16 +101,15 @@ def _entries(ratings: DataFrame, min_shared: int, block_size: int) -> DataFrame:
 
 def _candidates(entries: DataFrame) -> DataFrame:
     """Products ``a`` before ``b`` that have an entry of the same reviewer, tile by tile."""
-    tile = ["reviewer_id", "a_block", "b_block"]
+    tile = ["reviewer", "a_block", "b_block"]
     any_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
 
     def side(name: str, other: str, *extra: str) -> DataFrame:
         spread = entries.select(
-            "reviewer_id",
+            "reviewer",
             F.col("block").alias(f"{name}_block"),
             any_block.alias(f"{other}_block"),
-            F.col("asin").alias(name),
-            F.col("size").alias(f"{name}_size"),
+            F.col("product").alias(name),
             F.col("mask").alias(f"{name}_mask"),
             *extra,
         )
@@ -104,4 +117,5 @@ def _candidates(entries: DataFrame) -> DataFrame:
         return spread.repartition(shuffle_partitions(entries.sparkSession), *tile)
 
     tiles = side("a", "b", "weight").join(side("b", "a").hint("merge"), tile)
-    return tiles.where(F.col("a") < F.col("b"))
+    shared_by_mask = F.bit_count(F.col("a_mask").bitwiseAND(F.col("b_mask")))
+    return tiles.where(F.col("a") < F.col("b")).withColumn("shared_by_mask", shared_by_mask)

@@ -50,16 +50,21 @@ def fold(rows: DataFrame, rule: MergeRule, arrival: str) -> DataFrame:
 
 
 def fold_onto(stored: DataFrame, changes: DataFrame, rule: MergeRule, arrival: str) -> DataFrame:
-    """Fold ``changes`` in the order of ``arrival``, with the ``stored`` rows coming before all."""
+    """Fold ``changes`` in the order of ``arrival``, with the ``stored`` rows coming before all.
+
+    ``changes`` must be folded batches, so that no key has many rows. There is then nothing to
+    combine before the shuffle, and shuffling first saves one of two sorts.
+    """
     earlier = stored.withColumn(arrival, F.lit(_BEFORE_ANY_ARRIVAL))
-    return fold(earlier.unionByName(changes, allowMissingColumns=True), rule, arrival)
+    versions = earlier.unionByName(changes, allowMissingColumns=True)
+    return fold(versions.repartition(*rule.key), rule, arrival)
 
 
 def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, arrival: str) -> DataFrame:
     """``target`` after ``changes``: known keys updated, new keys inserted, the rest untouched.
 
-    While the changed keys are few enough for Spark to broadcast, a large target is not shuffled at
-    all. Otherwise it is shuffled once, together with the changes.
+    ``changes`` is as for :func:`fold_onto`. While the changed keys are few enough for Spark to
+    broadcast, a large target is not shuffled at all. Otherwise it is shuffled once.
     """
     key = list(rule.key)
     changed = changes.select(*key)

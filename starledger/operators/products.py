@@ -48,7 +48,8 @@ def category_names() -> Column:
 def enrich(rows: DataFrame, products: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add the columns of ``products``, which has one row per ``asin``; unmatched rows get nulls."""
     added = [name for name in products.columns if name != "asin"]
-    return lookup(rows, products, ["asin"], skewed_like=skewed_like).select(*rows.columns, *added)
+    joined = lookup(rows, products, ["asin"], skewed_like=skewed_like, clustered=True)
+    return joined.select(*rows.columns, *added)
 
 
 def refresh_product_fields(reviews: DataFrame, products: DataFrame) -> DataFrame:

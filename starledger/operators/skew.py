@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. Ours
 rarely do: the usual right side is an aggregate. So hot keys are found here and salted explicitly.
-Nothing is hinted for broadcast; Spark broadcasts a side only within its own size limit.
+A side is broadcast, or hashed to spare the other a sort, only within the session's size limit.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.session import estimated_bytes, fits_broadcast, shuffle_partitions
+from starledger.session import estimated_bytes, fits_broadcast, fits_hash_join, shuffle_partitions
 
 TASK_ROWS_SETTING = "spark.starledger.rowsPerTask"
 SALT = "_salt"
@@ -109,17 +109,22 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``dimension`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Where ``facts`` is costly to
     compute, ``skewed_like`` names a cheaper frame with the same hot keys to sample instead.
+    ``clustered`` keeps the sort of a shuffled join, so that long texts repeat side by side and
+    compress well afterwards.
     """
     if fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     sampled = facts if skewed_like is None else with_key_types(skewed_like, facts, keys)
     hot = HotKeys.find(sampled, keys)
     replicated = hot.replicate(with_key_types(dimension, facts, keys))
+    if fits_hash_join(dimension) and not clustered:
+        replicated = replicated.hint("shuffle_hash")
     return hot.spread(facts).join(replicated, hot.salted_keys, how).drop(SALT)
 
 

@@ -67,12 +67,12 @@ PARTITION = ("topic", "partition_id")
 REVIEW_PRODUCT_FIELDS = ("price", "description", "im_url", "title")
 
 
-def conform(rows: DataFrame, schema: StructType, *also: str) -> DataFrame:
-    """The columns of ``schema`` in its order and types, then ``also``; all others are dropped."""
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and types; all others are dropped."""
     if rows.schema.simpleString() == schema.simpleString():
         return rows
     typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema]
-    return rows.selectExpr(*typed, *also)
+    return rows.selectExpr(*typed)
 
 
 def require_fields(actual: StructType, expected: StructType, subject: str) -> None:

@@ -66,7 +66,8 @@ def materialize(rows: DataFrame, purpose: str, **measures: Column) -> Materializ
     observation = Observation()
     aggregates = [column.alias(name) for name, column in measures.items()]
     observed = rows.observe(observation, F.count("*").alias("row_count"), *aggregates)
-    observed.write.mode("append").parquet(folder.path)
+    # Without dictionaries the write is faster, and the file size is closer to the size in memory.
+    observed.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.path)
     figures = dict(observation.get)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Materialized(stored, figures.pop("row_count"), figures, folder)

@@ -39,10 +39,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's own size limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether one shuffle partition's share of ``rows`` is within that same limit."""
+    spark = rows.sparkSession
+    return estimated_bytes(rows) <= _broadcast_limit(spark) * shuffle_partitions(spark)
 
 
 @contextmanager

@@ -13,16 +13,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starledger.folders import Location, OwnFolder
+from starledger.functions.times import review_month
 from starledger.operators.merge import MergeRule, fold, fold_onto, upsert
 from starledger.schemas import conform, require_fields
 from starledger.session import estimated_bytes
@@ -94,11 +95,14 @@ class LakeTable:
         if not self.has_batch(batch):
             self._write(rows, _BATCH, batch)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: str = "") -> None:
-        """Make ``rows`` the whole table, unless that was already done under the name ``batch``."""
+    def replace(self, rows: DataFrame, batch: str = "", by_month: bool = False) -> None:
+        """Make ``rows`` the whole table, unless that was already done under the name ``batch``.
+
+        ``by_month`` gives each ``review_month`` a folder of its own.
+        """
         self.ensure()
         if not (batch and self.has_batch(batch)):
-            self._write(rows, _SNAPSHOT, batch, partition_by)
+            self._write(rows, _SNAPSHOT, batch, by_month)
 
     def read(self) -> DataFrame:
         """The rows that are published now. Later writes do not show in the result."""
@@ -147,18 +151,17 @@ class LakeTable:
         rows: DataFrame,
         kind: str,
         label: str,
-        partition_by: Sequence[str] = (),
+        by_month: bool = False,
         number: int | None = None,
     ) -> None:
         earlier = self._commits()
         if number is None:
             number = earlier[-1].number + 1 if earlier else 1
         stage = OwnFolder(self.spark, self._data, f"commit={number}")
-        rows = conform(rows, self.schema, *(set(partition_by) - set(self.schema.names)))
-        if partition_by:
-            # Rebalancing gathers a small partition in one file and splits a large one over tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(stage.path)
+        if by_month:
+            _write_by_month(conform(rows, self.schema), stage.path)
+        else:
+            conform(rows, self.schema).write.parquet(stage.path)
         commit = Commit(number, kind, stage.name, quote(label, safe=""))
         (self._markers / ".".join(map(str, commit))).make_empty_file()
         self._own_folders[commit] = stage
@@ -177,7 +180,7 @@ class KeyedTable(LakeTable):
 
     An upsert costs as much as its batch, not as much as the table: it publishes the batch's rows,
     and reading applies them as updates of known keys and inserts of new ones. Compaction stores
-    that result as the next snapshot, with one folder for each value of the ``partitions`` columns.
+    that result as the next snapshot; with ``by_month``, in one folder per month of review.
     """
 
     kind = "keyed"
@@ -188,11 +191,11 @@ class KeyedTable(LakeTable):
         path: str,
         schema: StructType,
         rule: MergeRule,
-        partitions: Mapping[str, Column] | None = None,
+        by_month: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.rule = rule
-        self._partitions = dict(partitions or {})
+        self._by_month = by_month
 
     def upsert(self, rows: DataFrame, batch: str, arrival: str | None = None) -> None:
         """Apply ``rows`` once under the name ``batch``. The table must exist.
@@ -226,9 +229,9 @@ class KeyedTable(LakeTable):
         snapshot, pending = self._live()
         if not pending:
             return
-        merged = self._merge(snapshot, pending).withColumns(self._partitions)
+        merged = self._merge(snapshot, pending)
         # Numbered like the last batch it covers, so a batch published meanwhile stays after it.
-        self._write(merged, _SNAPSHOT, "", list(self._partitions), pending[-1].number)
+        self._write(merged, _SNAPSHOT, "", self._by_month, pending[-1].number)
         log.info("compacted %d batches into %s", len(pending), self.path)
 
     def _merge(self, snapshot: Commit | None, pending: Sequence[Commit]) -> DataFrame:
@@ -249,13 +252,13 @@ class MonthlyTable(LakeTable):
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, with one folder per month."""
-        self.replace(rows, partition_by=["review_month"])
+        self.replace(rows, by_month=True)
 
     def replace_month(self, month: dt.date, rows: DataFrame) -> None:
         """Replace ``month`` by its ``rows``, which may be none; other months are untouched."""
         first_day = month.replace(day=1)
         of_month = rows.where(F.col("review_month") == first_day)
-        self._write(of_month, _BATCH, first_day.isoformat(), ["review_month"])
+        self._write(of_month, _BATCH, first_day.isoformat(), by_month=True)
 
     def read(self) -> DataFrame:
         """Every month as it was last written."""
@@ -267,6 +270,15 @@ class MonthlyTable(LakeTable):
         return rows
 
 
+def _write_by_month(rows: DataFrame, path: str) -> None:
+    """Write one folder per month, in which a product's rows lie together and so compress well."""
+    if "review_month" not in rows.columns:
+        rows = rows.select("*", review_month())
+    # Rebalancing gathers a small month in one file and splits a large one over many tasks.
+    arranged = rows.hint("rebalance", "review_month").sortWithinPartitions("review_month", "asin")
+    arranged.write.partitionBy("review_month").parquet(path)
+
+
 def open_table(spark: SparkSession, path: str) -> LakeTable:
     """The table at ``path`` as it was declared, whichever job wrote it."""
     file = Location(spark, f"{path}/{_DEFINITION}")

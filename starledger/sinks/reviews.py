@@ -6,8 +6,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.functions.times import review_month
-from starledger.operators.merge import MergeRule
 from starledger.operators.reviews import INDEX_RULE, TABLE_RULE
 from starledger.schemas import INDEXED_REVIEW, REVIEW
 from starledger.sinks.lake import KeyedTable
@@ -26,9 +24,9 @@ class ReviewSink(Protocol):
         """One row per ``id``, with at least the nine review columns."""
 
 
-def review_table(spark: SparkSession, path: str, rule: MergeRule = TABLE_RULE) -> KeyedTable:
+def review_table(spark: SparkSession, path: str) -> KeyedTable:
     """The keyed review table at ``path``; compaction partitions it by ``review_month``."""
-    return KeyedTable(spark, path, REVIEW, rule, partitions={"review_month": review_month()})
+    return KeyedTable(spark, path, REVIEW, TABLE_RULE, by_month=True)
 
 
 def review_index(spark: SparkSession, path: str) -> KeyedTable:
