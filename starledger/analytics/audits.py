@@ -21,13 +21,13 @@ def id_collisions(ratings: DataFrame) -> DataFrame:
     Collisions are rare. So a first pass over nothing but hashes finds the ids that are worth a
     look, and only their pairs are compared as text.
     """
-    unpadded = F.rtrim(review_id())
-    keyed = ratings.select(*PAIR, F.xxhash64(F.upper(unpadded)).alias("id_hash")).dropna()
+    folded_id = ascii_upper(F.rtrim(review_id()))
+    keyed = ratings.select(*PAIR).dropna().withColumn("id_hash", F.xxhash64(folded_id))
     pair_hash = F.xxhash64(*PAIR)
     spans = keyed.groupBy("id_hash").agg((F.min(pair_hash) != F.max(pair_hash)).alias("shared"))
     suspects = materialize(spans.where("shared").select("id_hash"), "suspect-ids").rows
     distinct = lookup(keyed, suspects, ["id_hash"], "left_semi").select(*PAIR).distinct()
-    ids = {"id": review_id(), "folded_id": ascii_upper(unpadded)}
+    ids = {"id": review_id(), "folded_id": folded_id}
     pairs = materialize(distinct.withColumns(ids), "suspect-pairs").rows
 
     shared = pairs.groupBy("folded_id").agg(F.count("*").alias("pair_count"))

@@ -11,6 +11,7 @@ from starledger.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
     parser = argparse.ArgumentParser(
         prog="starledger",
         description="Ingest product ratings, maintain the review table and report on it.",

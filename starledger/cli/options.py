@@ -22,35 +22,48 @@ class Command:
 
     run: Callable[[SparkSession, argparse.Namespace], None]
     options: Sequence[Option]
+    epilog: str | None = None
 
     def add_to(self, commands: argparse._SubParsersAction) -> None:
+        """Declare this command with its options."""
         name, purpose = self.run.__name__.replace("_", "-"), self.run.__doc__
-        parser = commands.add_parser(name, help=purpose, description=purpose)
+        parser = commands.add_parser(
+            name,
+            help=purpose,
+            description=purpose,
+            epilog=self.epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for flag, settings in self.options:
             parser.add_argument(flag, **settings)
         parser.set_defaults(run=self.run)
 
 
 def option(flag: str, purpose: str, **settings: Any) -> Option:
+    """An argument of a command; ``settings`` are those of ``add_argument``."""
     shown = " (default: %(default)s)" if settings.get("default") else ""
     return flag, {"help": purpose + shown, **settings}
 
 
 def required(flag: str, purpose: str, **settings: Any) -> Option:
+    """An :func:`option` that must be given."""
     return option(flag, purpose, required=True, **settings)
 
 
 def month(text: str) -> dt.date:
+    """The first day of the month that is written ``YYYY-MM``."""
     return dt.datetime.strptime(text, "%Y-%m").date()
 
 
 def positive(text: str) -> int:
+    """A whole number of at least 1."""
     if int(text) < 1:
         raise argparse.ArgumentTypeError("must be at least 1")
     return int(text)
 
 
 def key_value(text: str) -> tuple[str, str]:
+    """The two halves of ``KEY=VALUE``."""
     key, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError("expected KEY=VALUE")
@@ -79,14 +92,17 @@ RESULT = (
 
 
 def metadata_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The product records that the ``METADATA`` options name."""
     return read_metadata(spark, args.metadata, args.metadata_layout)
 
 
 def ratings_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The ratings that the ``RATINGS`` options name."""
     return read_ratings(spark, args.ratings, args.ratings_format)
 
 
 def present(result: DataFrame, args: argparse.Namespace) -> None:
+    """Save or print ``result``, as the ``RESULT`` options ask."""
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -44,12 +44,6 @@ def folders(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-def queries(spark: SparkSession, args: Namespace) -> None:
-    """List the named queries with their purposes."""
-    for name, function in sorted(named_queries().items()):
-        print(f"{name}: {function.__doc__.splitlines()[0]}")
-
-
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
     function = named_queries()[args.name]
@@ -70,13 +64,16 @@ _BURST = (
     option("--min-messages", "the fewest messages in a burst", type=options.positive, default=10),
 )
 _QUERY = (
-    option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
+    option("name", "one of the queries below", choices=sorted(named_queries()), metavar="name"),
     option("data_dir", "the folder that holds ratings.parquet and the other tables"),
     option("--month", "the month, written YYYY-MM", type=options.month),
     option("--length", "the length of each list", type=options.positive),
     option("--min-ratings", "how many ratings it takes to qualify", type=options.positive),
     option("--url", "the JDBC address of the database"),
 )
+_QUERY_PURPOSES = "\n".join(
+    f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in named_queries().items()
+)
 
 COMMANDS = (
     Command(answer, (options.TABLE, options.MONTH, options.LENGTH, *options.RESULT)),
@@ -84,6 +81,5 @@ COMMANDS = (
     Command(averages, (_FOLDER, *options.RESULT)),
     Command(trending, (_FOLDER, *_BURST, *options.RESULT)),
     Command(folders, (_FOLDER,)),
-    Command(queries, ()),
-    Command(query, (*_QUERY, *options.RESULT)),
+    Command(query, (*_QUERY, *options.RESULT), epilog=_QUERY_PURPOSES),
 )

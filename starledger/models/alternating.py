@@ -2,7 +2,7 @@
 
 The ratings are laid out once by reviewer and, if there are too many products to broadcast, once by
 product. Each half step joins one value per key to a layout and aggregates by the other key, so only
-those values are ever shuffled.
+those values are ever shuffled. Every iteration ends in a written table, so lineage never grows.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from starledger.schemas import PAIR
 from starledger.scratch import Materialized, materialize
 from starledger.session import fits_broadcast
 
-# Writing a table this often keeps plans small and bounds the cost of a lost executor.
-_ITERATIONS_PER_TABLE = 3
-
 
 def _store(ratings: DataFrame) -> Materialized:
     mean = F.coalesce(F.avg("overall"), F.lit(MIDDLE_STARS))
@@ -43,30 +40,27 @@ def _alternate(
     """
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, got {iterations}")
-    product_figures = [product_value.alias("value"), *count_and_mean()]
-    reviewer_figure = reviewer_value.alias("value")
-    weighed = ratings.rows.withColumn("value", F.lit(start))
-    stored = materialize(weighed.groupBy("asin").agg(*product_figures), "product-values")
-    products = stored.rows
-    with ExitStack() as layouts:
 
-        def laid_out_by(key: str) -> JoinSide:
-            return layouts.enter_context(JoinSide(ratings.rows, key, ratings.row_count))
+    def product_step(weighed: DataFrame) -> Materialized:
+        figures = weighed.groupBy("asin").agg(product_value.alias("value"), *count_and_mean())
+        return materialize(figures, "product-values")
 
-        by_reviewer = laid_out_by("reviewer_id")
-        if fits_broadcast(products.select("asin", "value")):
+    def laid_out_by(key: str) -> JoinSide:
+        return JoinSide(ratings.rows, key, ratings.row_count)
+
+    products = product_step(ratings.rows.withColumn("value", F.lit(start)))
+    with ExitStack() as layouts:
+        by_reviewer = layouts.enter_context(laid_out_by("reviewer_id"))
+        if fits_broadcast(products.rows):
             join_products = partial(_join_broadcast, by_reviewer.rows)
         else:
-            join_products = laid_out_by("asin").join
-        for remaining in reversed(range(iterations - 1)):
-            scored = join_products(products.select("asin", "value"))
-            weighed = by_reviewer.join(scored.groupBy("reviewer_id").agg(reviewer_figure))
-            products = weighed.groupBy("asin").agg(*product_figures)
-            if remaining % _ITERATIONS_PER_TABLE == 0:
-                previous, stored = stored, materialize(products, "product-values")
-                products = stored.rows
-                previous.discard()
-    return products
+            join_products = layouts.enter_context(laid_out_by("asin")).join
+        for _ in range(iterations - 1):
+            scored = join_products(products.rows.select("asin", "value"))
+            reviewers = scored.groupBy("reviewer_id").agg(reviewer_value.alias("value"))
+            previous, products = products, product_step(by_reviewer.join(reviewers))
+            previous.discard()
+    return products.rows
 
 
 def _join_broadcast(ratings: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, TimestampType
 
 from starledger.session import estimated_bytes, fits_broadcast, fits_hash_join, shuffle_partitions
 
@@ -23,6 +24,7 @@ _DEFAULT_TASK_ROWS = 250_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SMALLEST_ROW_BYTES = 8
 _SMALLEST_PARTITION_ROWS = 25_000
+_EXACT_TYPES = (StringType, IntegralType, TimestampType)
 
 # Salts fall on tasks by hash, so it takes several for each task to load them evenly.
 _SALTS_PER_TASK = 8
@@ -75,17 +77,20 @@ class HotKeys:
         return [*self.keys, SALT] if self.hashes else list(self.keys)
 
     def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
         return F.xxhash64(*self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts.
 
         The salt is a hash of the row and its input partition. So it separates even identical
-        copies, and unlike a random number it is the same when a lost task runs again.
+        copies, and unlike a random number it is the same when a lost task runs again. For that,
+        it leaves out floating-point columns, whose last bits may depend on the order of a sum.
         """
         if not self.hashes:
             return rows
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(self.salts)).cast("int")
+        exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), F.lit(self.salts)).cast("int")
         return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 SELECT review_month, if(avg_change > 0, 'up', 'down') AS direction,
        row_number() OVER (
            PARTITION BY review_month, avg_change > 0 ORDER BY round(abs(avg_change), 9) DESC, asin
-       ) AS place,
+       )::INTEGER AS place,
        asin, avg_change
 FROM month_changes
 WHERE round(avg_change, 9) <> 0

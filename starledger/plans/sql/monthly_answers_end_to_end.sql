@@ -15,7 +15,9 @@ WITH means AS (
     WHERE round(mean - mean_before, 9) > 0
 )
 SELECT question,
-       row_number() OVER (PARTITION BY question ORDER BY sign * round(score, 9), asin) AS place,
+       row_number() OVER (
+           PARTITION BY question ORDER BY sign * round(score, 9), asin
+       )::INTEGER AS place,
        asin, score, rating_count
 FROM entrants
 QUALIFY place <= 5

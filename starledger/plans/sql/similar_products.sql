@@ -10,7 +10,7 @@ WITH sized AS (
 SELECT asin,
        row_number() OVER (
            PARTITION BY asin ORDER BY round(similarity, 9) DESC, similar_asin
-       ) AS place,
+       )::INTEGER AS place,
        similar_asin, shared_reviewers, similarity
 FROM partners
 QUALIFY place <= 10

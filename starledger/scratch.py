@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -46,9 +47,18 @@ class Materialized:
     """Rows that were written once, with the figures that were taken while writing them."""
 
     rows: DataFrame
-    row_count: int
-    measures: dict[str, Any]
     folder: OwnFolder
+    observation: Observation
+
+    @cached_property
+    def measures(self) -> dict[str, Any]:
+        """The aggregates that were asked for, and ``row_count``, by name."""
+        return self.observation.get
+
+    @property
+    def row_count(self) -> int:
+        """How many rows were written."""
+        return self.measures["row_count"]
 
     def discard(self) -> None:
         """Free the files early; ``rows`` cannot be read afterwards."""
@@ -68,6 +78,4 @@ def materialize(rows: DataFrame, purpose: str, **measures: Column) -> Materializ
     observed = rows.observe(observation, F.count("*").alias("row_count"), *aggregates)
     # Without dictionaries the write is faster, and the file size is closer to the size in memory.
     observed.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.path)
-    figures = dict(observation.get)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
-    return Materialized(stored, figures.pop("row_count"), figures, folder)
+    return Materialized(spark.read.schema(rows.schema).parquet(folder.path), folder, observation)

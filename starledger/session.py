@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -20,7 +21,11 @@ _DEFAULTS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session that the command line uses. No result depends on its defaults."""
     options = {**_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    if is_single_process(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # Streams keep a state store per partition, and Spark's 200 are too many for one machine.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -31,7 +36,7 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

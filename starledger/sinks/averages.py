@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from starledger.functions.times import review_month
 from starledger.operators.merge import MergeRule, fold
 from starledger.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from starledger.scratch import Materialized, materialize
-from starledger.session import side_by_side
 from starledger.sinks.lake import KeyedTable, open_table
 
 # Stars are summed as decimals, so taking a rating back leaves no rounding error behind.
@@ -48,12 +46,9 @@ class LiveAverages:
 
     def start_from(self, reviews: DataFrame) -> None:
         """Fill both tables from ``reviews``, one per key, unless an earlier run has done so."""
-        totals = _totals(reviews.withColumn("sign", F.lit(1)))
-        side_by_side(
-            reviews.sparkSession,
-            lambda: self.ratings.replace(reviews, batch="start"),
-            lambda: self.totals.replace(totals, batch="start"),
-        )
+        self.ratings.replace(reviews, batch="start")
+        totals = _totals(self.ratings.read().withColumn("sign", F.lit(1)))
+        self.totals.replace(totals, batch="start")
 
     def upsert(self, rows: DataFrame, batch: str, arrival: str) -> None:
         """Apply each key's last row by ``arrival``, once for the name ``batch``."""
@@ -70,13 +65,12 @@ class LiveAverages:
         """Like :meth:`upsert` for each ``batch_no`` in turn, under its name in ``batches``.
 
         What each batch changes is worked out for all of them at once, so the stored ratings are
-        read only once. Batches up to the last one of an earlier run are skipped.
+        read only once. Batches that an earlier run has applied are skipped.
         """
-        newest_first = sorted(batches, reverse=True)
-        pending = list(takewhile(lambda n: not self.ratings.has_batch(batches[n]), newest_first))
+        pending = self._pending(batches)
         if not pending:
             return
-        unapplied = rows.where(F.col("batch_no") >= min(pending))
+        unapplied = rows.where(F.col("batch_no").isin(pending))
         incoming = self._last_rows(unapplied, arrival, "batch_no")
         in_turn = Window.partitionBy(*self._key).orderBy("batch_no")
         replacing = self._beside_stored(incoming.rows).withColumns(
@@ -86,9 +80,9 @@ class LiveAverages:
             }
         )
         changes = materialize(_totals(_signed(replacing), "batch_no"), "changed-totals")
-        for number in sorted(pending):
+        for number in pending:
             self.totals.upsert(changes.rows.where(F.col("batch_no") == number), batches[number])
-        self.ratings.upsert(incoming.rows, batches[max(pending)], arrival="batch_no")
+        self.ratings.upsert(incoming.rows, batches[pending[-1]], arrival="batch_no")
         incoming.discard()
         changes.discard()
 
@@ -96,6 +90,20 @@ class LiveAverages:
         """The averages as they are now; see :func:`read_averages`."""
         return read_averages(self.totals.spark, self.path)
 
+    def _pending(self, batches: Mapping[int, str]) -> list[int]:
+        """The numbers of the batches that no finished run has applied, in ascending order.
+
+        A run finishes by writing the ratings under the name of its last batch. Totals that came
+        after that belong to an interrupted run, which has to be repeated before any other.
+        """
+        counted, finished = self.totals.batch_names(), set(self.ratings.batch_names())
+        settled = max((n for n, name in enumerate(counted, 1) if name in finished), default=0)
+        applied, interrupted = set(counted[:settled]), counted[settled:]
+        pending = sorted(number for number, name in batches.items() if name not in applied)
+        if [batches[number] for number in pending[: len(interrupted)]] != interrupted:
+            raise ValueError(f"the interrupted batches {interrupted} must be applied first")
+        return pending
+
     def _last_rows(self, rows: DataFrame, arrival: str, *per: str) -> Materialized:
         """Each key's last row. It is stored, so that Spark knows whether it can be broadcast."""
         rule = MergeRule(key=(*self._key, *per), last=(*self._kept, *_REPLACED))

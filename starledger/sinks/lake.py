@@ -16,7 +16,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,10 +83,13 @@ class LakeTable:
         if (stored.kind, stored.rule) != (self.kind, self.rule):
             raise ValueError(f"table {self.path} was created to combine its rows in another way")
 
+    def batch_names(self) -> list[str]:
+        """The names under which writes have been published, oldest first."""
+        return [unquote(commit.label) for commit in self._commits() if commit.label]
+
     def has_batch(self, batch: str) -> bool:
         """Whether a write under the name ``batch`` has been published."""
-        label = quote(batch, safe="")
-        return self.exists() and any(commit.label == label for commit in self._commits())
+        return batch in self.batch_names()
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name was added before."""

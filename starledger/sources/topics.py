@@ -26,6 +26,9 @@ _SMALLEST_SEGMENT_ROWS = 10_000
 _SMALLEST_SEGMENT_BYTES = 256 * 1024
 _MOST_SEGMENTS = 100_000
 
+# By default a stream overlooks a new file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 class Topic(Protocol):
     """A log of keyless messages that can be appended to and consumed as a stream."""
@@ -39,10 +42,11 @@ class Topic(Protocol):
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader whose batches are limited by a number of files, or else by cluster size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def stream_parquet(
@@ -64,6 +68,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages from the oldest file on."""
         return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -102,6 +107,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self) -> dict[str, str]:
+        """The connector's settings for reading."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -112,9 +118,11 @@ class KafkaTopic:
         return {**options, **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages from the earliest offsets on, or from where a checkpoint has got to."""
         return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options()))
 
     def publish(self, lines: DataFrame) -> None:
+        """Send every ``raw_line`` as the value of a record without a key."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         lines.select(F.col("raw_line").alias("value")).write.save(format="kafka", **options)
 

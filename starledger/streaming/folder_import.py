@@ -15,9 +15,6 @@ from starledger.streaming.runner import StreamRun
 IMPORTED_RATING = record(reviewer_id=TEXT, asin=TEXT, overall=DOUBLE, review_date_time=INSTANT)
 REJECTED_LINE = record(file_path=TEXT, raw_line=TEXT, reason=TEXT)
 
-# By default a stream overlooks a new file that is dated a week before the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
-
 
 def import_new_files(
     spark: SparkSession,
@@ -41,7 +38,7 @@ def import_new_files(
                 lambda: rejected.append(lines.where(F.isnotnull("reason")), batch),
             )
 
-    files = file_stream(spark, files_per_batch).option("maxFileAge", _ANY_FILE_AGE).text(folder)
+    files = file_stream(spark, files_per_batch).text(folder)
     lines = files.select("_metadata.file_path", F.col("value").alias("raw_line"))
     run.consume(parse_lines(lines), append)
     return ratings

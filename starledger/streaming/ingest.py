@@ -60,6 +60,7 @@ class IngestSettings:
 
     @property
     def to_index(self) -> bool:
+        """Whether the reviews go to the index and not to the table."""
         return self.push_to_index in ("Y", "y")
 
 

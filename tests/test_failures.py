@@ -29,7 +29,7 @@ def fragile(spark):
 def test_a_repeated_task_is_measured_once(fragile):
     stored = materialize(fragile, "numbers", total=F.sum("id"))
     assert stored.row_count == stored.rows.count() == ROWS
-    assert stored.measures == {"total": sum(range(ROWS))}
+    assert stored.measures["total"] == sum(range(ROWS))
 
 
 def test_a_repeated_task_is_written_once(spark, fragile, tmp_path):

@@ -15,7 +15,7 @@ from starledger.streaming.ingest import IngestSettings, ingest_ratings
 from tests.builders import catalog, messages, stopped_at_commit, texts, utc
 from tests.compare import assert_rows
 
-# Two pairs share the id "abc", and only the first of their products has metadata.
+# Made-up lines. Two pairs share the id "abc", and only the first of their products has metadata.
 LINES = ["ab,c,5,200", "R,c,1,soon", "ab,c,5,200", "broken", "a,bc,2,100", "S,c,NaN,7"]
 PRODUCT, NO_PRODUCT = (9.5, "About", "url", "Title"), (None, None, None, None)
 STAND_IN = ("NANA", "NA", "NA", utc(0), 0.0, *NO_PRODUCT)

@@ -14,7 +14,7 @@ from starledger.sinks.lake import LakeTable, open_table
 from starledger.sinks.reviews import review_table
 from starledger.sources.tables import read_table
 from tests.builders import STAGED, catalog, frame, messages, stopped_at_commit, utc
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 def partition_folders(table: LakeTable) -> list[str]:
@@ -118,8 +118,13 @@ def test_staged_batches_are_not_counted_twice(spark, odd_dir, tmp_path):
     staged = read_table(spark, odd_dir, "staged_reviews")
     with stopped_at_commit("totals", 2, published=True):
         maintenance.maintain_averages(averages, staged)
+    with pytest.raises(ValueError, match="interrupted"):
+        maintenance.maintain_averages(averages, staged.where("batch_no = 4"))
     for _ in range(2):
         maintenance.maintain_averages(averages, staged)
+    ratings = rows_of(averages.ratings.read())
+    maintenance.maintain_averages(averages, staged.where("batch_no = 1"))
+    assert_rows(averages.ratings.read(), ratings)
     assert_matches_sql(averages.read(), statement("maintain_monthly_averages"), odd_dir)
 
 

@@ -29,7 +29,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark):
 
 def test_materialized_rows_come_with_their_measures(spark):
     stored = materialize(spark.range(5), "numbers", total=F.sum("id"))
-    assert (stored.row_count, stored.measures, stored.rows.count()) == (5, {"total": 10}, 5)
+    assert (stored.row_count, stored.measures["total"], stored.rows.count()) == (5, 10, 5)
     stored.discard()
     assert not stored.folder.exists()
 

@@ -1,4 +1,7 @@
-"""Streaming jobs give the same result after being stopped at their most awkward moments."""
+"""Streaming jobs give the same result after being stopped at their most awkward moments.
+
+All messages, the broken ones too, are made up for the tests.
+"""
 
 import datetime as dt
 import math

@@ -1,4 +1,7 @@
-"""Folder topics, and the parts of the Kafka and search adapters that need no server."""
+"""Folder topics, and the parts of the Kafka and search adapters that need no server.
+
+All lines and addresses are made up for the tests.
+"""
 
 import pytest
 
