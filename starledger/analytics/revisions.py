@@ -21,7 +21,7 @@ def rating_versions(ratings: DataFrame) -> DataFrame:
     hot = HotKeys.find(ratings, PAIR)
     events = valid_ratings(ratings).groupBy(*PAIR, _TIME).agg(F.max("overall").alias("overall"))
     versions = _versions_within(events.where(~hot.is_hot()), list(PAIR))
-    if hot.hashes:
+    if hot:
         versions = versions.unionByName(_versions_day_by_day(events.where(hot.is_hot())))
     return versions
 

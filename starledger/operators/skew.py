@@ -8,8 +8,10 @@ A side is broadcast, or hashed to spare the other a sort, only within the sessio
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,8 @@ _EXACT_TYPES = (StringType, IntegralType, TimestampType)
 # Salts fall on tasks by hash, so it takes several for each task to load them evenly.
 _SALTS_PER_TASK = 8
 
-# A key beyond the hottest thousand has under a thousandth of the rows and is joined unsalted.
-_MAX_HOT_KEYS = 1_000
+# Any key beyond these has under one in 10,000 of all rows, and is joined unsalted.
+_MAX_HOT_KEYS = 10_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -40,65 +42,74 @@ def rows_per_task(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values that are too frequent for one task, held as their hashes.
+    """The key values that are too frequent for one task; false if there are none.
 
-    They only decide where rows are processed, so a missed or mistaken key never changes a result.
+    ``tiers`` lists their hashes under the number of salts that they get, a power of two in
+    proportion to their rows. They only decide where rows are processed, so a missed or mistaken key
+    never changes a result.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    tiers: Mapping[int, Sequence[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count ``keys`` in a sample of ``rows``, unless those are too few to have a hot key."""
-        spark = rows.sparkSession
-        limit = rows_per_task(spark)
+        limit, partitions = rows_per_task(rows.sparkSession), shuffle_partitions(rows.sparkSession)
         if estimated_bytes(rows) < limit * _SMALLEST_ROW_BYTES:
-            return cls(tuple(keys))
+            return cls(tuple(keys), {})
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         hottest = (
             rows.select(*keys)
             .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("hash"))
-            .count()
-            .where(F.col("count") > limit * fraction)
-            .orderBy(F.desc("count"))
+            .groupBy(F.xxhash64(*keys))
+            .agg(F.ceil(F.count("*") / (limit * fraction)).alias("tasks"))
+            .where(F.col("tasks") > 1)
+            .orderBy(F.desc("tasks"))
             .take(_MAX_HOT_KEYS)
         )
-        if not hottest:
-            return cls(tuple(keys))
-        tasks = min(math.ceil(hottest[0]["count"] / (limit * fraction)), shuffle_partitions(spark))
-        return cls(tuple(keys), tuple(row.hash for row in hottest), _SALTS_PER_TASK * tasks)
+        tiers = defaultdict(list)
+        for key_hash, tasks in hottest:
+            salts = _SALTS_PER_TASK * 2 ** math.ceil(math.log2(min(tasks, partitions)))
+            tiers[salts].append(key_hash)
+        return cls(tuple(keys), tiers)
+
+    def __bool__(self) -> bool:
+        return bool(self.tiers)
 
     @property
     def salted_keys(self) -> list[str]:
         """The columns on which spread rows meet replicated ones."""
-        return [*self.keys, SALT] if self.hashes else list(self.keys)
+        return [*self.keys, SALT] if self else list(self.keys)
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
+        return self._salt_count > 1
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the salts.
+        """Give each row one of the salts of its key.
 
         The salt is a hash of the row and its input partition. So it separates even identical
         copies, and unlike a random number it is the same when a lost task runs again. For that,
         it leaves out floating-point columns, whose last bits may depend on the order of a sum.
         """
-        if not self.hashes:
+        if not self:
             return rows
         exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), F.lit(self.salts)).cast("int")
-        return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
+        row_hash = F.hash(F.spark_partition_id(), *exact)
+        return rows.withColumn(SALT, F.pmod(row_hash, self._salt_count))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row of a hot key once for every salt."""
-        if not self.hashes:
+        """Repeat each row once for every salt of its key."""
+        if not self:
             return rows
-        last_salt = F.when(self.is_hot(), self.salts - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
+
+    @cached_property
+    def _salt_count(self) -> Column:
+        key_hash = F.xxhash64(*self.keys)
+        counts = [F.when(key_hash.isin(*hashes), salts) for salts, hashes in self.tiers.items()]
+        return F.coalesce(*counts, F.lit(1))
 
 
 def with_key_types(rows: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFrame:

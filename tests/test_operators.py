@@ -43,7 +43,14 @@ def test_identical_copies_of_a_hot_key_are_spread(spark, as_if_huge, facts, dime
 
 
 def test_small_input_is_not_searched_for_hot_keys(facts):
-    assert HotKeys.find(facts, ["key"]).hashes == ()
+    assert not HotKeys.find(facts, ["key"])
+
+
+def test_hotter_keys_get_more_salts(spark, as_if_huge):
+    key = F.when(F.col("id") < 1000, "hot").when(F.col("id") < 1030, "warm").otherwise("cold")
+    rows = spark.range(1040).select(key.alias("key"))
+    copies = HotKeys.find(rows, ["key"]).replicate(rows.distinct()).groupBy("key").count()
+    assert_rows(copies, [("hot", 64), ("warm", 16), ("cold", 1)])
 
 
 def test_join_side_equals_the_plain_join_and_is_released(as_if_huge, facts, dimension):
