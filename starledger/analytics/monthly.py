@@ -21,6 +21,7 @@ from starledger.operators.ranking import comparable, number_rows, top_places
 from starledger.operators.ratings import current_ratings
 from starledger.operators.skew import lookup
 from starledger.scratch import materialize
+from starledger.session import fits_broadcast
 
 # Each price band with its lowest price, dearest first.
 PRICE_BANDS = (("50_up", 50), ("25_to_50", 25), ("10_to_25", 10), ("under_10", 0))
@@ -39,9 +40,13 @@ def _pooled() -> list[Column]:
     ]
 
 
+def _per_product_month(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("asin", review_month()).agg(*count_and_mean())
+
+
 def review_averages(reviews: DataFrame) -> DataFrame:
     """The monthly averages of a review table; rows outside one to five stars do not count."""
-    return reviews.where(has_valid_stars()).groupBy("asin", review_month()).agg(*count_and_mean())
+    return _per_product_month(reviews.where(has_valid_stars()))
 
 
 def current_averages(
@@ -49,9 +54,9 @@ def current_averages(
 ) -> DataFrame:
     """The monthly averages of the current ratings: all months, or from ``first`` to ``last``."""
     if first is None:
-        return review_averages(current_ratings(ratings))
+        return _per_product_month(current_ratings(ratings))
     recent = current_ratings(ratings, since=shift_month(first, 0))
-    return review_averages(recent.where(reviewed_in(first, last)))
+    return _per_product_month(recent.where(reviewed_in(first, last)))
 
 
 def with_previous_month(averages: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def top_and_bottom(averages: DataFrame, length: int = 5, min_ratings: int = 1) -
 
 def biggest_movers(averages: DataFrame, length: int = 5) -> DataFrame:
     """Each month's largest changes against the month before, by ``direction`` and ``place``."""
-    change = comparable("avg_change")
+    change = comparable(F.col("avg_change"))
     direction = F.when(change > 0, "up").when(change < 0, "down")
     moved = with_previous_month(averages).withColumn("direction", direction)
     group = ["review_month", "direction"]
@@ -93,10 +98,11 @@ def monthly_answers(reviews: DataFrame, month: dt.date, length: int = 5) -> Data
     """The ``top``, ``bottom`` and ``riser`` lists of ``month``, from a review table."""
     two_months = reviews.where(reviewed_in(shift_month(month, -1), month))
     changes = with_previous_month(review_averages(two_months))
+    change = F.col("avg_change")
     scores = F.create_map(
         *(F.lit("top"), F.col("avg_rating")),
         *(F.lit("bottom"), F.col("avg_rating")),
-        *(F.lit("riser"), F.when(comparable("avg_change") > 0, F.col("avg_change"))),
+        *(F.lit("riser"), F.when(comparable(change) > 0, change)),
     )
     entrants = (
         changes.where(F.col("review_month") == shift_month(month, 0))
@@ -110,7 +116,12 @@ def monthly_answers(reviews: DataFrame, month: dt.date, length: int = 5) -> Data
 
 def with_titles(listed: DataFrame, metadata: DataFrame) -> DataFrame:
     """Add each listed product's ``title``, or null without a record."""
-    return listed.join(latest_records(metadata, ["title"]), "asin", "left")
+    records = metadata.select("asin", "record_no", "title")
+    if not fits_broadcast(records):
+        # A stored list is known to be short, so it filters a large catalog before any shuffle.
+        listed = materialize(listed, "list").rows
+        records = lookup(records, listed, ["asin"], "left_semi")
+    return listed.join(latest_records(records, ["title"]), "asin", "left")
 
 
 def category_leaders(averages: DataFrame, metadata: DataFrame, length: int = 5) -> DataFrame:

@@ -58,7 +58,8 @@ def conform(spark: SparkSession, args: Namespace) -> None:
 
 def load_database(spark: SparkSession, args: Namespace) -> None:
     """Upsert staged batches of reviews into a relational database through its staging table."""
-    database = ReviewDatabase(spark, args.url, args.name, dict(args.property), args.connections)
+    properties = dict(args.property)
+    database = ReviewDatabase(spark, args.url, args.table_name, properties, args.connections)
     loading.load_stage_into_database(spark.read.parquet(args.staged), database, args.quarantine)
 
 
@@ -128,7 +129,7 @@ _STAGED = required("--staged", "the Parquet folder of staged reviews")
 _DATABASE = (
     _STAGED,
     required("--url", "the JDBC address"),
-    option("--name", "the name of the target table", default="reviews"),
+    options.TABLE_NAME,
     option("--property", "a connection property", **options.KEY_VALUES),
     option("--connections", "the most connections at once", type=options.positive, default=8),
 )

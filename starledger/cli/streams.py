@@ -41,6 +41,7 @@ _INGEST = (
     option("--push-to-index", "Y writes to the index, anything else to the table", default="N"),
     option("--no-create-tables", "fail if the table is missing", action="store_true"),
     option("--no-stand-ins", "set malformed lines aside as well", action="store_true"),
+    options.TABLE_NAME,
     option("--sink-option", "a database property or search setting", **options.KEY_VALUES),
 )
 
@@ -67,6 +68,7 @@ def _ingest(spark: SparkSession, args: Namespace, interval_seconds: int | None)
         create_tables=not args.no_create_tables,
         interval_seconds=interval_seconds,
         keep_stand_ins=not args.no_stand_ins,
+        table_name=args.table_name,
         sink_options=dict(args.sink_option),
     )
     return ingest_ratings(metadata_of(spark, args), settings)
@@ -91,9 +93,9 @@ def import_folder(spark: SparkSession, args: Namespace) -> None:
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Deliver the messages after a consumer group's committed offsets, and commit new ones."""
     commit_log = LakeTable(spark, args.commits, OFFSET_COMMIT)
-    if args.initial_commits and not commit_log.exists():
-        commit_log.replace(spark.read.parquet(args.initial_commits))
     commit_log.ensure()
+    if args.initial_commits and not commit_log.folders():
+        commit_log.replace(spark.read.parquet(args.initial_commits))
     consumers.resume_group(_topic(args), commit_log, args.group, args.output, _run(args))
 
 
@@ -104,9 +106,7 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def follow_products(spark: SparkSession, args: Namespace) -> None:
     """Keep a product table, which starts as the metadata, up to date from JSON updates."""
-    table = catalog.product_table(spark, args.output)
-    if not table.exists():
-        table = catalog.start_product_table(metadata_of(spark, args), args.output)
+    table = catalog.start_product_table(metadata_of(spark, args), args.output)
     updates = stream_parquet(spark, args.updates, PRODUCT_UPDATE, args.batch_limit)
     catalog.follow_updates(updates, table, args.quarantine, _run(args))
 
@@ -154,7 +154,7 @@ _FOLDER = required("--folder", "the folder that rating files are delivered to")
 _GROUP = (
     required("--group", "the consumer group"),
     required("--commits", "the folder of the table of committed offsets"),
-    option("--initial-commits", "Parquet commits to start a missing commit table from"),
+    option("--initial-commits", "Parquet commits to start an empty commit table from"),
 )
 _SILENCE = option("--silence", "seconds an event is remembered", type=options.positive, default=300)
 _SOURCES = required("--sources", _ADDRESS, nargs="+")

@@ -49,6 +49,8 @@ def _alternate(
         return JoinSide(ratings.rows, key, ratings.row_count)
 
     products = product_step(ratings.rows.withColumn("value", F.lit(start)))
+    if iterations == 1:
+        return products.rows
     with ExitStack() as layouts:
         by_reviewer = layouts.enter_context(laid_out_by("reviewer_id"))
         if fits_broadcast(products.rows):

@@ -25,8 +25,8 @@ def segment_reviewers(
     """
     features = {
         "activity": F.log("rating_count"),
-        "kindness": comparable("avg_rating"),
-        "unevenness": comparable("rating_stddev"),
+        "kindness": comparable(F.col("avg_rating")),
+        "unevenness": comparable(F.col("rating_stddev")),
     }
     habits = (
         ratings.groupBy("reviewer_id")

@@ -36,9 +36,10 @@ def most_similar(
     rated = _with_reviewer_numbers(materialize(ratings.select(*PAIR), "ratings").rows)
     products = _numbered_products(rated, min_shared)
     candidates = _candidates(_entries(rated, products, min_shared, block_size))
-    counts = candidates.groupBy("a", "b").agg(
-        (F.sum("weight") + F.max("shared_by_mask")).alias("shared_reviewers")
-    )
+    # Any other pair needs a reviewer outside the mask, and is found through them.
+    needed = (F.col("weight") > 0) | (F.col("shared_by_mask") >= min_shared)
+    shared = (F.sum("weight") + F.max("shared_by_mask")).alias("shared_reviewers")
+    counts = candidates.where(needed).groupBy("a", "b").agg(shared)
     links = materialize(counts.where(F.col("shared_reviewers") >= min_shared), "links").rows
 
     named = links

@@ -13,9 +13,10 @@ from starledger.scratch import materialize
 SCORE_DECIMALS = 9
 
 
-def comparable(score: Column | str) -> Column:
+def comparable(score: Column) -> Column:
     """``score`` rounded, so that the order in which it was summed cannot decide a tie."""
-    return F.round(score, SCORE_DECIMALS)
+    # Spark's own round() goes through a decimal string for every value.
+    return F.rint(score * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

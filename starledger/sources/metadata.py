@@ -30,7 +30,8 @@ def read_json_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
 def read_metadata(spark: SparkSession, path: str, layout: str = PARQUET) -> DataFrame:
     """Product records with a ``record_no`` that orders them, from Parquet or from JSON files.
 
-    JSON records are ordered by file name and then by their position in the file.
+    JSON records are ordered by file name and then by their position in the file. Unreadable files
+    and lines are left out; ``jobs.imports.load_products`` reports them.
     """
     if layout == PARQUET:
         return spark.read.parquet(path)

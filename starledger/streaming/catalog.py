@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.as_of import as_of_join
+from starledger.operators.dimension import Dimension, held_dimension
 from starledger.operators.merge import MergeRule
 from starledger.operators.parsing import accepted_lines
 from starledger.operators.product_json import parse_updates
-from starledger.operators.products import enrich, latest_records
+from starledger.operators.products import latest_records
 from starledger.schemas import (
     DOUBLE,
     INSTANT,
@@ -37,15 +40,16 @@ _LATEST_CHANGE = MergeRule(
 )
 
 
-def product_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The product table at ``path``, in which the latest change wins however late it arrives."""
-    return KeyedTable(spark, path, VERSIONED_PRODUCT, _LATEST_CHANGE)
-
-
 def start_product_table(metadata: DataFrame, path: str) -> KeyedTable:
-    """Fill the product table with each product's last record, which any update will replace."""
-    table = product_table(metadata.sparkSession, path)
-    table.replace(latest_records(metadata).withColumns({name: F.lit(None) for name in _VERSION}))
+    """The product table at ``path``, in which the latest change wins however late it arrives.
+
+    If nothing has been written to it yet, it gets each product's last record from ``metadata``,
+    which any update will replace.
+    """
+    table = KeyedTable(metadata.sparkSession, path, VERSIONED_PRODUCT, _LATEST_CHANGE)
+    table.ensure()
+    if not table.folders():
+        table.replace(latest_records(metadata).withColumns(dict.fromkeys(_VERSION, F.lit(None))))
     return table
 
 
@@ -78,21 +82,17 @@ def enrich_as_of_arrival(
     table.ensure()
     fields = ("title", "price")
     parsed = parse_updates(updates).where(F.isnull("reason"))
-    changes, products = side_by_side(
-        table.spark,
-        lambda: materialize(parsed.select("asin", *fields, *_VERSION), "product-changes"),
-        lambda: materialize(latest_records(metadata, fields), "products"),
-    )
+    changes = materialize(parsed.select("asin", *fields, *_VERSION), "product-changes")
     version = F.col("version")
     held = {name: F.when(version.isNull(), F.col(name)).otherwise(version[name]) for name in fields}
 
-    def append(ratings: DataFrame, batch: str) -> None:
-        with cached(ratings):
-            timed = as_of_join(ratings, changes.rows, "asin", "arrived_at", *_VERSION)
-            enriched = enrich(timed, products.rows, skewed_like=ratings)
-            table.append(enriched.withColumns({**held, "update_no": version["update_no"]}), batch)
+    def append(products: Dimension, ratings: DataFrame, batch: str) -> None:
+        with cached(products.enrich(ratings)) as enriched:
+            timed = as_of_join(enriched, changes.rows, "asin", "arrived_at", *_VERSION)
+            table.append(timed.withColumns({**held, "update_no": version["update_no"]}), batch)
 
-    run.consume(accepted_lines(messages).select("msg_id", "arrived_at", "asin", "overall"), append)
+    accepted = accepted_lines(messages).select("msg_id", "arrived_at", "asin", "overall")
+    with held_dimension(latest_records(metadata, fields), "asin") as products:
+        run.consume(accepted, partial(append, products))
     changes.discard()
-    products.discard()
     return table

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from starledger.analytics.offsets import offset_range_columns
 from starledger.functions.limits import first_violation
 from starledger.functions.text import review_id
+from starledger.operators.dimension import Dimension, held_dimension
 from starledger.operators.parsing import parse_lines
-from starledger.operators.products import enrich, latest_records
+from starledger.operators.products import latest_records
 from starledger.operators.reviews import index_documents, table_rows
 from starledger.schemas import PARTITION, REJECTED_MESSAGE
-from starledger.scratch import materialize
 from starledger.session import cached, side_by_side
 from starledger.sinks.database import ReviewDatabase
 from starledger.sinks.lake import LakeTable
@@ -45,6 +44,7 @@ class IngestSettings:
         create_tables: whether a missing table may be created. A missing index never is.
         interval_seconds: the time between batches; ``None`` works off the backlog and ends.
         keep_stand_ins: whether a malformed line is stored as the stand-in or set aside.
+        table_name: the name of the review table, if the target is a database.
         sink_options: connection properties of the database, or settings of the search connector.
     """
 
@@ -56,6 +56,7 @@ class IngestSettings:
     create_tables: bool = True
     interval_seconds: int | None = 60
     keep_stand_ins: bool = True
+    table_name: str = "reviews"
     sink_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
@@ -72,7 +73,7 @@ def open_sink(spark: SparkSession, settings: IngestSettings) -> ReviewSink:
     if target.startswith(SEARCH_SCHEME):
         return SearchIndex(spark, target.removeprefix(SEARCH_SCHEME), settings.sink_options)
     if target.startswith(DATABASE_SCHEME):
-        return ReviewDatabase(spark, target, properties=settings.sink_options)
+        return ReviewDatabase(spark, target, settings.table_name, settings.sink_options)
     return review_index(spark, target) if settings.to_index else review_table(spark, target)
 
 
@@ -88,37 +89,53 @@ def ingest_ratings(metadata: DataFrame, settings: IngestSettings) -> ReviewSink:
     sink.ensure(create=settings.create_tables and not settings.to_index)
     quarantine = LakeTable(spark, settings.quarantine, REJECTED_MESSAGE)
     quarantine.ensure()
-    products = materialize(latest_records(metadata), "products")
-    to_reviews = index_documents if settings.to_index else table_rows
-
-    def load(messages: DataFrame, batch: str) -> None:
-        if isinstance(sink, ReviewDatabase):
-            messages = _mark_unfit(messages, products.rows)
-        is_set_aside = F.isnotnull("reason")
-        needed_line = F.when(is_set_aside, F.col("raw_line"))
-        with cached(messages.withColumn("raw_line", needed_line)) as judged:
-            total, set_aside = _log_batch(judged, batch)
-            writes = []
-            if set_aside:
-                writes.append(partial(quarantine.append, judged.where(is_set_aside), batch))
-            if total > set_aside:
-                reviews = to_reviews(judged.where(~is_set_aside), products.rows, "msg_id")
-                writes.append(partial(sink.upsert, reviews, batch))
-            side_by_side(spark, *writes)
-
     ratings = parse_lines(settings.source.stream(spark)).drop("unix_review_time", "arrived_at")
     if settings.keep_stand_ins:
         ratings = ratings.withColumn("reason", F.when(~F.col("malformed"), F.col("reason")))
-    StreamRun(settings.checkpoint, settings.interval_seconds).consume(ratings, load)
-    products.discard()
+
+    with held_dimension(latest_records(metadata), "asin") as products:
+        # No products at all usually means that JSON files were read with the wrong layout.
+        level = logging.INFO if products.row_count else logging.WARNING
+        log.log(level, "loaded the metadata of %d products", products.row_count)
+        loader = _BatchLoader(sink, settings.to_index, quarantine, products)
+        StreamRun(settings.checkpoint, settings.interval_seconds).consume(ratings, loader.load)
     return sink
 
 
-def _mark_unfit(messages: DataFrame, products: DataFrame) -> DataFrame:
-    """Give a ``reason`` to what the database cannot hold; it would fail its batch on every run."""
-    reviews = enrich(messages.withColumn("id", review_id()), products)
-    reason = F.coalesce("reason", F.concat(F.lit("unfit_"), first_violation()))
-    return reviews.withColumn("reason", reason).select(*messages.columns)
+@dataclass(frozen=True)
+class _BatchLoader:
+    """What happens to each batch of parsed messages."""
+
+    sink: ReviewSink
+    to_index: bool
+    quarantine: LakeTable
+    products: Dimension
+
+    def load(self, messages: DataFrame, batch: str) -> None:
+        """Log the batch, set aside its messages that have a ``reason`` and upsert the others."""
+        with cached(self._judge(messages)) as judged:
+            total, set_aside = _log_batch(judged, batch)
+            rejected, usable = judged.where(F.isnotnull("reason")), judged.where(F.isnull("reason"))
+            writes = []
+            if set_aside:
+                writes.append(lambda: self.quarantine.append(rejected, batch))
+            if total > set_aside:
+                writes.append(lambda: self.sink.upsert(self._reviews(usable), batch))
+            side_by_side(messages.sparkSession, *writes)
+
+    def _judge(self, messages: DataFrame) -> DataFrame:
+        """Settle each message's ``reason``. Only those that have one still need their line."""
+        judged = messages
+        if isinstance(self.sink, ReviewDatabase):
+            # One value that a column cannot hold would fail its batch on every restart.
+            reviews = self.products.enrich(messages).withColumn("id", review_id())
+            reason = F.coalesce("reason", F.concat(F.lit("unfit_"), first_violation()))
+            judged = reviews.withColumn("reason", reason).select(*messages.columns)
+        return judged.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+
+    def _reviews(self, ratings: DataFrame) -> DataFrame:
+        one_per_id = index_documents if self.to_index else table_rows
+        return one_per_id(ratings, self.products, arrival="msg_id")
 
 
 def _log_batch(messages: DataFrame, batch: str) -> tuple[int, int]:

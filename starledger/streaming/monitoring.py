@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.times import MINUTE, period_start
+from starledger.operators.dimension import held_dimension
 from starledger.operators.merge import MergeRule
 from starledger.operators.parsing import BAD_TIME, accepted_lines, good_lines, parse_lines
 from starledger.schemas import DOUBLE, EVENT, INSTANT, LONG, TEXT, record
-from starledger.scratch import materialize
 from starledger.sinks.lake import KeyedTable
 from starledger.streaming.dedupe import first_sightings
 from starledger.streaming.runner import StreamRun
@@ -45,34 +45,40 @@ def count_per_minute(
     """
     table = KeyedTable(messages.sparkSession, output, MINUTE_METRICS, _ADD_METRICS)
     table.ensure()
-    catalog = materialize(metadata.select("asin", F.lit(True).alias("known")).distinct(), "asins")
-
     lines = parse_lines(messages).withColumn("batch_start", period_start("arrived_at", MINUTE))
-    accepted = ~F.col("malformed")
-    events = first_sightings(lines.where(accepted), ["batch_start", *EVENT])
+    events = first_sightings(lines.where(~F.col("malformed")), ["batch_start", *EVENT])
     marks = lines.select("batch_start", "asin", "malformed", "reason").unionByName(
         events.select("batch_start", "asin", F.lit(True).alias("new_event")),
         allowMissingColumns=True,
     )
+    asins = metadata.select("asin", F.lit(True).alias("known")).distinct()
+    with held_dimension(asins, "asin") as catalog:
 
-    def add(rows: DataFrame, batch: str) -> None:
-        per_product = rows.groupBy("batch_start", "asin").agg(
-            F.count("malformed").alias("message_count"),
-            F.count_if("malformed").alias("malformed_count"),
-            F.count_if(F.col("reason") == BAD_TIME).alias("bad_time_count"),
-            (F.count_if(accepted) - F.count("new_event")).alias("duplicate_count"),
-            F.count_if(accepted).alias("accepted_count"),
-        )
-        unmatched = F.when(F.col("known"), 0).otherwise(F.col("accepted_count"))
-        matched = per_product.join(catalog.rows, "asin", "left")
-        minutes = matched.withColumn("unmatched_count", unmatched).groupBy("batch_start")
-        table.upsert(minutes.agg(*[F.sum(name).alias(name) for name in _COUNTS]), batch)
+        def add(rows: DataFrame, batch: str) -> None:
+            table.upsert(_counts_per_minute(rows, catalog.rows), batch)
 
-    run.consume_aggregate(marks, add, table.has_batch)
-    catalog.discard()
+        run.consume_aggregate(marks, add, table.has_batch)
     return table
 
 
+def _counts_per_minute(marks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A batch's share of the metrics. Products are counted before the join, so none is hot."""
+    accepted = F.count_if(~F.col("malformed"))
+    per_product = marks.groupBy("batch_start", "asin").agg(
+        F.count("malformed").alias("message_count"),
+        F.count_if("malformed").alias("malformed_count"),
+        F.count_if(F.col("reason") == BAD_TIME).alias("bad_time_count"),
+        (accepted - F.count("new_event")).alias("duplicate_count"),
+        accepted.alias("accepted_count"),
+    )
+    return (
+        per_product.join(catalog, "asin", "left")
+        .withColumn("unmatched_count", F.when(F.col("known"), 0).otherwise(F.col("accepted_count")))
+        .groupBy("batch_start")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    )
+
+
 def track_products(subscriptions: Sequence[DataFrame], output: str, run: StreamRun) -> KeyedTable:
     """Merge several message streams into one job that keeps each product's traffic across them."""
     merged = reduce(DataFrame.unionByName, subscriptions)

@@ -6,6 +6,8 @@ import pytest
 
 from starledger.cli import build_parser, main
 from starledger.plans.statements import statement
+from starledger.sinks.database import ReviewDatabase
+from starledger.sinks.embedded import embedded_database
 from starledger.sinks.reviews import review_table
 from starledger.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, run_sql
@@ -110,6 +112,15 @@ def test_the_stage_is_split_by_fit(command, odd_dir):
     assert command("show ~/fitting", save=True).count() == len(rows) - len(unfit)
 
 
+def test_staged_batches_are_loaded_into_a_named_database_table(command, spark, odd_dir):
+    _, rows = run_sql(statement("conform_to_target_schema"), odd_dir)
+    fitting_ids = {(review_id,) for _, review_id, _, violation in rows if not violation}
+    with embedded_database(spark) as url:
+        target = f"--url {url} --table-name films"
+        command(f"load-database --staged ^staged_reviews {target} --quarantine ~/unfit")
+        assert_rows(ReviewDatabase(spark, url, "films").read().select("id"), fitting_ids)
+
+
 def test_averages_take_only_the_batches_that_are_new(command, spark, odd_dir, tmp_path):
     review_table(spark, f"{tmp_path}/reviews").replace(read_table(spark, odd_dir, "stored_reviews"))
     staged = read_table(spark, odd_dir, "staged_reviews")

@@ -65,6 +65,17 @@ def test_table_is_created_only_if_the_setting_allows_it(spark, tmp_path, metadat
         ingest_ratings(metadata, replace(settings_for(spark, tmp_path), create_tables=False))
 
 
+def test_an_empty_catalog_is_warned_about(spark, tmp_path, caplog):
+    caplog.set_level(logging.WARNING, "starledger")
+    ingest_ratings(catalog(spark), settings_for(spark, tmp_path, messages_per_batch=6))
+    assert "metadata of 0 products" in caplog.text
+
+
+def test_a_target_must_suit_the_choice_of_sink(spark, tmp_path, metadata):
+    with pytest.raises(ValueError, match="does not suit"):
+        ingest_ratings(metadata, replace(settings_for(spark, tmp_path), target="es:reviews"))
+
+
 def test_database_target_gets_only_rows_that_fit(spark, tmp_path, metadata):
     with embedded_database(spark) as url:
         settings = replace(settings_for(spark, tmp_path), target=url, keep_stand_ins=False)

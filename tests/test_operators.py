@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starledger.operators.as_of import as_of_join
+from starledger.operators.dimension import held_dimension
 from starledger.operators.ranking import number_rows, top_places
 from starledger.operators.skew import HotKeys, JoinSide, lookup
 from starledger.session import default_settings
@@ -60,6 +61,14 @@ def test_join_side_equals_the_plain_join_and_is_released(as_if_huge, facts, dime
     assert not side.rows.is_cached
 
 
+def test_held_dimension_equals_the_plain_join_and_is_released(spark, as_if_huge, facts):
+    rows = spark.range(0, 3200, 3).select(F.col("id").alias("key"), "id")
+    with held_dimension(rows, "key") as held:
+        assert_rows(held.enrich(facts), rows_of(facts.join(rows, "key", "left")))
+        assert largest_share(held.enrich(facts)) < 0.25
+    assert not held.rows.is_cached
+
+
 def test_numbering_over_ranges_equals_a_window(spark):
     group = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 7).alias("group")
     rows = spark.range(2000).select("id", group, (F.col("id") % 5).alias("score"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.analytics.monthly import monthly_answers
+from starledger.operators.dimension import held_dimension
 from starledger.operators.merge import MergeRule, upsert
 from starledger.operators.parsing import good_lines
 from starledger.operators.products import latest_records
@@ -52,12 +53,20 @@ def test_a_large_catalog_is_not_broadcast(spark, small_dir, as_if_huge, plan_of)
 
 def test_product_texts_are_joined_after_the_shuffle_by_id(spark, small_dir, plan_of):
     ratings = good_lines(read_table(spark, small_dir, "rating_messages"))
-    products = latest_records(read_table(spark, small_dir, "product_meta"))
-    nodes = plan_of(table_rows(ratings, products, "msg_id"), "formatted").split("\n\n")
+    records = latest_records(read_table(spark, small_dir, "product_meta"))
+    with held_dimension(records, "asin") as products:
+        nodes = plan_of(table_rows(ratings, products, "msg_id"), "formatted").split("\n\n")
     (by_id,) = [node for node in nodes if "hashpartitioning(id" in node]
     assert "description" not in by_id
 
 
+def test_a_held_dimension_is_not_shuffled_or_sorted_for_each_batch(spark, as_if_huge, plan_of):
+    with held_dimension(spark.range(1000).withColumn("value", F.lit(1)), "id") as held:
+        above_the_cache = plan_of(held.enrich(spark.range(10))).partition("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in above_the_cache
+    assert (above_the_cache.count("Exchange"), above_the_cache.count("Sort [")) == (1, 1)
+
+
 def test_answers_do_not_read_product_texts_of_pending_batches(spark, small_dir, tmp_path, plan_of):
     stored = read_table(spark, small_dir, "stored_reviews")
     table = review_table(spark, str(tmp_path))

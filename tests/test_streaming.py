@@ -20,6 +20,7 @@ from starledger.streaming import catalog, consumers, dedupe, monitoring
 from starledger.streaming.averages import follow_monthly_averages
 from starledger.streaming.folder_import import import_new_files
 from starledger.streaming.runner import StreamRun
+from tests import builders
 from tests.builders import START, frame, messages, stopped_at_commit, utc
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -137,6 +138,16 @@ def test_late_product_updates_lose_to_newer_ones(spark, odd_dir, tmp_path, outpu
     assert_rows(reasons, [["no_asin"], ["not_an_object"]])
 
 
+def test_the_product_table_is_started_once_even_after_a_stop(spark, output):
+    def start(title):
+        return catalog.start_product_table(builders.catalog(spark, ("P", title)), output)
+
+    with stopped_at_commit("output", 1, published=False):
+        start("Lost")
+    start("First")
+    assert_rows(start("Second").read().select("asin", "title"), [("P", "First")])
+
+
 def test_each_run_imports_only_new_files(spark, tmp_path, output, run):
     def imported():
         return import_new_files(spark, str(inbox), output, f"{tmp_path}/rejected", run).read()
