@@ -30,12 +30,14 @@ class CampaignDetector:
         baseline_days: the days on either side that give a product's usual rate.
         min_sigmas: how many Poisson standard deviations above the usual rate a burst lies.
         min_accounts: the fewest accounts in a burst, and the fewest that two bursts must share.
+        min_lift: how many times more accounts two bursts must share than chance would give them.
     """
 
     reach_days: int = 2
     baseline_days: int = 45
     min_sigmas: float = 3.0
     min_accounts: int = 5
+    min_lift: float = 10.0
 
     def campaign_ratings(self, ratings: DataFrame) -> DataFrame:
         """The ``ratings``, one per pair, that belong to a campaign, with its id and direction.
@@ -53,7 +55,8 @@ class CampaignDetector:
         in_bursts = lookup(extreme, burst_days, ["asin", "direction", "day"], "inner")
         suspects = materialize(in_bursts, "burst-ratings").rows
 
-        linked = lookup(suspects, self._campaign_of_bursts(suspects), ["burst"], "inner")
+        (accounts,) = ratings.agg(F.approx_count_distinct("reviewer_id")).first()
+        linked = lookup(suspects, self._campaign_of_bursts(suspects, accounts), ["burst"], "inner")
         member = ["campaign_id", "reviewer_id"]
         # Somebody who is in just one of a campaign's bursts may have been there by chance.
         members = linked.groupBy(*member).count().where(F.col("count") > 1).select(*member)
@@ -61,7 +64,10 @@ class CampaignDetector:
         return found.select("campaign_id", "direction", *PAIR, "overall", "review_date_time")
 
     def _burst_days(self, extreme: DataFrame) -> DataFrame:
-        """The days with improbably many extreme ratings; days close together share a ``burst``."""
+        """The days with improbably many extreme ratings.
+
+        Days close together share a ``burst``, whose ``size`` is the number of its ratings.
+        """
         by_day = Window.partitionBy("asin", "direction").orderBy("day")
         near = F.sum("count").over(by_day.rangeBetween(-self.reach_days, self.reach_days))
         wide = F.sum("count").over(by_day.rangeBetween(-self.baseline_days, self.baseline_days))
@@ -71,23 +77,29 @@ class CampaignDetector:
         goes_on = F.col("day") - F.lag("day").over(by_day) <= self.reach_days
         first_day = F.max(F.when(~F.col("goes_on").eqNullSafe(True), F.col("day"))).over(by_day)
         burst = F.concat_ws(" ", F.date_from_unix_date(first_day.cast("int")), "asin", "direction")
+        size = F.sum("count").over(Window.partitionBy("asin", "direction", "burst"))
         return (
             extreme.groupBy("asin", "direction", "day")
             .count()
             .withColumn("unusual", unusual)
             .where("unusual")
             .withColumn("goes_on", goes_on)
-            .select("asin", "direction", "day", burst.alias("burst"))
+            .withColumn("burst", burst)
+            .select("asin", "direction", "day", "burst", size.alias("size"))
         )
 
-    def _campaign_of_bursts(self, suspects: DataFrame) -> DataFrame:
+    def _campaign_of_bursts(self, suspects: DataFrame, accounts: int) -> DataFrame:
         """``burst`` and ``campaign_id`` for the bursts that share enough accounts with another."""
-        first_bursts = suspects.groupBy("reviewer_id").agg(F.min("burst").alias("source"))
+        first_bursts = suspects.groupBy("reviewer_id").agg(
+            F.min("burst").alias("source"), F.min_by("size", "burst").alias("source_size")
+        )
+        by_chance = F.col("source_size") / max(accounts, 1) * F.col("size")
         ties = (
             lookup(suspects, first_bursts, ["reviewer_id"], "inner")
-            .groupBy("source", F.col("burst").alias("target"))
+            .groupBy("source", "source_size", F.col("burst").alias("target"), "size")
             .count()
             .where(F.col("count") >= self.min_accounts)
+            .where(F.col("count") >= self.min_lift * by_chance)
         )
         components = connected_components(ties)
         names = components.groupBy("component").agg(F.min("node").alias("campaign_id"))

@@ -26,7 +26,8 @@ def predict_unrated(
     keeps the normal equations small enough to be summed in one pass. ``ridge`` is how many products
     it takes to half believe a trait's effect.
     """
-    products = latest_records(metadata, [_traits().alias("traits")])
+    records = latest_records(metadata, ["title", "description", "categories", "brand", "price"])
+    products = records.select("asin", _traits().alias("traits"))
     count, average, weight = F.col("rating_count"), F.col("avg_rating"), F.col("weight")
     labelled = products.join(ratings.groupBy("asin").agg(*count_and_mean()), "asin", "left")
     stored = materialize(

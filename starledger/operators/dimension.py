@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.skew import HotKeys
+from starledger.operators.skew import HotKeys, with_key_types
 from starledger.scratch import materialize
 from starledger.session import cached, fits_broadcast, shuffle_partitions
 
@@ -35,7 +35,7 @@ class Dimension:
         joined = facts.where(~hot.is_hot()).join(self.rows.hint("merge"), self.key, "left")
         if not hot:
             return joined
-        hot_rows = F.broadcast(self.rows.where(hot.is_hot()))
+        hot_rows = F.broadcast(with_key_types(self.rows, facts, [self.key]).where(hot.is_hot()))
         return joined.unionByName(facts.where(hot.is_hot()).join(hot_rows, self.key, "left"))
 
 

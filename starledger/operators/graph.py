@@ -20,13 +20,24 @@ def _both_directions(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     return rows.select(F.inline(F.array(arc(one, other), arc(other, one))))
 
 
+def _without_weak_nodes(edges: DataFrame, side: str, min_degree: int) -> Materialized:
+    whole = materialize(edges, "edges")
+    strong = whole.rows.groupBy(side).count().where(F.col("count") >= min_degree)
+    names = materialize(strong.select(side), "strong-nodes")
+    kept = materialize(lookup(whole.rows, names.rows, [side], "left_semi"), "core-edges")
+    whole.discard()
+    names.discard()
+    return kept
+
+
 def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
     """The largest subset of ``edges`` in which every ``left`` and ``right`` has ``min_degree``.
 
     Nodes with too few edges are peeled off until none is left. A step only tells the neighbours of
-    the nodes that just fell, so the edges are laid out once and never rewritten.
+    the nodes that just fell, so the edges are laid out once and never rewritten. ``left`` should be
+    the side with more weak nodes: those are dropped before the layout is made.
     """
-    stored = materialize(edges, "core-edges")
+    stored = _without_weak_nodes(edges, left, min_degree)
     tags = {left: "l", right: "r"}
     ends = [F.concat(F.lit(tag), name) for name, tag in tags.items()]
     too_few = F.col("degree") < min_degree

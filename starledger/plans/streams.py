@@ -95,7 +95,8 @@ def resume_from_committed_offsets(
     commit_log = LakeTable(spark, f"{work}/offsets", OFFSET_COMMIT)
     commit_log.replace(read_table(spark, data_dir, "offset_commits"))
     with _replayed(spark, data_dir, _BY_OFFSET, batches=2) as source:
-        return consumers.resume_group(source, commit_log, group, f"{work}/delivered", run).read()
+        delivered = consumers.resume_group(source, commit_log, group, f"{work}/delivered", run)
+    return delivered.read().drop("msg_id")
 
 
 def stream_rate_limited_catchup(

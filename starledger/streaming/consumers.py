@@ -16,10 +16,10 @@ from starledger.sinks.lake import KeyedTable, LakeTable
 from starledger.sources.topics import Topic
 from starledger.streaming.runner import StreamRun, batch_number
 
-DELIVERED_RATING = record(POSITION, RATING)
+DELIVERED_RATING = record(POSITION, RATING, msg_id=LONG)
 NUMBERED_MESSAGE = record(POSITION, raw_line=TEXT, batch_no=LONG)
 
-_ONCE_PER_OFFSET = MergeRule(key=tuple(POSITION.names), first=tuple(RATING.names))
+_ONCE_PER_MESSAGE = MergeRule(key=(*POSITION.names, "msg_id"), first=tuple(RATING.names))
 
 
 def resume_group(
@@ -28,11 +28,11 @@ def resume_group(
     """Deliver what the consumer ``group`` has not processed yet, and move its positions on.
 
     Each partition starts at the group's latest commit, or at its earliest message without one. New
-    positions are committed only after their messages are written. The output is keyed by offset, so
-    a stop in between doubles nothing, even if the checkpoint is lost as well.
+    positions are committed only after their messages are written. The output is keyed by message,
+    so a stop in between doubles nothing, even if the checkpoint is lost as well.
     """
     spark = commit_log.spark
-    delivered = KeyedTable(spark, output, DELIVERED_RATING, _ONCE_PER_OFFSET)
+    delivered = KeyedTable(spark, output, DELIVERED_RATING, _ONCE_PER_MESSAGE)
     delivered.ensure()
     own_commits = commit_log.read().where(F.col("consumer_group") == group)
     start = materialize(committed_positions(own_commits).drop("consumer_group"), "positions")

@@ -152,15 +152,17 @@ JOBS = {
     ),
 }
 READERS = {"stream_monthly_averages": "averages", "stream_trending_products": "trending"}
+BOOKKEEPING = {
+    "stream_metadata_updates": ["update_no"],
+    "resume_from_committed_offsets": ["msg_id"],
+}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_command_writes_what_its_query_returns(command, odd_dir, name):
     command(JOBS[name])
     table = command(f"{READERS.get(name, 'show')} ~/table", save=True)
-    if name == "stream_metadata_updates":
-        table = table.drop("update_no")
-    assert_matches_sql(table, statement(name), odd_dir)
+    assert_matches_sql(table.drop(*BOOKKEEPING.get(name, [])), statement(name), odd_dir)
 
 
 def test_query_takes_the_month_and_the_length(command, odd_dir):

@@ -217,3 +217,13 @@ def test_campaigns_are_told_from_honest_bursts(spark, as_if_huge):
     april = [row[2] for row in rows[:300] if row[1] == "A" and 90 <= int(row[3]) // 86_400 < 120]
     effect = report.where("asin = 'A'").select("avg_rating", "avg_without_campaigns").distinct()
     assert_rows(effect, [(float(np.mean(april + [5.0] * 9)), float(np.mean(april + [5.0])))])
+
+
+def test_large_bursts_that_share_accounts_by_chance_are_no_campaign(spark):
+    # Made-up data: two premieres, each praised by a random third of all accounts.
+    draw, accounts = random.Random(6), [f"r{n}" for n in range(600)]
+    rows = [(account, "Old", 3.0, "0") for account in accounts]
+    rows += [(fan, asin, 5.0, "8640000") for asin in "AB" for fan in draw.sample(accounts, 200)]
+    current = current_ratings(frame(spark, RATING, rows))
+    assert CampaignDetector().campaign_ratings(current).isEmpty()
+    assert not CampaignDetector(min_lift=0).campaign_ratings(current).isEmpty()

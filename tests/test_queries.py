@@ -1,5 +1,7 @@
 """Every named query that SQL can state, compared with its statement."""
 
+from pathlib import Path
+
 import pytest
 
 from starledger.plans.registry import named_queries
@@ -7,6 +9,7 @@ from starledger.plans.statements import stated_queries, statement
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
 
 
 @pytest.mark.parametrize("name", stated_queries())
@@ -20,5 +23,8 @@ def test_query_matches_on_odd_rows_and_hot_keys(spark, odd_dir, as_if_huge, name
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_the_documented_columns_and_no_rows(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert result.collect() == []
+    (entry,) = [line for line in GUIDE if line.startswith(f"| `{name}`")]
+    assert entry.endswith(f"| {', '.join(result.columns)} |")

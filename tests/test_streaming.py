@@ -163,3 +163,13 @@ def test_each_run_imports_only_new_files(spark, tmp_path, output, run):
     assert_rows(imported(), [("a", "P", 5.0, utc(1))] * 2)
     rejected = open_table(spark, f"{tmp_path}/rejected").read().drop("file_path")
     assert_rows(rejected, [("broken", "no_comma"), ("a,P,5,soon", "bad_time")])
+
+
+def test_different_messages_at_one_offset_are_both_delivered(spark, tmp_path, output, run):
+    # A topic that was deleted and created again hands out its offsets a second time.
+    archive = messages(spark, ["a,P,1,1", "b,P,2,1"]).replace(1, 0, "msg_offset")
+    commit_log = LakeTable(spark, f"{tmp_path}/offsets", OFFSET_COMMIT)
+    commit_log.ensure()
+    topic = replay(archive, f"{tmp_path}/topic", 1)
+    delivered = consumers.resume_group(topic, commit_log, "g", output, run)
+    assert_rows(delivered.read().select("reviewer_id"), ["a", "b"])
