@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.skew import HotKeys, with_key_types
+from starledger.operators.skew import HotKeys
+from starledger.schemas import require_fields
 from starledger.scratch import materialize
 from starledger.session import cached, fits_broadcast, shuffle_partitions
 
@@ -29,13 +30,15 @@ class Dimension:
         Only ``facts`` is shuffled, and its hot keys not even that: the one row that each of them
         needs is broadcast. ``skewed_like`` names a cheaper frame to look for hot keys in.
         """
+        # A cast of the key would undo the layout and change the hashes of hot keys.
+        require_fields(facts.schema, self.rows.select(self.key).schema, "the frame to enrich")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, "left")
         hot = HotKeys.find(facts if skewed_like is None else skewed_like, [self.key])
         joined = facts.where(~hot.is_hot()).join(self.rows.hint("merge"), self.key, "left")
         if not hot:
             return joined
-        hot_rows = F.broadcast(with_key_types(self.rows, facts, [self.key]).where(hot.is_hot()))
+        hot_rows = F.broadcast(self.rows.where(hot.is_hot()))
         return joined.unionByName(facts.where(hot.is_hot()).join(hot_rows, self.key, "left"))
 
 

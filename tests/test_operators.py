@@ -61,9 +61,15 @@ def test_join_side_equals_the_plain_join_and_is_released(as_if_huge, facts, dime
     assert not side.rows.is_cached
 
 
-def test_held_dimension_equals_the_plain_join_and_is_released(as_if_huge, facts, dimension):
-    with held_dimension(dimension, "key") as held:
-        assert_rows(held.enrich(facts), rows_of(facts.join(dimension, "key", "left")))
+def test_held_dimension_refuses_a_key_of_another_type(facts, dimension):
+    with held_dimension(dimension, "key") as held, pytest.raises(ValueError, match="lacks key:int"):
+        held.enrich(facts)
+
+
+def test_held_dimension_equals_the_plain_join_and_is_released(spark, as_if_huge, facts):
+    rows = spark.range(0, 3200, 3).select(F.col("id").alias("key"), "id")
+    with held_dimension(rows, "key") as held:
+        assert_rows(held.enrich(facts), rows_of(facts.join(rows, "key", "left")))
         assert largest_share(held.enrich(facts)) < 0.25
     assert not held.rows.is_cached
 
