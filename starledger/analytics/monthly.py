@@ -96,7 +96,11 @@ def biggest_risers(averages: DataFrame, month: dt.date, length: int = 5) -> Data
 
 def monthly_answers(reviews: DataFrame, month: dt.date, length: int = 5) -> DataFrame:
     """The ``top``, ``bottom`` and ``riser`` lists of ``month``, from a review table."""
-    two_months = reviews.where(reviewed_in(shift_month(month, -1), month))
+    month_before = shift_month(month, -1)
+    two_months = reviews.where(reviewed_in(month_before, month))
+    if "review_month" in reviews.columns:
+        # Implied by the range of times, but only this form lets Spark skip the other folders.
+        two_months = two_months.where(F.col("review_month").between(month_before, month))
     changes = with_previous_month(review_averages(two_months))
     change = F.col("avg_change")
     scores = F.create_map(

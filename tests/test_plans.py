@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.analytics.monthly import monthly_answers
+from starledger.jobs.imports import import_history
 from starledger.operators.dimension import held_dimension
 from starledger.operators.merge import MergeRule, upsert
 from starledger.operators.parsing import good_lines
@@ -16,7 +17,7 @@ from starledger.session import default_settings
 from starledger.sinks.reviews import review_table
 from starledger.sources.tables import read_table
 from tests.builders import frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -77,6 +78,23 @@ def test_answers_do_not_read_product_texts_of_pending_batches(spark, small_dir,
     assert schemas and not any("description" in schema for schema in schemas)
 
 
+def test_answers_skip_other_months_of_a_compacted_table(spark, small_dir, tmp_path, plan_of):
+    table = review_table(spark, str(tmp_path))
+    table.replace(read_table(spark, small_dir, "stored_reviews"), by_month=True)
+    plan = plan_of(monthly_answers(table.read(), monthly.REPORT_MONTH), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(review_date_time", plan)
+
+
+def test_answers_read_two_folders_of_the_imported_history(spark, small_dir, tmp_path, plan_of):
+    inputs = [read_table(spark, small_dir, name) for name in ("ratings", "product_meta")]
+    history = import_history(*inputs, f"{tmp_path}/history", f"{tmp_path}/rejected")
+    answers = monthly_answers(history.read(), monthly.REPORT_MONTH)
+    assert re.search("PartitionFilters: .*2023-12-01.*2024-01-01", plan_of(answers, "formatted"))
+    risers = monthly.biggest_risers_of_month(spark, small_dir).select("place", "asin", "rise")
+    answered = answers.where("question = 'riser'").select("place", "asin", "score")
+    assert_rows(answered, rows_of(risers))
+
+
 def test_a_few_changes_are_merged_without_shuffling_the_target(spark, plan_of):
     target = spark.range(10_000).select("id", F.lit("old").alias("value"))
     changes = frame(spark, "id long, value string, arrival long", [(1, "new", 1), (-1, "new", 2)])
