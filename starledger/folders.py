@@ -49,8 +49,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Make ``text`` the content of this file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make ``content`` the content of this file."""
         with closing(self._system.create(self._hadoop_path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def make_folder(self) -> None:
         """Create this folder, and the folders above it where they are missing."""

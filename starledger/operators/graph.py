@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.skew import JoinSide, lookup, rows_per_task
+from starledger.operators.skew import JoinSide, lookup
 from starledger.scratch import Materialized, materialize
+from starledger.shipping import ship_package
 
 
 def _both_directions(rows: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -69,78 +71,76 @@ def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) ->
     return core.select(*edges.columns)
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of a graph that has been counted and fits one task."""
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Edges that connect the same nodes as ``edges``, each to the smallest node that it reaches."""
+    ends = pa.concat_arrays(edges.columns)
+    nodes = ends.unique().sort()
+    source, target = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+    root = np.arange(len(nodes))
+    while (root[source] != root[target]).any():
+        one, other = root[source], root[target]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    stars = pa.record_batch({"source": nodes.take(root), "target": nodes})
+    return stars.filter(root != np.arange(len(nodes)))
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        ends = [batch.column(side) for side in ("source", "target") for batch in held]
-        nodes = pa.concat_arrays(ends).dictionary_encode()
-        source, target = np.split(nodes.indices.to_numpy(), 2)
-        root = np.arange(len(nodes.dictionary))
-        while (root[source] != root[target]).any():
-            one, other = root[source], root[target]
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
 
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
+def _simplified(edges: DataFrame) -> Materialized:
+    """The same components without loops and repeats, and with each batch flattened into stars."""
+    ends = ("source", "target")
+    ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    simple = ordered.where(F.col("source") != F.col("target")).distinct()
+    return materialize(simple.mapInArrow(partial(map, _as_stars), simple.schema), "graph")
+
 
+def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """Merge each node into its first neighbour: the merges and the smaller graph.
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Merge each node into its neighbour of the smallest hash: the merges and the smaller graph."""
+    Even steps order the nodes by value, which collapses stars. Odd steps order them at random,
+    which shortens chains.
+    """
     arcs = _both_directions(edges, F.col("source"), F.col("target"))
     candidates = arcs.select(
         F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("candidate")
     )
-    draw = F.struct(F.xxhash64(F.lit(seed), "candidate"), "candidate")
-    chosen = candidates.groupBy("node").agg(F.min_by("candidate", draw).alias("component"))
-    merges = materialize(chosen, "merges").rows
+    draw = F.struct(F.xxhash64(F.lit(step), "candidate"), "candidate")
+    first = F.min_by("candidate", draw) if step % 2 else F.min("candidate")
+    merges = materialize(candidates.groupBy("node").agg(first.alias("component")), "merges").rows
 
     renamed = edges
     for end in ("source", "target"):
         joined = lookup(renamed, merges.withColumnRenamed("node", end), [end], "inner", edges)
         renamed = joined.drop(end).withColumnRenamed("component", end)
-    return merges, _simple_edges(renamed)
-
-
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return ordered.where(F.col("source") != F.col("target")).distinct()
+    return merges, renamed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for the text nodes that ``source``-``target`` edges connect.
+    """``node`` and ``component`` for the nodes that ``source``-``target`` edges connect.
 
     ``component`` is some node of the component. Nodes that are linked only to themselves get no
     row.
 
-    The graph is contracted at random (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each step removes a constant share of the nodes in expectation, so even long
-    chains take a logarithmic number of steps. It stops once the remaining edges fit one task.
+    The graph is contracted until no edge is left (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). A random step removes a constant share of the nodes in expectation,
+    so even long chains take a logarithmic number of steps.
     """
-    limit = rows_per_task(edges.sparkSession)
-    graph = materialize(_simple_edges(edges), "graph")
+    ship_package(edges.sparkSession)
+    graph = _simplified(edges)
     steps = []
-    while graph.row_count > limit:
-        merges, smaller = _contract(graph.rows, seed=len(steps))
+    while graph.row_count:
+        merges, smaller = _contract(graph.rows, len(steps))
         steps.append(merges)
-        previous, graph = graph, materialize(smaller, "graph")
+        previous, graph = graph, _simplified(smaller)
         previous.discard()
 
-    labels = materialize(_label_small_graph(graph.rows), "components")
+    labels = steps.pop() if steps else graph.rows.toDF("node", "component")
     for merges in reversed(steps):
-        later = labels.rows.toDF("component", "final")
-        resolved = lookup(merges, later, ["component"]).select(
+        resolved = lookup(merges, labels.toDF("component", "final"), ["component"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
-        previous, labels = labels, materialize(resolved, "components")
-        previous.discard()
-    return labels.rows
+        labels = materialize(resolved, "components").rows
+    return labels
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
