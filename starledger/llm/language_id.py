@@ -160,10 +160,10 @@ class LanguageIdentifier:
         name = spare_name(docs, "fit")
         fit = F.col(name)
         entropy = F.array_min(fit["entropies"])
-        place = F.array_position(fit["entropies"], entropy).cast("int")
-        closest = F.element_at(F.lit(list(self.languages)), place)
+        place = F.array_position(fit["entropies"], entropy).cast("int") - 1
+        closest = F.get(F.lit(list(self.languages)), place)
         confidence = F.exp(-_surprise(fit, entropy, F.lit(self.sharpness)))
-        typical = entropy <= F.element_at(F.lit(list(self.entropy_limits)), place)
+        typical = entropy <= F.get(F.lit(list(self.entropy_limits)), place)
         return with_results(
             _with_entropies(docs, self.table, self.order, name),
             language=F.when(typical & (confidence >= min_confidence), closest).otherwise(UNDETERMINED),
