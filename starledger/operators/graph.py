@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.skew import JoinSide, lookup
+from starledger.operators.skew import JoinSide, compactly, lookup
 from starledger.scratch import Materialized, materialize
 from starledger.shipping import ship_package
 
+_LAYERS_BETWEEN_SHORTCUTS = 5
+
 
 def _both_directions(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     def arc(source: Column, target: Column) -> Column:
@@ -32,6 +34,52 @@ def _without_weak_nodes(edges: DataFrame, side: str, min_degree: int) -> Materia
     return kept
 
 
+def _stored_degrees(degrees: DataFrame, min_degree: int) -> Materialized:
+    return materialize(degrees, "core-degrees", falling=F.count_if(F.col("degree") < min_degree))
+
+
+def _peel(arcs: JoinSide, nodes: Materialized, min_degree: int) -> Materialized:
+    """The ``nodes`` that are left, or about to fall, after some layers have been peeled off.
+
+    A layer writes only the degrees that it changes. Degrees only sink, so the lowest is the latest.
+    """
+    layers, falls = [nodes], F.col("degree") < min_degree
+
+    def latest(rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.groupBy("source", *kept).agg(F.min("degree").alias("degree")).where(~falls)
+
+    def all_degrees() -> DataFrame:
+        return reduce(DataFrame.union, [layer.rows for layer in layers])
+
+    while layers[-1].measures["falling"] and len(layers) <= _LAYERS_BETWEEN_SHORTCUTS:
+        cut = arcs.join(layers[-1].rows.where(falls).select("source"))
+        losses = cut.groupBy(F.col("target").alias("source")).count()
+        hit = latest(all_degrees().join(losses, "source"), "count")
+        changed = hit.select("source", (F.col("degree") - F.col("count")).alias("degree"))
+        layers.append(_stored_degrees(changed, min_degree))
+    left = _stored_degrees(latest(all_degrees()).union(layers[-1].rows.where(falls)), min_degree)
+    for layer in layers:
+        layer.discard()
+    return left
+
+
+def _topple(arcs: JoinSide, nodes: Materialized, min_degree: int) -> Materialized:
+    """Mark as falling all that would fall like dominoes, however long the row.
+
+    A node with no edge to spare falls with any neighbour. So a component of such nodes falls whole.
+    """
+    tight = nodes.rows.where(F.col("degree") <= min_degree)
+    names = tight.select("source")
+    between = lookup(arcs.join(names), names.toDF("target"), ["target"], "left_semi")
+    members = connected_components(between).toDF("source", "component")
+    doomed = members.join(tight.where(F.col("degree") < min_degree), "source").select("component")
+    toppled = lookup(members, doomed.distinct(), ["component"], "left_semi")
+    degree = F.when(F.isnull("component"), F.col("degree")).otherwise(0).alias("degree")
+    return _stored_degrees(
+        nodes.rows.join(toppled, "source", "left").select("source", degree), min_degree
+    )
+
+
 def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
     """The largest subset of ``edges`` in which every ``left`` and ``right`` has ``min_degree``.
 
@@ -42,26 +90,11 @@ def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) ->
     stored = _without_weak_nodes(edges, left, min_degree)
     tags = {left: "l", right: "r"}
     ends = [F.concat(F.lit(tag), name) for name, tag in tags.items()]
-    too_few = F.col("degree") < min_degree
-
-    def store(degrees: DataFrame) -> Materialized:
-        return materialize(degrees, "core-degrees", falling=F.count_if(too_few))
-
     with JoinSide(_both_directions(stored.rows, *ends), "source", 2 * stored.row_count) as arcs:
-        nodes = store(arcs.rows.groupBy("source").agg(F.count("*").alias("degree")))
+        degrees = arcs.rows.groupBy("source").agg(F.count("*").alias("degree"))
+        nodes = _peel(arcs, _stored_degrees(degrees, min_degree), min_degree)
         while nodes.measures["falling"]:
-            cut = arcs.join(nodes.rows.where(too_few).select("source"))
-            losses = cut.select(F.col("target").alias("source"), F.lit(-1).alias("degree"))
-            # A node that fell earlier has only losses, so its negative sum keeps it out.
-            remaining = (
-                nodes.rows.where(~too_few)
-                .unionByName(losses)
-                .groupBy("source")
-                .agg(F.sum("degree").alias("degree"))
-                .where(F.col("degree") > 0)
-            )
-            previous, nodes = nodes, store(remaining)
-            previous.discard()
+            nodes = _peel(arcs, _topple(arcs, nodes, min_degree), min_degree)
 
     core = stored.rows
     for name, tag in tags.items():
@@ -86,27 +119,29 @@ def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     return stars.filter(root != np.arange(len(nodes)))
 
 
-def _simplified(edges: DataFrame) -> Materialized:
+def _simplified(edges: DataFrame, at_most: int) -> Materialized:
     """The same components without loops and repeats, and with each batch flattened into stars."""
     ends = ("source", "target")
     ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    simple = ordered.where(F.col("source") != F.col("target")).distinct()
+    simple = compactly(ordered.where(F.col("source") != F.col("target")).distinct(), at_most)
     return materialize(simple.mapInArrow(partial(map, _as_stars), simple.schema), "graph")
 
 
-def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+def _contract(graph: Materialized, step: int) -> tuple[DataFrame, DataFrame]:
     """Merge each node into its first neighbour: the merges and the smaller graph.
 
     Even steps order the nodes by value, which collapses stars. Odd steps order them at random,
     which shortens chains.
     """
+    edges = graph.rows
     arcs = _both_directions(edges, F.col("source"), F.col("target"))
     candidates = arcs.select(
         F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("candidate")
     )
     draw = F.struct(F.xxhash64(F.lit(step), "candidate"), "candidate")
     first = F.min_by("candidate", draw) if step % 2 else F.min("candidate")
-    merges = materialize(candidates.groupBy("node").agg(first.alias("component")), "merges").rows
+    chosen = candidates.groupBy("node").agg(first.alias("component"))
+    merges = materialize(compactly(chosen, 2 * graph.row_count), "merges").rows
 
     renamed = edges
     for end in ("source", "target"):
@@ -126,12 +161,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so even long chains take a logarithmic number of steps.
     """
     ship_package(edges.sparkSession)
-    graph = _simplified(edges)
+    given = materialize(edges.select("source", "target"), "edges")
+    graph = _simplified(given.rows, given.row_count)
+    given.discard()
     steps = []
     while graph.row_count:
-        merges, smaller = _contract(graph.rows, len(steps))
+        merges, smaller = _contract(graph, len(steps))
         steps.append(merges)
-        previous, graph = graph, _simplified(smaller)
+        previous, graph = graph, _simplified(smaller, graph.row_count)
         previous.discard()
 
     labels = steps.pop() if steps else graph.rows.toDF("node", "component")

@@ -40,6 +40,15 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def compactly(rows: DataFrame, expected_rows: int) -> DataFrame:
+    """``rows`` dealt evenly to fewer tasks than a shuffle has, if that many are enough for them.
+
+    An iteration's small tables are then a few files each, and not one per shuffle partition.
+    """
+    tasks = max(1, math.ceil(expected_rows / rows_per_task(rows.sparkSession)))
+    return rows.repartition(tasks) if tasks < shuffle_partitions(rows.sparkSession) else rows
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The key values that are too frequent for one task; false if there are none.
@@ -74,8 +83,8 @@ class HotKeys:
             tiers[salts].append(key_hash)
         return cls(tuple(keys), tiers)
 
-    def __bool__(self) -> bool:
-        return bool(self.tiers)
+    def __len__(self) -> int:
+        return sum(map(len, self.tiers.values()))
 
     @property
     def salted_keys(self) -> list[str]:
