@@ -10,6 +10,7 @@ from __future__ import annotations
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +32,25 @@ def _alternate(
     start: float,
     product_value: Column,
     reviewer_value: Column,
-    iterations: int,
+    iterations: int | None,
+    tolerance: float | None = None,
 ) -> DataFrame:
     """``asin``, ``value``, ``rating_count`` and ``avg_rating`` after the last product step.
 
     Both values are aggregates over ``overall`` and the other side's ``value``, which for reviewers
-    begins as ``start``.
+    begins as ``start``. It stops after ``iterations``, or once no product moves by over
+    ``tolerance``.
     """
-    if iterations < 1:
-        raise ValueError(f"at least one iteration is needed, got {iterations}")
+    if (tolerance or 0) <= 0 if iterations is None else iterations < 1:
+        raise ValueError("at least one iteration, or a positive tolerance, is needed")
 
-    def product_step(weighed: DataFrame) -> Materialized:
+    def product_step(weighed: DataFrame, before: Materialized | None = None) -> Materialized:
         figures = weighed.groupBy("asin").agg(product_value.alias("value"), *count_and_mean())
-        return materialize(figures, "product-values")
+        if not (tolerance and before):
+            return materialize(figures, "product-values")
+        compared = figures.join(before.rows.select("asin", F.col("value").alias("before")), "asin")
+        moved = F.zeroifnull(F.max(F.abs(F.col("value") - F.col("before"))))
+        return materialize(compared, "product-values", moved=moved)
 
     def laid_out_by(key: str) -> JoinSide:
         return JoinSide(ratings.rows, key, ratings.row_count)
@@ -57,12 +64,14 @@ def _alternate(
             join_products = partial(_join_broadcast, by_reviewer.rows)
         else:
             join_products = layouts.enter_context(laid_out_by("asin")).join
-        for _ in range(iterations - 1):
+        for _ in range(iterations - 1) if iterations else count():
             scored = join_products(products.rows.select("asin", "value"))
             reviewers = scored.groupBy("reviewer_id").agg(reviewer_value.alias("value"))
-            previous, products = products, product_step(by_reviewer.join(reviewers))
+            previous, products = products, product_step(by_reviewer.join(reviewers), products)
             previous.discard()
-    return products.rows
+            if tolerance and products.measures["moved"] <= tolerance:
+                break
+    return products.rows.drop("before")
 
 
 def _join_broadcast(ratings: DataFrame, products: DataFrame) -> DataFrame:
@@ -92,12 +101,21 @@ class BiasModel:
         return known.select(*pairs.columns, on_star_scale(estimate).alias("predicted"))
 
 
-def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -> BiasModel:
-    """Fit the biases by alternating least squares, as if each had ``damping`` neutral ratings."""
+def fit_biases(
+    ratings: DataFrame,
+    iterations: int | None = 10,
+    damping: float = 5.0,
+    tolerance: float | None = None,
+) -> BiasModel:
+    """Fit the biases by alternating least squares, as if each had ``damping`` neutral ratings.
+
+    Without ``iterations`` the fit goes on until no product's bias moves by over ``tolerance``
+    stars.
+    """
     stored = _store(ratings)
     mean = stored.measures["mean"]
     bias = F.sum(F.col("overall") - mean - F.col("value")) / (F.count("*") + damping)
-    products = _alternate(stored, 0.0, bias, bias, iterations)
+    products = _alternate(stored, 0.0, bias, bias, iterations, tolerance)
     scored = lookup(stored.rows, products.select("asin", "value"), ["asin"], "inner")
     reviewers = scored.groupBy("reviewer_id").agg(bias.alias("reviewer_bias"))
     return BiasModel(mean, products.withColumnRenamed("value", "product_bias"), reviewers)

@@ -2,7 +2,7 @@
 
 A burst of extreme ratings on one product may be honest, for instance after a release. What gives a
 campaign away is that the same accounts turn up in several bursts. Accounts are never compared in
-pairs: each one only ties its bursts to its first, so the work stays proportional to the ratings.
+pairs. Each counts once for every two of its bursts, and a very active one does so over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.times import DAY, period_number, review_month
 from starledger.operators.graph import connected_components
+from starledger.operators.pairs import meet_in_tiles
 from starledger.operators.skew import lookup
 from starledger.schemas import PAIR
 from starledger.scratch import materialize
@@ -90,16 +91,16 @@ class CampaignDetector:
 
     def _campaign_of_bursts(self, suspects: DataFrame, accounts: int) -> DataFrame:
         """``burst`` and ``campaign_id`` for the bursts that share enough accounts with another."""
-        first_bursts = suspects.groupBy("reviewer_id").agg(
-            F.min("burst").alias("source"), F.min_by("size", "burst").alias("source_size")
-        )
-        by_chance = F.col("source_size") / max(accounts, 1) * F.col("size")
+        members = suspects.select("reviewer_id", "burst", "size")
+        by_chance = F.col("a.size") / max(accounts, 1) * F.col("b.size")
         ties = (
-            lookup(suspects, first_bursts, ["reviewer_id"], "inner")
-            .groupBy("source", "source_size", F.col("burst").alias("target"), "size")
+            meet_in_tiles(members, "reviewer_id", "burst", F.lit(True))
+            .where(F.col("a.burst") < F.col("b.burst"))
+            .groupBy("a", "b")
             .count()
             .where(F.col("count") >= self.min_accounts)
             .where(F.col("count") >= self.min_lift * by_chance)
+            .select(F.col("a.burst").alias("source"), F.col("b.burst").alias("target"))
         )
         components = connected_components(ties)
         names = components.groupBy("component").agg(F.min("node").alias("campaign_id"))

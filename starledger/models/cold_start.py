@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,19 @@ from starledger.scratch import materialize
 # A product's average is half noise at this many ratings, so it then gets half the weight.
 _NOISY_RATINGS = 3.0
 
+# The solver runs until its loss improves by less than this share.
+_TOLERANCE = 1e-4
+_ANY_ITERATIONS = 2**31 - 1
+
 
 def predict_unrated(
-    ratings: DataFrame, metadata: DataFrame, vocabulary_size: int = 256, ridge: float = 15.0
+    ratings: DataFrame, metadata: DataFrame, features: int = 2**17, ridge: float = 15.0
 ) -> DataFrame:
     """``asin`` and ``predicted_avg`` for the catalog's products that are not in ``ratings``.
 
     A ridge regression learns the rated products' averages from their traits: categories, brand,
-    price band and words. It uses the ``vocabulary_size`` traits that say most on their own, which
-    keeps the normal equations small enough to be summed in one pass. ``ridge`` is how many products
-    it takes to half believe a trait's effect.
+    price band and words. All traits are hashed into a sparse vector of ``features`` places, and
+    L-BFGS fits it. ``ridge`` is how many products it takes to half believe a trait's effect.
     """
     records = latest_records(metadata, ["title", "description", "categories", "brand", "price"])
     products = records.select("asin", _traits().alias("traits"))
@@ -42,8 +45,7 @@ def predict_unrated(
     if not spread:
         return unrated.select("asin", on_star_scale(F.lit(mean)).alias("predicted_avg"))
 
-    vocabulary = _telling_traits(rated, mean, ridge, vocabulary_size)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    encoder = HashingTF(numFeatures=features, binary=True, inputCol="traits", outputCol="features")
     # The library divides its loss by the total weight, and its penalty by the label's spread.
     penalty = ridge * spread / stored.measures["weight"]
     model = LinearRegression(
@@ -51,7 +53,9 @@ def predict_unrated(
         weightCol="weight",
         regParam=penalty,
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
+        tol=_TOLERANCE,
+        maxIter=_ANY_ITERATIONS,
     ).fit(encoder.transform(rated))
     predicted = model.transform(encoder.transform(unrated))
     return predicted.select("asin", on_star_scale(F.col("prediction")).alias("predicted_avg"))
@@ -70,14 +74,3 @@ def _traits() -> Column:
         tagged("price", F.array(price_band())),
         tagged("word", words),
     )
-
-
-def _telling_traits(rated: DataFrame, mean: float, ridge: float, size: int) -> list[str]:
-    """The ``size`` traits that would each remove most of the squared error by themselves."""
-    lift = F.sum(F.col("weight") * (F.col("avg_rating") - mean))
-    gains = (
-        rated.withColumn("trait", F.explode("traits"))
-        .groupBy("trait")
-        .agg((lift * lift / (F.sum("weight") + ridge)).alias("gain"))
-    )
-    return [row.trait for row in gains.orderBy(F.desc("gain"), "trait").take(size)]

@@ -1,7 +1,8 @@
 """Recommendations from what is popular now on the shelves that a reviewer tends to pick from.
 
-Every product stands on one shelf, a catalog category. A reviewer is taken to choose a shelf as they
-did before, or now and then any shelf, and then a product by its recent share of good ratings:
+Every category on any of a product's paths is a shelf that it stands on. A reviewer is taken to
+choose a shelf as they did before, or now and then any shelf, and then a product by its recent share
+of good ratings. A product is scored on the shelf where that is highest:
 
     score = (own ratings on the shelf * share of the shelf + curiosity * share of the catalog)
             / (own ratings + curiosity)
@@ -16,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.times import recency
@@ -29,10 +30,23 @@ from starledger.session import shuffle_partitions, side_by_side
 
 # The whole catalog is treated as one more shelf; the names of real ones start with a slash.
 _CATALOG = "*"
+_UNSORTED = "/"
 _PLACES_PER_ROW = 1_000
 _LIKED_STARS = 4
 
 
+def _shelves() -> Column:
+    """Every beginning of every path in ``categories``; null if there is none."""
+
+    def beginnings(path: Column) -> Column:
+        return F.transform(
+            path, lambda _, last: F.concat_ws("/", F.lit(""), F.slice(path, 1, last + 1))
+        )
+
+    shelves = F.array_distinct(F.flatten(F.transform(F.array_compact("categories"), beginnings)))
+    return F.when(F.size(shelves) > 0, shelves)
+
+
 @dataclass(frozen=True)
 class Recommender:
     """The settings of the model.
@@ -40,7 +54,6 @@ class Recommender:
     Attributes:
         length: how many products each reviewer gets.
         min_ratings: how many ratings make a reviewer active.
-        shelf_depth: how many names of a product's first category path make up its shelf.
         curiosity: the weight of the whole catalog, in ratings.
         half_life_days: the age at which a rating counts half towards popularity.
         lukewarm_weight: what a rating under four stars counts, against 1 for a better one.
@@ -48,7 +61,6 @@ class Recommender:
 
     length: int = 10
     min_ratings: int = 5
-    shelf_depth: int = 2
     curiosity: float = 3.0
     half_life_days: float = 180.0
     lukewarm_weight: float = 0.2
@@ -80,15 +92,14 @@ class Recommender:
         return placed.select("reviewer_id", "place", "asin", "score")
 
     def _charts(self, rated: DataFrame, metadata: DataFrame) -> DataFrame:
-        """Every rated product twice: with its ``place`` and ``share`` on its shelf and overall."""
-        path = F.array_join(F.slice(F.get("categories", 0), 1, self.shelf_depth), "/")
+        """Every rated product's ``place`` and ``share`` on each of its shelves and overall."""
         popularity = (
             rated.groupBy("asin")
             .agg(F.sum("weight").alias("weight"))
-            .join(latest_records(metadata, [path.alias("path")]), "asin", "left")
+            .join(latest_records(metadata, [_shelves().alias("shelves")]), "asin", "left")
         )
         stored = materialize(popularity, "popularity", weight=F.sum("weight"))
-        shelves = F.array(F.lit(_CATALOG), F.concat(F.lit("/"), F.coalesce("path", F.lit(""))))
+        shelves = F.array_append(F.coalesce("shelves", F.lit([_UNSORTED])), _CATALOG)
         listed = stored.rows.select("asin", "weight", F.explode(shelves).alias("shelf"))
         totals = listed.groupBy("shelf").agg(F.sum("weight").alias("shelf_weight"))
         by_weight = listed.withColumn("heaviest_first", -F.col("weight"))

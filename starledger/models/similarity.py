@@ -1,14 +1,18 @@
 """The products that are most often rated by the same people, computed exactly.
 
 Counting shared reviewers is a sparse matrix product, and its cost is in the most active reviewers.
-Three exact measures keep them from swamping the job; nobody is capped or sampled.
+Exact measures keep them from swamping the job; nobody is capped or sampled.
 
 * The most active reviewers are not counted through pairs at all. Each product carries one bit for
   each of them, and the ones that two products share are a ``bit_count`` away.
 * They are still needed to find pairs that share nobody else. But a pair has at least ``min_shared``
   reviewers in common, so every product can leave out its ``min_shared - 1`` most active ones and
-  the pair is still found through another (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). An
-  account that has rated the whole catalog therefore yields no candidate at all.
+  the pair is still found through another (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
+* Products with the same reviewers are equally similar to any other, so only the first few of such a
+  pool can get onto a list. Likewise, among products with the same mask, only the few with the
+  fewest ratings can get there by the mask alone. No other product is tried as a partner, and
+  accounts that rated the whole catalog therefore cost as much as their ratings, not the square of
+  that.
 * What remains of a long list is cut into blocks, and every two blocks meet in a task of their own.
 """
 
@@ -17,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.ranking import top_places
+from starledger.operators.pairs import meet_in_tiles
+from starledger.operators.ranking import number_rows, top_places
 from starledger.operators.skew import lookup
 from starledger.schemas import PAIR
 from starledger.scratch import materialize
-from starledger.session import shuffle_partitions
 
 _MASK_BITS = 63
 
@@ -31,29 +35,23 @@ def most_similar(
 ) -> DataFrame:
     """Each product's ``length`` partners by cosine similarity; ``ratings`` has one row per pair.
 
-    Candidates far outnumber ratings, so they are counted under numbers in place of names.
+    Candidates far outnumber ratings, so they are counted under numbers in place of names, and only
+    those that made a list are ever written.
     """
     rated = _with_reviewer_numbers(materialize(ratings.select(*PAIR), "ratings").rows)
-    products = _numbered_products(rated, min_shared)
-    candidates = _candidates(_entries(rated, products, min_shared, block_size))
-    # Any other pair needs a reviewer outside the mask, and is found through them.
-    needed = (F.col("weight") > 0) | (F.col("shared_by_mask") >= min_shared)
-    shared = (F.sum("weight") + F.max("shared_by_mask")).alias("shared_reviewers")
-    counts = candidates.where(needed).groupBy("a", "b").agg(shared)
-    links = materialize(counts.where(F.col("shared_reviewers") >= min_shared), "links").rows
-
-    named = links
-    for end in ("a", "b"):
-        names = products.select("product", "asin", "size").toDF(end, f"{end}_asin", f"{end}_size")
-        named = lookup(named, names, [end], "inner", skewed_like=links)
-    norm = F.sqrt(F.col("a_size").cast("double") * F.col("b_size"))
-    partners = named.select(
-        F.stack(F.lit(2), "a_asin", "b_asin", "b_asin", "a_asin").alias("asin", "similar_asin"),
+    products = _numbered_products(rated, min_shared, length)
+    links = _links(_entries(rated, products, min_shared), min_shared, block_size)
+    partners = links.select(
+        F.stack(F.lit(2), "one", "other", "other", "one").alias("product", "partner"),
         "shared_reviewers",
-        (F.col("shared_reviewers") / norm).alias("similarity"),
+        "similarity",
     )
-    placed = top_places(partners, ["asin"], F.col("similarity"), "similar_asin", length)
-    return placed.select("asin", "place", "similar_asin", "shared_reviewers", "similarity")
+    placed = top_places(partners, ["product"], F.col("similarity"), "partner", length)
+    named = listed = materialize(placed, "partners").rows
+    for number, name in (("product", "asin"), ("partner", "similar_asin")):
+        names = products.select("product", "asin").toDF(number, name)
+        named = lookup(named, names, [number], "inner", skewed_like=listed)
+    return named.select("asin", "place", "similar_asin", "shared_reviewers", "similarity")
 
 
 def _with_reviewer_numbers(ratings: DataFrame) -> DataFrame:
@@ -69,54 +67,55 @@ def _with_reviewer_numbers(ratings: DataFrame) -> DataFrame:
     return materialize(rated, "numbered-ratings").rows
 
 
-def _numbered_products(rated: DataFrame, min_shared: int) -> DataFrame:
-    """The products with enough ratings for a partner: ``product``, ``size`` and ``mask``."""
-    products = (
-        rated.groupBy("asin")
-        .agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
-        .where(F.col("size") >= min_shared)
-        .withColumn("product", F.monotonically_increasing_id())
+def _numbered_products(rated: DataFrame, min_shared: int, length: int) -> DataFrame:
+    """The products with enough ratings for a partner, numbered as ``product`` in order of ``asin``.
+
+    ``leads_pool`` and ``leads_mask`` mark the first of those with the same reviewers or ``mask``:
+    one more than a list is long, because a product is not its own partner.
+    """
+    pool = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "reviewer")) for half in (0, 1)])
+    described = rated.groupBy("asin").agg(
+        F.count("*").alias("size"), F.bit_or("bit").alias("mask"), pool.alias("pool")
     )
-    return materialize(products, "products").rows
+    numbered = number_rows(described.where(F.col("size") >= min_shared), [], ["asin"])
+    products = marked = numbered.withColumnRenamed("place", "product")
+    for kind in ("pool", "mask"):
+        first = top_places(products, [kind], -F.col("size").cast("double"), "product", length + 1)
+        leaders = first.select("product", F.lit(True).alias(f"leads_{kind}"))
+        marked = marked.join(leaders, "product", "left")
+    return materialize(marked.drop("pool").fillna(False), "products").rows
 
 
-def _entries(rated: DataFrame, products: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    """The ratings that candidates are drawn from, each in a ``block`` of its reviewer's list."""
+def _entries(rated: DataFrame, products: DataFrame, min_shared: int) -> DataFrame:
+    """The ratings that candidates are drawn from; those outside the mask have a ``weight`` of 1."""
     in_mask = F.col("bit") != 0
     more_active = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    blocks = F.ceil(F.col("activity") / block_size)
+    leads = F.when(in_mask, F.col("leads_mask")).otherwise(F.col("leads_pool")).alias("leads")
     entries = (
         lookup(rated.where(F.col("activity") > 1), products, ["asin"], "inner")
         .where(~in_mask | (more_active >= min_shared - 1))
         .select(
-            "reviewer",
-            "product",
-            "mask",
-            (~in_mask).cast("int").alias("weight"),
-            blocks.alias("blocks"),
-            F.pmod(F.xxhash64("product"), blocks).alias("block"),
+            "reviewer", "product", "size", "mask", (~in_mask).cast("int").alias("weight"), leads
         )
     )
     return materialize(entries, "entries").rows
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
-    """Products ``a`` before ``b`` that have an entry of the same reviewer, tile by tile."""
-    tile = ["reviewer", "a_block", "b_block"]
-    any_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-
-    def side(name: str, other: str, *extra: str) -> DataFrame:
-        spread = entries.select(
-            "reviewer",
-            F.col("block").alias(f"{name}_block"),
-            any_block.alias(f"{other}_block"),
-            F.col("product").alias(name),
-            F.col("mask").alias(f"{name}_mask"),
-            *extra,
+def _links(entries: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    """Products ``one`` before ``other``, with their ``shared_reviewers`` and ``similarity``."""
+    a, b = F.col("a"), F.col("b")
+    by_mask = F.bit_count(a["mask"].bitwiseAND(b["mask"]))
+    ends = (a["product"], b["product"])
+    return (
+        meet_in_tiles(entries, "reviewer", "product", F.col("leads"), block_size)
+        .where(~a["leads"] | (a["product"] < b["product"]))
+        # Any other pair needs a reviewer outside the mask, and is found through them.
+        .where((a["weight"] > 0) | (by_mask >= min_shared))
+        .groupBy(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+        .agg(
+            (F.sum(a["weight"]) + F.max(by_mask)).alias("shared_reviewers"),
+            F.sqrt(F.max(a["size"].cast("double") * b["size"])).alias("norm"),
         )
-        # A tile yields far more rows than it takes in, so partitions must not be merged by size.
-        return spread.repartition(shuffle_partitions(entries.sparkSession), *tile)
-
-    tiles = side("a", "b", "weight").join(side("b", "a").hint("merge"), tile)
-    shared_by_mask = F.bit_count(F.col("a_mask").bitwiseAND(F.col("b_mask")))
-    return tiles.where(F.col("a") < F.col("b")).withColumn("shared_by_mask", shared_by_mask)
+        .where(F.col("shared_reviewers") >= min_shared)
+        .withColumn("similarity", F.col("shared_reviewers") / F.col("norm"))
+    )

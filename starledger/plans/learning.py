@@ -73,8 +73,7 @@ def predict_ratings(spark: SparkSession, data_dir: str, month: dt.date = REPORT_
     """The ratings from a month on, each beside what the earlier ratings would have predicted."""
     ratings = read_table(spark, data_dir, "ratings")
     past, later = _split_at(ratings, month)
-    # Further iterations double the cost and lower the error by only a third of a percent.
-    model = fit_biases(past, iterations=1, damping=3.0)
+    model = fit_biases(past, iterations=None, damping=3.0, tolerance=0.005)
     return model.predict(later.select(*PAIR, "overall"), skewed_like=ratings)
 
 

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.models import similarity
+from starledger.models.alternating import fit_biases
 from starledger.models.campaigns import CampaignDetector, campaign_report
+from starledger.models.cold_start import predict_unrated
 from starledger.models.recommend import Recommender
 from starledger.models.segments import segment_reviewers
 from starledger.operators.ratings import current_ratings
@@ -75,6 +77,56 @@ def test_accounts_that_rated_everything_count_without_being_paired(spark):
     assert_rows(found, [("1", 1, "2", 3, 1.0), ("2", 1, "1", 3, 1.0)])
 
 
+@pytest.mark.parametrize(("bots", "products"), [(3, 30_000), (70, 3_000)])
+def test_several_accounts_that_rated_everything_stay_linear(spark, bots, products):
+    catalog = spark.range(products).select(F.format_string("%05d", "id").alias("asin"))
+    ratings = catalog.withColumn("reviewer_id", F.explode(F.lit([f"bot{n}" for n in range(bots)])))
+    found = similarity.most_similar(ratings)
+    partner = F.col("place") - (F.col("place") <= F.col("asin").cast("int")).cast("int")
+    is_right = F.col("similar_asin").cast("int") == partner
+    summary = found.groupBy(is_right, "shared_reviewers", "similarity").count()
+    assert_rows(summary, [(True, bots, 1.0, 10 * products)])
+
+
+def test_similarity_is_exact_where_bots_and_people_meet(spark, tmp_path):
+    draw, asins = random.Random(2), [f"p{n}" for n in range(120)]
+    rows = [(f"bot{n}", asin) for n in range(4) for asin in asins[n * 5 :]]
+    rows += [(f"fan{n}", asin) for n in range(66) for asin in asins[100:]]
+    rows += [
+        (f"person{n}", asin) for n in range(150) for asin in draw.sample(asins[:102], n % 4 + 1)
+    ]
+    ratings = frame(spark, RATING, [(*pair, 5.0, "1") for pair in rows])
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet")
+    assert_matches_sql(
+        similarity.most_similar(ratings), statement("similar_products"), str(tmp_path)
+    )
+
+
+def test_the_bias_fit_runs_until_it_has_converged(spark, odd_dir):
+    model = fit_biases(current_ratings(read_table(spark, odd_dir, "ratings")), None, 3.0, 0.005)
+    rows = view("current_ratings", odd_dir).merge(model.reviewers.toPandas())
+    residuals = (rows.overall - model.mean - rows.reviewer_bias).groupby(rows.asin)
+    fitted = model.products.toPandas().set_index("asin").product_bias
+    assert (residuals.sum() / (residuals.size() + 3) - fitted).abs().max() <= 0.005
+
+
+def test_a_signal_spread_over_many_traits_is_learned(spark):
+    stars = 1.0 + 4 * (F.col("id") % 2)
+    products = spark.range(1000 * 41).select(
+        F.col("id").alias("record_no"),
+        F.col("id").cast("string").alias("asin"),
+        (F.col("id") % 1000).cast("string").alias("brand"),
+        stars.alias("overall"),
+        *[F.lit("").alias(name) for name in ("title", "description")],
+        F.lit([["Films"]]).alias("categories"),
+        F.lit(1.0).alias("price"),
+    )
+    rated = products.where("record_no >= 1000")
+    predicted = predict_unrated(rated, products).join(products, "asin")
+    lean = (F.col("predicted_avg") - 3) * F.signum(F.col("overall") - 3)
+    assert_rows(predicted.groupBy(lean > 0.3).count().where("count > 20").drop("count"), [[True]])
+
+
 def test_predicted_ratings_beat_the_mean(spark, large_dir):
     past, later = split(large_dir)
     rows = learning.predict_ratings(spark, large_dir).toPandas()
@@ -144,19 +196,27 @@ def test_recommendations_equal_scoring_every_product(spark, odd_dir, as_if_huge)
     model, (past, _) = Recommender(), split(odd_dir)
     records = view("last_records", odd_dir)
     all_paths = dict(zip(records.asin, records.categories))
-    first_path = {asin: (paths or [None])[0] or [] for asin, paths in all_paths.items()}
     age = (NEW_YEAR - past.review_date_time).dt.total_seconds() / 86_400
     weight = (0.5 ** (age / model.half_life_days)).clip(1e-12)
     liking = weight.where(past.overall >= 4, weight * model.lukewarm_weight)
     popularity = liking.groupby(past.asin).sum()
-    shelf = popularity.index.to_series().map(lambda a: "/".join(first_path.get(a, [])[:2]))
-    on_shelf = popularity / popularity.groupby(shelf).transform("sum")
+
+    def shelves_of(asin):
+        paths = [path for path in all_paths.get(asin) or [] if path]
+        beginnings = [path[: last + 1] for path in paths for last in range(len(path))]
+        shelves = {"".join(f"/{n}" for n in names if n is not None) for names in beginnings}
+        return [*shelves] or ["/"]
+
+    shelf = popularity.index.to_series().map(shelves_of).explode()
+    standing = popularity[shelf.index]
+    on_shelf = standing / standing.groupby(shelf.to_numpy()).transform("sum")
     overall = popularity / popularity.sum()
 
     expected = []
     for reviewer, own in past.groupby("reviewer_id").asin:
         picks = shelf.map(shelf[own].value_counts()).fillna(0)
-        scores = (picks * on_shelf + model.curiosity * overall) / (len(own) + model.curiosity)
+        best_shelf = (picks * on_shelf).groupby(level=0).max()
+        scores = (best_shelf + model.curiosity * overall) / (len(own) + model.curiosity)
         best = scores.drop(own).round(9).sort_values(ascending=False, kind="stable")[:10]
         if len(own) >= 5:
             expected += [(reviewer, place, *entry) for place, entry in enumerate(best.items(), 1)]
@@ -219,6 +279,20 @@ def test_campaigns_are_told_from_honest_bursts(spark, as_if_huge):
     assert_rows(effect, [(float(np.mean(april + [5.0] * 9)), float(np.mean(april + [5.0])))])
 
 
+def test_a_campaign_is_found_although_each_account_has_another_earlier_burst(spark):
+    # Made-up data: eight accounts each join an honest premiere, and later push three products.
+    fans = [f"fan{n}" for n in range(8)]
+    rows = [(f"r{n}", "Old", 3.0, "0") for n in range(300)]
+    for fan in fans:
+        crowd = [fan, *[f"{fan}-guest{n}" for n in range(7)]]
+        rows += [(account, f"premiere-{fan}", 5.0, "864000") for account in crowd]
+    rows += [(fan, asin, 5.0, "8640000") for fan in fans for asin in "ABC"]
+    found = CampaignDetector().campaign_ratings(current_ratings(frame(spark, RATING, rows)))
+    assert_rows(
+        found.select("reviewer_id", "asin"), [(fan, asin) for fan in fans for asin in "ABC"]
+    )
+
+
 def test_large_bursts_that_share_accounts_by_chance_are_no_campaign(spark):
     # Made-up data: two premieres, each praised by a random third of all accounts.
     draw, accounts = random.Random(6), [f"r{n}" for n in range(600)]
