@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from starledger.functions.text import matches
 PRODUCT_JSON = (
     "struct<asin:string,title:string,description:string,imUrl:string,brand:string,price:string>"
 )
+ANY_FIELDS = "map<string,string>"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,24 +23,46 @@ _STRICT = {
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 
+# Drawn afresh in every process, so that no input can contain it.
+_SECRET = f"#{uuid.uuid4().hex}"
+
+# From the end of one match, past strings and whole numbers, up to a value with a fraction or
+# exponent.
+_INEXACT = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+_UP_TO_INEXACT = (
+    rf'(?s)\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})[-0-9][-+.0-9eE]*+)*+)({_INEXACT})'
+)
+
+# Fields that have a column of their own, and the nested ones, which are never passed on.
+_DECLARED_FIELDS = ("asin", "title", "description", "imUrl", "price")
+_NESTED_FIELDS = ("categories", "related", "salesRank")
+
 
 def json_objects(array_text: Column, object_type: str) -> Column:
     """The objects of a text that is exactly one JSON array of objects; otherwise null.
 
     At the top level ``from_json`` overlooks text after the first value and confuses an object with
-    an array of one. It does neither inside an envelope that has to be read to its end.
+    an array of one. It does neither inside an envelope, whose name and closing element are secret.
+    Numbers that it would round travel as marked strings, so read values with :func:`json_text`.
     """
-    envelope = F.concat(F.lit('{"values":['), array_text, F.lit('],"closed":true}'))
-    schema = f"values array<array<{object_type}>>, closed boolean, corrupt string"
+    exact = F.regexp_replace(array_text, _UP_TO_INEXACT, f'$1"{_SECRET}$2"')
+    envelope = F.concat(F.lit(f'{{"{_SECRET}":['), exact, F.lit(f',[{{"asin":"{_SECRET}"}}]]}}'))
+    schema = f"`{_SECRET}` array<array<{object_type}>>, corrupt string"
 
     def unwrap(parsed: Column) -> Column:
-        objects = F.get(parsed["values"], 0)
-        intact = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
+        objects, closing = F.get(parsed[_SECRET], 0), F.get(F.get(parsed[_SECRET], 1), 0)
+        intact = parsed["corrupt"].isNull() & (closing["asin"] == _SECRET)
         return F.when(intact & F.forall(objects, lambda item: item.isNotNull()), objects)
 
     return F.get(F.transform(F.array(F.from_json(envelope, schema, _STRICT)), unwrap), 0)
 
 
+def json_text(value: Column) -> Column:
+    """A value of :func:`json_objects`: a string itself, or compact JSON with all its digits."""
+    unmarked = F.regexp_replace(value, f'"?{_SECRET}([-+.0-9eE]++)"?', "$1")
+    return F.when(value.contains(_SECRET), unmarked).otherwise(value)
+
+
 def as_json_array(line: Column) -> Column:
     """``line`` in square brackets, which makes a JSON object an array of one."""
     return F.concat(F.lit("["), line, F.lit("]"))
@@ -51,17 +76,27 @@ def json_object(line: Column, object_type: str) -> Column:
 
 def product_columns(product: Column) -> list[Column]:
     """The flat columns of a ``PRODUCT_JSON`` value. A price may be a number or a quoted number."""
-    price = product["price"]
+    price = json_text(product["price"])
     return [
-        product["asin"].alias("asin"),
-        product["title"].alias("title"),
-        product["description"].alias("description"),
-        product["imUrl"].alias("im_url"),
-        product["brand"].alias("brand"),
+        json_text(product["asin"]).alias("asin"),
+        json_text(product["title"]).alias("title"),
+        json_text(product["description"]).alias("description"),
+        json_text(product["imUrl"]).alias("im_url"),
+        json_text(product["brand"]).alias("brand"),
         F.when(matches(price, _JSON_NUMBER), price.try_cast("double")).alias("price"),
     ]
 
 
+def further_fields(product: Column) -> Column:
+    """The fields of an ``ANY_FIELDS`` value that are neither null, declared nor known as nested."""
+    names = F.filter(
+        F.array_distinct(F.map_keys(product)),
+        lambda name: ~name.isin(*_DECLARED_FIELDS, *_NESTED_FIELDS) & product[name].isNotNull(),
+    )
+    entries = F.transform(names, lambda name: F.struct(name, json_text(product[name])))
+    return F.map_from_entries(entries).alias("further_fields")
+
+
 def field_types(line: Column) -> Column:
     """An array of ``field_name`` and ``json_type`` for a JSON object's top level; otherwise null.
 
@@ -86,4 +121,4 @@ def field_types(line: Column) -> Column:
         names = F.array_distinct(F.map_keys(fields))
         return F.transform(names, lambda name: describe(fields, name))
 
-    return F.get(F.transform(F.array(json_object(marked, "map<string,string>")), describe_all), 0)
+    return F.get(F.transform(F.array(json_object(marked, ANY_FIELDS)), describe_all), 0)

@@ -23,6 +23,10 @@ NO_OBJECTS = [
     '{"asin": "P"} x',
     '{"asin": "P"}]',
     '{"asin": "P"}], [{}',
+    '{"asin": "P"}]], "x": [[1',
+    '{"asin": "P"}]], "values": [[{"asin": "Q"}',
+    '{"asin": "P", 1.5: 2}',
+    '{"asin": "P", "price": 01.5}',
     '{"asin": "P"}, {"asin": "Q"}',
     '{"asin": "P",}',
     "{'asin': 'P'}",
@@ -56,6 +60,13 @@ def test_values_of_other_types(spark):
     )
 
 
+def test_numbers_keep_their_digits(spark):
+    values = ["1e400", "-0.12345678901234567890123", "9" * 30, '[1.10,{"a":2E-3,"b":"1.50,"},7]']
+    lines = [f'{{"asin": "a\\" 1.5,", "title": {value} , "price": 2.50}}' for value in values]
+    parsed = parse_updates(texts(spark, "json_line", lines)).select("asin", "title", "price")
+    assert_rows(parsed, [('a" 1.5,', value, 2.5) for value in values])
+
+
 def test_census_tells_quoted_values_from_bare_ones(spark):
     lines = [
         '{"a": "5", "b": 5, "c": "true", "d": true, "e": null, "": [], "x.\\"y": {"k": 1, "k": 2}}',
