@@ -8,7 +8,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger.llm import queries
 from starledger.llm.decontamination import decontaminate
