@@ -75,7 +75,7 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``starts[i]``, ``starts[i] + 1`` and so on, ``sizes[i]`` in all, for one ``i`` after another."""
+    """For one ``i`` after another, the ``sizes[i]`` numbers from ``starts[i]`` up."""
     bounds = bounds_of(sizes)
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 

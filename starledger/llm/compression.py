@@ -36,7 +36,7 @@ class Compression:
         return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
 
     def dictionaries(self, texts: np.ndarray, labels: np.ndarray) -> list[bytes]:
-        """A dictionary for each label. Both are of one size, so that neither wins by being larger."""
+        """A dictionary for each label, both of one size so that neither wins by being larger."""
         blocks = [
             [block for text in texts[labels == label] for block in self.blocks(text)]
             for label in (0, 1)
@@ -101,7 +101,7 @@ class CompressionClassifier:
         bound: SampleBound = SampleBound(),
         compression: Compression = Compression(),
     ) -> CompressionClassifier:
-        """Learn from a sample within ``bound``; ``labels`` has ``doc_id`` and ``label``, 1 for good.
+        """Learn from a sample within ``bound`` of the ``doc_id`` with a ``label``, 1 for good.
 
         The calibration sees each text only through dictionaries that were built without it. With
         fewer than three texts of either label, every score is the share of good texts.
@@ -121,9 +121,9 @@ class CompressionClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``size_difference`` and ``quality``, the probability that a text is good.
 
-        The difference is the size under the bad dictionary less that under the good one, per byte of
-        text. It is 0 for a null or empty text, which is scored like any other with that difference.
-        Repeated rows score alike. Clashing columns are replaced.
+        The difference is the size under the bad dictionary less that under the good one, per byte
+        of text. It is 0 for a null or empty text, which is scored like any other with that
+        difference. Repeated rows score alike. Clashing columns are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -39,7 +39,8 @@ class Limits:
     """When a run of an item's words is a leak, and how much of the items one automaton holds.
 
     A run leaks from ``min_words`` on, or once it covers ``min_coverage`` of the item. An automaton
-    takes some 200 times its items' bytes; more items are split over several, each with its own pass.
+    takes some 200 times its items' bytes; more items are split over several, each with its own
+    pass.
     """
 
     min_words: int = 10
@@ -79,7 +80,7 @@ class _Finding:
 
 
 class _Matcher:
-    """Some test items. Only they are sent out; each worker builds their automaton when it needs it."""
+    """Some test items. Only they are sent out; each worker builds their automaton for itself."""
 
     def __init__(self, items: pa.Table, limits: Limits):
         self._ids, self._texts = items["item_id"].to_pylist(), items["text"].combine_chunks()
@@ -173,8 +174,8 @@ def _stored_findings(docs: DataFrame, matcher: Broadcast) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """``docs`` with what they share with the items (``item_id``, ``text``) of ``benchmark``.
 
-    Words are runs of letters and digits, with A-Z in lower case. A window is a run of an item's words
-    that reaches one of the ``limits``, and a document's word is hit if it lies in a window.
+    Words are runs of letters and digits, with A-Z in lower case. A window is a run of an item's
+    words that reaches one of the ``limits``, and a document's word is hit if it lies in a window.
 
     * ``n_words``, ``n_hit``, and ``longest_match``: the longest shared run that ends in a window.
     * ``item_ids``: the distinct items with a window in the text, as sorted strings.

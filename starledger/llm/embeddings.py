@@ -27,7 +27,7 @@ INPUT_WIDTH = 2 * _WIDTH
 
 @dataclass(frozen=True)
 class Spellings:
-    """The table rows of some terms: one for each word, and those of its n-grams within ``bounds``."""
+    """The table rows of some terms: one for each word, and its n-grams' within ``bounds``."""
 
     words: np.ndarray
     grams: np.ndarray
@@ -83,7 +83,7 @@ class Embeddings:
         self.table[:, 0] = evidence
 
     def vectors(self, spellings: Spellings) -> np.ndarray:
-        """Each term's input: its row, its n-grams' highest evidence and their mean trained values."""
+        """Each term's row, its n-grams' highest evidence and their mean trained values."""
         grams, bounds = self.table.take(spellings.grams, axis=0).T, spellings.bounds
         sizes = np.diff(bounds).astype(np.float32)
         strongest = reduce_segments(np.maximum, grams[0], bounds)

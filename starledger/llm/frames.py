@@ -63,7 +63,7 @@ def unpacked(rows: DataFrame, text: str = "text") -> DataFrame:
 
 
 def stored_copy(rows: DataFrame) -> DataFrame:
-    """``rows`` read back from the shared folder, even if Parquet would refuse their column names."""
+    """``rows`` read back from the shared folder, even if Parquet would refuse their names."""
     by_position = rows.toDF(*[f"column_{n}" for n in range(len(rows.columns))])
     return materialize(by_position, "scores").rows.toDF(*rows.columns)
 

@@ -14,7 +14,7 @@ from starledger.scratch import materialize
 
 @dataclass(frozen=True)
 class SampleBound:
-    """At most this many texts, of this many bytes together, are drawn for each of the two labels."""
+    """At most this many texts, of this many bytes together, are drawn for each label."""
 
     texts: int = 2_500
     text_bytes: int = 8 << 20

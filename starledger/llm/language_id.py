@@ -79,7 +79,9 @@ def _languages(labelled: DataFrame) -> list[str]:
 
 def _fit_tables(examples: DataFrame, count: int, order: int) -> tuple[HashedTable, HashedTable]:
     """The models of all ``examples``, and those of the ones not ``set_aside``, from one pass."""
-    by_fold = examples.withColumn("model", F.col("language") + count * F.col("set_aside").cast("int"))
+    by_fold = examples.withColumn(
+        "model", F.col("language") + count * F.col("set_aside").cast("int")
+    )
     folds = kneser_ney.count_grams(by_fold, _characters, order)
     language = F.col("model") % count
     uses = F.when(F.col("model") < count, F.array(language, language + count))
@@ -127,7 +129,9 @@ class LanguageIdentifier:
     entropy_limits: Sequence[float]
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4, reject_share: float = 0.005) -> LanguageIdentifier:
+    def fit(
+        cls, docs: DataFrame, order: int = 4, reject_share: float = 0.005
+    ) -> LanguageIdentifier:
         """Learn from the whole ``text`` of all documents whose ``lang`` is not null.
 
         For the calibration, one text in eight is scored by models that were counted without it. A
@@ -164,9 +168,10 @@ class LanguageIdentifier:
         closest = F.get(F.lit(list(self.languages)), place)
         confidence = F.exp(-_surprise(fit, entropy, F.lit(self.sharpness)))
         typical = entropy <= F.get(F.lit(list(self.entropy_limits)), place)
+        is_sure = typical & (confidence >= min_confidence)
         return with_results(
             _with_entropies(docs, self.table, self.order, name),
-            language=F.when(typical & (confidence >= min_confidence), closest).otherwise(UNDETERMINED),
+            language=F.when(is_sure, closest).otherwise(UNDETERMINED),
             closest_language=F.coalesce(closest, F.lit(UNDETERMINED)),
             confidence=F.coalesce(confidence, F.lit(0.0)),
             cross_entropy=entropy,

@@ -1,4 +1,4 @@
-"""Word shingles, and their one-permutation MinHash with optimal densification (Shrivastava, 2017)."""
+"""Shingles, and their one-permutation MinHash with optimal densification (Shrivastava, 2017)."""
 
 from __future__ import annotations
 
@@ -16,8 +16,8 @@ _PROBES_AT_ONCE = 1 << 20
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of ``width`` words as ascending 64-bit hashes, and their bounds.
 
-    Words lie between ASCII white space, with A-Z in lower case. A text of fewer words is one shingle,
-    and a text without words has none.
+    Words lie between ASCII white space, with A-Z in lower case. A text of fewer words is one
+    shingle, and a text without words has none.
     """
     words = Words(texts, NON_SPACE)
     sizes = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
@@ -43,8 +43,8 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
     """``bins`` values per set, each equal between two sets as often as their Jaccard similarity.
 
     The one hash's range is cut into bins that keep their smallest value. An empty bin probes others
-    in a random order of its own, the same for all sets, and copies the first that was not empty. The
-    signature of an empty set is all zeros.
+    in a random order of its own, the same for all sets, and copies the first that was not empty.
+    The signature of an empty set is all zeros.
     """
     cells = owners(bounds) * bins + _bin_of(hashes, bins)
     smallest = np.flatnonzero(np.diff(cells, prepend=-1))

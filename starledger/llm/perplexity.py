@@ -102,8 +102,8 @@ def perplexity_filter(
     * ``perplexity``, ``min_perplexity``, ``max_perplexity``, and ``kept``: the base rules hold and
       the perplexity is within the band, limits included.
 
-    A null or blank text has counts of zero and fails. Documents with a null ``lang`` share a band. A
-    language in which every document fails has null limits. Repeated rows count as often as they
+    A null or blank text has counts of zero and fails. Documents with a null ``lang`` share a band.
+    A language in which every document fails has null limits. Repeated rows count as often as they
     occur and are judged alike. Clashing columns are replaced.
     """
     corpus = docs if clean_text is None else clean_text

@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, over the tables of a data folder.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``). The classifiers leave a fixed part of
-the ids out of their training and flag it as ``held_out``, so that their accuracy can be measured.
+``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``). The classifiers leave a fixed
+part of the ids out of their training and flag it as ``held_out``, so that their accuracy can be
+measured.
 """
 
 from __future__ import annotations
@@ -115,7 +116,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text statistics and perplexity, and whether the quality rules keep it."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     verdicts = perplexity_filter(_documents(spark, sf_dir, "lang"))
-    return verdicts.select("doc_id", *base, "kept", "perplexity", "min_perplexity", "max_perplexity")
+    return verdicts.select(
+        "doc_id", *base, "kept", "perplexity", "min_perplexity", "max_perplexity"
+    )
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,7 +149,9 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The credentials in each document; the counts and the digest cover the generic kinds."""
     kinds = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(_documents(spark, sf_dir)).select("doc_id", *_span_summary("secrets", kinds))
+    return scan_secrets(_documents(spark, sf_dir)).select(
+        "doc_id", *_span_summary("secrets", kinds)
+    )
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

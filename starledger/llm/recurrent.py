@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network with attention pooling, and its gradients, in NumPy.
 
-Arrays keep the windows of a batch on their last axis, so every step is a few long vector operations.
-The two directions lie side by side on one axis and advance together.
+Arrays keep the windows of a batch on their last axis, so every step is a few long vector
+operations. The two directions lie side by side on one axis and advance together.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def forward(
 ) -> np.ndarray:
     """The logit of each window, from ``inputs[step, value, window]``.
 
-    ``present[step, window]`` is false for padding; each window has at least one real step. ``trace``
-    receives what :func:`gradients` needs.
+    ``present[step, window]`` is false for padding; each window has at least one real step.
+    ``trace`` receives what :func:`gradients` needs.
     """
     hidden = weights["recurrent"].shape[-1]
     steps, real = _both_ways(inputs), _both_ways(present.astype(inputs.dtype))[:, :, None]

@@ -1,8 +1,9 @@
 """Removing personal data, and the terms that give it away (Sánchez and Batet, "C-sanitized", 2016).
 
 A protected entity ``c`` carries the information ``IC(c) = -log p(c)``, and a term ``t`` discloses
-``PMI(c; t) = log(p(c | t) / p(c))`` of it. Their ratio is the term's disclosure: 1 if the term all but
-names the entity, 0 if the two are independent. The probabilities are counted on the whole corpus.
+``PMI(c; t) = log(p(c | t) / p(c))`` of it. Their ratio is the term's disclosure: 1 if the term all
+but names the entity, 0 if the two are independent. The probabilities are counted on the whole
+corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from starledger.llm.arrays import combine, distinct, list_array, mix, ranges, wi
 from starledger.llm.batches import Measure, annotate, emit_rows, partial_counts
 from starledger.llm.frames import broadcast_bytes, packed, row_key, spare_name, unpacked
 from starledger.llm.hashed import HashedTable, SortedHashes
-from starledger.llm.identifiers import IDENTIFIER_KINDS, TELLTALE, entity_name, find_identifiers
+from starledger.llm.identifiers import TELLTALE, entity_name, find_identifiers
 from starledger.llm.spans import SPANS_TYPE, Span, rewrite
 from starledger.llm.words import ALPHANUMERIC, Words, string_hashes
 from starledger.operators.skew import lookup
@@ -34,8 +35,8 @@ class Policy:
     """What is protected beside identifiers, and how much disclosure is tolerated.
 
     A term goes with an entity if it stands within ``context_words`` of it, and is judged only if it
-    does so in ``min_texts`` texts that are not copies of each other. From ``generalise_at`` it gives
-    way to its entry in ``broader_terms``, or else to its class: name, number or term. From
+    does so in ``min_texts`` texts that are not copies of each other. From ``generalise_at`` it
+    gives way to its entry in ``broader_terms``, or else to its class: name, number or term. From
     ``remove_at`` it is cut out. Both word lists take single words, with A-Z in lower case.
     """
 
@@ -213,7 +214,9 @@ class Sanitiser:
         """``docs`` with the entries for those of their terms that the executors do not hold."""
         head, tail = self.table.head, self.table.tail
         if tail is None:
-            return docs.withColumn(into, F.lit(None).cast("array<struct<k: long, v: array<float>>>"))
+            return docs.withColumn(
+                into, F.lit(None).cast("array<struct<k: long, v: array<float>>>")
+            )
 
         def absent_terms(texts: pa.Array) -> dict:
             words = Words(texts, ALPHANUMERIC)
@@ -222,7 +225,9 @@ class Sanitiser:
             return {"keys": list_array(words.term_hashes[words.ids[absent]], bounds)}
 
         row = spare_name(docs, "row")
-        asked = annotate(docs.select("text", row_key().alias(row)), Measure("keys array<long>", absent_terms))
+        asked = annotate(
+            docs.select("text", row_key().alias(row)), Measure("keys array<long>", absent_terms)
+        )
         wanted = asked.select(row, F.explode(F.array_distinct("keys")).alias("key"))
         entries = (
             lookup(wanted, tail.where(F.col("values")[0] > 0), ["key"], "inner")

@@ -23,8 +23,8 @@ from starledger.llm.spans import SPANS_TYPE, Span, rewrite
 class SecretRule:
     """One kind of secret.
 
-    Every match of ``pattern`` that could be accepted must start with one of ``keywords``, where case
-    is ignored and any hexadecimal digit stands for any other. A match is accepted if its group
+    Every match of ``pattern`` that could be accepted must start with one of ``keywords``, where
+    case is ignored and any hexadecimal digit stands for any other. A match is accepted if its group
     ``value``, or else all of it, has ``min_length`` characters and passes ``checksum``.
     """
 
@@ -127,7 +127,7 @@ class SecretScanner:
 def scan_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = GENERIC_RULES + FORMAT_RULES
 ) -> DataFrame:
-    """``docs`` with ``secrets``, the spans found, and ``redacted_text``, which has ``[SECRET]`` there.
+    """``docs`` with the spans of their ``secrets``, and ``[SECRET]`` there in ``redacted_text``.
 
     Matches of one kind are leftmost and do not overlap, and one that is not accepted is not retried
     from within. Spans are ordered by start and then as ``rules`` are. A null or empty text has none

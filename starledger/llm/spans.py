@@ -17,7 +17,7 @@ class Span(NamedTuple):
 
 
 def rewrite(text: str, spans: Iterable[Span], replacement: Callable[[Span], str]) -> str:
-    """``text`` with each span replaced. Overlapping spans go as one, named by the first and longest."""
+    """``text`` with each span replaced. Overlapping spans go as one, named by the first."""
     pieces, done = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= done:

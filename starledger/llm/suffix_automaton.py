@@ -1,4 +1,4 @@
-"""A generalised suffix automaton (Blumer et al., 1987) that finds windows of test items in texts."""
+"""A generalised suffix automaton (Blumer et al., 1987) that finds windows of test items."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ class SuffixAutomaton:
         return len(self._link) - 1
 
     def _extend(self, state: int, token: int) -> int:
-        """Make the longest run of ``state`` plus ``token`` the longest of a state, and return that."""
+        """The state, made if need be, whose longest run is that of ``state`` plus ``token``."""
         if token in self._moves[state]:
             return self._split(state, token)
         added = self._add_state({}, _ROOT, self._longest[state] + 1)
@@ -90,7 +90,7 @@ class SuffixAutomaton:
             yield state, length
 
     def occurrences(self, tokens: Iterable[int]) -> Iterator[tuple[int, int, int, set[int]]]:
-        """Each window in ``tokens``: start, end, the longest match that ends there, and its items."""
+        """Each window in ``tokens``: start, end, the longest match ending there, and its items."""
         shortest = self._shortest
         for end, (state, length) in enumerate(self.longest_matches(tokens), 1):
             if length < shortest[state]:

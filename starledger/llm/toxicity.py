@@ -1,4 +1,4 @@
-"""Scoring toxicity with a bidirectional recurrent network over all overlapping windows of a text."""
+"""Scoring toxicity with a bidirectional recurrent network over all windows of a text."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ _STEPS_PER_FOLD = 4
 
 @dataclass(frozen=True)
 class Training:
-    """The network's shape and schedule. Windows of ``window`` words start every ``stride`` words."""
+    """The network's shape and schedule. Windows of ``window`` words start every ``stride``."""
 
     window: int = 32
     stride: int = 24
@@ -91,7 +91,7 @@ class ToxicityModel:
         bound: SampleBound = SampleBound(),
         training: Training = Training(),
     ) -> ToxicityModel:
-        """Learn from a sample within ``bound``; ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
+        """Learn from a sample within ``bound`` of the ``doc_id`` with a ``label``, 1 for toxic.
 
         Without texts of both labels, every text with a word scores the share of toxic texts, which
         counts as under a half if nothing is labelled.
@@ -145,7 +145,9 @@ class ToxicityModel:
         vectors = self.embeddings.vectors(spellings)
         windows = Windows.over(ids, bounds_of(words.counts[texts]), self.training)
         logits = self._logits(vectors, windows)
-        top = np.array([start + logits[start:end].argmax() for start, end in pairwise(windows.bounds)])
+        top = np.array(
+            [start + logits[start:end].argmax() for start, end in pairwise(windows.bounds)]
+        )
 
         slopes, by_input = recurrent.gradients(
             self.weights,

@@ -1,8 +1,8 @@
 """Word n-gram models over one shared, complete vocabulary.
 
 Tokens are runs of letters and digits, with A-Z in lower case, and runs of other marks. A frequent
-token is a symbol of its own. Any other stands in n-grams for its shape, and is then chosen among the
-words of that shape by its own count (the class model of Brown et al., 1992):
+token is a symbol of its own. Any other stands in n-grams for its shape, and is then chosen among
+the words of that shape by its own count (the class model of Brown et al., 1992):
 
     p(word | history) = p(symbol | earlier symbols) * p(word | symbol)
 
@@ -128,8 +128,8 @@ class WordModels:
     ) -> DataFrame:
         """``docs`` with a struct ``into`` in place of ``text``, and with the columns of ``also``.
 
-        ``sums`` holds the text's natural log-probability under each model, and ``tokens`` the number
-        of predictions: one per token and one for the end of the text.
+        ``sums`` holds the text's natural log-probability under each model, and ``tokens`` the
+        number of predictions: one per token and one for the end of the text.
         """
         order, frequent = self.order, self.frequent
 

@@ -15,7 +15,9 @@ NORTHERN = ("ka", "rul", "to", "vik", "sen", "ö", "hal", "mur")
 SOUTHERN = ("ba", "dí", "o", "ze", "lla", "qui", "ña", "pe")
 
 
-def made_up_words(draw: random.Random, count: int, syllables: Sequence[str] = NORTHERN) -> list[str]:
+def made_up_words(
+    draw: random.Random, count: int, syllables: Sequence[str] = NORTHERN
+) -> list[str]:
     """Words of one to four syllables, so that some are frequent and many are rare."""
     return ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(count)]
 

@@ -26,7 +26,7 @@ def benchmark(spark, items):
 def test_the_automaton_finds_the_longest_matches_and_every_window(items, text):
     automaton = SuffixAutomaton([item for item, _ in items], [window for _, window in items])
     longest = [
-        max([end - start for start in range(end) for item, _ in items if text[start:end] in item] + [0])
+        max(n for n in range(end + 1) if text[end - n : end] in " ".join(dict(items)))
         for end in range(1, len(text) + 1)
     ]
     assert [length for _, length in automaton.longest_matches(text)] == longest

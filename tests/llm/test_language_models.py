@@ -132,5 +132,7 @@ def test_junk_is_further_from_the_good_documents_than_unlabelled_text(spark, med
     scores = queries.relevance_scores(spark, medium_dir)
     rows = scores.join(read_table(spark, medium_dir, "labels"), "doc_id", "left").toPandas()
     assert len(rows) == read_table(spark, medium_dir, "documents").count()
-    unlabelled, junk = (rows.loss_difference[own] for own in (rows.quality.isna(), rows.quality == 0))
+    unlabelled, junk = (
+        rows.loss_difference[own] for own in (rows.quality.isna(), rows.quality == 0)
+    )
     assert junk.quantile(0.1) > unlabelled.quantile(0.75)

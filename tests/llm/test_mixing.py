@@ -27,12 +27,14 @@ RECIPE = Recipe(
 
 def corpus():
     draw = random.Random(9)
-    choices = (["web"] * 6 + ["books", None], ["en"] * 5 + ["de", "la", None], ["hot"] * 6 + [*"ab"])
+    choices = (
+        ["web"] * 6 + ["books", None], ["en"] * 5 + ["de", "la", None], ["hot"] * 6 + [*"ab"]
+    )
     return [(n, "word\n" * draw.randrange(40), *map(draw.choice, choices)) for n in range(700)]
 
 
 def redistributed(capacities, budget, path=()):
-    """Fill the children that their share would overfill, and share the rest again, until none is."""
+    """Fill the children that their share would overfill and share the rest, until none is."""
     if len(path) == len(RECIPE.levels):
         return {path: budget}
     room, level, granted = Counter(), RECIPE.levels[len(path)], {}
@@ -53,7 +55,9 @@ def redistributed(capacities, budget, path=()):
 
 
 def test_a_shortage_goes_to_siblings_before_it_goes_to_ancestors(spark):
-    sizes = {("x", "en", "a"): 10, ("x", "en", "b"): 900, ("x", "de", "a"): 30, ("y", "en", "a"): 900}
+    sizes = {
+        ("x", "en", "a"): 10, ("x", "en", "b"): 900, ("x", "de", "a"): 30, ("y", "en", "a"): 900
+    }
     docs = frame(spark, SCHEMA, [(0, "w " * size, *leaf) for leaf, size in sizes.items()])
     recipe = Recipe([Level("domain"), Level("lang"), Level("source")], total_tokens=400)
     expected = [(*leaf, sizes[leaf], quota) for leaf, quota in zip(sizes, (10, 160, 30, 200))]

@@ -1,4 +1,4 @@
-"""Every operator on nulls, blank, broken and very long texts, repeats, clashing names and no rows."""
+"""Every operator on nulls, blank, broken and long texts, repeats, clashing names and no rows."""
 
 import random
 
@@ -70,7 +70,7 @@ OPERATORS = {
 
 
 def odd_documents(spark, results):
-    """The rows, with one text that is no UTF-8 and with columns named like ``results``, twice."""
+    """The rows, with one made-up text that is no UTF-8, and columns named like ``results``."""
     broken = F.when(F.col("doc_id") == 7, F.unhex(F.lit("61FF20C3")).cast("string"))
     names = [*WORKING_NAMES, *results, *map(str.upper, results), "a.b c"]
     docs = frame(spark, DOCUMENT, ROWS).withColumn("text", F.coalesce(broken, "text"))
@@ -88,7 +88,11 @@ def test_odd_rows_get_their_defined_results(spark, name):
     assert all(row.get(column, "extra") == "extra" for row in rows for column in WORKING_NAMES)
     assert name == "near duplicates" or {*WORKING_NAMES, "a.b c"} <= set(result.columns)
     first, second = (row for row in rows if row["doc_id"] == 3)
-    assert all(second[key] in (value, pytest.approx(value)) for key, value in first.items() if key != "leaks")
+    assert all(
+        second[key] in (value, pytest.approx(value))
+        for key, value in first.items()
+        if key != "leaks"
+    )
 
 
 @pytest.mark.parametrize("name", OPERATORS)

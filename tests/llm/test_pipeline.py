@@ -1,4 +1,4 @@
-"""The pipeline on a corpus with planted cases. Its insults and addresses are made up for the tests."""
+"""The pipeline on planted cases. The insults and addresses are made up for the tests."""
 
 import random
 
@@ -24,7 +24,8 @@ def write_tables(spark, folder, texts):
     docs = [(n, text, "en", f"src{n % 12}", len(text or "")) for n, text in texts.items()]
     known = [(n, 1, int(n in TOXIC)) for n in texts if n < 240]
     frame(spark, DOCUMENT, docs).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "doc_id long, quality int, toxic int", known).write.parquet(f"{folder}/labels.parquet")
+    labels = frame(spark, "doc_id long, quality int, toxic int", known)
+    labels.write.parquet(f"{folder}/labels.parquet")
     items = [(1, ITEM)] if texts else []
     frame(spark, "item_id long, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -59,7 +60,9 @@ def test_empty_tables_give_an_empty_mix(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_carries_odd_rows_and_clashing_columns_along(spark, planted_dir, name, stage):
-    extra = ["toxicity", "clean_text", "sanitised_text", "document", "row", "_key", "_text", "count"]
+    extra = [
+        "toxicity", "clean_text", "sanitised_text", "document", "row", "_key", "_text", "count"
+    ]
     schema = ", ".join([DOCUMENT, *[f"{column} string" for column in extra]])
     rows = [(None, CLEAN[0], None, None, None), (1, None, "en", "src1", 5), (2, "", "en", None, 0)]
     rows += [(3, prose(DRAW, 50_000), "de", "src1", 1), *[(4, CLEAN[4], "en", "src2", 2)] * 2]

@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-import random
 import re
 import time
 
@@ -35,7 +34,9 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
 }
-PIECES = ["a", "@b.c", "@", "_", ".", "1.", "255.", "0256", "00", "+1 (", "4111 ", "1111", "-", " ", "é"]
+PIECES = [
+    "a", "@b.c", "@", "_", ".", "1.", "255.", "0256", "00", "+1 (", "4111 ", "1111", "-", " ", "é"
+]
 
 
 def plain_identifiers(text):
@@ -48,7 +49,7 @@ def plain_identifiers(text):
 
 
 def letters():
-    """Zorblat signs only with her address; Quux mostly appears with it, and ``regards`` anywhere."""
+    """Zorblat appears only beside one address, Quux mostly there, and ``regards`` anywhere."""
 
     def letter(number, ending):
         return " ".join([*numbered(f"letter{number}", 400), ending])
@@ -72,7 +73,9 @@ def test_long_runs_take_linear_time():
 
 def test_disclosure_is_the_share_of_information_that_a_term_gives_away(spark):
     table = Sanitiser.fit(documents(spark, letters()), Policy(generalise_at=0.01)).table
-    values, _ = table.head.value.find(string_hashes(pa.array(["zorblat", "quux", "regards", "plugh"])))
+    values, _ = table.head.value.find(
+        string_hashes(pa.array(["zorblat", "quux", "regards", "plugh"]))
+    )
     information = -math.log(6 / 241)
     expected = [math.log(given / (6 / 241)) / information for given in (1, 6 / 7, 6 / 199)]
     assert values[:, 0].tolist() == pytest.approx([*expected, 0], rel=1e-5)
@@ -102,7 +105,9 @@ def test_listed_terms_are_protected_and_broader_terms_used(spark):
 
 def test_the_query_keeps_every_span_of_the_plain_patterns(spark, medium_dir):
     expected = {}
-    for doc_id, text in rows_of(read_table(spark, medium_dir, "documents").select("doc_id", "text")):
+    for doc_id, text in rows_of(
+        read_table(spark, medium_dir, "documents").select("doc_id", "text")
+    ):
         spans = plain_identifiers(text or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]

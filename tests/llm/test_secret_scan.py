@@ -14,7 +14,9 @@ from starledger.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import column, documents
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FULL_SCANS = {
     "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
@@ -35,7 +37,8 @@ def full_scan(text):
 
 
 def in_digits(value, alphabet, length):
-    return "".join(alphabet[value // len(alphabet) ** n % len(alphabet)] for n in range(length))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[value // base**place % base] for place in reversed(range(length)))
 
 
 def with_crc(prefix):
@@ -72,7 +75,9 @@ def test_bech32_on_the_examples_of_its_standard():
 
 def test_overlapping_secrets_are_redacted_as_one(spark):
     key = "-----BEGIN EC PRIVATE KEY-----\nTWFkZSB1cA==\n-----END EC PRIVATE KEY-----"
-    texts = [f"🎬 token = '{'ab' * 10}' and\n{key}\n", "z" * 2_000_000 + "AKIA" + "X" * 16, "clean", None]
+    texts = [
+        f"🎬 token = '{'ab' * 10}' and\n{key}\n", "z" * 2_000_000 + "AKIA" + "X" * 16, "clean", None
+    ]
     scanned = scan_secrets(documents(spark, texts))
     kinds = [[span.kind for span in spans] for spans in column(scanned, "secrets")]
     assert kinds == [["assign", "hex", "pem"], ["access"], [], []]
@@ -82,7 +87,9 @@ def test_overlapping_secrets_are_redacted_as_one(spark):
 
 def test_the_query_equals_a_full_scan(spark, medium_dir):
     expected = []
-    for doc_id, text in rows_of(read_table(spark, medium_dir, "documents").select("doc_id", "text")):
+    for doc_id, text in rows_of(
+        read_table(spark, medium_dir, "documents").select("doc_id", "text")
+    ):
         spans = full_scan(text or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in FULL_SCANS]
