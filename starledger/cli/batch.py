@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from starledger.cli import options
 from starledger.cli.options import Command, metadata_of, option, ratings_of, required
-from starledger.jobs import imports, loading, maintenance
+from starledger.jobs import imports, loading, maintenance, recovery
 from starledger.operators.product_json import ARRAY, LINES
 from starledger.schemas import PRODUCT_EXPORT
 from starledger.sinks.averages import LiveAverages
 from starledger.sinks.database import ReviewDatabase
 from starledger.sinks.lake import LakeTable, open_table
-from starledger.sinks.reviews import review_index, review_table
+from starledger.sinks.reviews import ReviewIndex, ReviewTable
 from starledger.sources import topics
 from starledger.sources.delimited import read_delimited
 from starledger.sources.metadata import read_json_files
@@ -65,17 +65,24 @@ def load_database(spark: SparkSession, args: Namespace) -> None:
 
 def create_index(spark: SparkSession, args: Namespace) -> None:
     """Create an empty review index for the ingestion to write to; an existing one is left alone."""
-    review_index(spark, args.output).ensure()
+    ReviewIndex(spark, args.output, is_open=args.further_fields).ensure()
 
 
 def load_documents(spark: SparkSession, args: Namespace) -> None:
     """Apply partial review documents to an index, creating it if it is missing."""
-    loading.apply_requests(spark.read.parquet(args.requests), args.output, args.quarantine)
+    requests = spark.read.parquet(args.requests)
+    loading.apply_requests(requests, args.output, args.quarantine, args.delivery)
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined rating lines and merge them into the review table; newer reviews stay."""
+    quarantine, table = open_table(spark, args.quarantine), ReviewTable(spark, args.table)
+    recovery.replay_quarantine(quarantine, table, metadata_of(spark, args), args.receipts)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the review table's pending batches, and a staged log, into a version by month."""
-    table = review_table(spark, args.table)
+    table = ReviewTable(spark, args.table)
     table.ensure(create=False)
     if args.staged:
         maintenance.compact_log(table, spark.read.parquet(args.staged))
@@ -84,8 +91,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring the product fields of the review table up to date; stop the ingestion first."""
-    maintenance.refresh_in_place(review_table(spark, args.table), metadata_of(spark, args))
+    """Bring the product fields of the review table up to date."""
+    maintenance.refresh_in_place(ReviewTable(spark, args.table), metadata_of(spark, args))
 
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
@@ -134,6 +141,10 @@ _DATABASE = (
     option("--connections", "the most connections at once", type=options.positive, default=8),
 )
 _REQUESTS = required("--requests", "the Parquet folder of upsert requests")
+_DELIVERY = option(
+    "--delivery", "the series that the request numbers belong to", default="requests"
+)
+_RECEIPTS = required("--receipts", "the folder of the table that traces recovered reviews")
 _LOG = option("--staged", "staged reviews to fold in; they replace only reviews that are not newer")
 _WRITES = (options.OUTPUT, options.QUARANTINE)
 
@@ -145,8 +156,9 @@ COMMANDS = (
     Command(load_export, (*_EXPORT, options.OUTPUT)),
     Command(conform, (_STAGED, *_WRITES)),
     Command(load_database, (*_DATABASE, options.QUARANTINE)),
-    Command(create_index, (options.OUTPUT,)),
-    Command(load_documents, (_REQUESTS, *_WRITES)),
+    Command(create_index, (options.OUTPUT, options.FURTHER_FIELDS)),
+    Command(load_documents, (_REQUESTS, _DELIVERY, *_WRITES)),
+    Command(recover, (options.QUARANTINE, options.TABLE, *options.METADATA, _RECEIPTS)),
     Command(compact, (options.TABLE, _LOG)),
     Command(refresh, (options.TABLE, *options.METADATA)),
     Command(summarize, (options.TABLE, options.OUTPUT)),

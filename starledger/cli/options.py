@@ -78,6 +78,9 @@ OUTPUT = required("--output", "the folder of the table to write")
 QUARANTINE = required("--quarantine", "the folder of the table for rejected input")
 TABLE = required("--table", "the folder of the review table")
 TABLE_NAME = option("--table-name", "the review table's name in a database", default="reviews")
+FURTHER_FIELDS = option(
+    "--further-fields", "the index keeps undeclared fields of JSON metadata", action="store_true"
+)
 METADATA = (
     required("--metadata", "the product metadata"),
     option("--metadata-layout", "how the metadata is stored", choices=LAYOUTS, default=PARQUET),

@@ -13,12 +13,13 @@ from starledger.cli.options import Command, option, present
 from starledger.plans.registry import named_queries
 from starledger.sinks.averages import read_averages
 from starledger.sinks.lake import open_table
+from starledger.sinks.reviews import reviews_of
 from starledger.streaming import monitoring
 
 
 def answer(spark: SparkSession, args: Namespace) -> None:
     """List a month's best, worst and rising products from the review table."""
-    answers = monthly_answers(open_table(spark, args.table).read(), args.month, args.length)
+    answers = monthly_answers(reviews_of(open_table(spark, args.table)), args.month, args.length)
     present(answers.orderBy("question", "place"), args)
 
 

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.analytics.monthly import monthly_answers
 from starledger.cli import options
 from starledger.cli.options import Command, metadata_of, option, required
-from starledger.schemas import OFFSET_COMMIT, PRODUCT_UPDATE
+from starledger.jobs.imports import load_open_records
+from starledger.schemas import OFFSET_COMMIT, PRODUCT_UPDATE, ColumnNames
+from starledger.scratch import scratch_folder
 from starledger.sinks.lake import LakeTable
-from starledger.sinks.reviews import ReviewSink
-from starledger.sources.topics import Topic, open_topic, stream_parquet
+from starledger.sinks.reviews import reviews_of
+from starledger.sources.metadata import in_reading_order, read_json_files
+from starledger.sources.topics import KafkaTopic, Topic, open_topic, stream_parquet
 from starledger.streaming import catalog, consumers, dedupe, monitoring
 from starledger.streaming.averages import follow_monthly_averages
 from starledger.streaming.folder_import import import_new_files
+from starledger.streaming.groups import ConsumerGroup, KafkaGroup, LoggedGroup
 from starledger.streaming.ingest import IngestSettings, ingest_ratings
 from starledger.streaming.runner import StreamRun
 
@@ -33,6 +37,12 @@ _PACE = (
 )
 _FOLLOW = (*_SOURCE, *_PACE, options.OUTPUT)
 _UPDATES = required("--updates", "the Parquet folder of update_no, changed_at and json_line")
+_COMMITS = (
+    option(
+        "--commits", "the folder of the table of committed offsets, if Kafka does not hold them"
+    ),
+    option("--initial-commits", "Parquet commits to start an empty commit table from"),
+)
 _INGEST = (
     *_SOURCE,
     *options.METADATA,
@@ -43,6 +53,11 @@ _INGEST = (
     option("--no-stand-ins", "set malformed lines aside as well", action="store_true"),
     options.TABLE_NAME,
     option("--sink-option", "a database property or search setting", **options.KEY_VALUES),
+    option("--column", "a review column and what the target calls it", **options.KEY_VALUES),
+    options.FURTHER_FIELDS,
+    option("--group", "a consumer group whose offsets are the start, and are moved on"),
+    *_COMMITS,
+    option("--ledger", "the folder for the order of applied messages, if not in the checkpoint"),
 )
 
 
@@ -58,7 +73,27 @@ def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, None if args.once else args.interval)
 
 
-def _ingest(spark: SparkSession, args: Namespace, interval_seconds: int | None) -> ReviewSink:
+def _group(spark: SparkSession, args: Namespace) -> ConsumerGroup:
+    if args.commits:
+        commit_log = LakeTable(spark, args.commits, OFFSET_COMMIT)
+        commit_log.ensure()
+        if args.initial_commits and not commit_log.folders():
+            commit_log.replace(spark.read.parquet(args.initial_commits))
+        return LoggedGroup(commit_log, args.group)
+    if not isinstance(topic := _topic(args), KafkaTopic):
+        raise SystemExit("a group of a folder topic needs --commits")
+    return KafkaGroup(topic.admin(spark), args.group)
+
+
+def _products(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.further_fields:
+        return metadata_of(spark, args)
+    files = in_reading_order(read_json_files(spark, args.metadata, args.metadata_layout))
+    records = scratch_folder(spark, "products")
+    return load_open_records(files, records, f"{args.quarantine}/metadata").read()
+
+
+def _ingest(spark: SparkSession, args: Namespace, interval_seconds: int | None) -> DataFrame:
     settings = IngestSettings(
         source=_topic(args),
         target=args.target,
@@ -70,8 +105,12 @@ def _ingest(spark: SparkSession, args: Namespace, interval_seconds: int | None)
         keep_stand_ins=not args.no_stand_ins,
         table_name=args.table_name,
         sink_options=dict(args.sink_option),
+        column_names=ColumnNames(dict(args.column)),
+        further_fields=args.further_fields,
+        group=_group(spark, args) if args.group else None,
+        ledger=args.ledger,
     )
-    return ingest_ratings(metadata_of(spark, args), settings)
+    return reviews_of(ingest_ratings(_products(spark, args), settings), settings.column_names)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +120,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_and_answer(spark: SparkSession, args: Namespace) -> None:
     """Ingest until no message is left, then list a month's best, worst and rising products."""
-    answers = monthly_answers(_ingest(spark, args, None).read(), args.month, args.length)
+    answers = monthly_answers(_ingest(spark, args, None), args.month, args.length)
     options.present(answers.orderBy("question", "place"), args)
 
 
@@ -92,11 +131,7 @@ def import_folder(spark: SparkSession, args: Namespace) -> None:
 
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Deliver the messages after a consumer group's committed offsets, and commit new ones."""
-    commit_log = LakeTable(spark, args.commits, OFFSET_COMMIT)
-    commit_log.ensure()
-    if args.initial_commits and not commit_log.folders():
-        commit_log.replace(spark.read.parquet(args.initial_commits))
-    consumers.resume_group(_topic(args), commit_log, args.group, args.output, _run(args))
+    consumers.resume_group(spark, _topic(args), _group(spark, args), args.output, _run(args))
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -112,8 +147,9 @@ def follow_products(spark: SparkSession, args: Namespace) -> None:
 
 
 def enrich_on_arrival(spark: SparkSession, args: Namespace) -> None:
-    """Append each rating with the title and price that held when it arrived."""
-    updates, metadata = spark.read.parquet(args.updates), metadata_of(spark, args)
+    """Keep each rating with the title and price that held when it arrived, as updates come in."""
+    updates = stream_parquet(spark, args.updates, PRODUCT_UPDATE)
+    metadata = metadata_of(spark, args)
     catalog.enrich_as_of_arrival(_messages(spark, args), updates, metadata, args.output, _run(args))
 
 
@@ -151,11 +187,7 @@ def follow_activity(spark: SparkSession, args: Namespace) -> None:
 
 
 _FOLDER = required("--folder", "the folder that rating files are delivered to")
-_GROUP = (
-    required("--group", "the consumer group"),
-    required("--commits", "the folder of the table of committed offsets"),
-    option("--initial-commits", "Parquet commits to start an empty commit table from"),
-)
+_GROUP = (required("--group", "the consumer group"), *_COMMITS)
 _SILENCE = option("--silence", "seconds an event is remembered", type=options.positive, default=300)
 _SOURCES = required("--sources", _ADDRESS, nargs="+")
 _FROM_FILES = (*_PROGRESS, *_PACE, options.OUTPUT, options.QUARANTINE)

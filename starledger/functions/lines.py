@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starledger.functions.text import DECIMAL_LITERAL, matches
+from starledger.functions.times import document_date, is_epoch_seconds
 
 # The rating that stands in for a malformed line.
 STAND_IN = {"reviewer_id": "NA", "asin": "NA", "overall": 0.0, "unix_review_time": "0000"}
@@ -36,3 +37,20 @@ def line_fault(fields: Column) -> Column:
         .when(~has_fourth.eqNullSafe(True), "too_few_fields")
         .when(~matches(F.get(fields, 2), _STARS), "bad_rating")
     )
+
+
+def repaired_line(line: Column) -> Column:
+    """``line`` with the common slips undone.
+
+    Semicolons and tabs become commas, and double quotes go. The time loses the spaces around it,
+    and one that is written as a date or in milliseconds becomes epoch seconds.
+    """
+    fields = split_line(F.translate(line, ';\t"', ",,"))
+
+    def mended(field: Column, place: Column) -> Column:
+        time = F.trim(field)
+        seconds = F.unix_seconds(document_date(time)["parsed_time"]).cast("string")
+        readable = F.when(is_epoch_seconds(time), time).otherwise(F.coalesce(seconds, time))
+        return F.when(place == 3, readable).otherwise(field)
+
+    return F.array_join(F.transform(fields, mended), ",")

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.json_records import ANY_FIELDS
 from starledger.functions.text import review_id
 from starledger.functions.times import review_month
 from starledger.operators.parsing import parse_lines
-from starledger.operators.product_json import keyed_products, parse_files, rejected_pieces
+from starledger.operators.product_json import (
+    keyed_products,
+    open_records,
+    parse_files,
+    rejected_pieces,
+)
 from starledger.operators.products import enrich, latest_records
 from starledger.operators.ratings import current_ratings, invalid_ratings
 from starledger.schemas import DATE, RATING, REJECTED_MESSAGE, REVIEW, record, require_fields
@@ -54,10 +61,21 @@ def import_history(
 
 def load_products(files: DataFrame, output: str, quarantine: str) -> LakeTable:
     """Write the keyed records of JSON ``files`` as a flat table, and report what was unreadable."""
+    return _load_pieces(parse_files(files), keyed_products, output, quarantine)
+
+
+def load_open_records(files: DataFrame, output: str, quarantine: str) -> LakeTable:
+    """Like :func:`load_products`, for numbered records that keep their undeclared fields too."""
+    return _load_pieces(parse_files(files, ANY_FIELDS), open_records, output, quarantine)
+
+
+def _load_pieces(
+    parsed: DataFrame, records: Callable[[DataFrame], DataFrame], output: str, quarantine: str
+) -> LakeTable:
     unreadable_text = F.when(F.isnull("products"), F.col("text"))
-    with cached(parse_files(files).withColumn("text", unreadable_text)) as pieces:
-        products = keyed_products(pieces)
-        table = LakeTable(files.sparkSession, output, products.schema)
+    with cached(parsed.withColumn("text", unreadable_text)) as pieces:
+        products = records(pieces)
+        table = LakeTable(parsed.sparkSession, output, products.schema)
         side_by_side(
             table.spark,
             lambda: table.replace(products),

@@ -24,10 +24,10 @@ def compact_log(table: KeyedTable, staged: DataFrame) -> None:
     """Fold a log of staged reviews into a new version of ``table``, partitioned by month.
 
     The newest review of an id wins, so replaying an old log never moves a review back in time.
-    Readers see the old version until the new one is complete. Nothing else may write meanwhile.
+    Readers see the old version until the new one is complete. An ingestion may go on meanwhile.
     """
     newest = fold(dated_stage(staged), NEWEST_REVIEW_RULE, "stage_no").withColumn("batch", F.lit(1))
-    table.replace(upsert(table.read(), newest, NEWEST_REVIEW_RULE, "batch"), by_month=True)
+    table.rewrite(lambda rows: upsert(rows, newest, NEWEST_REVIEW_RULE, "batch"), by_month=True)
 
 
 def refresh_metadata(reviews: DataFrame, metadata: DataFrame, output: str) -> LakeTable:
@@ -38,8 +38,9 @@ def refresh_metadata(reviews: DataFrame, metadata: DataFrame, output: str) -> La
 
 
 def refresh_in_place(table: KeyedTable, metadata: DataFrame) -> None:
-    """Publish a version of ``table`` with up-to-date product fields, while nothing else writes."""
-    table.replace(refresh_product_fields(table.read(), latest_records(metadata)), by_month=True)
+    """Publish a version of ``table`` with up-to-date product fields; an ingestion may go on."""
+    products = latest_records(metadata)
+    table.rewrite(lambda reviews: refresh_product_fields(reviews, products), by_month=True)
 
 
 def maintain_averages(averages: LiveAverages, staged: DataFrame) -> None:

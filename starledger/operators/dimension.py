@@ -9,26 +9,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.skew import HotKeys
+from starledger.operators.skew import HotKeys, lookup
 from starledger.schemas import require_fields
 from starledger.scratch import materialize
-from starledger.session import cached, fits_broadcast, shuffle_partitions
+from starledger.session import broadcast_limit, cached, fits_broadcast, shuffle_partitions
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """One row per ``key``: few enough to broadcast, or else partitioned and sorted by the key."""
+    """One row per ``key``: few enough to broadcast, or else partitioned and sorted by the key.
+
+    ``widest_row`` bounds the bytes of any one row.
+    """
 
     rows: DataFrame
     key: str
     row_count: int
     is_small: bool
+    widest_row: int = 0
 
     def enrich(self, facts: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add the other columns to ``facts``; unmatched rows get nulls.
 
-        Only ``facts`` is shuffled, and its hot keys not even that: the one row that each of them
-        needs is broadcast. ``skewed_like`` names a cheaper frame to look for hot keys in.
+        Only ``facts`` is shuffled. The rows that its hot keys need are broadcast if they are within
+        the session's limit, and else salted. ``skewed_like`` is a cheaper frame to find those keys
+        in.
         """
         # A cast of the key would undo the layout and change the hashes of hot keys.
         require_fields(facts.schema, self.rows.select(self.key).schema, "the frame to enrich")
@@ -38,8 +43,10 @@ class Dimension:
         joined = facts.where(~hot.is_hot()).join(self.rows.hint("merge"), self.key, "left")
         if not hot:
             return joined
-        hot_rows = F.broadcast(self.rows.where(hot.is_hot()))
-        return joined.unionByName(facts.where(hot.is_hot()).join(hot_rows, self.key, "left"))
+        hot_facts, hot_rows = facts.where(hot.is_hot()), self.rows.where(hot.is_hot())
+        if len(hot) * self.widest_row > broadcast_limit(facts.sparkSession):
+            return joined.unionByName(lookup(hot_facts, hot_rows, [self.key], "left", skewed_like))
+        return joined.unionByName(hot_facts.join(F.broadcast(hot_rows), self.key, "left"))
 
 
 @contextmanager
@@ -50,12 +57,12 @@ def held_dimension(rows: DataFrame, key: str) -> Iterator[Dimension]:
     back unchanged.
     """
     stored = materialize(rows, "dimension")
-    held, is_small = stored.rows, fits_broadcast(stored.rows)
+    held, is_small, widest_row = stored.rows, fits_broadcast(stored.rows), 0
     with ExitStack() as release:
         release.callback(stored.discard)
         if not is_small:
             partitioned = held.repartition(shuffle_partitions(rows.sparkSession), key)
             held = release.enter_context(cached(partitioned.sortWithinPartitions(key)))
-            # Spark relies on the layout of a cache only once it is filled.
-            held.count()
-        yield Dimension(held, key, stored.row_count, is_small)
+            # This also fills the cache; Spark relies on its layout only from then on.
+            widest_row = held.agg(F.max(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        yield Dimension(held, key, stored.row_count, is_small, widest_row)

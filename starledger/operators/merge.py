@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.session import fits_broadcast
@@ -22,6 +23,8 @@ class MergeRule:
         last_known: columns that each take their latest value that is not null.
         summed: columns that are added up.
         newest_by: columns of ``last`` that decide what "latest" means before arrival order does.
+        lowest: columns that each keep their lowest value.
+        overlaid: maps in which each entry takes its latest value; only for keys with few rows.
     """
 
     key: tuple[str, ...]
@@ -30,14 +33,37 @@ class MergeRule:
     last_known: tuple[str, ...] = ()
     summed: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
+    lowest: tuple[str, ...] = ()
+    overlaid: tuple[str, ...] = ()
+
+    @property
+    def overwrites(self) -> bool:
+        """Whether the latest arrival simply replaces the whole row."""
+        return self == MergeRule(self.key, last=self.last)
+
+    def renamed(self, new_name: Callable[[str], str]) -> MergeRule:
+        """The same rule for columns with other names."""
+        return MergeRule(*[tuple(map(new_name, names)) for names in astuple(self)])
+
+
+def _overlay(name: str, order: Column) -> Column:
+    """An aggregate: the entries of all maps in the column ``name``, each with its latest value."""
+    layer = F.struct(order, F.map_entries(name).alias("entries"))
+    layers = F.sort_array(F.collect_list(F.when(F.isnotnull(name), layer)), asc=False)
+
+    def first_of_each(entries: Column) -> Column:
+        keys = entries["key"]
+        return F.filter(entries, lambda entry, n: F.array_position(keys, entry["key"]) == n + 1)
+
+    return F.map_from_entries(F.transform(F.array(F.flatten(layers["entries"])), first_of_each)[0])
 
 
 def fold(rows: DataFrame, rule: MergeRule, arrival: str) -> DataFrame:
     """One row per key, as if ``rows`` had been upserted singly in the order of ``arrival``.
 
-    ``arrival`` names a column of whole numbers. Every policy is associative. So folding batches and
-    then folding their results equals folding everything at once, and a hot key collapses in each
-    task before the shuffle. Each column is its own aggregate, so unused ones are not even read.
+    Every policy is associative. So folding batches and then folding their results equals folding
+    everything at once, and a hot key collapses in each task before the shuffle. Each column is its
+    own aggregate, so unused ones are not even read.
     """
     order = F.struct(*rule.newest_by, arrival) if rule.newest_by else F.col(arrival)
     values = {
@@ -45,6 +71,8 @@ def fold(rows: DataFrame, rule: MergeRule, arrival: str) -> DataFrame:
         **{name: F.max_by(name, order) for name in rule.last},
         **{name: F.max_by(name, F.when(F.isnotnull(name), order)) for name in rule.last_known},
         **{name: F.sum(name) for name in rule.summed},
+        **{name: F.min(name) for name in rule.lowest},
+        **{name: _overlay(name, order) for name in rule.overlaid},
     }
     return rows.groupBy(*rule.key).agg(*values.values()).toDF(*rule.key, *values)
 

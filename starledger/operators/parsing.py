@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.lines import STAND_IN, line_fault, split_line
 from starledger.functions.stars import has_valid_stars
 from starledger.functions.text import evaluated_once
 from starledger.functions.times import from_epoch_seconds
-from starledger.schemas import RATING
+from starledger.schemas import ARRIVAL, RATING
 
 BAD_TIME = "bad_time"
 
 
+def arrival() -> Column:
+    """A message's place in the order of arrival: by ``msg_id``, and on a tie by its position."""
+    return F.struct(*ARRIVAL.names)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``raw_line`` of a batch or a stream; every row and column stays.
 

@@ -9,6 +9,7 @@ from starledger.functions.json_records import (
     PRODUCT_JSON,
     as_json_array,
     field_types,
+    further_fields,
     json_object,
     json_objects,
     product_columns,
@@ -20,7 +21,7 @@ LINES = "lines"
 ARRAY = "array"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, object_type: str = PRODUCT_JSON) -> DataFrame:
     """Cut files into the pieces that stand or fall together, and parse each piece.
 
     ``files`` has ``file_id``, ``layout`` and ``body``. With the layout ``lines`` a piece is a line
@@ -35,7 +36,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         files.select("*", F.posexplode(pieces).alias("piece_no", "text"))
         .drop("body")
         .where(~by_line | F.col("text").rlike(r"\S"))
-        .withColumn("products", evaluated_once(json_objects(array_text, PRODUCT_JSON)))
+        .withColumn("products", evaluated_once(json_objects(array_text, object_type)))
         .withColumn("products", F.when(~by_line | (F.size("products") == 1), F.col("products")))
     )
 
@@ -46,6 +47,19 @@ def keyed_products(pieces: DataFrame) -> DataFrame:
     return products.select("file_id", *product_columns(F.col("product"))).dropna(subset="asin")
 
 
+def open_records(pieces: DataFrame) -> DataFrame:
+    """The keyed records of ``ANY_FIELDS`` pieces, with ``further_fields`` and ``record_no``.
+
+    The number orders them by file and then by their position in it.
+    """
+    products = pieces.select(
+        "file_id", "piece_no", F.posexplode("products").alias("place", "product")
+    )
+    product, number = F.col("product"), F.struct("file_id", "piece_no", "place").alias("record_no")
+    records = products.select(number, *product_columns(product), further_fields(product))
+    return records.dropna(subset="asin")
+
+
 def rejected_pieces(pieces: DataFrame) -> DataFrame:
     """The files and lines that could not be read, with their whole text and a ``reason``."""
     reason = F.when(F.col("layout") == LINES, "not_an_object").otherwise("not_an_array_of_objects")

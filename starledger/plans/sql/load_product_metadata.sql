@@ -1,19 +1,4 @@
-WITH pieces AS (
-    SELECT file_id, layout,
-           unnest(if(layout = 'lines', string_split(body, chr(10)), [body])) AS piece
-    FROM metadata_files
-), parsed AS (
-    SELECT file_id, CASE WHEN json_valid(piece) THEN json(piece) END AS whole,
-           CASE WHEN layout = 'lines' THEN [whole]
-                WHEN json_type(whole) = 'ARRAY' THEN json_extract(whole, '$[*]') END AS items
-    FROM pieces
-), objects AS (
-    SELECT file_id, unnest(items) AS item
-    FROM parsed
-    WHERE list_bool_and([coalesce(json_type(entry), '') = 'OBJECT' FOR entry IN items])
-)
-SELECT file_id, item ->> 'asin' AS asin, item ->> 'title' AS title,
+SELECT file_id, asin, item ->> 'title' AS title,
        item ->> 'description' AS description, item ->> 'imUrl' AS im_url,
        item ->> 'brand' AS brand, try_cast(item ->> 'price' AS DOUBLE) AS price
-FROM objects
-WHERE asin IS NOT NULL
+FROM product_objects

@@ -1,9 +1,2 @@
-WITH positions AS (
-    SELECT topic, partition_id, arg_max(next_offset, commit_id) AS next_offset
-    FROM offset_commits
-    WHERE consumer_group = 'table-loader'
-    GROUP BY ALL
-)
 SELECT topic, partition_id, msg_offset, reviewer_id, asin, overall, unix_review_time
-FROM parsed_messages LEFT JOIN positions USING (topic, partition_id)
-WHERE next_offset IS NULL OR msg_offset >= next_offset
+FROM pending_messages

@@ -1,7 +1,8 @@
 """Runs of the streaming jobs over an archive of messages, each until the archive is used up.
 
-A job whose result does not depend on the order of batches streams the archive's own files. The
-others get it replayed as a topic, in order and in several batches.
+Most jobs do not depend on the order of batches, and stream the archive as it lies. Those that
+commit offsets or watch the clock get it replayed as a topic, in the order in which a broker would
+serve it.
 """
 
 from __future__ import annotations
@@ -10,24 +11,37 @@ import datetime as dt
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.analytics.monthly import monthly_answers
+from starledger.jobs.imports import load_open_records
 from starledger.plans.monthly import REPORT_MONTH
-from starledger.schemas import OFFSET_COMMIT, PARTITION, PRODUCT_UPDATE
+from starledger.schemas import OFFSET_COMMIT, PARTITION, PRODUCT_UPDATE, ColumnNames
 from starledger.scratch import passing_folder, scratch_folder
 from starledger.sinks.lake import LakeTable
-from starledger.sinks.reviews import review_index, review_table
+from starledger.sinks.reviews import ReviewIndex, ReviewSink, ReviewTable, reviews_of
 from starledger.sources.tables import read_table, table_path
-from starledger.sources.topics import FolderTopic, replay, replay_in_batches, stream_parquet
+from starledger.sources.topics import (
+    FolderTopic,
+    in_several_batches,
+    replay,
+    replay_in_batches,
+    stream_parquet,
+)
 from starledger.streaming import catalog, consumers, dedupe, monitoring
 from starledger.streaming.averages import follow_monthly_averages
+from starledger.streaming.groups import LoggedGroup
 from starledger.streaming.ingest import IngestSettings, ingest_ratings
 from starledger.streaming.runner import StreamRun
 
-_BY_ID = ("msg_id",)
+CAMEL_CASE = ColumnNames(
+    {"reviewer_id": "reviewerID", "review_date_time": "reviewDateTime", "im_url": "imUrl"}
+)
+
+_BATCHES = 3
 _BY_TIME = ("arrived_at", "msg_id")
 _BY_OFFSET = (*PARTITION, "msg_offset")
 
@@ -37,12 +51,16 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _replayed(
-    spark: SparkSession, data_dir: str, order: Sequence[str] = _BY_ID, batches: int = 3
-) -> Iterator[FolderTopic]:
+def _in_batches(spark: SparkSession, data_dir: str) -> Iterator[FolderTopic]:
+    with passing_folder(spark, "batches") as folder:
+        yield in_several_batches(spark, table_path(data_dir, "rating_messages"), folder, _BATCHES)
+
+
+@contextmanager
+def _replayed(spark: SparkSession, data_dir: str, order: Sequence[str]) -> Iterator[FolderTopic]:
     messages = read_table(spark, data_dir, "rating_messages")
     with passing_folder(spark, "replay") as folder:
-        yield replay_in_batches(messages, folder, batches, order)
+        yield replay_in_batches(messages, folder, _BATCHES, order)
 
 
 def _job(spark: SparkSession, name: str) -> tuple[str, StreamRun]:
@@ -51,40 +69,73 @@ def _job(spark: SparkSession, name: str) -> tuple[str, StreamRun]:
     return work, StreamRun(f"{work}/checkpoint")
 
 
-def _ingest(spark: SparkSession, data_dir: str, target: str, push_to_index: str) -> DataFrame:
-    work, run = _job(spark, "ingest")
-    with _replayed(spark, data_dir) as source:
-        settings = IngestSettings(
-            source=source,
-            target=target,
-            checkpoint=run.checkpoint,
-            quarantine=f"{work}/rejected",
-            push_to_index=push_to_index,
-            interval_seconds=None,
-        )
-        return ingest_ratings(read_table(spark, data_dir, "product_meta"), settings).read()
+def _group(spark: SparkSession, data_dir: str, name: str) -> LoggedGroup:
+    commit_log = LakeTable(spark, scratch_folder(spark, "offsets"), OFFSET_COMMIT)
+    commit_log.replace(read_table(spark, data_dir, "offset_commits"))
+    return LoggedGroup(commit_log, name)
+
+
+def _ingest(metadata: DataFrame, source: FolderTopic, target: str, **choices: Any) -> ReviewSink:
+    work, run = _job(metadata.sparkSession, "ingest")
+    settings = IngestSettings(
+        source, target, run.checkpoint, f"{work}/rejected", interval_seconds=None, **choices
+    )
+    return ingest_ratings(metadata, settings)
+
+
+def _ingested_table(spark: SparkSession, data_dir: str) -> ReviewSink:
+    table = ReviewTable(spark, scratch_folder(spark, "reviews"))
+    table.replace(read_table(spark, data_dir, "stored_reviews"))
+    with _in_batches(spark, data_dir) as source:
+        return _ingest(read_table(spark, data_dir, "product_meta"), source, table.path)
 
 
 def ingest_ratings_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table after all messages were parsed, enriched and upserted into it."""
-    table = review_table(spark, scratch_folder(spark, "reviews"))
-    table.replace(read_table(spark, data_dir, "stored_reviews"))
-    return _ingest(spark, data_dir, table.path, push_to_index="N")
+    return _ingested_table(spark, data_dir).read()
 
 
 def ingest_ratings_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review index after the same ingestion; there, missing values keep stored fields."""
-    index = review_index(spark, scratch_folder(spark, "index"))
+    index = ReviewIndex(spark, scratch_folder(spark, "index"))
     stored = read_table(spark, data_dir, "stored_reviews")
     index.replace(stored.withColumn("request_count", F.lit(0)))
-    return _ingest(spark, data_dir, index.path, push_to_index="Y").drop("request_count")
+    with _in_batches(spark, data_dir) as source:
+        _ingest(read_table(spark, data_dir, "product_meta"), source, index.path, push_to_index="Y")
+    return index.read().drop("request_count")
+
+
+def index_all_metadata_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undeclared metadata fields, such as the brand, that an open index gets per review."""
+    work = scratch_folder(spark, "open-index")
+    index = ReviewIndex(spark, f"{work}/index", is_open=True)
+    index.ensure()
+    files = read_table(spark, data_dir, "metadata_files")
+    records = load_open_records(files, f"{work}/products", f"{work}/unreadable").read()
+    with _in_batches(spark, data_dir) as source:
+        _ingest(records, source, index.path, push_to_index="Y", further_fields=True)
+    fields = F.explode_outer("further_fields").alias("field_name", "field_value")
+    return index.read().select("id", "asin", "overall", "title", fields)
+
+
+def take_over_ingestion(
+    spark: SparkSession, data_dir: str, group: str = "table-loader"
+) -> DataFrame:
+    """Another deployment's review table after the ingestion went on at its group's offsets."""
+    table = ReviewTable(spark, scratch_folder(spark, "reviews"), CAMEL_CASE)
+    table.replace(CAMEL_CASE.to_store(read_table(spark, data_dir, "stored_reviews")))
+    metadata = read_table(spark, data_dir, "product_meta")
+    taken_over = _group(spark, data_dir, group)
+    with _replayed(spark, data_dir, _BY_OFFSET) as source:
+        choices = {"group": taken_over, "column_names": CAMEL_CASE, "create_tables": False}
+        return _ingest(metadata, source, table.path, **choices).read()
 
 
 def monthly_answers_end_to_end(
     spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH, length: int = 5
 ) -> DataFrame:
     """Ingest all messages, then list a month's best, worst and rising products from the table."""
-    return monthly_answers(ingest_ratings_to_table(spark, data_dir), month, length)
+    return monthly_answers(reviews_of(_ingested_table(spark, data_dir)), month, length)
 
 
 def resume_from_committed_offsets(
@@ -92,10 +143,9 @@ def resume_from_committed_offsets(
 ) -> DataFrame:
     """The parsed messages that a consumer group gets when it restarts from its commits."""
     work, run = _job(spark, "resume")
-    commit_log = LakeTable(spark, f"{work}/offsets", OFFSET_COMMIT)
-    commit_log.replace(read_table(spark, data_dir, "offset_commits"))
-    with _replayed(spark, data_dir, _BY_OFFSET, batches=2) as source:
-        delivered = consumers.resume_group(source, commit_log, group, f"{work}/delivered", run)
+    resumed = _group(spark, data_dir, group)
+    with _replayed(spark, data_dir, _BY_OFFSET) as source:
+        delivered = consumers.resume_group(spark, source, resumed, f"{work}/delivered", run)
     return delivered.read().drop("msg_id")
 
 
@@ -124,16 +174,16 @@ def stream_metadata_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_changing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted message with the title and price that held when it arrived."""
     work, run = _job(spark, "enrich")
-    updates = read_table(spark, data_dir, "metadata_updates")
-    metadata = read_table(spark, data_dir, "product_meta")
-    messages = _archive(spark, data_dir)
-    return catalog.enrich_as_of_arrival(messages, updates, metadata, f"{work}/enriched", run).read()
+    updates = stream_parquet(spark, table_path(data_dir, "metadata_updates"), PRODUCT_UPDATE)
+    messages, metadata = _archive(spark, data_dir), read_table(spark, data_dir, "product_meta")
+    table = catalog.enrich_as_of_arrival(messages, updates, metadata, f"{work}/enriched", run)
+    return table.read().select("msg_id", "asin", "overall", "title", "price", "update_no")
 
 
 def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating event of the stream exactly once, however far apart its repeats arrive."""
     work, run = _job(spark, "dedupe")
-    with _replayed(spark, data_dir) as source:
+    with _in_batches(spark, data_dir) as source:
         return dedupe.dedupe_events(source.stream(spark), f"{work}/events", run).read()
 
 
@@ -148,7 +198,7 @@ def stream_dedupe_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly product averages kept live, with a re-rating replacing the earlier one."""
     work, run = _job(spark, "live-averages")
-    with _replayed(spark, data_dir) as source:
+    with _in_batches(spark, data_dir) as source:
         return follow_monthly_averages(source.stream(spark), f"{work}/averages", run).read()
 
 

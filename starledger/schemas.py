@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -30,8 +34,11 @@ def record(*bases: StructType, **fields: DataType) -> StructType:
 RATING = record(reviewer_id=TEXT, asin=TEXT, overall=DOUBLE, unix_review_time=TEXT)
 
 POSITION = record(topic=TEXT, partition_id=LONG, msg_offset=LONG)
-MESSAGE = record(record(msg_id=LONG), POSITION, arrived_at=INSTANT, raw_line=TEXT)
-REJECTED_MESSAGE = record(record(msg_id=LONG), POSITION, raw_line=TEXT, reason=TEXT)
+
+# Messages are ordered, and told apart, by these fields together.
+ARRIVAL = record(record(msg_id=LONG), POSITION)
+MESSAGE = record(ARRIVAL, arrived_at=INSTANT, raw_line=TEXT)
+REJECTED_MESSAGE = record(ARRIVAL, raw_line=TEXT, reason=TEXT)
 
 OFFSET_COMMIT = record(
     commit_id=LONG,
@@ -58,6 +65,7 @@ REVIEW = record(
     title=TEXT,
 )
 INDEXED_REVIEW = record(REVIEW, request_count=LONG)
+OPEN_INDEXED_REVIEW = record(INDEXED_REVIEW, further_fields=MapType(TEXT, TEXT))
 
 MONTHLY_SUMMARY = record(asin=TEXT, review_month=DATE, rating_count=LONG, avg_rating=DOUBLE)
 
@@ -67,6 +75,40 @@ PARTITION = ("topic", "partition_id")
 REVIEW_PRODUCT_FIELDS = ("price", "description", "im_url", "title")
 
 
+@dataclass(frozen=True)
+class ColumnNames:
+    """What a store calls those review columns that it does not call as the library does."""
+
+    renamed: Mapping[str, str]
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.renamed.keys() - set(REVIEW.names)):
+            raise ValueError(f"not review columns: {', '.join(unknown)}")
+        names = {self.of(name).lower() for name in REVIEW.names}
+        if len(names) < len(REVIEW) or not all(n.isascii() and n.isidentifier() for n in names):
+            raise ValueError(f"column names must be plain and different: {dict(self.renamed)}")
+
+    def of(self, name: str) -> str:
+        """The store's name for the library's column ``name``."""
+        return self.renamed.get(name, name)
+
+    def schema(self, schema: StructType) -> StructType:
+        """``schema`` with the store's names."""
+        return record(**{self.of(field.name): field.dataType for field in schema})
+
+    def to_store(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the store's names."""
+        return rows.toDF(*map(self.of, rows.columns)) if self.renamed else rows
+
+    def from_store(self, rows: DataFrame) -> DataFrame:
+        """A store's ``rows`` with the library's names."""
+        ours = {theirs: name for name, theirs in self.renamed.items()}
+        return rows.toDF(*[ours.get(name, name) for name in rows.columns]) if ours else rows
+
+
+OWN_NAMES = ColumnNames({})
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema`` in its order and types; all others are dropped."""
     if rows.schema.simpleString() == schema.simpleString():

@@ -44,19 +44,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's own size limit for broadcast joins, in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's own size limit for broadcast joins."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def fits_hash_join(rows: DataFrame) -> bool:
     """Whether one shuffle partition's share of ``rows`` is within that same limit."""
     spark = rows.sparkSession
-    return estimated_bytes(rows) <= _broadcast_limit(spark) * shuffle_partitions(spark)
+    return estimated_bytes(rows) <= broadcast_limit(spark) * shuffle_partitions(spark)
 
 
 @contextmanager

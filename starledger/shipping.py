@@ -20,7 +20,8 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def ship_package(spark: SparkSession) -> None:
     """Send the package's modules to all executors, once per application.
 
-    A package that was itself imported from an archive came with ``--py-files`` and is there already.
+    A package that was itself imported from an archive came with ``--py-files`` and is there
+    already.
     """
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():

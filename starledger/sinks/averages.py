@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from starledger.functions.stars import has_valid_stars
 from starledger.functions.times import review_month
@@ -15,6 +16,8 @@ from starledger.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from starledger.scratch import Materialized, materialize
 from starledger.sinks.lake import KeyedTable, open_table
 
+log = logging.getLogger(__name__)
+
 # Stars are summed as decimals, so taking a rating back leaves no rounding error behind.
 _EXACT_STARS = DecimalType(28, 16)
 _TOTALS = record(asin=TEXT, review_month=DATE, rating_count=LONG, star_sum=DecimalType(38, 16))
@@ -27,15 +30,27 @@ class LiveAverages:
 
     A batch takes its keys' old ratings out of the totals and puts their new ones in. A known key
     keeps its ``asin``. Only ratings from 1 to 5 count, but any rating replaces the one before.
+
+    With an ``arrival_type``, each rating is stored with its ``arrival``, and that decides which of
+    two is the later one, whatever batches they came in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        arrival_type: DataType | None = None,
+    ):
         self.path = path
         self._key = list(key)
         self._kept = () if "asin" in key else ("asin",)
         names = dict.fromkeys((*key, *self._kept), TEXT)
-        schema = record(**names, review_date_time=INSTANT, overall=DOUBLE)
-        rule = MergeRule(key=tuple(key), first=self._kept, last=_REPLACED)
+        order = {"arrival": arrival_type} if arrival_type else {}
+        self._order = tuple(order)
+        self._replaced = (*self._order, *_REPLACED)
+        schema = record(**names, **order, review_date_time=INSTANT, overall=DOUBLE)
+        rule = MergeRule(tuple(key), self._kept, self._replaced, newest_by=self._order)
         self.ratings = KeyedTable(spark, f"{path}/ratings", schema, rule)
         self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS, _ADD_TOTALS)
 
@@ -53,9 +68,12 @@ class LiveAverages:
     def upsert(self, rows: DataFrame, batch: str, arrival: str) -> None:
         """Apply each key's last row by ``arrival``, once for the name ``batch``."""
         if self.ratings.has_batch(batch):
+            log.info("batch %s is already in %s and is skipped", batch, self.path)
             return
         incoming = self._last_rows(rows, arrival)
         replacing = self._beside_stored(incoming.rows)
+        if self._order:
+            replacing = replacing.where("old IS NULL OR new.arrival > old.arrival")
         # Totals go first: they need the old ratings, and a repeat after a stop skips them.
         self.totals.upsert(_totals(_signed(replacing)), batch)
         self.ratings.upsert(incoming.rows, batch)
@@ -68,6 +86,8 @@ class LiveAverages:
         read only once. Batches that an earlier run has applied are skipped.
         """
         pending = self._pending(batches)
+        if skipped := sorted(batches.keys() - set(pending)):
+            log.warning("batches %s were applied to %s before and are skipped", skipped, self.path)
         if not pending:
             return
         unapplied = rows.where(F.col("batch_no").isin(pending))
@@ -106,12 +126,12 @@ class LiveAverages:
 
     def _last_rows(self, rows: DataFrame, arrival: str, *per: str) -> Materialized:
         """Each key's last row. It is stored, so that Spark knows whether it can be broadcast."""
-        rule = MergeRule(key=(*self._key, *per), last=(*self._kept, *_REPLACED))
+        rule = MergeRule(key=(*self._key, *per), last=(*self._kept, *self._replaced))
         return materialize(fold(rows, rule, arrival), "incoming-ratings")
 
     def _beside_stored(self, incoming: DataFrame) -> DataFrame:
         """``incoming`` with its ``new`` rating, and the ``old`` one and ``asin`` of a known key."""
-        rating = F.struct(*_REPLACED)
+        rating = F.struct(*self._replaced)
         stored = self.ratings.read_keys(incoming).select(
             *self._key, F.col("asin").alias("known_asin"), rating.alias("old")
         )

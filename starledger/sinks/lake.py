@@ -1,11 +1,11 @@
 """Parquet tables that a job can write again after a failure without doubling or losing rows.
 
-Spark cannot update plain Parquet in place, so nothing here does. Every write fills an empty stage
-folder under ``data/`` and then publishes it by creating one marker file under ``commits/``. Readers
-follow the markers and therefore see all of a write or none of it, on object stores too.
-``table.json`` holds the declared schema and, for a keyed table, the rule by which rows merge.
+Spark cannot update plain Parquet in place, so nothing here does. Every write fills an empty folder
+under ``data/`` and then publishes it by creating one marker file under ``commits/``. Readers follow
+the markers and therefore see all of a write or none of it, on object stores too. ``table.json``
+holds the declared schema and, for a keyed table, the rule by which rows merge.
 
-A table has one writer at a time. Only ``KeyedTable.compact`` may run beside it.
+A table has one writer at a time. Only ``rewrite`` and ``compact`` may run beside it.
 """
 
 from __future__ import annotations
@@ -13,10 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,31 +23,31 @@ from pyspark.sql.types import StructType
 from starledger.folders import Location, OwnFolder
 from starledger.functions.times import review_month
 from starledger.operators.merge import MergeRule, fold, fold_onto, upsert
-from starledger.schemas import conform, require_fields
+from starledger.schemas import DATE, conform, record, require_fields
 from starledger.session import estimated_bytes
+from starledger.sinks.commits import Commit, CommitLog, Version
 
 log = logging.getLogger(__name__)
 
 _DEFINITION = "table.json"
-_BATCH = "batch"
-_SNAPSHOT = "snapshot"
 
-# Pending batches are weighed this often, and compacted once they reach this share of the snapshot.
-_COMPACTION_CHECK_BATCHES = 32
+# Pending batches are compacted when there are too many, or some that weigh this share of the rest.
+_MOST_PENDING = 256
+_FEWEST_COMPACTED = 32
 _COMPACTION_SHARE = 0.25
 
+# Up to this many keys are named in a scan's filter, where the snapshot is large enough to gain by
+# it.
+_MOST_SOUGHT_KEYS = 1_000
+_SMALLEST_SOUGHT_BYTES = 64 << 20
+
 
 class MissingTableError(RuntimeError):
     """A table is used that was never created."""
 
 
-class Commit(NamedTuple):
-    """One published write. Its fields, joined by dots, are the name of its marker file."""
-
-    number: int
-    kind: str
-    folder: str
-    label: str
+class ConflictError(RuntimeError):
+    """A table was replaced while a new version was being computed from it."""
 
 
 class LakeTable:
@@ -63,12 +61,12 @@ class LakeTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self._data = f"{self.path}/data"
-        self._markers = Location(spark, f"{self.path}/commits")
+        self._commits = CommitLog(Location(spark, f"{self.path}/commits"))
         self._own_folders: dict[Commit, OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created; it may be empty."""
-        return self._markers.exists()
+        return self._commits.root.exists()
 
     def ensure(self, create: bool = True) -> None:
         """Check that an existing table is this one; create a missing one, if that is allowed."""
@@ -76,7 +74,7 @@ class LakeTable:
             rule = self.rule and asdict(self.rule)
             definition = {"kind": self.kind, "rule": rule, "schema": self.schema.jsonValue()}
             Location(self.spark, f"{self.path}/{_DEFINITION}").write_text(json.dumps(definition))
-            self._markers.make_folder()
+            self._commits.root.make_folder()
             return
         stored = open_table(self.spark, self.path)
         require_fields(stored.schema, self.schema, f"table {self.path}")
@@ -85,18 +83,20 @@ class LakeTable:
 
     def batch_names(self) -> list[str]:
         """The names under which writes have been published, oldest first."""
-        return [unquote(commit.label) for commit in self._commits() if commit.label]
+        return [commit.label for commit in self._log().newest_first() if commit.label][::-1]
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write under the name ``batch`` has been published."""
-        return batch in self.batch_names()
+        return self._log().has_batch(batch)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name was added before."""
         if not self.exists():
             self.ensure()
-        if not self.has_batch(batch):
-            self._write(rows, _BATCH, batch)
+        if self.has_batch(batch):
+            log.info("batch %s is already in %s and is skipped", batch, self.path)
+        else:
+            self._write(rows, revision=0, label=batch)
 
     def replace(self, rows: DataFrame, batch: str = "", by_month: bool = False) -> None:
         """Make ``rows`` the whole table, unless that was already done under the name ``batch``.
@@ -105,31 +105,41 @@ class LakeTable:
         """
         self.ensure()
         if not (batch and self.has_batch(batch)):
-            self._write(rows, _SNAPSHOT, batch, by_month)
+            self._write(rows, revision=1, label=batch, by_month=by_month)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], by_month: bool = False) -> None:
+        """Replace the table's rows by what ``change`` makes of them.
+
+        The new snapshot takes its place right after the last write that was read, so a batch that
+        is published meanwhile stays in force. A snapshot that is published meanwhile is a conflict.
+        """
+        read = self._log().current()
+        number, revision = read.commits[-1][:2] if read.commits else (0, 0)
+        folder = self._fill(change(self._rows(read)), number, by_month)
+        if self._log().current().snapshot != read.snapshot:
+            folder.remove()
+            raise ConflictError(f"table {self.path} was replaced meanwhile; run the job again")
+        self._publish(Commit(number, revision + 1, folder.name, ""), folder)
 
     def read(self) -> DataFrame:
         """The rows that are published now. Later writes do not show in the result."""
-        snapshot, batches = self._live()
-        if not batches:
-            return self._scan(snapshot)
-        appended = self._scan_batches(batches).drop("commit")
-        return self._scan(snapshot).unionByName(appended) if snapshot else appended
+        return self._rows(self._log().current())
 
     def folders(self) -> list[str]:
         """The Parquet folders that the table consists of now; older ones may be expired."""
-        snapshot, batches = self._live()
-        return [self._folder(commit) for commit in [snapshot, *batches] if commit]
+        return [self._folder(commit) for commit in self._log().current().commits]
 
-    def _commits(self) -> list[Commit]:
+    def _log(self) -> CommitLog:
         if not self.exists():
             raise MissingTableError(f"there is no table at {self.path}")
-        parts = (name.split(".", 3) for name in self._markers.names())
-        return sorted(Commit(int(number), *rest) for number, *rest in parts)
+        return self._commits
 
-    def _live(self) -> tuple[Commit | None, list[Commit]]:
-        commits = self._commits()
-        snapshot = max((commit for commit in commits if commit.kind == _SNAPSHOT), default=None)
-        return snapshot, [commit for commit in commits if not snapshot or commit > snapshot]
+    def _rows(self, version: Version) -> DataFrame:
+        snapshot, batches = version
+        if not batches:
+            return self._scan(snapshot)
+        appended = self._scan_batches(batches).drop("commit")
+        return self._scan(snapshot).unionByName(appended) if snapshot else appended
 
     def _folder(self, commit: Commit) -> str:
         return f"{self._data}/{commit.folder}"
@@ -149,41 +159,35 @@ class LakeTable:
         number = F.substring_index("commit", "-", 1).cast("long")
         return reader.parquet(*map(self._folder, batches)).withColumn("commit", number)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        label: str,
-        by_month: bool = False,
-        number: int | None = None,
-    ) -> None:
-        earlier = self._commits()
-        if number is None:
-            number = earlier[-1].number + 1 if earlier else 1
-        stage = OwnFolder(self.spark, self._data, f"commit={number}")
+    def _write(self, rows: DataFrame, revision: int, label: str, by_month: bool = False) -> None:
+        latest = next(self._log().newest_first(), None)
+        number = latest.number + 1 if latest else 1
+        folder = self._fill(rows, number, by_month)
+        self._publish(Commit(number, revision, folder.name, label), folder)
+
+    def _fill(self, rows: DataFrame, number: int, by_month: bool) -> OwnFolder:
+        folder = OwnFolder(self.spark, self._data, f"commit={number}")
         if by_month:
-            _write_by_month(conform(rows, self.schema), stage.path)
+            _write_by_month(conform(rows, self.schema), folder.path)
         else:
-            conform(rows, self.schema).write.parquet(stage.path)
-        commit = Commit(number, kind, stage.name, quote(label, safe=""))
-        (self._markers / ".".join(map(str, commit))).make_empty_file()
-        self._own_folders[commit] = stage
-        if kind == _SNAPSHOT:
-            self._expire_own_folders(earlier)
+            conform(rows, self.schema).write.parquet(folder.path)
+        return folder
 
-    def _expire_own_folders(self, earlier: Sequence[Commit]) -> None:
-        """Remove what this object wrote two snapshots ago; running readers keep the one before."""
-        kept_from = max((commit for commit in earlier if commit.kind == _SNAPSHOT), default=None)
-        for commit in [own for own in self._own_folders if kept_from and own < kept_from]:
-            self._own_folders.pop(commit).remove()
+    def _publish(self, commit: Commit, folder: OwnFolder) -> None:
+        """Publish, and remove this object's writes of two snapshots ago; readers keep the last."""
+        kept_from = self._commits.current().snapshot if commit.revision else None
+        self._commits.publish(commit)
+        self._own_folders[commit] = folder
+        for own in [own for own in list(self._own_folders) if kept_from and own < kept_from]:
+            self._own_folders.pop(own).remove()
 
 
 class KeyedTable(LakeTable):
     """A table with one row per key, changed by upserts under a :class:`MergeRule`.
 
-    An upsert costs as much as its batch, not as much as the table: it publishes the batch's rows,
+    An upsert writes as much as its batch, not as much as the table: it publishes the batch's rows,
     and reading applies them as updates of known keys and inserts of new ones. Compaction stores
-    that result as the next snapshot; with ``by_month``, in one folder per month of review.
+    that result as the next snapshot: sorted by key or, with ``by_month``, in one folder per month.
     """
 
     kind = "keyed"
@@ -206,46 +210,79 @@ class KeyedTable(LakeTable):
         ``arrival`` names the column that orders the rows of one key; leave it out if keys are
         unique already.
         """
-        snapshot, pending = self._live()
-        if pending and len(pending) % _COMPACTION_CHECK_BATCHES == 0:
-            threshold = _COMPACTION_SHARE * estimated_bytes(self._scan(snapshot))
-            if estimated_bytes(self._scan_batches(pending)) >= threshold:
-                self.compact()
+        self._log()
         self.append(fold(rows, self.rule, arrival) if arrival else rows, batch)
 
-    def read(self) -> DataFrame:
-        """One row per key, with all published upserts applied."""
-        return self._merge(*self._live())
+    def read_with_month(self) -> DataFrame:
+        """Like :meth:`read`, for reviews, with a ``review_month`` by which filters skip folders."""
+        snapshot, pending = version = self._log().current()
+        names = Location(self.spark, self._folder(snapshot)).names() if snapshot else []
+        if not (self.rule.overwrites and names and names[0].startswith("review_month=")):
+            return self._rows(version).select("*", review_month())
+        reader = self.spark.read.schema(record(self.schema, review_month=DATE))
+        stored = reader.parquet(self._folder(snapshot))
+        return self._overwritten(stored, pending, lambda rows: rows.select("*", review_month()))
 
-    def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The table's rows for the keys in ``rows``; no other key is merged."""
-        snapshot, pending = self._live()
-        key = list(self.rule.key)
-        stored, changes = (
-            scan.join(rows.select(*key), key, "left_semi")
-            for scan in (self._scan(snapshot), self._scan_batches(pending))
-        )
+    def versions_of(self, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The snapshot's and the pending rows that match ``keys``, some or all of the key columns.
+
+        A few keys go into the scans' filters, so that Parquet skips the pages that lack them.
+        """
+        snapshot, pending = self._log().current()
+        scans, leading = [self._scan(snapshot), self._scan_batches(pending)], keys.columns[0]
+        if snapshot and estimated_bytes(scans[0]) >= _SMALLEST_SOUGHT_BYTES:
+            sought = [value for (value,) in keys.select(leading).take(_MOST_SOUGHT_KEYS + 1)]
+            if len(sought) <= _MOST_SOUGHT_KEYS:
+                scans = [scan.where(F.col(leading).isin(sought)) for scan in scans]
+        stored, changes = (scan.join(keys, keys.columns, "left_semi") for scan in scans)
+        return stored, changes
+
+    def read_keys(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The table's rows that match ``rows`` in the whole key, or in the part ``key`` of it."""
+        stored, changes = self.versions_of(rows.select(*(key or self.rule.key)))
         return conform(fold_onto(stored, changes, self.rule, "commit"), self.schema)
 
     def compact(self) -> None:
         """Fold the pending batches into a new snapshot. What the table holds does not change."""
-        snapshot, pending = self._live()
-        if not pending:
+        if not (pending := self._log().current().batches):
             return
-        merged = self._merge(snapshot, pending)
-        # Numbered like the last batch it covers, so a batch published meanwhile stays after it.
-        self._write(merged, _SNAPSHOT, "", self._by_month, pending[-1].number)
+        if self._by_month:
+            self.rewrite(lambda rows: rows, by_month=True)
+        else:
+            self.rewrite(lambda rows: rows.orderBy(*self.rule.key))
         log.info("compacted %d batches into %s", len(pending), self.path)
 
-    def _merge(self, snapshot: Commit | None, pending: Sequence[Commit]) -> DataFrame:
+    def compact_if_due(self) -> None:
+        """Compact if the pending batches have become many or heavy."""
+        snapshot, pending = self._log().current()
+        if len(pending) < _FEWEST_COMPACTED:
+            return
+        heavy = _COMPACTION_SHARE * estimated_bytes(self._scan(snapshot))
+        if len(pending) >= _MOST_PENDING or estimated_bytes(self._scan_batches(pending)) >= heavy:
+            self.compact()
+
+    def _rows(self, version: Version) -> DataFrame:
+        snapshot, pending = version
         if not pending:
             return self._scan(snapshot)
+        if snapshot is None:
+            return self._folded(pending)
+        if self.rule.overwrites:
+            return self._overwritten(self._scan(snapshot), pending, lambda rows: rows)
+        merged = upsert(self._scan(snapshot), self._scan_batches(pending), self.rule, "commit")
+        return conform(merged, self.schema)
+
+    def _folded(self, pending: Sequence[Commit]) -> DataFrame:
         changes = self._scan_batches(pending)
-        if snapshot is not None:
-            changes = upsert(self._scan(snapshot), changes, self.rule, "commit")
-        elif len(pending) > 1:
-            changes = fold(changes, self.rule, "commit")
-        return conform(changes, self.schema)
+        return conform(fold(changes, self.rule, "commit") if pending[1:] else changes, self.schema)
+
+    def _overwritten(
+        self, stored: DataFrame, pending: Sequence[Commit], widen: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Stored rows only give way to pending ones, so a reader's filter reaches the snapshot."""
+        key = list(self.rule.key)
+        untouched = stored.join(self._scan_batches(pending).select(*key), key, "left_anti")
+        return untouched.select(*stored.columns).unionByName(widen(self._folded(pending)))
 
 
 class MonthlyTable(LakeTable):
@@ -261,13 +298,11 @@ class MonthlyTable(LakeTable):
         """Replace ``month`` by its ``rows``, which may be none; other months are untouched."""
         first_day = month.replace(day=1)
         of_month = rows.where(F.col("review_month") == first_day)
-        self._write(of_month, _BATCH, first_day.isoformat(), by_month=True)
+        self._write(of_month, revision=0, label=first_day.isoformat(), by_month=True)
 
-    def read(self) -> DataFrame:
-        """Every month as it was last written."""
-        snapshot, batches = self._live()
-        replaced = {dt.date.fromisoformat(commit.label): commit for commit in batches}
-        rows = self._scan(snapshot).where(~F.col("review_month").isin(*replaced))
+    def _rows(self, version: Version) -> DataFrame:
+        replaced = {dt.date.fromisoformat(commit.label): commit for commit in version.batches}
+        rows = self._scan(version.snapshot).where(~F.col("review_month").isin(*replaced))
         for commit in replaced.values():
             rows = rows.unionByName(self._scan(commit))
         return rows

@@ -2,36 +2,114 @@
 
 from __future__ import annotations
 
+import logging
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from starledger.operators.reviews import INDEX_RULE, TABLE_RULE
-from starledger.schemas import INDEXED_REVIEW, REVIEW
-from starledger.sinks.lake import KeyedTable
+from starledger.operators.merge import MergeRule, fold_onto
+from starledger.operators.reviews import IDENTITY_FIELDS, INDEX_RULE, OPEN_INDEX_RULE, REASSIGNED
+from starledger.schemas import (
+    INDEXED_REVIEW,
+    OPEN_INDEXED_REVIEW,
+    OWN_NAMES,
+    REVIEW,
+    ColumnNames,
+    conform,
+)
+from starledger.sinks.lake import KeyedTable, LakeTable
+
+log = logging.getLogger(__name__)
 
 
 class ReviewSink(Protocol):
     """A store of reviews that is keyed by ``id``."""
 
     def ensure(self, create: bool = True) -> None:
-        """Make sure that the store can be written to, creating it only if ``create`` allows."""
+        """Make sure that the store has the right columns, creating it only if ``create`` allows."""
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Apply ``rows``, which has one row per ``id``; doing so twice in a row changes nothing."""
 
     def read(self) -> DataFrame:
-        """One row per ``id``, with at least the nine review columns."""
+        """One row per ``id``, with at least the nine review columns, under the store's names."""
+
+
+class ReviewTable(KeyedTable):
+    """The keyed review table, loaded through a stage that has the same nine columns.
+
+    A batch is published as finished rows, updates and inserts together. Readers therefore only
+    leave out the stored rows that were updated, and their filters on other columns reach the files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, names: ColumnNames = OWN_NAMES):
+        key, *values = names.schema(REVIEW).names
+        rule = MergeRule(key=(key,), last=tuple(values))
+        has_own_layout = {"asin", "review_date_time"} <= set(values)
+        super().__init__(spark, path, names.schema(REVIEW), rule, by_month=has_own_layout)
+        self.names = names
+        self.stage = LakeTable(spark, f"{self.path}/stage", self.schema)
 
+    def ensure(self, create: bool = True) -> None:
+        """Check stage and target; create them where they are missing, if that is allowed."""
+        super().ensure(create)
+        self.stage.ensure(create)
 
-def review_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The keyed review table at ``path``; compaction partitions it by ``review_month``."""
-    return KeyedTable(spark, path, REVIEW, TABLE_RULE, by_month=True)
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Empty and fill the stage, then update the known ids and insert the new ones.
 
+        A known id keeps its reviewer and product, unless its row is marked as ``reassigned``.
+        """
+        if self.has_batch(batch):
+            log.info("batch %s is already in %s and is skipped", batch, self.path)
+            return
+        self.stage.replace(self.names.to_store(conform(rows, REVIEW)))
+        staged = self.names.from_store(self.stage.read())
+        known = self._known_identities(staged)
+        if REASSIGNED in rows.columns:
+            known = known.join(rows.where(REASSIGNED).select("id", REASSIGNED), "id", "left")
+            known = known.withColumn("stored", F.when(F.isnull(REASSIGNED), F.col("stored")))
+        identity = {name: F.coalesce(f"stored.{name}", name) for name in IDENTITY_FIELDS}
 
-def review_index(spark: SparkSession, path: str) -> KeyedTable:
-    """The document store at ``path``, in which missing values leave stored fields alone.
+        counts = Observation()
+        settled = staged.join(known, "id", "left").withColumns(identity)
+        observed = settled.observe(counts, F.count("known"), F.count_if(F.isnull("known")))
+        self.append(self.names.to_store(conform(observed, REVIEW)), batch)
+        log.info(
+            "batch %s: %d updated and %d inserted in %s", batch, *counts.get.values(), self.path
+        )
 
-    ``request_count`` tells how many requests have been applied to each document.
+    def _known_identities(self, staged: DataFrame) -> DataFrame:
+        """The staged ids that are ``known``, with their ``stored`` reviewer and product."""
+        versions = map(self.names.from_store, self.versions_of(self.names.to_store(staged[["id"]])))
+        latest = fold_onto(*versions, MergeRule(key=("id",), last=IDENTITY_FIELDS), "commit")
+        stored = F.struct(*IDENTITY_FIELDS).alias("stored")
+        return latest.select("id", stored, F.lit(True).alias("known"))
+
+
+class ReviewIndex(KeyedTable):
+    """A document store in which missing values leave stored fields alone.
+
+    ``request_count`` tells how many requests have been applied to each document. An index that
+    ``is_open`` also keeps ``further_fields``, a map of metadata fields that nobody declared.
     """
-    return KeyedTable(spark, path, INDEXED_REVIEW, INDEX_RULE)
+
+    def __init__(
+        self, spark: SparkSession, path: str, names: ColumnNames = OWN_NAMES, is_open: bool = False
+    ):
+        schema = OPEN_INDEXED_REVIEW if is_open else INDEXED_REVIEW
+        rule = OPEN_INDEX_RULE if is_open else INDEX_RULE
+        super().__init__(spark, path, names.schema(schema), rule.renamed(names.of))
+        self.names = names
+
+    def upsert(self, rows: DataFrame, batch: str, arrival: str | None = None) -> None:
+        """Apply partial documents; see :meth:`KeyedTable.upsert`."""
+        super().upsert(self.names.to_store(rows), batch, arrival)
+
+
+def reviews_of(store: ReviewSink | LakeTable, names: ColumnNames = OWN_NAMES) -> DataFrame:
+    """A store's reviews under the library's names, so that a filter on months reads least."""
+    if isinstance(store, KeyedTable) and names == OWN_NAMES:
+        return store.read_with_month()
+    return names.from_store(store.read())

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.text import KEYWORD_LIMIT
 from starledger.functions.times import CALENDAR_FORMATS, EPOCH_MILLIS
-from starledger.schemas import DOUBLE, INSTANT, REVIEW, TEXT, conform, require_fields
+from starledger.schemas import (
+    DOUBLE,
+    INSTANT,
+    OWN_NAMES,
+    REVIEW,
+    TEXT,
+    ColumnNames,
+    conform,
+    require_fields,
+)
 
 _CONNECTOR = "org.elasticsearch.spark.sql"
 
@@ -29,27 +38,37 @@ def index_mapping() -> dict[str, Any]:
 class SearchIndex:
     """An existing ``index``; ``options`` are connector settings such as ``es.nodes``."""
 
-    def __init__(self, spark: SparkSession, index: str, options: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        index: str,
+        options: Mapping[str, str],
+        names: ColumnNames = OWN_NAMES,
+    ):
         self.spark = spark
+        self.names = names
         self.options = {
             **options,
             "es.resource": index,
             "es.index.auto.create": "false",
-            "es.mapping.id": "id",
+            "es.mapping.id": names.of("id"),
             "es.write.operation": "upsert",
         }
 
     def ensure(self, create: bool = True) -> None:
         """Fail unless the index is there with the review fields. It is never created from here."""
-        require_fields(self._load().schema, REVIEW, f"index {self.options['es.resource']}")
+        expected = self.names.schema(REVIEW)
+        require_fields(self._load().schema, expected, f"index {self.options['es.resource']}")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Send ``rows``, one per id, as partial documents; the connector leaves null fields out."""
-        conform(rows, REVIEW).write.save(format=_CONNECTOR, mode="append", **self.options)
+        further = [name for name in rows.columns if name == "further_fields"]
+        documents = self.names.to_store(rows.select(*REVIEW.names, *further))
+        documents.write.save(format=_CONNECTOR, mode="append", **self.options)
 
     def read(self) -> DataFrame:
         """All documents, with the nine review columns."""
-        return conform(self._load(), REVIEW)
+        return conform(self._load(), self.names.schema(REVIEW))
 
     def _load(self) -> DataFrame:
         return self.spark.read.load(format=_CONNECTOR, **self.options)

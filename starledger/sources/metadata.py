@@ -27,6 +27,12 @@ def read_json_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
     )
 
 
+def in_reading_order(files: DataFrame) -> DataFrame:
+    """The rows of :func:`read_json_files` with a ``file_id`` that also orders a file's lines."""
+    position = F.struct("file_id", "block_start", F.monotonically_increasing_id().alias("row"))
+    return files.withColumn("file_id", position)
+
+
 def read_metadata(spark: SparkSession, path: str, layout: str = PARQUET) -> DataFrame:
     """Product records with a ``record_no`` that orders them, from Parquet or from JSON files.
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 from starledger.folders import Location, OwnFolder
 from starledger.schemas import MESSAGE
 from starledger.session import estimated_bytes
+from starledger.sources.kafka_admin import KafkaAdmin, Positions
 
 KAFKA_SCHEME = "kafka://"
 
@@ -25,6 +29,7 @@ _LARGEST_SEGMENT_ROWS = 4_000_000
 _SMALLEST_SEGMENT_ROWS = 10_000
 _SMALLEST_SEGMENT_BYTES = 256 * 1024
 _MOST_SEGMENTS = 100_000
+_KAFKA_EARLIEST = -2
 
 # By default a stream overlooks a new file that is dated a week before the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -33,20 +38,26 @@ _ANY_FILE_AGE = "36500d"
 class Topic(Protocol):
     """A log of keyless messages that can be appended to and consumed as a stream."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the earliest on, with the columns of ``schemas.MESSAGE``."""
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        """The messages, with the columns of ``schemas.MESSAGE``.
+
+        Each partition begins at its offset in ``start``, or else at its earliest message.
+        """
 
     def publish(self, lines: DataFrame) -> None:
         """Append one message for every ``raw_line``."""
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader whose batches are limited by a number of files, or else by cluster size."""
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", _batch_bytes(spark))
 
 
 def stream_parquet(
@@ -60,6 +71,26 @@ def stream_parquet(
     return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
+def from_positions(start: Positions) -> Column:
+    """Whether a message is not before ``start``, in a form by which Parquet can skip row groups.
+
+    Partitions are told apart by bisection, so a row is tested in logarithmic time.
+    """
+    partition = F.col("partition_id")
+
+    def among(offsets: Sequence[tuple[int, int]]) -> Column:
+        if len(offsets) == 1:
+            return (partition != offsets[0][0]) | (F.col("msg_offset") >= offsets[0][1])
+        low, high = offsets[: len(offsets) // 2], offsets[len(offsets) // 2 :]
+        return (partition < high[0][0]) & among(low) | (partition >= high[0][0]) & among(high)
+
+    by_topic: dict[str, list] = {}
+    for (topic, number), offset in sorted(start.items()):
+        by_topic.setdefault(topic, []).append((number, offset))
+    tests = [(F.col("topic") != topic) | among(offsets) for topic, offsets in by_topic.items()]
+    return reduce(and_, tests, F.lit(True))
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages in Parquet files, consumed in the order in which the files were written."""
@@ -67,9 +98,10 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the oldest file on."""
-        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        """The messages from the oldest file on; the scan skips those before ``start``."""
+        messages = stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
+        return messages.where(from_positions(start)) if start else messages
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that have been published so far."""
@@ -117,9 +149,18 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return {**options, **self.options}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the earliest offsets on, or from where a checkpoint has got to."""
-        return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options()))
+    def admin(self, spark: SparkSession) -> KafkaAdmin:
+        """A client for the brokers, with the connector's ``kafka.`` settings."""
+        own = {key: value for key, value in self.read_options().items() if key.startswith("kafka.")}
+        return KafkaAdmin(spark, {key.removeprefix("kafka."): value for key, value in own.items()})
+
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        """The messages from ``start`` or the earliest on, or from where a checkpoint has got to."""
+        options = self.read_options()
+        if start:
+            partitions = self.admin(spark).partitions(self.name.split(","))
+            options["startingOffsets"] = starting_offsets(partitions, start)
+        return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, lines: DataFrame) -> None:
         """Send every ``raw_line`` as the value of a record without a key."""
@@ -127,15 +168,23 @@ class KafkaTopic:
         lines.select(F.col("raw_line").alias("value")).write.save(format="kafka", **options)
 
 
+def starting_offsets(partitions: Sequence[tuple[str, int]], start: Positions) -> str:
+    """The connector's ``startingOffsets``, which must name all subscribed ``partitions``."""
+    offsets: dict[str, dict] = {}
+    for topic, number in partitions:
+        offsets.setdefault(topic, {})[number] = start.get((topic, number), _KAFKA_EARLIEST)
+    return json.dumps(offsets)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages.
 
-    Kafka has no arrival number across partitions. ``msg_id`` is the record's time in milliseconds
-    followed by the low 20 bits of its offset, which order a partition's records of one millisecond.
+    Kafka has no arrival number across partitions, so ``msg_id`` is the record's time in
+    milliseconds. Records of one millisecond are ordered by topic, partition and offset; see
+    ``schemas.ARRIVAL``.
     """
-    msg_id = F.shiftleft(F.unix_millis("timestamp"), 20) + F.col("offset") % 2**20
     return records.select(
-        msg_id.alias("msg_id"),
+        F.unix_millis("timestamp").alias("msg_id"),
         "topic",
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
@@ -198,6 +247,22 @@ def replay_in_batches(
     return FolderTopic(path, files_per_batch)
 
 
+def in_several_batches(spark: SparkSession, archive: str, spare: str, batches: int) -> FolderTopic:
+    """An ``archive`` as a topic of at least ``batches`` batches, for jobs that need no order.
+
+    Its own files are streamed. Only if they are too few is it cut into more, in the folder
+    ``spare``.
+    """
+    messages = FolderTopic(archive).read(spark)
+    if estimated_bytes(messages) >= batches * _batch_bytes(spark):
+        return FolderTopic(archive)
+    if (files := len(messages.inputFiles())) >= batches:
+        return FolderTopic(archive, files // batches)
+    per_file = min(math.ceil(messages.count() / batches), _LARGEST_SEGMENT_ROWS)
+    messages.write.mode("append").option("maxRecordsPerFile", per_file).parquet(spare)
+    return FolderTopic(spare, max(1, len(Location(spark, spare).names()) // batches))
+
+
 def _deliver(messages: DataFrame, folder: Location, messages_per_file: int = 0) -> None:
     """Add ``messages`` to a topic's folder so that a stream takes them in their present order.
 

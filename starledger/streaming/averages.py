@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starledger.operators.parsing import good_lines
-from starledger.schemas import PAIR
+from starledger.operators.parsing import arrival, good_lines
+from starledger.schemas import ARRIVAL, PAIR
 from starledger.sinks.averages import LiveAverages
 from starledger.streaming.runner import StreamRun
 
 
 def follow_monthly_averages(messages: DataFrame, output: str, run: StreamRun) -> LiveAverages:
     """Update the averages after every batch; a later message replaces its pair's earlier rating."""
-    averages = LiveAverages(messages.sparkSession, output, key=PAIR)
+    averages = LiveAverages(messages.sparkSession, output, PAIR, ARRIVAL)
     averages.ensure()
 
     def apply(ratings: DataFrame, batch: str) -> None:
-        averages.upsert(ratings, batch, arrival="msg_id")
+        averages.upsert(ratings, batch, arrival="arrival")
 
-    run.consume(good_lines(messages).select("msg_id", *PAIR, "overall", "review_date_time"), apply)
+    rating = [arrival().alias("arrival"), *PAIR, "overall", "review_date_time"]
+    run.consume(good_lines(messages).select(*rating), apply, averages.ratings, averages.totals)
     return averages

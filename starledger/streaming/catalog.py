@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from starledger.operators.parsing import accepted_lines
 from starledger.operators.product_json import parse_updates
 from starledger.operators.products import latest_records
 from starledger.schemas import (
+    ARRIVAL,
     DOUBLE,
     INSTANT,
     LONG,
@@ -30,14 +31,31 @@ from starledger.streaming.runner import StreamRun
 
 VERSIONED_PRODUCT = record(PRODUCT, changed_at=INSTANT, update_no=LONG)
 REJECTED_UPDATE = record(PRODUCT_UPDATE, reason=TEXT)
+PRODUCT_VERSION = record(asin=TEXT, title=TEXT, price=DOUBLE, changed_at=INSTANT, update_no=LONG)
 ENRICHED_MESSAGE = record(
-    msg_id=LONG, asin=TEXT, overall=DOUBLE, title=TEXT, price=DOUBLE, update_no=LONG
+    ARRIVAL,
+    arrived_at=INSTANT,
+    asin=TEXT,
+    overall=DOUBLE,
+    title=TEXT,
+    price=DOUBLE,
+    changed_at=INSTANT,
+    update_no=LONG,
 )
 
+_SHOWN = ("title", "price")
 _VERSION = ("changed_at", "update_no")
 _LATEST_CHANGE = MergeRule(
     key=("asin",), last=(*REVIEW_PRODUCT_FIELDS, *_VERSION), newest_by=_VERSION
 )
+_ONCE_PER_UPDATE = MergeRule(key=("asin", "update_no"), last=(*_SHOWN, "changed_at"))
+
+# Product and time belong to the key, so that the rows which an update concerns are found unmerged.
+_LATEST_VERSION = MergeRule(
+    key=("asin", "arrived_at", *ARRIVAL.names),
+    last=("overall", *_SHOWN, *_VERSION),
+    newest_by=_VERSION,
+)
 
 
 def start_product_table(metadata: DataFrame, path: str) -> KeyedTable:
@@ -67,32 +85,65 @@ def follow_updates(updates: DataFrame, table: KeyedTable, quarantine: str, run:
                 lambda: rejected.append(parsed.where(F.isnotnull("reason")), batch),
             )
 
-    run.consume(parse_updates(updates), apply)
+    run.consume(parse_updates(updates), apply, table)
 
 
 def enrich_as_of_arrival(
     messages: DataFrame, updates: DataFrame, metadata: DataFrame, output: str, run: StreamRun
-) -> LakeTable:
-    """Append each accepted message with the title and price that held when it arrived.
+) -> KeyedTable:
+    """Keep each accepted message with the title and price that held when it arrived.
 
-    ``updates`` is the change log as it stands when the run starts, so an update counts however late
-    it was delivered. Before its first update a product has its record in ``metadata``.
+    ``messages`` and ``updates`` are both streams. An update counts however late it is delivered: it
+    corrects the written rows to which it applies. Before its first update a product has its record
+    in ``metadata``.
     """
-    table = LakeTable(messages.sparkSession, output, ENRICHED_MESSAGE)
+    spark = messages.sparkSession
+    table = KeyedTable(spark, output, ENRICHED_MESSAGE, _LATEST_VERSION)
+    versions = KeyedTable(spark, f"{table.path}/versions", PRODUCT_VERSION, _ONCE_PER_UPDATE)
     table.ensure()
-    fields = ("title", "price")
-    parsed = parse_updates(updates).where(F.isnull("reason"))
-    changes = materialize(parsed.select("asin", *fields, *_VERSION), "product-changes")
-    version = F.col("version")
-    held = {name: F.when(version.isNull(), F.col(name)).otherwise(version[name]) for name in fields}
-
-    def append(products: Dimension, ratings: DataFrame, batch: str) -> None:
-        with cached(products.enrich(ratings)) as enriched:
-            timed = as_of_join(enriched, changes.rows, "asin", "arrived_at", *_VERSION)
-            table.append(timed.withColumns({**held, "update_no": version["update_no"]}), batch)
-
-    accepted = accepted_lines(messages).select("msg_id", "arrived_at", "asin", "overall")
-    with held_dimension(latest_records(metadata, fields), "asin") as products:
-        run.consume(accepted, partial(append, products))
-    changes.discard()
+    versions.ensure()
+    ratings = accepted_lines(messages).select(*_LATEST_VERSION.key, "overall")
+    changes = parse_updates(updates).where(F.isnull("reason")).select(*PRODUCT_VERSION.names)
+    with held_dimension(latest_records(metadata, _SHOWN), "asin") as products:
+        both = ratings.unionByName(changes, allowMissingColumns=True)
+        run.consume(both, _Enricher(table, versions, products).apply, table, versions)
     return table
+
+
+@dataclass(frozen=True)
+class _Enricher:
+    """What happens to each batch of ratings and product updates."""
+
+    table: KeyedTable
+    versions: KeyedTable
+    products: Dimension
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        """Store the updates, then write the ratings together with corrections of earlier rows."""
+        stored = materialize(rows, "ratings-and-updates", updates=F.count("update_no"))
+        updates = stored.rows.where(F.isnotnull("update_no")).select(*PRODUCT_VERSION.names)
+        ratings = stored.rows.where(F.isnotnull("msg_id")).drop(*_SHOWN, *_VERSION)
+        if stored.measures["updates"]:
+            self.versions.upsert(updates, batch)
+            self.table.upsert(self._enriched(ratings).unionByName(self._corrected(updates)), batch)
+        else:
+            self.table.upsert(self._enriched(ratings), batch)
+        stored.discard()
+
+    def _enriched(self, ratings: DataFrame) -> DataFrame:
+        own_versions = self.versions.read_keys(ratings.select("asin").distinct(), ["asin"])
+        timed = as_of_join(ratings, own_versions, "asin", "arrived_at", *_VERSION)
+        version = F.col("version")
+        shown = {n: F.when(version.isNull(), F.col(n)).otherwise(version[n]) for n in _SHOWN}
+        enriched = self.products.enrich(timed, skewed_like=ratings).withColumns(shown)
+        return enriched.withColumns({name: version[name] for name in _VERSION}).drop("version")
+
+    def _corrected(self, updates: DataFrame) -> DataFrame:
+        """The written rows for which one of ``updates`` is a later version that held already."""
+        (earliest,) = updates.agg(F.unix_micros(F.min("changed_at"))).first()
+        written = self.table.read_keys(updates.select("asin").distinct(), ["asin"])
+        since = written.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
+        timed = as_of_join(since, updates, "asin", "arrived_at", *_VERSION)
+        found = {name: F.col("version")[name].alias(name) for name in (*_SHOWN, *_VERSION)}
+        is_later = F.struct(*[found[name] for name in _VERSION]) > F.struct(*_VERSION)
+        return timed.where(is_later).withColumns(found).drop("version")

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.analytics.offsets import committed_positions, is_pending
 from starledger.operators.merge import MergeRule
 from starledger.operators.parsing import parse_lines
-from starledger.operators.skew import lookup
 from starledger.schemas import LONG, PARTITION, POSITION, RATING, TEXT, record
-from starledger.scratch import materialize
 from starledger.session import cached
 from starledger.sinks.lake import KeyedTable, LakeTable
 from starledger.sources.topics import Topic
+from starledger.streaming.groups import ConsumerGroup
 from starledger.streaming.runner import StreamRun, batch_number
 
 DELIVERED_RATING = record(POSITION, RATING, msg_id=LONG)
@@ -23,7 +21,7 @@ _ONCE_PER_MESSAGE = MergeRule(key=(*POSITION.names, "msg_id"), first=tuple(RATIN
 
 
 def resume_group(
-    source: Topic, commit_log: LakeTable, group: str, output: str, run: StreamRun
+    spark: SparkSession, source: Topic, group: ConsumerGroup, output: str, run: StreamRun
 ) -> KeyedTable:
     """Deliver what the consumer ``group`` has not processed yet, and move its positions on.
 
@@ -31,34 +29,19 @@ def resume_group(
     positions are committed only after their messages are written. The output is keyed by message,
     so a stop in between doubles nothing, even if the checkpoint is lost as well.
     """
-    spark = commit_log.spark
     delivered = KeyedTable(spark, output, DELIVERED_RATING, _ONCE_PER_MESSAGE)
     delivered.ensure()
-    own_commits = commit_log.read().where(F.col("consumer_group") == group)
-    start = materialize(committed_positions(own_commits).drop("consumer_group"), "positions")
 
     def deliver(messages: DataFrame, batch: str) -> None:
-        with cached(lookup(messages, start.rows, PARTITION).where(is_pending())) as pending:
-            delivered.upsert(parse_lines(pending), batch)
-            commit_log.append(_new_commits(pending, commit_log.read(), group), batch)
+        with cached(messages):
+            delivered.upsert(parse_lines(messages), batch)
+            ends = messages.groupBy(*PARTITION).agg(F.max("msg_offset") + 1).collect()
+        group.commit({(topic, partition): end for topic, partition, end in ends}, batch)
 
-    run.consume(source.stream(spark), deliver)
-    start.discard()
+    run.consume(source.stream(spark, group.positions()), deliver, delivered)
     return delivered
 
 
-def _new_commits(delivered: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    last_id = commits.agg(F.coalesce(F.max("commit_id"), F.lit(0))).scalar()
-    positions = delivered.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
-    return positions.withColumns(
-        {
-            "commit_id": last_id + 1 + F.monotonically_increasing_id(),
-            "consumer_group": F.lit(group),
-            "committed_at": F.current_timestamp(),
-        }
-    )
-
-
 def work_off_backlog(spark: SparkSession, source: Topic, output: str, checkpoint: str) -> LakeTable:
     """Write every message with the ``batch_no`` that delivered it, and stop when none is left.
 

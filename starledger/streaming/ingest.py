@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.analytics.offsets import offset_range_columns
@@ -15,14 +15,28 @@ from starledger.functions.text import review_id
 from starledger.operators.dimension import Dimension, held_dimension
 from starledger.operators.parsing import parse_lines
 from starledger.operators.products import latest_records
-from starledger.operators.reviews import index_documents, table_rows
-from starledger.schemas import PARTITION, REJECTED_MESSAGE
+from starledger.operators.reviews import (
+    index_documents,
+    pair_histories,
+    standing_ratings,
+    table_rows,
+)
+from starledger.schemas import (
+    OWN_NAMES,
+    PARTITION,
+    REJECTED_MESSAGE,
+    REVIEW_PRODUCT_FIELDS,
+    ColumnNames,
+)
+from starledger.scratch import materialize
 from starledger.session import cached, side_by_side
 from starledger.sinks.database import ReviewDatabase
-from starledger.sinks.lake import LakeTable
-from starledger.sinks.reviews import ReviewSink, review_index, review_table
+from starledger.sinks.lake import KeyedTable, LakeTable
+from starledger.sinks.reviews import ReviewIndex, ReviewSink, ReviewTable
 from starledger.sinks.search import SearchIndex
 from starledger.sources.topics import Topic
+from starledger.streaming.groups import ConsumerGroup
+from starledger.streaming.ledger import Ledger
 from starledger.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
@@ -46,6 +60,10 @@ class IngestSettings:
         keep_stand_ins: whether a malformed line is stored as the stand-in or set aside.
         table_name: the name of the review table, if the target is a database.
         sink_options: connection properties of the database, or settings of the search connector.
+        column_names: what the target calls the review columns.
+        further_fields: whether the metadata's ``further_fields`` go to the index as well.
+        group: a consumer group whose offsets are the start, and are moved on after each write.
+        ledger: the folder for the order of applied messages; by default inside the checkpoint.
     """
 
     source: Topic
@@ -58,6 +76,10 @@ class IngestSettings:
     keep_stand_ins: bool = True
     table_name: str = "reviews"
     sink_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    column_names: ColumnNames = OWN_NAMES
+    further_fields: bool = False
+    group: ConsumerGroup | None = None
+    ledger: str | None = None
 
     @property
     def to_index(self) -> bool:
@@ -67,38 +89,51 @@ class IngestSettings:
 
 def open_sink(spark: SparkSession, settings: IngestSettings) -> ReviewSink:
     """The store that ``settings`` route to."""
-    target = settings.target
+    target, options, names = settings.target, settings.sink_options, settings.column_names
     if target.startswith(DATABASE_SCHEME if settings.to_index else SEARCH_SCHEME):
         raise ValueError("the target does not suit the choice between table and index")
+    if settings.further_fields and not settings.to_index:
+        raise ValueError("only the index takes further fields")
     if target.startswith(SEARCH_SCHEME):
-        return SearchIndex(spark, target.removeprefix(SEARCH_SCHEME), settings.sink_options)
+        return SearchIndex(spark, target.removeprefix(SEARCH_SCHEME), options, names)
     if target.startswith(DATABASE_SCHEME):
-        return ReviewDatabase(spark, target, settings.table_name, settings.sink_options)
-    return review_index(spark, target) if settings.to_index else review_table(spark, target)
+        return ReviewDatabase(spark, target, settings.table_name, options, names=names)
+    if settings.to_index:
+        return ReviewIndex(spark, target, names, settings.further_fields)
+    return ReviewTable(spark, target, names)
 
 
 def ingest_ratings(metadata: DataFrame, settings: IngestSettings) -> ReviewSink:
     """Run the ingestion and return the store that it wrote to.
 
     The store ends up as if every message had been applied singly in arrival order, so resends and
-    re-ratings leave one row per id wherever the batch boundaries fall. ``metadata`` is loaded once,
-    and all batches of the run see that copy.
+    re-ratings leave one row per id, however the messages are divided into batches and in whatever
+    order those come. ``metadata`` is loaded once, and all batches of the run see that copy.
     """
     spark = metadata.sparkSession
     sink = open_sink(spark, settings)
     sink.ensure(create=settings.create_tables and not settings.to_index)
     quarantine = LakeTable(spark, settings.quarantine, REJECTED_MESSAGE)
     quarantine.ensure()
-    ratings = parse_lines(settings.source.stream(spark)).drop("unix_review_time", "arrived_at")
+    ledger = Ledger(spark, settings.ledger or f"{settings.checkpoint}/ledger")
+    ledger.ensure()
+    if not settings.to_index:
+        ledger.start_from(lambda: settings.column_names.from_store(sink.read()))
+
+    messages = settings.source.stream(spark, settings.group and settings.group.positions())
+    ratings = parse_lines(messages).drop("unix_review_time", "arrived_at")
     if settings.keep_stand_ins:
         ratings = ratings.withColumn("reason", F.when(~F.col("malformed"), F.col("reason")))
 
-    with held_dimension(latest_records(metadata), "asin") as products:
+    fields = [*REVIEW_PRODUCT_FIELDS, *["further_fields"] * settings.further_fields]
+    tended = [table for table in (sink, ledger) if isinstance(table, KeyedTable)]
+    with held_dimension(latest_records(metadata, fields), "asin") as products:
         # No products at all usually means that JSON files were read with the wrong layout.
         level = logging.INFO if products.row_count else logging.WARNING
         log.log(level, "loaded the metadata of %d products", products.row_count)
-        loader = _BatchLoader(sink, settings.to_index, quarantine, products)
-        StreamRun(settings.checkpoint, settings.interval_seconds).consume(ratings, loader.load)
+        loader = _BatchLoader(settings, sink, quarantine, ledger, products)
+        run = StreamRun(settings.checkpoint, settings.interval_seconds)
+        run.consume(ratings, loader.load, *tended)
     return sink
 
 
@@ -106,22 +141,26 @@ def ingest_ratings(metadata: DataFrame, settings: IngestSettings) -> ReviewSink:
 class _BatchLoader:
     """What happens to each batch of parsed messages."""
 
+    settings: IngestSettings
     sink: ReviewSink
-    to_index: bool
     quarantine: LakeTable
+    ledger: Ledger
     products: Dimension
 
     def load(self, messages: DataFrame, batch: str) -> None:
-        """Log the batch, set aside its messages that have a ``reason`` and upsert the others."""
+        """Set aside the messages with a ``reason``, upsert the others, then commit the offsets."""
         with cached(self._judge(messages)) as judged:
-            total, set_aside = _log_batch(judged, batch)
+            ranges = _logged_ranges(judged, batch)
             rejected, usable = judged.where(F.isnotnull("reason")), judged.where(F.isnull("reason"))
             writes = []
-            if set_aside:
+            if any(taken.set_aside for taken in ranges):
                 writes.append(lambda: self.quarantine.append(rejected, batch))
-            if total > set_aside:
-                writes.append(lambda: self.sink.upsert(self._reviews(usable), batch))
+            if any(taken.message_count > taken.set_aside for taken in ranges):
+                writes.append(lambda: self._apply(usable, batch))
             side_by_side(messages.sparkSession, *writes)
+        if self.settings.group:
+            ends = {(taken.topic, taken.partition_id): taken.until_offset for taken in ranges}
+            self.settings.group.commit(ends, batch)
 
     def _judge(self, messages: DataFrame) -> DataFrame:
         """Settle each message's ``reason``. Only those that have one still need their line."""
@@ -133,13 +172,26 @@ class _BatchLoader:
             judged = reviews.withColumn("reason", reason).select(*messages.columns)
         return judged.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
 
-    def _reviews(self, ratings: DataFrame) -> DataFrame:
-        one_per_id = index_documents if self.to_index else table_rows
-        return one_per_id(ratings, self.products, arrival="msg_id")
+    def _apply(self, ratings: DataFrame, batch: str) -> None:
+        """Send the sink what now stands for each id of the batch, and update the ledger."""
+        new = materialize(pair_histories(ratings), "pair-histories")
+        histories = self.ledger.with_earlier(new.rows)
+
+        def write_reviews() -> None:
+            with cached(standing_ratings(histories)) as standing:
+                if self.settings.to_index:
+                    self.sink.upsert(index_documents(standing, histories, self.products), batch)
+                else:
+                    self.sink.upsert(table_rows(standing, self.products), batch)
+
+        side_by_side(
+            ratings.sparkSession, write_reviews, lambda: self.ledger.upsert(new.rows, batch)
+        )
+        new.discard()
 
 
-def _log_batch(messages: DataFrame, batch: str) -> tuple[int, int]:
-    """Log a line for each partition of the topic; return all messages and those set aside."""
+def _logged_ranges(messages: DataFrame, batch: str) -> list[Row]:
+    """What the batch took from each partition of the topic, each also written to the log."""
     per_partition = messages.groupBy(*PARTITION).agg(
         *offset_range_columns(),
         F.count_if("malformed").alias("malformed"),
@@ -148,4 +200,4 @@ def _log_batch(messages: DataFrame, batch: str) -> tuple[int, int]:
     ranges = sorted(per_partition.collect())
     for taken in ranges:
         log.info("batch %s: %s", batch, taken.asDict())
-    return sum(taken.message_count for taken in ranges), sum(taken.set_aside for taken in ranges)
+    return ranges

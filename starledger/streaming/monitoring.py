@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starledger.functions.times import MINUTE, period_start
 from starledger.operators.dimension import held_dimension
 from starledger.operators.merge import MergeRule
-from starledger.operators.parsing import BAD_TIME, accepted_lines, good_lines, parse_lines
+from starledger.operators.parsing import BAD_TIME, accepted_lines, arrival, good_lines, parse_lines
 from starledger.schemas import DOUBLE, EVENT, INSTANT, LONG, TEXT, record
 from starledger.sinks.lake import KeyedTable
 from starledger.streaming.dedupe import first_sightings
@@ -57,7 +57,7 @@ def count_per_minute(
         def add(rows: DataFrame, batch: str) -> None:
             table.upsert(_counts_per_minute(rows, catalog.rows), batch)
 
-        run.consume_aggregate(marks, add, table.has_batch)
+        run.consume_aggregate(marks, add, table.has_batch, table)
     return table
 
 
@@ -91,10 +91,10 @@ def track_products(subscriptions: Sequence[DataFrame], output: str, run: StreamR
             F.count("*").alias("message_count"),
             F.size(F.collect_set("topic")).alias("topic_count"),
             F.max("msg_id").alias("last_msg_id"),
-            F.max_by("overall", "msg_id").alias("last_overall"),
+            F.max_by("overall", arrival()).alias("last_overall"),
         )
     )
-    run.consume_aggregate(traffic, table.upsert, table.has_batch)
+    run.consume_aggregate(traffic, table.upsert, table.has_batch, table)
     return table
 
 
@@ -111,7 +111,7 @@ def record_activity(messages: DataFrame, output: str, run: StreamRun) -> KeyedTa
         totals = [F.count("*").alias("message_count"), F.sum("overall").alias("star_sum")]
         table.upsert(minutes.agg(*totals), batch)
 
-    run.consume(good_lines(messages).select("arrived_at", "asin", "overall"), add)
+    run.consume(good_lines(messages).select("arrived_at", "asin", "overall"), add, table)
     return table
 
 

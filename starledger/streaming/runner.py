@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from starledger.session import default_settings
+from starledger.sinks.commits import STREAM_SEPARATOR
+from starledger.sinks.lake import ConflictError, KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -35,16 +40,21 @@ class StreamRun:
     checkpoint: str
     interval_seconds: int | None = None
 
-    def consume(self, stream: DataFrame, handle: BatchFunction) -> None:
+    def consume(self, stream: DataFrame, handle: BatchFunction, *tended: KeyedTable) -> None:
         """Call ``handle`` with every micro-batch of ``stream`` and the batch's name.
 
         A batch that is repeated after a failure comes under the same name, and no batch of another
-        checkpoint does. Tables use the name to take each batch once.
+        checkpoint does. Tables use the name to take each batch once. The ``tended`` tables are
+        compacted beside the stream when they are due, so that no batch waits for that.
         """
-        self._run(stream, handle, "append")
+        self._run(stream, handle, "append", tended)
 
     def consume_aggregate(
-        self, stream: DataFrame, handle: BatchFunction, is_written: Callable[[str], bool]
+        self,
+        stream: DataFrame,
+        handle: BatchFunction,
+        is_written: Callable[[str], bool],
+        *tended: KeyedTable,
     ) -> None:
         """Like :meth:`consume`, for the rows of a streaming aggregate that each batch changes.
 
@@ -59,30 +69,62 @@ class StreamRun:
                 handle(rows, batch)
 
         with default_settings(stream.sparkSession, _STATE_SETTINGS):
-            self._run(stream, handle_or_drain, "update")
+            self._run(stream, handle_or_drain, "update", tended)
 
-    def _run(self, stream: DataFrame, handle: BatchFunction, output_mode: str) -> None:
+    def _run(
+        self, stream: DataFrame, handle: BatchFunction, mode: str, tended: Sequence[KeyedTable]
+    ) -> None:
         def handle_named(rows: DataFrame, batch_id: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            batch = f"{query_id}-{batch_id}"
+            batch = f"{query_id}{STREAM_SEPARATOR}{batch_id}"
             try:
                 handle(rows, batch)
             except Exception:
                 log.exception("batch %s failed; the next run starts with it", batch)
                 raise
+            tend()
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_named)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_named)
         if self.interval_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
-        query = writer.start(checkpointLocation=self.checkpoint)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with _compacting(stream.sparkSession, tended) as tend:
+            query = writer.start(checkpointLocation=self.checkpoint)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+
+@contextmanager
+def _compacting(spark: SparkSession, tables: Sequence[KeyedTable]) -> Iterator[Callable[[], None]]:
+    """A function that has the due ``tables`` compacted in another thread, unless that is busy.
+
+    A failure is raised by the next call, or at the end of the block, which waits for the thread.
+    """
+
+    def compact() -> None:
+        for table in tables:
+            try:
+                table.compact_if_due()
+            except ConflictError:
+                log.info("%s was rewritten during its compaction, which is dropped", table.path)
+
+    with ThreadPoolExecutor(max_workers=1) as thread:
+        latest = thread.submit(lambda: None)
+
+        def tend() -> None:
+            nonlocal latest
+            if tables and latest.done():
+                latest.result()
+                latest = thread.submit(in_callers_group)
+
+        in_callers_group = inheritable_thread_target(spark)(compact)
+        yield tend
+    latest.result()
 
 
 def batch_number(batch: str) -> int:
     """The position of a named batch in its stream, counted from 0."""
-    return int(batch.rpartition("-")[2])
+    return int(batch.rpartition(STREAM_SEPARATOR)[2])

@@ -9,11 +9,13 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starledger.folders import Location
 from starledger.schemas import LONG, MESSAGE, PRODUCT, record
+from starledger.sources.topics import FolderTopic, replay
 
 START = dt.datetime(2024, 3, 31, 21, 0)
 
@@ -48,6 +50,13 @@ def messages(
     return frame(spark, MESSAGE, rows)
 
 
+def delivered_as(archive: DataFrame, path: str, *batches: Sequence[int]) -> FolderTopic:
+    """A topic that delivers the messages with these ``msg_id`` in these batches, in this order."""
+    for ids in batches:
+        replay(archive.where(F.col("msg_id").isin(*ids)).coalesce(1), path, len(ids))
+    return FolderTopic(path, files_per_batch=1)
+
+
 def catalog(spark: SparkSession, *products: Sequence) -> DataFrame:
     """Metadata from ``asin``, ``title``, ``description``, ``im_url`` and ``price``, in order."""
     numbered = [(number, *product) for number, product in enumerate(products)]

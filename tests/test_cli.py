@@ -6,9 +6,10 @@ import pytest
 
 from starledger.cli import build_parser, main
 from starledger.plans.statements import statement
+from starledger.schemas import POSITION
 from starledger.sinks.database import ReviewDatabase
 from starledger.sinks.embedded import embedded_database
-from starledger.sinks.reviews import review_table
+from starledger.sinks.reviews import ReviewTable
 from starledger.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 
@@ -73,6 +74,36 @@ def test_ingestion_into_a_created_index(command, files):
     assert_rows(documents, [("aP", "Old"), ("bP", "Old"), ("cQ", None)])
 
 
+def test_further_fields_reach_an_open_index_and_stay_there(command, files, tmp_path):
+    (tmp_path / "inbox/ratings.csv").write_text("ab,c,5,1\na,bc,2,1\nx,y,3,1")
+    records = [
+        {"asin": "c", "studio": "Outdated"},
+        {"asin": "c", "title": "T", "brand": "First", "discs": [1, 2.50], "id": 7, "related": {}},
+        {"asin": "bc", "brand": "Second", "discs": None},
+    ]
+    (tmp_path / "Old.json").write_text("\n".join(map(json.dumps, records)))
+    command("publish ~/inbox ~/topic")
+    command("create-index --output ~/index --further-fields")
+    command("ingest @~/job --target ~/index --push-to-index Y --further-fields --once")
+    documents = command("show ~/index", save=True).collect()
+    assert {row.id: (row.title, row.further_fields or {}) for row in documents} == {
+        "abc": ("T", {"brand": "Second", "discs": "[1,2.5]", "id": "7"}),
+        "xy": (None, {}),
+    }
+
+
+def test_what_the_ingestion_set_aside_is_recovered(command, files, tmp_path):
+    (tmp_path / "inbox/ratings.csv").write_text("a;P;5;1\nbroken")
+    command("publish ~/inbox ~/topic")
+    command("ingest @~/job --target ~/reviews --no-stand-ins --once")
+    command(
+        "recover --quarantine ~/bad --table ~/reviews --receipts ~/receipts"
+        " --metadata ~/New.json --metadata-layout lines"
+    )
+    assert_rows(command("show ~/reviews", save=True).select("id", "title"), [("aP", "New")])
+    assert_rows(command("show ~/bad", save=True).select("raw_line"), [["broken"]])
+
+
 def test_file_imports(command, files):
     command("load-metadata --files ~/New.json --layout lines --output ~/products --quarantine ~/q1")
     assert_rows(command("show ~/products", save=True).select("asin", "title"), [("P", "New")])
@@ -122,7 +153,7 @@ def test_staged_batches_are_loaded_into_a_named_database_table(command, spark, o
 
 
 def test_averages_take_only_the_batches_that_are_new(command, spark, odd_dir, tmp_path):
-    review_table(spark, f"{tmp_path}/reviews").replace(read_table(spark, odd_dir, "stored_reviews"))
+    ReviewTable(spark, f"{tmp_path}/reviews").replace(read_table(spark, odd_dir, "stored_reviews"))
     staged = read_table(spark, odd_dir, "staged_reviews")
     staged.where("batch_no = 1").write.parquet(f"{tmp_path}/first")
     for stage in ("~/first", "^staged_reviews"):
@@ -155,6 +186,7 @@ READERS = {"stream_monthly_averages": "averages", "stream_trending_products": "t
 BOOKKEEPING = {
     "stream_metadata_updates": ["update_no"],
     "resume_from_committed_offsets": ["msg_id"],
+    "stream_enrich_changing_metadata": [*POSITION.names, "arrived_at", "changed_at"],
 }
 
 

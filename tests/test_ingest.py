@@ -7,12 +7,14 @@ from dataclasses import replace
 
 import pytest
 
+from starledger.schemas import OFFSET_COMMIT, REVIEW, ColumnNames
 from starledger.sinks.embedded import embedded_database
-from starledger.sinks.lake import MissingTableError, open_table
-from starledger.sinks.reviews import review_index, review_table
+from starledger.sinks.lake import LakeTable, MissingTableError, open_table
+from starledger.sinks.reviews import ReviewIndex, ReviewTable
 from starledger.sources.topics import FolderTopic, replay
+from starledger.streaming.groups import LoggedGroup
 from starledger.streaming.ingest import IngestSettings, ingest_ratings
-from tests.builders import catalog, messages, stopped_at_commit, texts, utc
+from tests.builders import catalog, delivered_as, frame, messages, stopped_at_commit, texts, utc
 from tests.compare import assert_rows
 
 # Made-up lines. Two pairs share the id "abc", and only the first of their products has metadata.
@@ -55,7 +57,7 @@ def test_index_must_exist_and_keeps_known_values(spark, tmp_path, metadata, flag
     settings = replace(settings_for(spark, tmp_path, batch_size), push_to_index=flag)
     with pytest.raises(MissingTableError):
         ingest_ratings(metadata, settings)
-    review_index(spark, settings.target).ensure()
+    ReviewIndex(spark, settings.target).ensure()
     with_request_counts = [(*IN_INDEX, 3), (*STAND_IN, 1), (*NOT_A_NUMBER, 1)]
     assert_rows(ingest_ratings(metadata, settings).read(), with_request_counts)
 
@@ -103,7 +105,7 @@ def test_a_running_job_picks_up_new_messages(spark, tmp_path, metadata):
     assert IngestSettings.interval_seconds == 60
     topic = FolderTopic(f"{tmp_path}/live")
     settings = replace(settings_for(spark, tmp_path), source=topic, interval_seconds=1)
-    table = review_table(spark, settings.target)
+    table = ReviewTable(spark, settings.target)
     table.ensure()
     topic.publish(texts(spark, "raw_line", []))
     job = threading.Thread(target=ingest_ratings, args=(metadata, settings))
@@ -120,3 +122,61 @@ def test_a_running_job_picks_up_new_messages(spark, tmp_path, metadata):
             query.stop()
         job.join(60)
     assert_rows(table.read().select("id", "title"), [("R1c", "Title"), ("R2c", "Title")])
+
+
+@pytest.mark.parametrize("sink", ["table", "index", "database"])
+def test_the_order_of_messages_counts_and_not_that_of_batches(spark, tmp_path, metadata, sink):
+    backwards = delivered_as(messages(spark, LINES), f"{tmp_path}/backwards", [4], [2], [0])
+    settings = replace(settings_for(spark, tmp_path), source=backwards)
+    with embedded_database(spark) as url:
+        if sink == "index":
+            ReviewIndex(spark, settings.target).ensure()
+            settings = replace(settings, push_to_index="Y")
+        elif sink == "database":
+            settings = replace(settings, target=url)
+        with stopped_at_commit("ledger", 3, published=sink == "table"):
+            ingest_ratings(metadata, settings)
+        reviews = ingest_ratings(metadata, settings).read()
+        assert_rows(reviews, [(*IN_INDEX, 3) if sink == "index" else IN_TABLE])
+
+
+def test_each_batch_goes_through_the_nine_column_stage(spark, tmp_path, metadata, caplog):
+    caplog.set_level(logging.INFO, "starledger")
+    settings = settings_for(spark, tmp_path)
+    table = ReviewTable(spark, settings.target)
+    table.replace(
+        frame(spark, REVIEW, [("abc", "abc", "", utc(9), 3.0), ("Sc", "c", "S", utc(9), 3.0)])
+    )
+    ingest_ratings(metadata, settings)
+    assert "1 updated and 0 inserted" in caplog.text and "2 updated and 1 inserted" in caplog.text
+    stage = spark.read.parquet(*table.stage.folders())
+    assert stage.schema == REVIEW
+    for rows in (stage, table.read()):
+        assert_rows(rows, [("abc", "abc", "", *IN_TABLE[3:]), STAND_IN, NOT_A_NUMBER])
+
+
+def test_a_deployment_is_taken_over_at_its_offsets_and_under_its_names(spark, tmp_path, metadata):
+    names = ColumnNames({"reviewer_id": "who", "review_date_time": "rated"})
+    commit_log = LakeTable(spark, f"{tmp_path}/offsets", OFFSET_COMMIT)
+    commit_log.replace(
+        frame(spark, OFFSET_COMMIT, [(7, "g", "ratings", 0, 3), (8, "g", "other", 0, 9)])
+    )
+    group = LoggedGroup(commit_log, "g")
+    settings = replace(settings_for(spark, tmp_path, 2), group=group, create_tables=False)
+    table = ReviewTable(spark, settings.target, names)
+    table.ensure()
+    with pytest.raises(ValueError, match="lacks reviewer_id"):
+        ingest_ratings(metadata, settings)
+
+    settings = replace(settings, column_names=names)
+    with stopped_at_commit("offsets", 2, published=False):
+        ingest_ratings(metadata, settings)
+    assert group.positions() == {("ratings", 0): 4, ("other", 0): 9}
+    written = []
+    for lost in ("once", "twice"):
+        restart = replace(settings, checkpoint=f"{tmp_path}/{lost}")
+        reviews = ingest_ratings(metadata, restart).read()
+        assert reviews.schema.simpleString() == names.schema(REVIEW).simpleString()
+        assert_rows(reviews, [("abc", "bc", "a", *IN_TABLE[3:]), STAND_IN, NOT_A_NUMBER])
+        written.append(table.folders() + commit_log.folders())
+    assert written[0] == written[1] and group.positions() == {("ratings", 0): 6, ("other", 0): 9}

@@ -5,13 +5,14 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from starledger.jobs import imports, loading, maintenance
+from starledger.jobs import imports, loading, maintenance, recovery
 from starledger.plans.statements import statement
 from starledger.schemas import RATING, REVIEW
 from starledger.sinks.averages import LiveAverages
 from starledger.sinks.lake import LakeTable, open_table
-from starledger.sinks.reviews import review_table
+from starledger.sinks.reviews import ReviewTable
 from starledger.sources.tables import read_table
 from tests.builders import STAGED, catalog, frame, messages, stopped_at_commit, utc
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -81,8 +82,54 @@ def test_requests_are_applied_once_after_a_stop(spark, odd_dir, tmp_path):
     assert applied + open_table(spark, f"{tmp_path}/bad").read().count() == requests.count()
 
 
+def test_a_grown_file_counts_once_and_reused_numbers_are_refused(spark, odd_dir, tmp_path, caplog):
+    def load(rows, **delivery):
+        index = loading.apply_requests(rows, f"{tmp_path}/index", f"{tmp_path}/bad", **delivery)
+        return index.read()
+
+    caplog.set_level(logging.WARNING, "starledger")
+    requests = read_table(spark, odd_dir, "review_documents")
+    load(requests.orderBy("request_no").limit(requests.count() // 2))
+    index = load(requests)
+    assert_matches_sql(index, statement("upsert_partial_documents"), odd_dir)
+    assert "skipping the applied requests" in caplog.text
+
+    others = requests.where("id != ''").withColumn("id", F.concat(F.lit("other "), "id"))
+    with pytest.raises(ValueError, match="other requests under these numbers"):
+        load(others)
+    assert load(others, delivery="second").count() == 2 * index.count()
+
+
+def test_repaired_lines_replace_only_older_reviews_and_leave_the_quarantine(spark, tmp_path):
+    # Made-up lines with the slips that exports and spreadsheets bring about.
+    lines = ["a;P;1;50", '"b","P",2,"100"', "c\tP\t3\t 101 ,x", "d,P,4,1970/01/02", "d;P;5;86400"]
+    lines += [
+        "e,P,1,10000000001999", "e,P,1,10000001999", "f,P,1,-1", None, "g;P;five;1", "h,P,1,1"
+    ]
+    quarantine = imports.quarantine_lines(messages(spark, lines), f"{tmp_path}/quarantine")
+    table = ReviewTable(spark, f"{tmp_path}/reviews")
+    table.replace(
+        frame(spark, REVIEW, [(f"{name}P", "", f"{name}P", utc(100), 5.0) for name in "abc"])
+    )
+
+    def replay():
+        metadata = catalog(spark, ("P", "Title"))
+        return recovery.replay_quarantine(quarantine, table, metadata, f"{tmp_path}/receipts")
+
+    with stopped_at_commit("reviews", 1, published=True):
+        replay()
+    for _ in range(2):
+        assert_rows(replay().read().select("id", "msg_id"), [("cP", 2), ("dP", 4), ("eP", 6)])
+        kept = [(name, utc(100), 5.0, None) for name in ("aP", "bP")]
+        recovered = [("c", utc(101), 3.0), ("d", utc(86400), 5.0), ("e", utc(10_000_001), 1.0)]
+        reviews = table.read().select("reviewer_id", "review_date_time", "overall", "title")
+        assert_rows(reviews, kept + [(*row, "Title") for row in recovered])
+        left = quarantine.read().select("msg_offset", "raw_line")
+        assert_rows(left, [(offset, lines[offset]) for offset in (5, 7, 8, 9)])
+
+
 def test_compaction_switches_versions_at_once(spark, tmp_path):
-    table = review_table(spark, f"{tmp_path}/reviews")
+    table = ReviewTable(spark, f"{tmp_path}/reviews")
     table.replace(frame(spark, REVIEW, [(name, "P", name, utc(9), 1.0) for name in "ab"]))
     log = [
         (1, 1, "a", "P", "a", "1970-03-01 00:00:00", 2.0),
@@ -104,7 +151,7 @@ def test_a_second_refresh_changes_nothing(spark, odd_dir, tmp_path):
         return flagged.read().where("refreshed").count()
 
     metadata = read_table(spark, odd_dir, "product_meta")
-    table = review_table(spark, f"{tmp_path}/reviews")
+    table = ReviewTable(spark, f"{tmp_path}/reviews")
     table.replace(read_table(spark, odd_dir, "stored_reviews"))
     assert outdated_reviews() > 0
     maintenance.refresh_in_place(table, metadata)

@@ -1,16 +1,27 @@
 """Parquet tables: atomic writes, repeated batches, compaction and what may be removed."""
 
 import datetime as dt
+import re
+import threading
 from pathlib import Path
 
 import pytest
 
+from starledger.folders import Location
 from starledger.jobs.maintenance import summary_table
 from starledger.operators.merge import MergeRule
 from starledger.schemas import LONG, MONTHLY_SUMMARY, TEXT, record
-from starledger.sinks import lake
-from starledger.sinks.lake import KeyedTable, LakeTable, MissingTableError, open_table
-from tests.builders import frame, stopped_at_commit
+from starledger.sinks import commits, lake
+from starledger.sinks.lake import (
+    ConflictError,
+    KeyedTable,
+    LakeTable,
+    MissingTableError,
+    open_table,
+)
+from starledger.sources.topics import replay
+from starledger.streaming.runner import StreamRun
+from tests.builders import frame, messages, stopped_at_commit
 from tests.compare import assert_rows
 
 COUNTER = record(key=TEXT, total=LONG)
@@ -68,10 +79,11 @@ def test_a_table_is_opened_with_the_rule_that_it_was_created_with(spark, counter
         LakeTable(spark, counters.path, COUNTER).replace(frame(spark, COUNTER, []))
 
 
-def test_compaction_starts_by_itself_and_changes_nothing(spark, counters, monkeypatch):
-    monkeypatch.setattr(lake, "_COMPACTION_CHECK_BATCHES", 3)
+def test_compaction_comes_when_it_is_due_and_changes_nothing(spark, counters, monkeypatch):
+    monkeypatch.setattr(lake, "_FEWEST_COMPACTED", 3)
     for number in range(11):
         counters.upsert(frame(spark, COUNTER, [("a", 1), (f"k{number % 2}", 2)]), f"b{number}")
+        counters.compact_if_due()
     counters.upsert(frame(spark, COUNTER, [("a", 1)]), "b0")
     assert len(counters.folders()) == 3
     assert_rows(counters.read(), [("a", 11), ("k0", 12), ("k1", 10)])
@@ -81,17 +93,74 @@ def test_compaction_starts_by_itself_and_changes_nothing(spark, counters, monkey
 def test_a_batch_published_during_compaction_survives(spark, counters, monkeypatch):
     counters.upsert(frame(spark, COUNTER, [("a", 1)]), "before")
     compactor = KeyedTable(spark, counters.path, COUNTER, counters.rule)
-    write = compactor._write
+    write = compactor._fill
 
     def write_late(*arguments):
         counters.upsert(frame(spark, COUNTER, [("a", 10)]), "meanwhile")
-        write(*arguments)
+        return write(*arguments)
 
-    monkeypatch.setattr(compactor, "_write", write_late)
+    monkeypatch.setattr(compactor, "_fill", write_late)
     compactor.compact()
     assert_rows(counters.read(), [("a", 11)])
 
 
+def test_a_stream_goes_on_while_its_table_is_compacted(spark, tmp_path, counters, monkeypatch):
+    monkeypatch.setattr(lake, "_FEWEST_COMPACTED", 1)
+    all_written, compact = threading.Event(), counters.compact
+    monkeypatch.setattr(counters, "compact", lambda: all_written.wait(60) and compact())
+
+    def count(rows, batch):
+        counters.upsert(rows.selectExpr("raw_line AS key", "1 AS total"), batch)
+        if len(counters.batch_names()) == 3:
+            all_written.set()
+
+    stream = replay(messages(spark, "aba"), f"{tmp_path}/topic", 1).stream(spark)
+    StreamRun(f"{tmp_path}/checkpoint").consume(stream, count, counters)
+    assert len(counters.folders()) == 1
+    assert_rows(counters.read(), [("a", 2), ("b", 1)])
+
+
+def test_a_rewrite_keeps_a_batch_and_yields_to_a_snapshot_published_meanwhile(spark, counters):
+    def doubled_beside(write):
+        def change(rows):
+            write(frame(spark, COUNTER, [("a", 10)]), f"meanwhile-{write.__name__}")
+            return rows.selectExpr("key", "2 * total AS total")
+
+        return change
+
+    counters.replace(frame(spark, COUNTER, [("a", 1)]))
+    counters.rewrite(doubled_beside(counters.upsert))
+    assert_rows(counters.read(), [("a", 12)])
+    with pytest.raises(ConflictError):
+        counters.rewrite(doubled_beside(counters.replace))
+    assert_rows(counters.read(), [("a", 10)])
+
+
+def test_only_the_newest_markers_are_listed(spark, counters, monkeypatch):
+    monkeypatch.setattr(commits, "_MARKERS_PER_FOLDER", 2)
+    rows, listed, names = frame(spark, COUNTER, [("a", 1)]), set(), Location.names
+    for number in range(6):
+        counters.upsert(rows, f"stream#{number}")
+    counters.compact()
+    monkeypatch.setattr(Location, "names", lambda folder: listed.add(folder.path) or names(folder))
+    for number in (0, 6, 6):
+        counters.upsert(rows, f"stream#{number}")
+    assert_rows(counters.read(), [("a", 7)])
+    assert listed == {f"{counters.path}/commits", f"{counters.path}/commits/3"}
+
+
+def test_a_few_keys_are_sought_in_a_sorted_snapshot(spark, counters, monkeypatch, capsys):
+    monkeypatch.setattr(lake, "_SMALLEST_SOUGHT_BYTES", 0)
+    counters.upsert(spark.range(5000).selectExpr("string(id) AS key", "id AS total"), "all")
+    counters.compact()
+    stored = [row.key for row in spark.read.parquet(*counters.folders()).collect()]
+    assert stored == sorted(stored)
+    found = counters.read_keys(frame(spark, COUNTER, [("17",), ("4000",)]))
+    found.explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(key, \[17,4000\]", capsys.readouterr().out)
+    assert_rows(found, [("17", 17), ("4000", 4000)])
+
+
 def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path):
     def version(number):
         return frame(spark, COUNTER, [("version", number)])

@@ -11,10 +11,16 @@ from starledger.operators.dimension import held_dimension
 from starledger.operators.merge import MergeRule, upsert
 from starledger.operators.parsing import good_lines
 from starledger.operators.products import latest_records
-from starledger.operators.reviews import table_rows
+from starledger.operators.reviews import (
+    index_documents,
+    pair_histories,
+    standing_ratings,
+    table_rows,
+)
+from starledger.operators.skew import TASK_ROWS_SETTING
 from starledger.plans import monthly, preparation
 from starledger.session import default_settings
-from starledger.sinks.reviews import review_table
+from starledger.sinks.reviews import ReviewTable, reviews_of
 from starledger.sources.tables import read_table
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
@@ -56,9 +62,14 @@ def test_product_texts_are_joined_after_the_shuffle_by_id(spark, small_dir, plan
     ratings = good_lines(read_table(spark, small_dir, "rating_messages"))
     records = latest_records(read_table(spark, small_dir, "product_meta"))
     with held_dimension(records, "asin") as products:
-        nodes = plan_of(table_rows(ratings, products, "msg_id"), "formatted").split("\n\n")
-    (by_id,) = [node for node in nodes if "hashpartitioning(id" in node]
-    assert "description" not in by_id
+        histories = pair_histories(ratings)
+        standing = standing_ratings(histories)
+        nodes = plan_of(table_rows(standing, products), "formatted").split("\n\n")
+        unshared = index_documents(standing.where("NOT shared"), histories.limit(0), products)
+        index_nodes = plan_of(unshared, "formatted").split("\n\n")
+    for plan in (nodes, index_nodes):
+        (by_id,) = [node for node in plan if "hashpartitioning(id" in node]
+        assert "description" not in by_id
 
 
 def test_a_held_dimension_is_not_shuffled_or_sorted_for_each_batch(spark, as_if_huge, plan_of):
@@ -68,9 +79,19 @@ def test_a_held_dimension_is_not_shuffled_or_sorted_for_each_batch(spark, as_if_
     assert (above_the_cache.count("Exchange"), above_the_cache.count("Sort [")) == (1, 1)
 
 
+@pytest.mark.parametrize("width", [10, 50_000])
+def test_the_rows_of_hot_keys_are_broadcast_only_within_the_limit(spark, plan_of, width):
+    rows = spark.range(4000).withColumn("text", F.when(F.col("id") == 0, F.lit("x" * width)))
+    facts = spark.range(1000).select((F.col("id") % 2 * F.col("id")).alias("id"))
+    settings = {TASK_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "1k"}
+    with default_settings(spark, settings), held_dimension(rows, "id") as held:
+        assert ("Broadcast" in plan_of(held.enrich(facts))) == (width == 10)
+        assert held.enrich(facts).where(F.length("text") == width).count() == 500
+
+
 def test_answers_do_not_read_product_texts_of_pending_batches(spark, small_dir, tmp_path, plan_of):
     stored = read_table(spark, small_dir, "stored_reviews")
-    table = review_table(spark, str(tmp_path))
+    table = ReviewTable(spark, str(tmp_path))
     table.replace(stored)
     table.upsert(stored, "again")
     plan = plan_of(monthly_answers(table.read(), monthly.REPORT_MONTH), "formatted")
@@ -79,12 +100,26 @@ def test_answers_do_not_read_product_texts_of_pending_batches(spark, small_dir,
 
 
 def test_answers_skip_other_months_of_a_compacted_table(spark, small_dir, tmp_path, plan_of):
-    table = review_table(spark, str(tmp_path))
+    table = ReviewTable(spark, str(tmp_path))
     table.replace(read_table(spark, small_dir, "stored_reviews"), by_month=True)
     plan = plan_of(monthly_answers(table.read(), monthly.REPORT_MONTH), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(review_date_time", plan)
 
 
+def test_answers_read_two_folders_although_batches_are_pending(
+    spark, small_dir, tmp_path, as_if_huge, plan_of
+):
+    stored = read_table(spark, small_dir, "stored_reviews")
+    table = ReviewTable(spark, str(tmp_path))
+    table.replace(stored, by_month=True)
+    for batch, days in (("first", 31), ("second", -40)):
+        moved = F.col("review_date_time") + F.make_dt_interval(F.lit(days))
+        table.upsert(stored.sample(0.3, days).withColumn("review_date_time", moved), batch)
+    answers = monthly_answers(reviews_of(table), monthly.REPORT_MONTH)
+    assert re.search("PartitionFilters: .*2023-12-01.*2024-01-01", plan_of(answers, "formatted"))
+    assert_rows(answers, rows_of(monthly_answers(table.read(), monthly.REPORT_MONTH)))
+
+
 def test_answers_read_two_folders_of_the_imported_history(spark, small_dir, tmp_path, plan_of):
     inputs = [read_table(spark, small_dir, name) for name in ("ratings", "product_meta")]
     history = import_history(*inputs, f"{tmp_path}/history", f"{tmp_path}/rejected")

@@ -4,8 +4,11 @@ All messages, the broken ones too, are made up for the tests.
 """
 
 import datetime as dt
+import json
 import math
 import os
+import threading
+import time
 
 import pytest
 
@@ -19,9 +22,10 @@ from starledger.sources.topics import FolderTopic, replay, stream_parquet
 from starledger.streaming import catalog, consumers, dedupe, monitoring
 from starledger.streaming.averages import follow_monthly_averages
 from starledger.streaming.folder_import import import_new_files
+from starledger.streaming.groups import LoggedGroup
 from starledger.streaming.runner import StreamRun
 from tests import builders
-from tests.builders import START, frame, messages, stopped_at_commit, utc
+from tests.builders import START, delivered_as, frame, messages, stopped_at_commit, utc
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -83,12 +87,12 @@ def test_a_stop_between_write_and_commit(spark, tmp_path, output, run, next_chec
     commits = [(1, "g", "ratings", 0, 4), (2, "g", "ratings", 0, 1), (3, "G", "ratings", 0, 5)]
     commit_log.replace(frame(spark, OFFSET_COMMIT, [(*commit, START) for commit in commits]))
     with stopped_at_commit("offsets", 2, published=False):
-        consumers.resume_group(topic, commit_log, "g", output, run)
+        consumers.resume_group(spark, topic, LoggedGroup(commit_log, "g"), output, run)
     positions = committed_positions(commit_log.read()).select("consumer_group", "next_offset")
     assert_rows(positions, [("g", 2), ("G", 5)])
 
     restart = StreamRun(f"{tmp_path}/{next_checkpoint}")
-    delivered = consumers.resume_group(topic, commit_log, "g", output, restart)
+    delivered = consumers.resume_group(spark, topic, LoggedGroup(commit_log, "g"), output, restart)
     assert_rows(delivered.read().select("msg_offset"), [[1], [2], [3], [4], [5]])
     positions = committed_positions(commit_log.read()).select("consumer_group", "next_offset")
     assert_rows(positions, [("g", 6), ("G", 5)])
@@ -123,9 +127,55 @@ def test_trending_drops_no_late_message(odd_dir, disordered, output, run):
 
 
 def test_enrichment_does_not_depend_on_batches(spark, odd_dir, disordered, output, run):
-    inputs = [read_table(spark, odd_dir, name) for name in ("metadata_updates", "product_meta")]
-    table = after_a_stop(lambda: catalog.enrich_as_of_arrival(disordered, *inputs, output, run))
-    assert_matches_sql(table.read(), statement("stream_enrich_changing_metadata"), odd_dir)
+    updates = stream_parquet(spark, table_path(odd_dir, "metadata_updates"), PRODUCT_UPDATE, 1)
+    inputs = [disordered, updates, read_table(spark, odd_dir, "product_meta")]
+    table = after_a_stop(lambda: catalog.enrich_as_of_arrival(*inputs, output, run))
+    shown = table.read().select("msg_id", "asin", "overall", "title", "price", "update_no")
+    assert_matches_sql(shown, statement("stream_enrich_changing_metadata"), odd_dir)
+
+
+def test_a_running_enrichment_takes_in_updates_and_corrects_its_rows(spark, tmp_path, output):
+    def deliver(folder, rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{folder}")
+
+    def wait_for(*titles):
+        deadline = time.monotonic() + 90
+        while not os.path.exists(f"{output}/commits") or list(titles) != [
+            row.title for row in open_table(spark, output).read().orderBy("msg_id").collect()
+        ]:
+            assert time.monotonic() < deadline
+            time.sleep(0.3)
+
+    archive = messages(spark, ["a,P,1,1"] * 3, seconds=[0, 60, 120])
+    update = (1, START + dt.timedelta(seconds=30), json.dumps({"asin": "P", "title": "New"}))
+    deliver("updates", frame(spark, PRODUCT_UPDATE, []))
+    deliver("topic", archive.where("msg_id < 2"))
+    streams = [
+        FolderTopic(f"{tmp_path}/topic").stream(spark),
+        stream_parquet(spark, f"{tmp_path}/updates", PRODUCT_UPDATE),
+    ]
+    rest = [builders.catalog(spark, ("P", "Old")), output, StreamRun(f"{tmp_path}/checkpoint", 1)]
+    job = threading.Thread(target=catalog.enrich_as_of_arrival, args=streams + rest)
+    job.start()
+    try:
+        wait_for("Old", "Old")
+        deliver("updates", frame(spark, PRODUCT_UPDATE, [update]))
+        wait_for("Old", "New")
+        deliver("topic", archive.where("msg_id = 2"))
+        wait_for("Old", "New", "New")
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join(60)
+
+
+def test_live_averages_follow_the_order_of_messages(spark, tmp_path, output, run):
+    archive = messages(spark, ["a,P,1,2700000", "b,P,4,1", "a,P,2,1", "b,P,5,1"])
+    topic = delivered_as(archive, f"{tmp_path}/topic", [1, 2], [0], [3])
+    averages = after_a_stop(
+        lambda: follow_monthly_averages(topic.stream(spark), output, run), "totals"
+    )
+    assert_rows(averages.read(), [("P", dt.date(1970, 1, 1), 2, 3.5)])
 
 
 def test_late_product_updates_lose_to_newer_ones(spark, odd_dir, tmp_path, output, run):
@@ -171,5 +221,5 @@ def test_different_messages_at_one_offset_are_both_delivered(spark, tmp_path, ou
     commit_log = LakeTable(spark, f"{tmp_path}/offsets", OFFSET_COMMIT)
     commit_log.ensure()
     topic = replay(archive, f"{tmp_path}/topic", 1)
-    delivered = consumers.resume_group(topic, commit_log, "g", output, run)
+    delivered = consumers.resume_group(spark, topic, LoggedGroup(commit_log, "g"), output, run)
     assert_rows(delivered.read().select("reviewer_id"), ["a", "b"])

@@ -3,17 +3,24 @@
 All lines and addresses are made up for the tests.
 """
 
+import json
+import re
+
 import pytest
 
 from starledger.jobs.imports import publish_file
+from starledger.operators.parsing import arrival
 from starledger.schemas import MESSAGE, REVIEW
 from starledger.sinks.search import SearchIndex, index_mapping
 from starledger.sources.topics import (
     FolderTopic,
     from_kafka_records,
+    from_positions,
+    in_several_batches,
     open_topic,
     replay,
     replay_in_batches,
+    starting_offsets,
 )
 from starledger.streaming.consumers import work_off_backlog
 from tests.builders import frame, messages, utc
@@ -71,10 +78,48 @@ def test_kafka_records_become_messages_in_arrival_order(spark):
     records = [(b"c", "t", 1, 0, utc(2)), (None, "t", 0, 8, utc(1)), (b"a", "t", 0, 7, utc(1))]
     converted = from_kafka_records(frame(spark, schema, records))
     assert converted.schema.simpleString() == MESSAGE.simpleString()
-    assert rows_of(converted.orderBy("msg_id").select("raw_line")) == [("a",), (None,), ("c",)]
+    assert rows_of(converted.orderBy(arrival()).select("raw_line")) == [("a",), (None,), ("c",)]
     assert_rows(converted.select("partition_id", "msg_offset"), [(1, 0), (0, 8), (0, 7)])
 
 
+def test_kafka_order_survives_equal_milliseconds_and_large_offsets(spark):
+    schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
+    places = [(0, 2**20 - 1), (0, 2**20), (0, 2**40), (1, 2**20)]
+    converted = from_kafka_records(
+        frame(spark, schema, [(b"", "t", *at, utc(1)) for at in places[::-1]])
+    )
+    ordered = converted.select(arrival().alias("at")).distinct().orderBy("at")
+    assert rows_of(ordered.select("at.partition_id", "at.msg_offset")) == places
+
+
+def test_kafka_starts_each_partition_at_its_position_or_the_earliest():
+    start = {("a", 1): 2**40, ("unsubscribed", 0): 5}
+    offsets = json.loads(starting_offsets([("a", 0), ("a", 1), ("b", 0)], start))
+    assert offsets == {"a": {"0": -2, "1": 2**40}, "b": {"0": -2}}
+
+
+def test_positions_reach_the_scan_of_a_folder(spark, tmp_path, capsys):
+    rows = [(0, topic, n, offset) for topic in "abc" for n in range(6) for offset in range(6)]
+    frame(spark, MESSAGE, rows).write.parquet(f"{tmp_path}/topic")
+    start = {("a", 1): 5, ("a", 2): 1, ("a", 4): 99, ("b", 0): 3}
+    pending = FolderTopic(f"{tmp_path}/topic").read(spark).where(from_positions(start))
+    pending.explain("formatted")
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,5\)", capsys.readouterr().out
+    )
+    expected = [row for row in rows if row[3] >= start.get(row[1:3], 0)]
+    assert_rows(pending.drop("arrived_at", "raw_line"), expected)
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_an_archive_is_copied_only_if_its_files_are_too_few(spark, tmp_path, files):
+    messages(spark, "abc" * 10).repartition(files).write.parquet(f"{tmp_path}/archive")
+    topic = in_several_batches(spark, f"{tmp_path}/archive", f"{tmp_path}/spare", 3)
+    batches = batches_by_offset(spark, topic, tmp_path)
+    assert len(batches) == 30 and set(batches) == {0, 1, 2}
+    assert (tmp_path / "spare").exists() == (files == 1)
+
+
 def test_the_search_index_is_closed_and_never_created_by_a_write(spark):
     options = SearchIndex(spark, "reviews", {"es.index.auto.create": "true"}).options
     assert (options["es.write.operation"], options["es.index.auto.create"]) == ("upsert", "false")
