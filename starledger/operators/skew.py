@@ -123,8 +123,8 @@ class HotKeys:
 
 def with_key_types(rows: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with the key types of ``like``, because equal keys must also hash alike."""
-    types = {key: like.schema[key].dataType for key in keys}
-    differing = [key for key in keys if rows.schema[key].dataType != types[key]]
+    types = {key: like.schema[key].dataType.simpleString() for key in keys}
+    differing = [key for key in keys if rows.schema[key].dataType.simpleString() != types[key]]
     return rows.withColumns({key: F.col(key).try_cast(types[key]) for key in differing})
 
 
