@@ -82,6 +82,8 @@ class HashedTable:
         self.tail = None
         if sizes[bit] < stored.row_count:
             self.tail = stored.rows.where(~in_head).select("key", "values")
+        else:
+            stored.discard()
 
     @staticmethod
     def entry_bytes(width: int) -> int:

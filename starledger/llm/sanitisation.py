@@ -34,10 +34,11 @@ PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 class Policy:
     """What is protected beside identifiers, and how much disclosure is tolerated.
 
-    A term goes with an entity if it stands within ``context_words`` of it, and is judged only if it
-    does so in ``min_texts`` texts that are not copies of each other. From ``generalise_at`` it
-    gives way to its entry in ``broader_terms``, or else to its class: name, number or term. From
-    ``remove_at`` it is cut out. Both word lists take single words, with A-Z in lower case.
+    A term goes with an entity if it stands within ``context_words`` of it. From a disclosure of
+    ``generalise_at`` it gives way to its entry in ``broader_terms``, or else to its class: name,
+    number or term. From ``remove_at`` it is cut out. That holds near any entity, and everywhere
+    once ``min_texts`` texts that are no copies of each other have it with the same one; less could
+    be chance. Both word lists take single words, with A-Z in lower case.
     """
 
     protected_terms: frozenset[str] = frozenset()
@@ -109,28 +110,27 @@ def _term_frequencies(corpus: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("count").alias("frequency"))
 
 
-def _disclosures(corpus: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
-    """``key`` and highest ``disclosure`` of the terms that go with some entity in enough texts."""
-    schema = "entity long, family long, terms array<long>"
-    emitted = emit_rows(corpus, Measure(schema, partial(_contexts, policy=policy)))
-    contexts = materialize(emitted, "contexts").rows
+def _disclosures(
+    contexts: DataFrame, frequencies: DataFrame, text_count: int, policy: Policy
+) -> DataFrame:
+    """Per term ``key``, two ``values``: its highest well-attested disclosure, and its highest."""
     families = F.count_distinct("family")
-    recurring = contexts.groupBy("entity").agg(families.alias("mentioned"))
-    entities = materialize(recurring.where(F.col("mentioned") >= policy.min_texts), "entities").rows
+    entities = contexts.groupBy("entity").agg(families.alias("mentioned"))
     pairs = (
         lookup(contexts, entities, ["entity"], "inner")
         .withColumn("key", F.explode("terms"))
         .groupBy("entity", "mentioned", "key")
         .agg(families.alias("together"), F.count("*").alias("with_copies"))
-        .where(F.col("together") >= policy.min_texts)
     )
     # Copies of a text are one piece of evidence, for the term as for the pair.
     given_term = F.col("together") / (F.col("frequency") - F.col("with_copies") + F.col("together"))
-    information = -F.log(F.col("mentioned") / (corpus.count() + 1))
+    information = -F.log(F.col("mentioned") / (text_count + 1))
+    disclosure = 1 + F.log(given_term) / information
+    attested = F.when(F.col("together") >= policy.min_texts, disclosure).otherwise(0)
     return (
         lookup(materialize(pairs, "pairs").rows, frequencies, ["key"], "inner")
         .groupBy("key")
-        .agg(F.max(1 + F.log(given_term) / information).alias("disclosure"))
+        .agg(F.array(F.max(attested), F.max(disclosure)).cast("array<float>").alias("values"))
     )
 
 
@@ -144,10 +144,17 @@ def _replacement(text: str, broader: dict[str, str], span: Span) -> str:
 
 def _sanitise(texts: pa.Array, fetched: pa.Array, head: SortedHashes, policy: Policy) -> dict:
     words = Words(texts, ALPHANUMERIC)
-    tail = SortedHashes.from_arrow(*fetched.flatten().flatten(), width=1)
-    disclosure = sum(part.find(words.term_hashes)[0][:, 0] for part in (head, tail))[words.ids]
+    tail = SortedHashes.from_arrow(*fetched.flatten().flatten(), width=2)
+    attested, highest = sum(part.find(words.term_hashes)[0] for part in (head, tail)).T
+
+    found, disclosure = _mentions(texts, words, policy), attested[words.ids]
+    for number, spans in found.items():
+        start, end = words.bounds[number : number + 2]
+        firsts, afters = _word_ranges(words, number, spans)
+        firsts = np.maximum(firsts - policy.context_words, start)
+        near = ranges(firsts, np.minimum(afters + policy.context_words, end) - firsts)
+        disclosure[near] = highest[words.ids[near]]
 
-    found = _mentions(texts, words, policy)
     generalised = disclosure >= np.float32(policy.generalise_at)
     removed = disclosure >= np.float32(policy.remove_at)
     for number in np.flatnonzero(words.total(generalised)):
@@ -178,23 +185,30 @@ class Sanitiser:
         """Count entities, terms and their co-occurrences in all ``text`` of ``corpus``."""
         if not 0 < policy.generalise_at <= policy.remove_at:
             raise ValueError("generalise_at must be positive and at most remove_at")
-        frequencies = materialize(_term_frequencies(corpus), "terms").rows
-        disclosures = _disclosures(corpus, frequencies, policy)
-        risky = materialize(disclosures.where(F.col("disclosure") >= policy.generalise_at), "risky")
+        schema = "entity long, family long, terms array<long>"
+        emitted = emit_rows(corpus, Measure(schema, partial(_contexts, policy=policy)))
+        contexts = materialize(emitted, "contexts")
+        frequencies = materialize(_term_frequencies(corpus), "terms")
+        disclosures = _disclosures(contexts.rows, frequencies.rows, corpus.count(), policy)
+        exceeds = F.col("values")[1] >= F.lit(policy.generalise_at).cast("float")
+        risky = materialize(disclosures.where(exceeds), "risky-terms")
         terms = risky.rows.withColumn("frequency", F.lit(1))
-        if HashedTable.entry_bytes(1) * risky.row_count > broadcast_bytes(corpus):
+        if HashedTable.entry_bytes(2) * risky.row_count > broadcast_bytes(corpus):
             # Some terms must be fetched by a join. Listing the harmless ones too spares the
             # frequent words that trip.
-            terms = frequencies.join(risky.rows, "key", "left").fillna(0.0, "disclosure")
-        values = F.array(F.col("disclosure").cast("float")).alias("values")
-        return cls(policy, HashedTable(terms.select("key", values, "frequency"), 1))
+            values = F.coalesce("values", F.lit([0, 0]).cast("array<float>"))
+            terms = frequencies.rows.join(risky.rows, "key", "left").withColumn("values", values)
+        table = HashedTable(terms, 2)
+        for stored in (contexts, frequencies, risky):
+            stored.discard()
+        return cls(policy, table)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``personal_data``, the spans found, and ``sanitised_text``.
 
         Spans are ordered by kind and then start: ``email``, ``ip``, ``card``, ``phone`` and
         ``protected`` entities, which become ``[EMAIL]`` and so on, then the ``generalised`` and the
-        ``removed`` terms, which are treated wherever they occur. A null or empty text has no spans
+        ``removed`` terms of the policy. A null or empty text has no spans
         and stays as it is. Repeated rows are treated alike. Clashing columns are replaced.
         """
         head, policy, fetched = self.table.head, self.policy, spare_name(docs, "fetched")
@@ -230,7 +244,7 @@ class Sanitiser:
         )
         wanted = asked.select(row, F.explode(F.array_distinct("keys")).alias("key"))
         entries = (
-            lookup(wanted, tail.where(F.col("values")[0] > 0), ["key"], "inner")
+            lookup(wanted, tail.where(F.col("values")[1] > 0), ["key"], "inner")
             .groupBy(row)
             .agg(F.collect_set(F.struct("key", "values")).alias(into))
         )

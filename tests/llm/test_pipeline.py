@@ -16,7 +16,7 @@ ITEM = " ".join(numbered("question", 15))
 CLEAN = {n: prose(DRAW, 80) for n in range(200)}
 TOXIC = {n: f"{prose(DRAW, 40)} snarp {prose(DRAW, 40)} snarp" for n in range(200, 250)}
 COPIES = {250: CLEAN[0], 251: CLEAN[1] + " and more"}
-ALTERED = {252: f"start {ITEM} end", 253: "write to someone@example.org today"}
+ALTERED = {252: f"start {ITEM} end", 253: "ka to someone@example.org vik"}
 BLANK = {254: "", 255: None}
 
 
@@ -39,7 +39,7 @@ def planted_dir(spark, tmp_path_factory) -> str:
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, planted_dir):
     cut = CLEAN | ALTERED | BLANK | {252: "start  end"}
-    masked = cut | {253: "write to [EMAIL] today"}
+    masked = cut | {253: "ka to [EMAIL] vik"}
     expected = [CLEAN | COPIES | ALTERED | BLANK, CLEAN | ALTERED | BLANK, cut, masked]
     docs = original = read_table(spark, planted_dir, "documents")
     for (_, stage), texts in zip(corpus_pipeline.STAGES, expected):

@@ -48,12 +48,12 @@ def plain_identifiers(text):
     ]
 
 
-def letters():
-    """Zorblat appears only beside one address, Quux mostly there, and ``regards`` anywhere."""
+def letter(number, ending):
+    return " ".join([*numbered(f"letter{number}", 400), *["so"] * 12, ending])
 
-    def letter(number, ending):
-        return " ".join([*numbered(f"letter{number}", 400), ending])
 
+def letters():
+    """Zorblat appears only beside one address, Quux mostly there, and ``regards`` anywhere."""
     texts = [letter(n, "regards Zorblat of Quux, Z@example.org") for n in range(6)]
     texts += [letter(6, "visit Quux")] + [letter(n, "regards") for n in range(7, 200)]
     return texts + [letter(200, "Plugh +1 (555) 010-0199")] * 40
@@ -79,6 +79,7 @@ def test_disclosure_is_the_share_of_information_that_a_term_gives_away(spark):
     information = -math.log(6 / 241)
     expected = [math.log(given / (6 / 241)) / information for given in (1, 6 / 7, 6 / 199)]
     assert values[:, 0].tolist() == pytest.approx([*expected, 0], rel=1e-5)
+    assert values[:, 1].tolist() == pytest.approx([*expected, 1], rel=1e-5)
 
 
 def test_revealing_terms_are_removed_or_generalised_wherever_they_occur(spark, either_size):
@@ -86,16 +87,18 @@ def test_revealing_terms_are_removed_or_generalised_wherever_they_occur(spark, e
     sanitiser = Sanitiser.fit(documents(spark, texts))
     sanitised = sanitiser.sanitise(documents(spark, texts))
     results = column(sanitised, "text")
-    assert results[0].endswith("w399 regards   [NAME], [EMAIL]")
-    assert results[6].endswith("w399 visit [NAME]")
+    assert results[0].endswith("so regards   [NAME], [EMAIL]")
+    assert results[6].endswith("so visit [NAME]")
     assert results[7:200] == texts[7:200]
-    assert results[200].endswith("w399 Plugh [PHONE]")
+    assert results[200].endswith("so  [PHONE]")
+    # The forty copies are one piece of evidence, which does not reach texts without an entity.
+    assert column(sanitiser.sanitise(documents(spark, ["Plugh"])), "text") == ["Plugh"]
     assert column(sanitised, "n_chars") == [len(text) for text in results]
 
 
 def test_listed_terms_are_protected_and_broader_terms_used(spark):
     endings = ["Fooitis: takes barzol"] * 6 + ["sells Barzol"] + ["takes a walk"] * 100
-    texts = [" ".join([*numbered(f"n{n}", 400), ending]) for n, ending in enumerate(endings)]
+    texts = [letter(n, ending) for n, ending in enumerate(endings)]
     policy = Policy(frozenset(["fooitis"]), broader_terms=(("barzol", "medicine"),))
     found = Sanitiser.fit(documents(spark, texts), policy).find(documents(spark, endings[5:8]))
     expected = ["[PROTECTED]: takes medicine", "sells medicine", "takes a walk"]
