@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from starledger.analytics.monthly import monthly_answers
 from starledger.cli import options
 from starledger.cli.options import Command, metadata_of, option, required
 from starledger.jobs.imports import load_open_records
+from starledger.operators.dimension import Reload
 from starledger.schemas import OFFSET_COMMIT, PRODUCT_UPDATE, ColumnNames
 from starledger.scratch import scratch_folder
 from starledger.sinks.lake import LakeTable
@@ -55,6 +57,7 @@ _INGEST = (
     option("--sink-option", "a database property or search setting", **options.KEY_VALUES),
     option("--column", "a review column and what the target calls it", **options.KEY_VALUES),
     options.FURTHER_FIELDS,
+    option("--reload-metadata", "seconds after which to read it again", type=options.positive),
     option("--group", "a consumer group whose offsets are the start, and are moved on"),
     *_COMMITS,
     option("--ledger", "the folder for the order of applied messages, if not in the checkpoint"),
@@ -110,7 +113,9 @@ def _ingest(spark: SparkSession, args: Namespace, interval_seconds: int | None)
         group=_group(spark, args) if args.group else None,
         ledger=args.ledger,
     )
-    return reviews_of(ingest_ratings(_products(spark, args), settings), settings.column_names)
+    products = partial(_products, spark, args)
+    reload = Reload(products, args.reload_metadata) if args.reload_metadata else None
+    return reviews_of(ingest_ratings(products(), settings, reload), settings.column_names)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:

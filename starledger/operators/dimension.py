@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -66,3 +67,30 @@ def held_dimension(rows: DataFrame, key: str) -> Iterator[Dimension]:
             # This also fills the cache; Spark relies on its layout only from then on.
             widest_row = held.agg(F.max(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         yield Dimension(held, key, stored.row_count, is_small, widest_row)
+
+
+@dataclass(frozen=True)
+class Reload:
+    """How to ``read`` a dimension's rows afresh, and after how many seconds that is due."""
+
+    read: Callable[[], DataFrame]
+    every_seconds: float
+
+
+@contextmanager
+def current_dimension(
+    rows: DataFrame, key: str, reload: Reload | None
+) -> Iterator[Callable[[], Dimension]]:
+    """A function that gives the held ``rows``, having replaced them first if a reload is due."""
+    with ExitStack() as held:
+        dimension, loaded_at = held.enter_context(held_dimension(rows, key)), time.monotonic()
+
+        def current() -> Dimension:
+            nonlocal dimension, loaded_at
+            if reload and time.monotonic() - loaded_at >= reload.every_seconds:
+                held.close()
+                dimension = held.enter_context(held_dimension(reload.read(), key))
+                loaded_at = time.monotonic()
+            return dimension
+
+        yield current

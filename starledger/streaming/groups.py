@@ -5,7 +5,10 @@ Positions are held in memory; there is one for each partition of the topic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 from typing import Protocol
 
 import pyarrow as pa
@@ -27,12 +30,12 @@ class ConsumerGroup(Protocol):
         """Move the group to ``positions``; other partitions stay where they are."""
 
 
-@dataclass(frozen=True)
 class LoggedGroup:
     """The group ``name`` in a table with the columns of ``schemas.OFFSET_COMMIT``."""
 
-    commit_log: LakeTable
-    name: str
+    def __init__(self, commit_log: LakeTable, name: str):
+        self.commit_log = commit_log
+        self.name = name
 
     def positions(self) -> Positions:
         """The group's latest commits, even where an earlier one was further on."""
@@ -45,19 +48,18 @@ class LoggedGroup:
         """Append a commit for each of ``positions``, once for the name ``batch``."""
         if not positions:
             return
-        rows = [
-            (n, *partition, offset) for n, (partition, offset) in enumerate(positions.items(), 1)
-        ]
-        table = pa.table(list(map(list, zip(*rows))), ["number", *PARTITION, "next_offset"])
-        last_id = self.commit_log.read().agg(F.coalesce(F.max("commit_id"), F.lit(0))).scalar()
+        rows = [(next(self._ids), *partition, offset) for partition, offset in positions.items()]
+        table = pa.table(list(map(list, zip(*rows))), ["commit_id", *PARTITION, "next_offset"])
         commits = self.commit_log.spark.createDataFrame(table).withColumns(
-            {
-                "commit_id": last_id + F.col("number"),
-                "consumer_group": F.lit(self.name),
-                "committed_at": F.current_timestamp(),
-            }
+            {"consumer_group": F.lit(self.name), "committed_at": F.current_timestamp()}
         )
-        self.commit_log.append(commits.coalesce(1), batch)
+        self.commit_log.append(commits, batch)
+
+    @cached_property
+    def _ids(self) -> Iterator[int]:
+        """Unused commit ids. The log is read for them once, since it has one writer at a time."""
+        (last,) = self.commit_log.read().agg(F.max("commit_id")).first()
+        return count((last or 0) + 1)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starledger.analytics.offsets import offset_range_columns
 from starledger.functions.limits import first_violation
 from starledger.functions.text import review_id
-from starledger.operators.dimension import Dimension, held_dimension
+from starledger.operators.dimension import Dimension, Reload, current_dimension
 from starledger.operators.parsing import parse_lines
 from starledger.operators.products import latest_records
 from starledger.operators.reviews import (
@@ -103,12 +104,15 @@ def open_sink(spark: SparkSession, settings: IngestSettings) -> ReviewSink:
     return ReviewTable(spark, target, names)
 
 
-def ingest_ratings(metadata: DataFrame, settings: IngestSettings) -> ReviewSink:
+def ingest_ratings(
+    metadata: DataFrame, settings: IngestSettings, reload: Reload | None = None
+) -> ReviewSink:
     """Run the ingestion and return the store that it wrote to.
 
     The store ends up as if every message had been applied singly in arrival order, so resends and
     re-ratings leave one row per id, however the messages are divided into batches and in whatever
-    order those come. ``metadata`` is loaded once, and all batches of the run see that copy.
+    order those come. ``metadata`` is loaded once, and all batches of the run see that copy,
+    unless a ``reload`` replaces it between two of them.
     """
     spark = metadata.sparkSession
     sink = open_sink(spark, settings)
@@ -127,13 +131,19 @@ def ingest_ratings(metadata: DataFrame, settings: IngestSettings) -> ReviewSink:
 
     fields = [*REVIEW_PRODUCT_FIELDS, *["further_fields"] * settings.further_fields]
     tended = [table for table in (sink, ledger) if isinstance(table, KeyedTable)]
-    with held_dimension(latest_records(metadata, fields), "asin") as products:
+    latest = partial(latest_records, fields=fields)
+    reload_latest = reload and Reload(lambda: latest(reload.read()), reload.every_seconds)
+    with current_dimension(latest(metadata), "asin", reload_latest) as products:
         # No products at all usually means that JSON files were read with the wrong layout.
-        level = logging.INFO if products.row_count else logging.WARNING
-        log.log(level, "loaded the metadata of %d products", products.row_count)
-        loader = _BatchLoader(settings, sink, quarantine, ledger, products)
-        run = StreamRun(settings.checkpoint, settings.interval_seconds)
-        run.consume(ratings, loader.load, *tended)
+        count = products().row_count
+        log.log(
+            logging.INFO if count else logging.WARNING, "loaded the metadata of %d products", count
+        )
+
+        def load(rows: DataFrame, batch: str) -> None:
+            _BatchLoader(settings, sink, quarantine, ledger, products()).load(rows, batch)
+
+        StreamRun(settings.checkpoint, settings.interval_seconds).consume(ratings, load, *tended)
     return sink
 
 
@@ -150,14 +160,11 @@ class _BatchLoader:
     def load(self, messages: DataFrame, batch: str) -> None:
         """Set aside the messages with a ``reason``, upsert the others, then commit the offsets."""
         with cached(self._judge(messages)) as judged:
-            ranges = _logged_ranges(judged, batch)
-            rejected, usable = judged.where(F.isnotnull("reason")), judged.where(F.isnull("reason"))
-            writes = []
-            if any(taken.set_aside for taken in ranges):
-                writes.append(lambda: self.quarantine.append(rejected, batch))
-            if any(taken.message_count > taken.set_aside for taken in ranges):
-                writes.append(lambda: self._apply(usable, batch))
-            side_by_side(messages.sparkSession, *writes)
+            ranges, _ = side_by_side(
+                messages.sparkSession,
+                lambda: self._account_for(judged, batch),
+                lambda: self._apply(judged.where(F.isnull("reason")), batch),
+            )
         if self.settings.group:
             ends = {(taken.topic, taken.partition_id): taken.until_offset for taken in ranges}
             self.settings.group.commit(ends, batch)
@@ -172,6 +179,20 @@ class _BatchLoader:
             judged = reviews.withColumn("reason", reason).select(*messages.columns)
         return judged.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
 
+    def _account_for(self, messages: DataFrame, batch: str) -> list[Row]:
+        """Log and return what the batch took from each partition, and quarantine the rejects."""
+        per_partition = messages.groupBy(*PARTITION).agg(
+            *offset_range_columns(),
+            F.count_if("malformed").alias("malformed"),
+            F.count("reason").alias("set_aside"),
+        )
+        ranges = sorted(per_partition.collect())
+        for taken in ranges:
+            log.info("batch %s: %s", batch, taken.asDict())
+        if any(taken.set_aside for taken in ranges):
+            self.quarantine.append(messages.where(F.isnotnull("reason")), batch)
+        return ranges
+
     def _apply(self, ratings: DataFrame, batch: str) -> None:
         """Send the sink what now stands for each id of the batch, and update the ledger."""
         new = materialize(pair_histories(ratings), "pair-histories")
@@ -184,20 +205,7 @@ class _BatchLoader:
                 else:
                     self.sink.upsert(table_rows(standing, self.products), batch)
 
-        side_by_side(
-            ratings.sparkSession, write_reviews, lambda: self.ledger.upsert(new.rows, batch)
-        )
+        if new.row_count:
+            remember = partial(self.ledger.upsert, new.rows, batch)
+            side_by_side(ratings.sparkSession, write_reviews, remember)
         new.discard()
-
-
-def _logged_ranges(messages: DataFrame, batch: str) -> list[Row]:
-    """What the batch took from each partition of the topic, each also written to the log."""
-    per_partition = messages.groupBy(*PARTITION).agg(
-        *offset_range_columns(),
-        F.count_if("malformed").alias("malformed"),
-        F.count("reason").alias("set_aside"),
-    )
-    ranges = sorted(per_partition.collect())
-    for taken in ranges:
-        log.info("batch %s: %s", batch, taken.asDict())
-    return ranges

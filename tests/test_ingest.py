@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from starledger.operators.dimension import Reload
 from starledger.schemas import OFFSET_COMMIT, REVIEW, ColumnNames
 from starledger.sinks.embedded import embedded_database
 from starledger.sinks.lake import LakeTable, MissingTableError, open_table
@@ -180,3 +181,16 @@ def test_a_deployment_is_taken_over_at_its_offsets_and_under_its_names(spark, tm
         assert_rows(reviews, [("abc", "bc", "a", *IN_TABLE[3:]), STAND_IN, NOT_A_NUMBER])
         written.append(table.folders() + commit_log.folders())
     assert written[0] == written[1] and group.positions() == {("ratings", 0): 6, ("other", 0): 9}
+
+
+def test_reloaded_metadata_shows_in_the_next_batch(spark, tmp_path):
+    source = replay(messages(spark, ["a,P,1,1", "b,P,1,1"]), f"{tmp_path}/two", 1)
+    settings = replace(settings_for(spark, tmp_path), source=source)
+
+    def read():
+        return catalog(
+            spark, ("P", "New" if open_table(spark, settings.target).folders() else "Old")
+        )
+
+    reviews = ingest_ratings(catalog(spark), settings, Reload(read, every_seconds=0)).read()
+    assert_rows(reviews.select("id", "title"), [("aP", "Old"), ("bP", "New")])

@@ -2,20 +2,22 @@
 
 import datetime as dt
 import logging
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starledger.jobs import imports, loading, maintenance, recovery
-from starledger.plans.statements import statement
-from starledger.schemas import RATING, REVIEW
+from starledger.plans.loads import replay_quarantined_ratings
+from starledger.plans.statements import statement, with_views
+from starledger.schemas import MESSAGE, RATING, REVIEW
 from starledger.sinks.averages import LiveAverages
 from starledger.sinks.lake import LakeTable, open_table
 from starledger.sinks.reviews import ReviewTable
 from starledger.sources.tables import read_table
 from tests.builders import STAGED, catalog, frame, messages, stopped_at_commit, utc
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 def partition_folders(table: LakeTable) -> list[str]:
@@ -128,6 +130,38 @@ def test_repaired_lines_replace_only_older_reviews_and_leave_the_quarantine(spar
         assert_rows(left, [(offset, lines[offset]) for offset in (5, 7, 8, 9)])
 
 
+def plainly_repaired(line: str) -> str:
+    fields = re.split("[,;\t]", line.replace('"', ""))
+    for time in [field.strip(" ") for field in fields[3:4]]:
+        fields[3] = time
+        if re.fullmatch("-[0-9]{1,13}|[0-9]{11,13}", time):
+            fields[3] = str(int(time) // 1000)
+        elif re.fullmatch(r"\d{4}([-/])\d\d\1\d\d( \d\d:\d\d:\d\d(\.\d{3})?)?", time):
+            instant = dt.datetime.fromisoformat(time.replace("/", "-"))
+            fields[3] = str((instant - utc(0)) // dt.timedelta(seconds=1))
+    return ",".join(fields)
+
+
+def test_the_replay_equals_parsing_plainly_repaired_lines(spark, medium_dir, tmp_path):
+    _, rejected = run_sql(statement("quarantine_rating_lines"), medium_dir)
+    repaired = [(*row[:4], utc(0), plainly_repaired(row[4] or "")) for row in rejected]
+    frame(spark, MESSAGE, repaired).write.parquet(f"{tmp_path}/rating_messages.parquet")
+    for name in ("stored_reviews.parquet", "product_meta.parquet"):
+        (tmp_path / name).symlink_to(Path(medium_dir, name))
+    newest = """
+        SELECT * FROM (
+            FROM stored_rows UNION ALL BY NAME
+            SELECT reviewer_id || asin AS id, asin, reviewer_id, review_date_time, overall,
+                   price, description, im_url, title, msg_id
+            FROM parsed_messages LEFT JOIN last_records USING (asin) WHERE reason IS NULL
+        ) QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY review_date_time DESC, msg_id DESC NULLS FIRST
+        ) = 1"""
+    replayed = replay_quarantined_ratings(spark, medium_dir)
+    assert_matches_sql(replayed, with_views(newest), str(tmp_path))
+    assert replayed.where("msg_id IS NOT NULL").count() > 10
+
+
 def test_compaction_switches_versions_at_once(spark, tmp_path):
     table = ReviewTable(spark, f"{tmp_path}/reviews")
     table.replace(frame(spark, REVIEW, [(name, "P", name, utc(9), 1.0) for name in "ab"]))
