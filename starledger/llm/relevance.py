@@ -24,7 +24,8 @@ def cross_entropy_difference(
 
     * ``n_tokens``: the words and runs of marks in the text.
     * ``target_loss``, ``background_loss``: nats per prediction, the end of the text included.
-    * ``loss_difference``: the first less the second. The lower, the closer to the target.
+    * ``loss_difference``: the first less the second. The lower, the closer to the target. A
+      model favours the texts that it has counted, so rank by this and do not go by its sign.
 
     A null or blank text has no tokens and null losses. Repeated rows count as often as they occur
     and score alike. An empty corpus gives a uniform model. Clashing columns are replaced.

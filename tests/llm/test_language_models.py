@@ -122,10 +122,15 @@ def test_unseen_texts_like_the_target_have_the_lower_loss_difference(spark):
     draw = random.Random(2)
     target = documents(spark, [prose(draw, 80, SOUTHERN) for _ in range(30)])
     texts = [prose(draw, 80, SOUTHERN if n < 5 else NORTHERN) for n in range(40)]
-    scored = cross_entropy_difference(documents(spark, [*texts, None, " "]), target)
-    differences = column(scored, "loss_difference")
-    assert max(differences[:5]) < 0.5 < 1 < min(differences[5:40])
-    assert differences[40:] == [None, None]
+    docs = documents(spark, [*texts, None, " "])
+    others = [prose(draw, 80, SOUTHERN if n < 5 else NORTHERN) for n in range(40)]
+    apart, within = (
+        column(cross_entropy_difference(docs, target, background), "loss_difference")
+        for background in (documents(spark, others), None)
+    )
+    assert max(apart[:5]) < 0 < 1 < min(apart[5:40])
+    assert max(within[:5]) < min(within[5:40])
+    assert apart[40:] == within[40:] == [None, None]
 
 
 def test_junk_is_further_from_the_good_documents_than_unlabelled_text(spark, medium_dir):
