@@ -10,6 +10,8 @@ import pyarrow as pa
 from starledger.llm.arrays import bounds_of, combine, mix, owners, ranges, window_hashes
 from starledger.llm.words import NON_SPACE, Words
 
+BITMAP_WORDS = 8
+
 _PROBES_AT_ONCE = 1 << 20
 
 
@@ -69,3 +71,13 @@ def band_buckets(signature: np.ndarray, bands: int) -> np.ndarray:
     """One signed 64-bit bucket for each band of each signature."""
     rows = np.moveaxis(signature.reshape(len(signature), bands, -1), 2, 0)
     return mix(combine(rows) + np.arange(bands, dtype=np.uint64)).view(np.int64)
+
+
+def bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per set, words in which each shingle has flipped one bit (Sandes et al., 2020).
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+    sets, bits = len(bounds) - 1, 64 * BITMAP_WORDS
+    flips = np.bincount(owners(bounds) * bits + _bin_of(hashes, bits), minlength=sets * bits)
+    return np.packbits(flips & 1).view(np.int64).reshape(sets, BITMAP_WORDS)

@@ -5,7 +5,8 @@
    on their full sets, with its hub only. The pairs are thus fewer than the bucket entries.
 3. A star misses a link between two members that are not both like the hub. So where a bucket's
    members still lie in several components, an exact prefix filter (Xiao et al., 2008) finds every
-   link between those. Texts that merely share a passage yield no pair there.
+   link between those. Texts that merely share a passage yield no pair there, and a text tries its
+   likeliest partners first and no others of a component that it has joined.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ from starledger.llm.arrays import list_array, matrix_array, mix, reduce_segments
 from starledger.llm.batches import Measure, annotate
 from starledger.llm.frames import join_by_key, row_key, spare_name
 from starledger.operators.graph import connected_components
-from starledger.operators.skew import lookup
+from starledger.operators.skew import compactly, lookup
 from starledger.scratch import Materialized, materialize
 
+# In each pass a text tries this many times more partners than in the one before.
+_PARTNER_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,9 +61,10 @@ class Similarity:
         }
 
     def shingles(self, texts: pa.Array) -> dict:
-        """Each text's full set."""
+        """Each text's full set, and its bitmap."""
         hashes, bounds = minhash.shingle_sets(texts, self.shingle_words)
-        return {"shingles": list_array(hashes.view(np.int64), bounds)}
+        bitmap = matrix_array(minhash.bitmaps(hashes, bounds))
+        return {"shingles": list_array(hashes.view(np.int64), bounds), "bitmap": bitmap}
 
     def overlap(self, texts: pa.Array, others: pa.Array) -> dict:
         """How many shingles each text shares with the one beside it."""
@@ -71,108 +76,152 @@ class Similarity:
         return {"shared": [len(shingles) for shingles in common]}
 
 
+def _store(rows: DataFrame, purpose: str, like: Materialized, **measures: Column) -> Materialized:
+    """Write ``rows``, which are about as many as those of ``like`` at most."""
+    return materialize(compactly(rows, like.row_count), purpose, **measures)
+
+
+def _first_row() -> Column:
+    """An aggregate: the ``row`` with the smallest id, where a null id comes last."""
+    return F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row"))
+
+
 def _nodes(sketches: DataFrame) -> Materialized:
-    """A numbered ``node`` for each distinct non-empty set, with the ``row`` of its first document."""
+    """A numbered ``node`` for each distinct non-empty set, with its first document's ``row``."""
     sets = (
         sketches.where(F.col("size") > 0)
         .groupBy("fingerprint", "size")
-        .agg(_first_row().alias("row"), F.first("buckets").alias("buckets"))
+        .agg(_first_row(), F.first("buckets"), F.count("*"))
+        .toDF("fingerprint", "size", "row", "buckets", "copies")
     )
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def _first_row() -> Column:
-    """An aggregate: the ``row`` with the smallest id, where a null id comes last."""
-    return F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row"))
-
-
-def _spokes(nodes: DataFrame) -> Materialized:
-    """The members of each bucket but its hub. That is the smallest set, the likeliest common core."""
-    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    precedence = F.shiftleft("size", 31) + F.pmod(F.xxhash64("node"), 1 << 31)
+def _spokes(nodes: Materialized) -> Materialized:
+    """The members of each bucket but its hub, which is the smallest set: the likeliest core."""
+    members = nodes.rows.select("node", "size", F.explode("buckets").alias("bucket"))
     stars = members.groupBy("bucket").agg(
-        F.min_by("node", precedence).alias("hub"),
+        F.min_by("node", _then_at_random(F.col("size"))).alias("hub"),
         F.min("size").alias("hub_size"),
         F.count("*").alias("members"),
     )
-    hubs = materialize(stars.where(F.col("members") > 1), "hubs")
+    hubs = _store(stars.where(F.col("members") > 1), "hubs", nodes)
     joined = join_by_key(members, F.col("bucket"), hubs, "inner")
     spokes = materialize(joined.where(F.col("node") != F.col("hub")), "spokes")
     hubs.discard()
     return spokes
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> Materialized:
+def _then_at_random(rank: Column) -> Column:
+    """An order of nodes by a whole-numbered ``rank``, with ties in a fixed random order."""
+    return rank + F.pmod(F.xxhash64("node"), 1 << 40) / (1 << 40)
+
+
+def _texts_of(docs: DataFrame, nodes: Materialized, wanted: DataFrame) -> Materialized:
     """``node``, ``size`` and ``text`` of the ``wanted`` nodes."""
-    chosen = nodes.join(wanted.toDF("node").distinct(), "node").select("row", "node", "size")
-    rows = materialize(chosen, "wanted")
+    chosen = nodes.rows.join(wanted.toDF("node").distinct(), "node").select("row", "node", "size")
+    rows = _store(chosen, "wanted", nodes)
     found = join_by_key(docs.select("doc_id", "text"), row_key(), rows, "inner")
     readable = found.select("node", "size", F.make_valid_utf8("text").alias("text"))
     return materialize(readable.dropDuplicates(["node"]), "texts")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed(pairs: Materialized, texts: DataFrame, similarity: Similarity) -> Materialized:
     """Those ``source``-``target`` pairs whose full sets are linked."""
-    stored = materialize(pairs.distinct(), "candidates").rows
-    sources = lookup(stored, texts.toDF("source", "other_size", "other"), ["source"], "inner")
-    both = lookup(sources, texts.toDF("target", "size", "text"), ["target"], "inner", stored)
+    sources = lookup(pairs.rows, texts.toDF("source", "other_size", "other"), ["source"], "inner")
+    both = lookup(sources, texts.toDF("target", "size", "text"), ["target"], "inner", pairs.rows)
     compared = annotate(both, Measure("shared long", similarity.overlap, [F.col("other")]))
     linked = similarity.links(F.col("shared"), F.col("size"), F.col("other_size"))
-    return compared.where(linked).select("source", "target")
+    return _store(compared.where(linked).select("source", "target"), "links", pairs)
 
 
 def _labelled(rows: DataFrame, components: DataFrame, node: str, into: str) -> DataFrame:
     """``rows`` with the component of their column ``node``; a node without links is its own."""
-    joined = lookup(rows, components.toDF(node, "found"), [node])
+    joined = lookup(rows, components.select("node", "component").toDF(node, "found"), [node])
     return joined.withColumn(into, F.coalesce("found", node)).drop("found")
 
 
-def _unsettled(spokes: DataFrame, components: DataFrame) -> Materialized:
-    """``node`` and ``component`` of the spokes that share a bucket with one of another component."""
-    crowded = spokes.where(F.col("members") > 2).select("bucket", "node")
+def _is_mixed() -> Column:
+    return (F.min("component") < F.max("component")).alias("mixed")
+
+
+def _unsettled(spokes: Materialized, components: DataFrame) -> Materialized:
+    """``node``, ``component`` and ``size`` of the spokes whose bucket spans components."""
+    crowded = spokes.rows.where(F.col("members") > 2).select("bucket", "node", "size")
     labelled = _labelled(crowded, components, "node", "component")
-    spread = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    members = lookup(labelled, spread.where("mixed"), ["bucket"], "left_semi", crowded)
-    return materialize(members.select("node", "component").distinct(), "unsettled")
+    mixed = _store(labelled.groupBy("bucket").agg(_is_mixed()).where("mixed"), "buckets", spokes)
+    members = join_by_key(labelled, F.col("bucket"), mixed, "left_semi")
+    distinct = members.select("node", "component", "size").distinct()
+    return _store(distinct, "unsettled", spokes, shingles=F.zeroifnull(F.sum("size")))
 
 
-def _prefixes(texts: DataFrame, similarity: Similarity) -> Materialized:
-    """The shingles that can be the rarest which a node shares with a linked one of another component.
+def _prefixes(texts: DataFrame, nodes: Materialized, similarity: Similarity) -> Materialized:
+    """The shingles that can be the rarest which a node shares with a link in another component.
 
     ``remaining`` counts that shingle and the node's more frequent ones, which bounds the overlap.
     """
-    sets = annotate(texts, Measure("shingles array<long>", similarity.shingles))
-    entries = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    counted = entries.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("mixed")
+    chosen = join_by_key(texts.drop("size"), F.col("node"), nodes, "inner")
+    sets = annotate(
+        chosen, Measure("shingles array<long>, bitmap array<long>", similarity.shingles)
     )
-    crossing = materialize(counted.where("mixed").drop("mixed"), "shingles")
+    entries = sets.withColumn("shingle", F.explode("shingles")).drop("text", "shingles")
+    counted = entries.groupBy("shingle").agg(F.count("*").alias("frequency"), _is_mixed())
+    at_most = nodes.measures["shingles"]
+    crossing = materialize(compactly(counted.where("mixed").drop("mixed"), at_most), "shingles")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     ranked = join_by_key(entries, F.col("shingle"), crossing, "inner").withColumn(
         "remaining", F.row_number().over(commonest_first).cast("long")
     )
     reachable = similarity.links(F.col("remaining"), F.col("size"), F.col("remaining"))
-    return materialize(ranked.where(reachable).drop("frequency"), "prefixes")
+    return materialize(compactly(ranked.where(reachable).drop("frequency"), at_most), "prefixes")
 
 
-def _crossing_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components whose prefixes meet and whose sizes allow a link.
+def _queued(prefixes: Materialized, similarity: Similarity) -> Materialized:
+    """The prefixes that may yet link two components, each with its ``turn`` as a partner.
 
-    Per shingle, one component, drawn in proportion to its members, only waits to be found by the
-    others. A large group of near copies is therefore never paired with itself.
+    Under a shingle, the node that could link with the largest sets comes first, and the others
+    follow at random, about one per unit of ``turn``. ``waiting`` is one of them, drawn at random
+    too.
     """
-    summary = prefixes.groupBy("shingle").agg(
-        F.min_by("component", F.xxhash64("node")).alias("waiting"), F.min("size").alias("smallest")
+    threshold = similarity.min_percent
+    reach = (100 + threshold) * F.col("remaining") - threshold * F.col("size")
+    summary = prefixes.rows.groupBy("shingle").agg(
+        F.max_by("node", _then_at_random(reach)).alias("likeliest"),
+        F.min_by("node", F.xxhash64("node")).alias("waiting"),
+        F.min("size").alias("smallest"),
+        F.count("*").alias("members"),
+        _is_mixed(),
     )
-    viable = lookup(prefixes, materialize(summary, "summary").rows, ["shingle"], "inner").where(
-        similarity.links(F.col("remaining"), F.col("size"), F.col("smallest"))
+    mixed = _store(summary.where("mixed"), "summary", prefixes)
+    at_random = _then_at_random(F.lit(0)) * F.col("members")
+    queued = (
+        join_by_key(prefixes.rows, F.col("shingle"), mixed, "inner")
+        .where(similarity.links(F.col("remaining"), F.col("size"), F.col("smallest")))
+        .withColumn("turn", F.when(F.col("node") == F.col("likeliest"), 0).otherwise(at_random))
+        .select("shingle", "node", "size", "remaining", "bitmap", "waiting", "turn")
     )
-    seekers = viable.where(F.col("component") != F.col("waiting")).select(
-        "shingle", F.struct("node", "component", "size", "remaining").alias("other")
+    return _store(queued, "queued", prefixes, last_turn=F.max("turn"))
+
+
+def _crossing_pairs(
+    queued: DataFrame, components: DataFrame, is_due: Column, similarity: Similarity
+) -> DataFrame:
+    """The pairs across components that a shingle allows, with a partner whose turn ``is_due``.
+
+    The component of a shingle's ``waiting`` node, likely its largest, does not seek but is only
+    found. A large group of near copies is therefore never held against itself.
+    """
+    labelled = _labelled(queued, components, "node", "component")
+    seekers = _labelled(labelled, components, "waiting", "waiting").where("component != waiting")
+    partners = labelled.where(is_due).select(
+        "shingle", F.struct("node", "component", "size", "remaining", "bitmap").alias("other")
     )
-    most_shared = F.least("remaining", "other.remaining")
+    own, other = F.col("bitmap"), F.col("other.bitmap")
+    apart = sum(F.bit_count(own[n].bitwiseXOR(other[n])) for n in range(minhash.BITMAP_WORDS))
+    by_bitmaps = (F.col("size") + F.col("other.size") - apart) / 2
+    most_shared = F.least("remaining", "other.remaining", by_bitmaps)
     return (
-        lookup(viable, seekers, ["shingle"], "inner", prefixes)
+        lookup(seekers, partners, ["shingle"], "inner", queued)
         .where(F.col("component") != F.col("other.component"))
         .where(similarity.links(most_shared, F.col("size"), F.col("other.size")))
         .select(F.least("node", "other.node"), F.greatest("node", "other.node"))
@@ -180,27 +229,39 @@ def _crossing_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _with_components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``fingerprint``, ``row`` and ``component`` of each node."""
+def _merged(components: DataFrame, bridges: DataFrame, nodes: Materialized) -> DataFrame:
+    """``components`` after those that ``bridges`` connect have become one."""
+    for end in ("source", "target"):
+        bridges = _labelled(bridges, components, end, end)
+    merges = connected_components(bridges)
+    renamed = _labelled(components, merges, "component", "component").unionByName(merges)
+    return _store(renamed.distinct(), "components", nodes).rows
+
+
+def _components(docs: DataFrame, nodes: Materialized, similarity: Similarity) -> DataFrame:
+    """``node`` and ``component`` of the nodes that have links."""
     spokes = _spokes(nodes)
     fits_hub = similarity.links(F.col("hub_size"), F.col("hub_size"), F.col("size"))
     ends = F.when(fits_hub, F.array("hub", "node")).when(F.col("members") > 2, F.array("node"))
     texts = _texts_of(docs, nodes, spokes.rows.select(F.explode(ends)))
-
     stars = spokes.rows.where(fits_hub).select("hub", "node").toDF("source", "target")
-    components = connected_components(_confirmed(stars, texts.rows, similarity))
-    labelled = _labelled(nodes.drop("buckets"), components, "node", "component")
-
-    unsettled = _unsettled(spokes.rows, components)
-    prefixes = _prefixes(join_by_key(texts.rows, F.col("node"), unsettled, "inner"), similarity)
-    bridges = _confirmed(_crossing_pairs(prefixes.rows, similarity), texts.rows, similarity)
-    between = materialize(bridges, "bridges").rows
-    for end in ("source", "target"):
-        between = _labelled(between, components, end, end)
-    merged = connected_components(between)
-    for table in (spokes, texts, unsettled, prefixes):
+    candidates = _store(stars.distinct(), "candidates", spokes)
+    components = connected_components(_confirmed(candidates, texts.rows, similarity).rows)
+
+    queued = _queued(_prefixes(texts.rows, _unsettled(spokes, components), similarity), similarity)
+    first, after = 0, 2
+    while queued.row_count and first <= queued.measures["last_turn"]:
+        is_due = (F.col("turn") >= first) & (F.col("turn") < after)
+        pairs = _crossing_pairs(queued.rows, components, is_due, similarity)
+        candidates = _store(pairs.distinct(), "candidates", queued)
+        if candidates.row_count:
+            bridges = _confirmed(candidates, texts.rows, similarity)
+            if bridges.row_count:
+                components = _merged(components, bridges.rows, nodes)
+        first, after = after, after * _PARTNER_GROWTH
+    for table in (spokes, texts, queued):
         table.discard()
-    return _labelled(labelled, merged, "component", "component")
+    return components
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -208,23 +269,27 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = Measure("size long, fingerprint binary, buckets array<long>", similarity.sketch)
     sketched = annotate(docs.select("text", row_key().alias("row")), sketch).drop("text")
     sketches = materialize(sketched, "sketches").rows
-    labelled = _with_components(docs, _nodes(sketches).rows, similarity)
-    nodes = materialize(labelled.select("fingerprint", "row", "component"), "groups").rows
-
-    firsts = nodes.groupBy("component").agg(_first_row().alias("first"))
-    groups = lookup(nodes, firsts, ["component"], "inner").select("fingerprint", "first")
-    return lookup(sketches.drop("buckets"), groups, ["fingerprint"]).select(
-        "row", "size", F.coalesce("first", "row").alias("first")
+    nodes = _nodes(sketches)
+    linked = (
+        nodes.rows.join(_components(docs, nodes, similarity), "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .withColumn("component", F.coalesce("component", "node"))
     )
+    firsts = _store(linked.groupBy("component").agg(_first_row().alias("first")), "firsts", nodes)
+    named = join_by_key(linked, F.col("component"), firsts, "inner")
+    grouped = named.select("fingerprint", "first")
+    joined = join_by_key(sketches, F.col("fingerprint"), _store(grouped, "groups", nodes), "left")
+    nodes.discard()
+    return joined.select("row", "size", F.coalesce("first", "row").alias("first"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
     ``component_id`` is the smallest id that chains of links reach, and ``kept`` says that it is the
-    row's own. A null or blank text has no shingles and is linked with nothing. Each row is judged by
-    its own text, so repeated rows get equal results. A null id names only a group that has no other.
-    No other column is read.
+    row's own. A null or blank text has no shingles and is linked with nothing. Each row is judged
+    by its own text, so repeated rows get equal results. A null id names only a group that has no
+    other. No other column is read.
     """
     own, first = F.col("row.doc_id"), F.col("first.doc_id")
     verdicts = _verdicts(docs, similarity).select(own, "size", first, own.eqNullSafe(first))

@@ -35,6 +35,19 @@ def edited(draw, words, edits):
     return changed
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs are compared on their full sets: first the stars, then each further pass."""
+    counts, confirmed = [], near_duplicates._confirmed
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.row_count)
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
 @pytest.mark.parametrize("size", [4, 40, 4000])
 def test_signatures_agree_as_often_as_the_sets_overlap(size):
     texts = []
@@ -53,7 +66,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, either_size):
     worded = [edited(draw, base, draw.randrange(6)) for _ in range(60)] + [base] * 30
     worded += [passage + numbered(f"own{n}", n % 30) for n in range(3, 70)]
     worded += [chain[start : start + 100] for start in range(0, 200, 12)]
-    worded += [numbered("limit", 7), numbered("limit", 8), numbered("under", 78), numbered("under", 103)]
+    worded += [
+        numbered("limit", 7), numbered("limit", 8), numbered("under", 78), numbered("under", 103)
+    ]
     texts = [" ".join(words) for words in worded]
     texts += [None, "", " \n", None, "One\ttwo", "one  TWO ", "one two three", "É", "é"]
     draw.shuffle(texts)
@@ -70,14 +85,8 @@ def test_a_link_is_found_although_neither_text_is_like_the_hub(spark):
     assert_rows(found, all_pairs_groups(texts))
 
 
-def test_comparisons_stay_linear_in_hot_groups(spark, monkeypatch):
-    draw, compared, confirmed = random.Random(8), [], near_duplicates._confirmed
-
-    def counting(pairs, *arguments):
-        compared.append(pairs.distinct().count())
-        return confirmed(pairs, *arguments)
-
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+def test_comparisons_stay_linear_in_hot_groups(spark, compared):
+    draw = random.Random(8)
     base, passage = numbered("base", 150), numbered("passage", 70)
     worded = [edited(draw, base, 1) for _ in range(1500)]
     worded += [passage + numbered(f"own{n}", 25) for n in range(1500)]
@@ -86,6 +95,16 @@ def test_comparisons_stay_linear_in_hot_groups(spark, monkeypatch):
     assert sum(compared) < 20 * len(worded)
 
 
+def test_a_group_near_the_threshold_is_joined_without_pairing_its_members(spark, compared):
+    draw = random.Random(9)
+    base = numbered("base", 150)
+    # The shorter texts become the hubs, and are like nobody.
+    worded = [edited(draw, base, 1 + n % 4) for n in range(600)]
+    texts = [" ".join(words) for words in worded + [edited(draw, base[1:], 8) for _ in range(60)]]
+    assert_rows(near_duplicate_groups(documents(spark, texts)), all_pairs_groups(texts))
+    assert sum(compared[1:]) < 30 * len(texts)
+
+
 def test_one_row_of_each_group_stays_even_where_ids_repeat_or_are_null(spark):
     one, two, three = (" ".join(numbered(name, 40)) for name in "abc")
     rows = [(2, one), (2, one), (3, one + " more"), (None, one), (None, two), (2, three)]
