@@ -17,6 +17,9 @@ from starledger.llm.labelled import LabelledSample, SampleBound
 _FOLDS = 3
 _NEWTON_STEPS = 50
 
+# Short segments, picked from all of the text, let a dictionary cover many kinds of it.
+_SEGMENT_CHOICE = {"k": 64, "d": 8, "split_point": 1.0}
+
 
 @dataclass(frozen=True)
 class Compression:
@@ -26,7 +29,7 @@ class Compression:
     of at most ``block_bytes`` that are compressed apart, and its end weighs as much as its start.
     """
 
-    dictionary_bytes: int = 110 << 10
+    dictionary_bytes: int = 512 << 10
     block_bytes: int = 2 << 10
     level: int = 3
 
@@ -42,11 +45,9 @@ class Compression:
             for label in (0, 1)
         ]
         size = min(self.dictionary_bytes, *[sum(map(len, own)) for own in blocks])
+        settings = {**_SEGMENT_CHOICE, "level": self.level}
         try:
-            return [
-                zstandard.train_dictionary(size, own, k=256, d=6, level=self.level).as_bytes()
-                for own in blocks
-            ]
+            return [zstandard.train_dictionary(size, own, **settings).as_bytes() for own in blocks]
         except zstandard.ZstdError:
             # Too little text to choose segments from: the text itself is the dictionary.
             return [b"".join(own)[:size] for own in blocks]
