@@ -14,16 +14,17 @@ from starledger.llm.frames import spare_name, with_results
 from starledger.operators.skew import lookup
 from starledger.scratch import materialize
 
-# A leaf's random order is cut into this many bits' worth of ranges, and only one range is sorted.
-_RANGE_BITS = 12
+# The end of a prefix is narrowed down by this many leading bits of the draws, so that only one
+# 65,536th of a leaf is ever sorted.
+_RANGE_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
 class Level:
     """One level of the tree: the column that names its nodes, and their weights among siblings.
 
-    A key of ``weights`` is a name, or a path such as ``web/en``, which takes precedence. Other nodes,
-    also those named null, weigh ``default``. A weight of 0 leaves a node out.
+    A key of ``weights`` is a name, or a path such as ``web/en``, which takes precedence. Other
+    nodes, also those named null, weigh ``default``. A weight of 0 leaves a node out.
     """
 
     column: str
@@ -81,8 +82,9 @@ def word_count(text: Column) -> Column:
 def _share_among_siblings(nodes: DataFrame, path: Sequence[str]) -> DataFrame:
     """Divide each parent's ``budget`` by ``weight`` into whole ``quota``, none above ``capacity``.
 
-    Siblings fill up in the order of capacity per weight. If those before one are full, the others get
-    the rest per unit of their weight, and the highest such level is the one that spends the budget.
+    Siblings fill up in the order of capacity per weight. If those before one are full, the others
+    get the rest per unit of their weight, and the highest such level is the one that spends the
+    budget.
     """
     order = [F.col("capacity") / F.col("weight"), path[-1]]
     siblings = Window.partitionBy("budget", *path[:-1]).orderBy(*order)
@@ -140,7 +142,7 @@ def _draw(identity: Column, plan: Column, recipe: Recipe) -> Column:
 
 
 def _reaching_rest(rows: DataFrame, position: str) -> DataFrame:
-    """Per leaf, the ``position`` at which running tokens reach ``rest``, and the rest left for it."""
+    """Per leaf, the ``position`` where running tokens reach ``rest``, and the rest left for it."""
     sums = rows.groupBy("leaf", "rest", position).agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(position)) - F.col("tokens")
     left = sums.withColumn("rest", F.col("rest") - before)
@@ -148,17 +150,16 @@ def _reaching_rest(rows: DataFrame, position: str) -> DataFrame:
 
 
 def _plans(sized: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per ``leaf``, a ``plan``: its ``whole_epochs`` and the ``last_draw`` taken in the next one."""
+    """Per ``leaf``, a ``plan``: its ``whole_epochs`` and the ``last_draw`` of the next one."""
     whole_epochs = F.expr("quota div available").alias("whole_epochs")
     rest = (F.col("quota") % F.col("available")).alias("rest")
     epochs = quotas.select("leaf", F.struct(whole_epochs).alias("plan"), rest)
-    drawn = (
-        lookup(sized, epochs, ["leaf"], "inner")
-        .withColumn("draw", _draw(F.col("identity"), F.col("plan"), recipe))
-        .withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS))
-    )
-    last_ranges = materialize(_reaching_rest(drawn, "range"), "ranges").rows
-    within = lookup(drawn.drop("rest"), last_ranges, ["leaf", "range"], "inner")
+    planned = lookup(sized, epochs, ["leaf"], "inner")
+    within = planned.withColumn("draw", _draw(F.col("identity"), F.col("plan"), recipe))
+    for bits in _RANGE_BITS:
+        ranged = within.withColumn("range", F.shiftright("draw", 64 - bits))
+        last_ranges = materialize(_reaching_rest(ranged, "range"), "ranges").rows
+        within = lookup(ranged.drop("rest"), last_ranges, ["leaf", "range"], "inner")
     cuts = epochs.join(_reaching_rest(within, "draw").select("leaf", "draw"), "leaf", "left")
     plans = cuts.select("leaf", F.col("plan").withField("last_draw", F.col("draw")).alias("plan"))
     return materialize(plans, "plans").rows
@@ -176,7 +177,7 @@ def _sized(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> tuple[Data
 
 
 def token_quotas(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """What :func:`mix_sources` would take: each leaf's names, ``available`` tokens and ``quota``."""
+    """The plan of :func:`mix_sources`: each leaf's names, ``available`` tokens and ``quota``."""
     quotas = _quotas(_sized(docs, recipe, tokens)[0], recipe).select("leaf.*", "available", "quota")
     return quotas.toDF(*[level.column for level in recipe.levels], "available", "quota")
 
@@ -184,10 +185,10 @@ def token_quotas(docs: DataFrame, recipe: Recipe, tokens: Column | None = None)
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """The training mix: a row of ``docs`` for each use, with ``n_tokens`` and ``epoch`` (from 0).
 
-    ``tokens`` counts a document's tokens; by default they are the words of its text. A leaf spends its
-    quota on whole epochs and then on the shortest prefix of one more, in seeded random order, that
-    reaches it. It thus overshoots by less than one document, or one set of repeated rows, which are
-    drawn together. A budget beyond all capacity takes everything ``max_epochs`` times.
+    ``tokens`` counts a document's tokens; by default they are the words of its text. A leaf spends
+    its quota on whole epochs and then on the shortest prefix of one more, in seeded random order,
+    that reaches it. It thus overshoots by less than one document, or one set of repeated rows,
+    which are drawn together. A budget beyond all capacity takes everything ``max_epochs`` times.
 
     A document without tokens, such as a null or blank text, is never taken. Null is a name like any
     other. The result does not depend on the partitioning. Clashing columns are replaced.
