@@ -1,5 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, sanitise and mix.
 
+Every stage reads whole texts, takes nulls in any column, and turns an empty table into an empty
+one. Further columns are carried along whatever their names; only the last stage replaces the three
+that it adds. Repeated rows are treated alike, and the second stage keeps one of them.
+
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
