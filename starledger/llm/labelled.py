@@ -43,7 +43,7 @@ class LabelledSample:
         known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
         candidates = materialize(
             docs.select("doc_id", draw, size)
-            .join(known, "doc_id")
+            .join(known.distinct(), "doc_id")
             .groupBy("draw", "size")
             .agg(F.max("label").alias("label"))
             .where(F.col("size") > 0),

@@ -32,14 +32,14 @@ DECISION_THRESHOLD = 0.5
 
 # The training recipe: which sources form a curated domain, and the weights at each level.
 CURATED_DOMAINS = {
-    "reference": ("src1", "src2", "src3", "src4"),
+    "wiki": ("src1", "src2", "src3", "src4"),
     "books": ("src5", "src6", "src7"),
     "news": ("src8", "src9", "src10", "src11"),
 }
 GENERAL_DOMAIN = "web"
 TRAINING_RECIPE = Recipe(
     levels=(
-        Level("domain", {"web": 0.4, "reference": 0.25, "books": 0.2, "news": 0.15}),
+        Level("domain", {"web": 0.4, "wiki": 0.25, "books": 0.2, "news": 0.15}),
         Level("lang", {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}, default=0.05),
         Level("source"),
     ),
