@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.merge import MergeRule, fold_onto
+from starledger.operators.merge import MergeRule
 from starledger.operators.reviews import IDENTITY_FIELDS, INDEX_RULE, OPEN_INDEX_RULE, REASSIGNED
 from starledger.schemas import (
     INDEXED_REVIEW,
@@ -56,36 +56,35 @@ class ReviewTable(KeyedTable):
         super().ensure(create)
         self.stage.ensure(create)
 
+    def stored_pairs(self, ids: DataFrame) -> DataFrame:
+        """``id`` and ``stored`` reviewer and product of the known ``ids``; the highest holds."""
+        snapshot, pending = self.versions_of(self.names.to_store(ids))
+        versions = self.names.from_store(snapshot.unionByName(pending, allowMissingColumns=True))
+        return versions.select("id", F.struct("commit", *IDENTITY_FIELDS).alias("stored"))
+
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Empty and fill the stage, then update the known ids and insert the new ones.
 
-        A known id keeps its reviewer and product, unless its row is marked as ``reassigned``.
+        A known id keeps its reviewer and product, unless its row is marked as ``reassigned``. Rows
+        that bring their pair from :meth:`stored_pairs` along spare their long texts a join.
         """
         if self.has_batch(batch):
             log.info("batch %s is already in %s and is skipped", batch, self.path)
             return
-        self.stage.replace(self.names.to_store(conform(rows, REVIEW)))
-        staged = self.names.from_store(self.stage.read())
-        known = self._known_identities(staged)
-        if REASSIGNED in rows.columns:
-            known = known.join(rows.where(REASSIGNED).select("id", REASSIGNED), "id", "left")
-            known = known.withColumn("stored", F.when(F.isnull(REASSIGNED), F.col("stored")))
-        identity = {name: F.coalesce(f"stored.{name}", name) for name in IDENTITY_FIELDS}
-
-        counts = Observation()
-        settled = staged.join(known, "id", "left").withColumns(identity)
-        observed = settled.observe(counts, F.count("known"), F.count_if(F.isnull("known")))
-        self.append(self.names.to_store(conform(observed, REVIEW)), batch)
-        log.info(
-            "batch %s: %d updated and %d inserted in %s", batch, *counts.get.values(), self.path
+        if "stored" not in rows.columns:
+            versions = self.stored_pairs(rows.select("id"))
+            rows = rows.join(
+                versions.groupBy("id").agg(F.max("stored").alias("stored")), "id", "left"
+            )
+        is_new, counts = F.isnull("stored"), Observation()
+        takes_own = is_new | F.col(REASSIGNED) if REASSIGNED in rows.columns else is_new
+        settled = rows.observe(counts, F.count_if(~is_new), F.count_if(is_new)).withColumns(
+            {n: F.when(takes_own, F.col(n)).otherwise(F.col("stored")[n]) for n in IDENTITY_FIELDS}
         )
-
-    def _known_identities(self, staged: DataFrame) -> DataFrame:
-        """The staged ids that are ``known``, with their ``stored`` reviewer and product."""
-        versions = map(self.names.from_store, self.versions_of(self.names.to_store(staged[["id"]])))
-        latest = fold_onto(*versions, MergeRule(key=("id",), last=IDENTITY_FIELDS), "commit")
-        stored = F.struct(*IDENTITY_FIELDS).alias("stored")
-        return latest.select("id", stored, F.lit(True).alias("known"))
+        self.stage.replace(self.names.to_store(conform(settled, REVIEW)))
+        self.append(self.stage.read(), batch)
+        updated, inserted = counts.get.values()
+        log.info("batch %s: %d updated and %d inserted in %s", batch, updated, inserted, self.path)
 
 
 class ReviewIndex(KeyedTable):

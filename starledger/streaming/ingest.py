@@ -196,16 +196,21 @@ class _BatchLoader:
     def _apply(self, ratings: DataFrame, batch: str) -> None:
         """Send the sink what now stands for each id of the batch, and update the ledger."""
         new = materialize(pair_histories(ratings), "pair-histories")
-        histories = self.ledger.with_earlier(new.rows)
-
-        def write_reviews() -> None:
-            with cached(standing_ratings(histories)) as standing:
-                if self.settings.to_index:
-                    self.sink.upsert(index_documents(standing, histories, self.products), batch)
-                else:
-                    self.sink.upsert(table_rows(standing, self.products), batch)
-
         if new.row_count:
-            remember = partial(self.ledger.upsert, new.rows, batch)
-            side_by_side(ratings.sparkSession, write_reviews, remember)
+            writes = [partial(write, new.rows, batch) for write in (self._send, self.ledger.upsert)]
+            side_by_side(ratings.sparkSession, *writes)
         new.discard()
+
+    def _send(self, new: DataFrame, batch: str) -> None:
+        histories = self.ledger.with_earlier(new)
+        if isinstance(self.sink, ReviewTable):
+            # The table's own rows join the same shuffle, before there is any product text.
+            stored = self.sink.stored_pairs(new.select("id"))
+            standing = standing_ratings(histories.unionByName(stored, allowMissingColumns=True))
+            self.sink.upsert(table_rows(standing, self.products, new), batch)
+            return
+        with cached(standing_ratings(histories)) as standing:
+            if self.settings.to_index:
+                self.sink.upsert(index_documents(standing, self.products), batch)
+            else:
+                self.sink.upsert(table_rows(standing, self.products, new), batch)

@@ -64,12 +64,13 @@ def test_product_texts_are_joined_after_the_shuffle_by_id(spark, small_dir, plan
     with held_dimension(records, "asin") as products:
         histories = pair_histories(ratings)
         standing = standing_ratings(histories)
-        nodes = plan_of(table_rows(standing, products), "formatted").split("\n\n")
-        unshared = index_documents(standing.where("NOT shared"), histories.limit(0), products)
-        index_nodes = plan_of(unshared, "formatted").split("\n\n")
-    for plan in (nodes, index_nodes):
-        (by_id,) = [node for node in plan if "hashpartitioning(id" in node]
-        assert "description" not in by_id
+        nodes = plan_of(table_rows(standing, products, histories), "formatted").split("\n\n")
+        index_nodes = plan_of(index_documents(standing, products), "formatted").split("\n\n")
+    (by_id,) = [node for node in nodes if "hashpartitioning(id" in node]
+    assert "description" not in by_id
+    # Only the histories of shared ids are shuffled once more, after their join.
+    of_all_ids = [node for node in index_nodes if "REPARTITION_BY_COL" in node]
+    assert of_all_ids and not any("description" in node for node in of_all_ids)
 
 
 def test_a_held_dimension_is_not_shuffled_or_sorted_for_each_batch(spark, as_if_huge, plan_of):
