@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from starledger.operators.skew import HotKeys, lookup
 from starledger.schemas import require_fields
 from starledger.scratch import materialize
-from starledger.session import broadcast_limit, cached, fits_broadcast, shuffle_partitions
+from starledger.session import cached, fits_broadcast, shuffle_partitions
+
+_HOT_ROWS_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,7 @@ class Dimension:
         """Add the other columns to ``facts``; unmatched rows get nulls.
 
         Only ``facts`` is shuffled. The rows that its hot keys need are broadcast if they are within
-        the session's limit, and else salted. ``skewed_like`` is a cheaper frame to find those keys
-        in.
+        16 MB, and else salted. ``skewed_like`` is a cheaper frame to find those keys in.
         """
         # A cast of the key would undo the layout and change the hashes of hot keys.
         require_fields(facts.schema, self.rows.select(self.key).schema, "the frame to enrich")
@@ -45,7 +46,7 @@ class Dimension:
         if not hot:
             return joined
         hot_facts, hot_rows = facts.where(hot.is_hot()), self.rows.where(hot.is_hot())
-        if len(hot) * self.widest_row > broadcast_limit(facts.sparkSession):
+        if len(hot) * self.widest_row > _HOT_ROWS_BYTES:
             return joined.unionByName(lookup(hot_facts, hot_rows, [self.key], "left", skewed_like))
         return joined.unionByName(hot_facts.join(F.broadcast(hot_rows), self.key, "left"))
 

@@ -81,7 +81,8 @@ def test_a_held_dimension_is_not_shuffled_or_sorted_for_each_batch(spark, as_if_
 
 
 @pytest.mark.parametrize("width", [10, 50_000])
-def test_the_rows_of_hot_keys_are_broadcast_only_within_the_limit(spark, plan_of, width):
+def test_hot_rows_are_broadcast_only_within_the_limit(spark, plan_of, monkeypatch, width):
+    monkeypatch.setattr("starledger.operators.dimension._HOT_ROWS_BYTES", 1000)
     rows = spark.range(4000).withColumn("text", F.when(F.col("id") == 0, F.lit("x" * width)))
     facts = spark.range(1000).select((F.col("id") % 2 * F.col("id")).alias("id"))
     settings = {TASK_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "1k"}
