@@ -183,7 +183,8 @@ def stream_enrich_changing_metadata(spark: SparkSession, data_dir: str) -> DataF
 def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating event of the stream exactly once, however far apart its repeats arrive."""
     work, run = _job(spark, "dedupe")
-    with _in_batches(spark, data_dir) as source:
+    # The job needs no order. The replay only makes it the earliest message of an event that stays.
+    with _replayed(spark, data_dir, ["msg_id"]) as source:
         return dedupe.dedupe_events(source.stream(spark), f"{work}/events", run).read()
 
 
