@@ -10,7 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,10 @@ _CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
 _HELD_COUNTS = 600_000
 
+# An Arrow batch lies outside the heap, once in the executor and once in its worker.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 * _CHUNK_BYTES
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -48,6 +52,13 @@ class Measure:
         )
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the workers the package, and keep batches small unless the session chose a size."""
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+
+
 def _readable_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
@@ -55,14 +66,15 @@ def _readable_text() -> Column:
 def chunks(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
     """The arrays in consecutive slices of about a megabyte of text; no text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES)) + 1
+    count = max(1, round(sizes.sum() / _CHUNK_BYTES))
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) * count // sizes.sum())) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield [column[start:end] for column in (texts, *others)]
 
 
 def annotate(docs: DataFrame, measure: Measure) -> DataFrame:
     """``docs`` with the columns of ``measure``. Only its inputs travel to Python."""
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields, compute = StructType.fromDDL(measure.schema), measure.compute
     schema = to_arrow_schema(fields)
 
@@ -95,7 +107,7 @@ def _map_chunks(
     measure: Measure,
     finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
 ) -> DataFrame:
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields, compute = StructType.fromDDL(measure.schema), measure.compute
     schema = to_arrow_schema(fields)
 
