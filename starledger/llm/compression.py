@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from starledger.llm.arrays import sigmoid
 from starledger.llm.batches import Measure, annotate
-from starledger.llm.labelled import LabelledSample, SampleBound
+from starledger.llm.labelled import LabelledSample, SampleBound, fit_on_sample
 
 _FOLDS = 3
 _NEWTON_STEPS = 50
@@ -107,7 +107,14 @@ class CompressionClassifier:
         The calibration sees each text only through dictionaries that were built without it. With
         fewer than three texts of either label, every score is the share of good texts.
         """
-        sample = LabelledSample.draw(docs, labels, bound)
+        return fit_on_sample(
+            docs, labels, bound, lambda drawn: cls._from_sample(drawn, compression)
+        )
+
+    @classmethod
+    def _from_sample(
+        cls, sample: LabelledSample, compression: Compression
+    ) -> CompressionClassifier:
         if not sample.has_of_each(_FOLDS):
             return cls(compression, [b"", b""], 0.0, sample.prior_logit)
         texts = sample.texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

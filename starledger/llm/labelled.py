@@ -1,8 +1,11 @@
-"""Drawing the bounded sample of labelled texts on which a classifier is fitted."""
+"""Fitting a classifier on a bounded sample of labelled texts."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.scratch import materialize
+from starledger.shipping import ship_package
+
+Model = TypeVar("Model")
 
 
 @dataclass(frozen=True)
@@ -32,40 +38,12 @@ class LabelledSample:
     population: tuple[int, int]
 
     @classmethod
-    def draw(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound) -> LabelledSample:
-        """Sample the non-empty texts of ``docs`` whose ``doc_id`` has a ``label`` of 0 or 1.
-
-        Other labels and null ids are ignored. Copies of a text count once, and a text that has both
-        labels takes 1. The choice depends only on the texts, and no text but a chosen one is moved.
-        """
-        draw, size = F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size")
-        label = F.col("label").try_cast("int")
-        known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
-        candidates = materialize(
-            docs.select("doc_id", draw, size)
-            .join(known.distinct(), "doc_id")
-            .groupBy("draw", "size")
-            .agg(F.max("label").alias("label"))
-            .where(F.col("size") > 0),
-            "labelled",
-            positive=F.count_if(F.col("label") == 1),
-        )
-        chosen = [row for value in (0, 1) for row in _first(candidates.rows, value, bound)]
-        positive = candidates.measures["positive"]
-        population = (candidates.row_count - positive, positive)
-        candidates.discard()
-
-        columns = dict(zip(("draw", "size", "label"), np.array(chosen, np.int64).reshape(-1, 3).T))
-        wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
-        sample = (
-            docs.select(draw, size, "text")
-            .join(wanted, ["draw", "size"])
-            .select("draw", "label", F.make_valid_utf8("text").alias("text"))
-            .dropDuplicates(["draw"])
-            .toArrow()
-            .sort_by("draw")
-        )
-        return cls(sample["text"].combine_chunks(), sample["label"].to_numpy(), population)
+    def of(cls, batches: Iterable[pa.RecordBatch], population: tuple[int, int]) -> LabelledSample:
+        """From rows of ``text`` and ``label``, which are put in the order of their ``draw``."""
+        if not (held := list(batches)):
+            return cls(pa.array([], pa.string()), np.empty(0, np.int64), population)
+        rows = pa.concat_batches(held).sort_by("draw")
+        return cls(rows["text"], rows["label"].to_numpy(), population)
 
     @property
     def prior_logit(self) -> float:
@@ -83,6 +61,50 @@ class LabelledSample:
         return bool(np.bincount(self.labels, minlength=2).min() >= count)
 
 
+def fit_on_sample(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, train: Callable[[LabelledSample], Model]
+) -> Model:
+    """What ``train`` makes, on an executor, of a sample of the texts with a ``label`` of 0 or 1.
+
+    Other labels, null ids and empty texts are ignored. Copies of a text count once, and a text that
+    has both labels takes 1. The choice depends only on the texts, and only chosen texts are moved.
+    """
+    draw, size = F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size")
+    label = F.col("label").try_cast("int")
+    known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
+    candidates = materialize(
+        docs.select("doc_id", draw, size)
+        .join(known.distinct(), "doc_id")
+        .groupBy("draw", "size")
+        .agg(F.max("label").alias("label"))
+        .where(F.col("size") > 0),
+        "labelled",
+        positive=F.count_if(F.col("label") == 1),
+    )
+    chosen = [row for value in (0, 1) for row in _first(candidates.rows, value, bound)]
+    positive = candidates.measures["positive"]
+    population = (candidates.row_count - positive, positive)
+    candidates.discard()
+    if not chosen:
+        return train(LabelledSample.of([], population))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = train(LabelledSample.of(batches, population))
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    ship_package(docs.sparkSession)
+    columns = dict(zip(("draw", "size", "label"), np.array(chosen, np.int64).T))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
+    sample = (
+        docs.select(draw, size, "text")
+        .join(wanted, ["draw", "size"])
+        .select("draw", "label", F.make_valid_utf8("text").alias("text"))
+        .dropDuplicates(["draw"])
+    )
+    (fitted,) = sample.repartition(1).mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted.model)
+
+
 def _first(candidates: DataFrame, label: int, bound: SampleBound) -> list[tuple[int, int, int]]:
     fitting = candidates.where((F.col("label") == label) & (F.col("size") <= bound.text_bytes))
     rows = fitting.orderBy("draw").take(bound.texts)

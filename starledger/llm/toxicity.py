@@ -15,7 +15,7 @@ from starledger.llm.arrays import bounds_of, distinct, ranges, reduce_segments,
 from starledger.llm.batches import Measure, annotate
 from starledger.llm.embeddings import INPUT_WIDTH, Embeddings, Spellings
 from starledger.llm.frames import packed, unpacked
-from starledger.llm.labelled import LabelledSample, SampleBound
+from starledger.llm.labelled import LabelledSample, SampleBound, fit_on_sample
 from starledger.llm.words import ALPHANUMERIC, Words
 
 _WINDOWS_AT_ONCE = 512
@@ -96,7 +96,10 @@ class ToxicityModel:
         Without texts of both labels, every text with a word scores the share of toxic texts, which
         counts as under a half if nothing is labelled.
         """
-        sample = LabelledSample.draw(docs, labels, bound)
+        return fit_on_sample(docs, labels, bound, lambda sample: cls._from_sample(sample, training))
+
+    @classmethod
+    def _from_sample(cls, sample: LabelledSample, training: Training) -> ToxicityModel:
         model = cls(training)
         model.weights["output"][:] = 0
         model.weights["output_bias"][:] = sample.prior_logit

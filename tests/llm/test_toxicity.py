@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm import queries, recurrent
 from starledger.llm.arrays import bounds_of
-from starledger.llm.labelled import LabelledSample, SampleBound
+from starledger.llm.labelled import SampleBound, fit_on_sample
 from starledger.llm.toxicity import ToxicityModel, Training, Windows
 from starledger.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
@@ -74,7 +74,7 @@ def test_the_sample_keeps_its_bounds_and_ignores_the_partitioning(spark):
     texts = [f"{n:09}" + "x" * (n % 2) * 91 for n in range(300)] + ["copy"] * 50 + [None, ""]
     docs, known = documents(spark, texts), labels(spark, [0, 1] * 149 + [None, 7] + [0, 1] * 26)
     sample, again = (
-        LabelledSample.draw(rows, known, SampleBound(texts=20, text_bytes=1000))
+        fit_on_sample(rows, known, SampleBound(texts=20, text_bytes=1000), lambda drawn: drawn)
         for rows in (docs, docs.repartition(5))
     )
     assert sample.texts == again.texts and sample.population == (149, 150)
