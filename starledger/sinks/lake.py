@@ -274,7 +274,10 @@ class KeyedTable(LakeTable):
 
     def _folded(self, pending: Sequence[Commit]) -> DataFrame:
         changes = self._scan_batches(pending)
-        return conform(fold(changes, self.rule, "commit") if pending[1:] else changes, self.schema)
+        if len(pending) > 1:
+            # Each batch has a key once, so there is nothing to combine before the shuffle.
+            changes = fold(changes.repartition(*self.rule.key), self.rule, "commit")
+        return conform(changes, self.schema)
 
     def _overwritten(
         self, stored: DataFrame, pending: Sequence[Commit], widen: Callable[[DataFrame], DataFrame]
