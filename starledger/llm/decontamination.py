@@ -1,10 +1,15 @@
-"""Finding and removing passages of test items in training documents."""
+"""Finding and removing passages of test items in training documents.
+
+The words of every text are streamed through a suffix automaton of the items. Where the items need
+several automata, a Bloom filter of all their windows first sets aside the texts that may hold one.
+Only those meet each automaton in turn, so the corpus is read twice however large the benchmark is.
+"""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
@@ -15,8 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.batches import Measure, annotate
-from starledger.llm.frames import packed, row_key, spare_name, unpacked
+from starledger.llm.arrays import window_hashes
+from starledger.llm.batches import Measure, annotate, emit_rows
+from starledger.llm.bloom import BloomFilter
+from starledger.llm.frames import (
+    broadcast_bytes,
+    packed,
+    row_key,
+    spare_name,
+    stored_copy,
+    unpacked,
+    with_results,
+)
 from starledger.llm.spans import SPANS_TYPE, Span, rewrite
 from starledger.llm.suffix_automaton import SuffixAutomaton
 from starledger.llm.words import ALPHANUMERIC, Words
@@ -39,8 +54,7 @@ class Limits:
     """When a run of an item's words is a leak, and how much of the items one automaton holds.
 
     A run leaks from ``min_words`` on, or once it covers ``min_coverage`` of the item. An automaton
-    takes some 200 times its items' bytes; more items are split over several, each with its own
-    pass.
+    takes some 200 times its items' bytes; more items are split over several.
     """
 
     min_words: int = 10
@@ -51,6 +65,10 @@ class Limits:
         """The shortest run that leaks an item of this length."""
         return max(1, min(self.min_words, math.ceil(self.min_coverage * item_words)))
 
+    def windows(self, items: Words) -> np.ndarray:
+        """The :meth:`window` of each item; 0 for one without words."""
+        return np.array([size and self.window(size) for size in items.counts.tolist()], np.int64)
+
 
 @dataclass
 class _Finding:
@@ -82,9 +100,9 @@ class _Finding:
 class _Matcher:
     """Some test items. Only they are sent out; each worker builds their automaton for itself."""
 
-    def __init__(self, items: pa.Table, limits: Limits):
+    def __init__(self, items: pa.Table, limits: Limits, has_all_items: bool):
         self._ids, self._texts = items["item_id"].to_pylist(), items["text"].combine_chunks()
-        self._limits = limits
+        self._limits, self._has_all_items = limits, has_all_items
 
     @cached_property
     def _index(self) -> tuple[pa.Array, int, SuffixAutomaton]:
@@ -118,9 +136,11 @@ class _Matcher:
         return findings
 
     def cut(self, text: str, spans: list[Span]) -> str:
-        """``text`` without ``spans``, and without any window that closing the gaps brings about."""
+        """``text`` without ``spans``; with all items, also without windows that the gaps close."""
         while spans:
             text = rewrite(text, spans, lambda _: "")
+            if not self._has_all_items:
+                break
             words = Words(pa.array([text]), ALPHANUMERIC)
             spans = self.find(words)[0].spans(words, 0)
         return text
@@ -142,17 +162,61 @@ class _Matcher:
         return dict(zip(_RESULTS, [words.counts, *zip(*rows)]))
 
 
-def _matchers(benchmark: DataFrame, limits: Limits) -> Iterator[tuple[Broadcast, bool]]:
-    """The items in groups of bounded size, one group at a time, and whether it is the last."""
-    items = benchmark.where(F.col("text").isNotNull()).select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
-        F.make_valid_utf8("text").alias("text"),
-    ).distinct()
-    total = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 1
-    groups = math.ceil(total / limits.automaton_bytes)
-    for group in range(groups):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), groups) == group).toArrow()
-        yield items.sparkSession.sparkContext.broadcast(_Matcher(own, limits)), group == groups - 1
+class _Items:
+    """The distinct test items, dealt into as many ``groups`` as keep each automaton in bounds."""
+
+    def __init__(self, benchmark: DataFrame, limits: Limits):
+        named = benchmark.where(F.col("text").isNotNull()).select(
+            F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
+            F.make_valid_utf8("text").alias("text"),
+        )
+        weight = F.sum(F.octet_length("text") + F.octet_length("item_id"))
+        stored = materialize(named.distinct(), "items", weight=weight)
+        self._rows, self._bytes, self._limits = stored.rows, stored.measures["weight"] or 1, limits
+        self._context = benchmark.sparkSession.sparkContext
+        self.groups = math.ceil(self._bytes / limits.automaton_bytes)
+
+    def matcher(self, group: int) -> Broadcast:
+        """The :class:`_Matcher` of one group."""
+        own = self._rows.where(F.pmod(F.xxhash64("item_id", "text"), self.groups) == group)
+        return self._context.broadcast(_Matcher(own.toArrow(), self._limits, self.groups == 1))
+
+    def screen(self, into: str) -> Measure:
+        """A text's ``n_words``, and under the name ``into`` whether it may hold any window."""
+        limits = self._limits
+
+        def window_widths(texts: pa.Array) -> dict:
+            return {"width": np.unique(limits.windows(Words(texts, ALPHANUMERIC)))}
+
+        in_use = emit_rows(self._rows, Measure("width long", window_widths)).where("width > 0")
+        widths = [width for (width,) in in_use.distinct().collect()]
+
+        def windows(texts: pa.Array) -> np.ndarray:
+            words, parts = Words(texts, ALPHANUMERIC), [np.empty(0, np.uint64)]
+            own_widths = limits.windows(words)
+            for width in widths:
+                hashes, numbers = _runs(words, width)
+                parts.append(hashes[own_widths[numbers] == width])
+            return np.concatenate(parts)
+
+        size = min(self._bytes, broadcast_bytes(self._rows))
+        known = self._context.broadcast(BloomFilter.of(self._rows, windows, size))
+
+        def compute(texts: pa.Array) -> dict:
+            words, suspect = Words(texts, ALPHANUMERIC), np.zeros(len(texts), bool)
+            for width in widths:
+                hashes, numbers = _runs(words, width)
+                suspect[numbers[known.value.candidates(hashes)]] = True
+            return {"n_words": words.counts, into: suspect}
+
+        return Measure(f"n_words long, {into} boolean", compute)
+
+
+def _runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every ``width`` consecutive words of one text, and the number of that text."""
+    hashes, numbers = window_hashes(words.term_hashes[words.ids], width), words.text_numbers
+    within = np.flatnonzero(numbers[: len(hashes)] == numbers[width - 1 :])
+    return hashes[within], numbers[within]
 
 
 def _stored_findings(docs: DataFrame, matcher: Broadcast) -> DataFrame:
@@ -171,6 +235,55 @@ def _stored_findings(docs: DataFrame, matcher: Broadcast) -> DataFrame:
     return stored
 
 
+def _searched(docs: DataFrame, items: _Items) -> DataFrame:
+    """``docs`` with the result columns, after one pass for each group of ``items``."""
+    stored = [_stored_findings(docs, items.matcher(group)) for group in range(1, items.groups)]
+    key, earlier = spare_name(docs, "key"), spare_name(docs, "earlier")
+    if stored:
+        gathered = reduce(DataFrame.union, stored).groupBy("key").agg(F.collect_list("finding"))
+        docs = lookup(docs.withColumn(key, row_key()), gathered.toDF(key, earlier), [key])
+    else:
+        docs = docs.withColumn(earlier, F.lit(None).cast(f"array<{_FINDING}>"))
+    matcher = items.matcher(0)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
+    report = Measure(schema, lambda *columns: matcher.value.report(*columns), [F.col(earlier)])
+    reported = annotate(docs, report).drop(key, earlier)
+    return reported.withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+
+def _reports(suspects: DataFrame, items: _Items) -> DataFrame:
+    """Each distinct row's ``key``, and its result columns as a ``report``.
+
+    A cut may close the gap in a window of another automaton. So cut texts are searched again, until
+    none is hit.
+    """
+    distinct = suspects.select("doc_id", "text", row_key().alias("key")).dropDuplicates(["key"])
+    texts, report, settled = materialize(distinct, "suspects").rows, F.struct(*_RESULTS), []
+    while True:
+        searched = _searched(texts, items).select(
+            "key", report.alias("report"), "doc_id", F.col("clean_text").alias("text"), "n_hit"
+        )
+        stored = materialize(searched, "reports", hit=F.count_if(F.col("n_hit") > 0))
+        settled.append(stored.rows.where("n_hit = 0").select("key", "report"))
+        if not stored.measures["hit"]:
+            return reduce(DataFrame.union, settled)
+        texts = stored.rows.where("n_hit > 0")
+        report = F.col("report").withField("clean_text", F.col("clean_text"))
+
+
+def _screened_and_searched(docs: DataFrame, items: _Items) -> DataFrame:
+    """Like :func:`_searched`, but texts that can hold no window meet no automaton and no join."""
+    suspect, key, report = (spare_name(docs, name) for name in ("suspect", "key", "report"))
+    screened = annotate(docs.drop(*_RESULTS), items.screen(suspect))
+    suspects = stored_copy(screened.where(F.col(suspect)).drop(suspect, "n_words"))
+    reports = _reports(suspects, items).toDF(key, report)
+    found = lookup(suspects.withColumn(key, row_key()), reports, [key], "inner")
+    nothing = [F.col("n_words"), F.lit(0), F.lit(0), F.array(), F.array(), F.col("text")]
+    results = {name: value.cast(kind) for (name, kind), value in zip(_RESULTS.items(), nothing)}
+    clean = with_results(screened.where(~F.col(suspect)).drop(suspect), **results)
+    return clean.union(found.select("*", f"{report}.*").drop(key, report))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """``docs`` with what they share with the items (``item_id``, ``text``) of ``benchmark``.
 
@@ -185,21 +298,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     one with a null id is listed as the empty string. Repeated rows are treated alike, and an empty
     benchmark hits nothing. Clashing columns are replaced.
     """
-    stored = []
-    for matcher, is_last in _matchers(benchmark, limits):
-        if not is_last:
-            stored.append(_stored_findings(docs, matcher))
-
-    key, earlier = spare_name(docs, "key"), spare_name(docs, "earlier")
-    if stored:
-        gathered = reduce(DataFrame.union, stored).groupBy("key").agg(F.collect_list("finding"))
-        docs = lookup(docs.withColumn(key, row_key()), gathered.toDF(key, earlier), [key])
-    else:
-        docs = docs.withColumn(earlier, F.lit(None).cast(f"array<{_FINDING}>"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
-    report = Measure(schema, lambda *columns: matcher.value.report(*columns), [F.col(earlier)])
-    reported = annotate(docs, report).drop(key, earlier)
-    return reported.withColumn("clean_text", F.coalesce("clean_text", "text"))
+    items = _Items(benchmark, limits)
+    return _searched(docs, items) if items.groups == 1 else _screened_and_searched(docs, items)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:

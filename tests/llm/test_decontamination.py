@@ -1,10 +1,12 @@
 """The suffix automaton and the leaks that it finds, against searching for every window."""
 
 import random
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starledger.llm import queries
 from starledger.llm.decontamination import Limits, decontaminate, find_leaks
@@ -77,6 +79,43 @@ def test_passages_are_cut_out_until_none_is_left(spark):
     assert_rows(cleaned, [*expected, (4, "clean", 5), (5, "", 0), (6, None, 0)])
 
 
+def test_a_cut_that_closes_a_window_of_another_automaton_is_followed_up(spark):
+    items = [numbered(stem, 12) for stem in "rstu"]
+    nested = [
+        " ".join(["before", *outer[:6], *inner, *outer[6:], "after"])
+        for outer, inner in permutations(items, 2)
+    ]
+    tests = benchmark(spark, list(enumerate(map(" ".join, items))))
+    cleaned = decontaminate(documents(spark, nested), tests, Limits(automaton_bytes=60))
+    assert column(cleaned, "text") == ["before  after"] * len(nested)
+
+
+def test_several_automata_give_odd_rows_the_results_of_one(spark, either_size):
+    docs = documents(spark, [f"a {ITEM} b", "Two words!", "two other words", "", None])
+    odd = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None)))
+    odd = odd.withColumns({name: F.lit("own") for name in ("n_hit", "key", "_suspect", "report")})
+    tests = benchmark(spark, [(1, ITEM), (2, "two words"), (3, "...")])
+    one, several = find_leaks(odd, tests), find_leaks(odd, tests, Limits(automaton_bytes=40))
+    assert several.dtypes == one.dtypes
+    assert sorted(map(repr, several.collect())) == sorted(map(repr, one.collect()))
+
+
+def test_the_corpus_is_read_twice_however_many_automata_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [" ".join(numbered(stem, 12)) for stem in "rstu"]
+    docs = documents(spark, [items[0], "clean"])
+    tests = benchmark(spark, list(enumerate(items)))
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), tests, Limits(automaton_bytes=40))
+    assert sorted(row.n_hit for row in found.collect()) == [0, 12]
+    assert reads.value == 2 * docs.count()
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert column(find_leaks(documents(spark, [ITEM]), benchmark(spark, [])), "n_hit") == [0]
 
