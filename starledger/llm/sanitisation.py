@@ -142,6 +142,17 @@ def _replacement(text: str, broader: dict[str, str], span: Span) -> str:
     return broader.get(word.encode().lower().decode(), word_class)
 
 
+def _masked(text: str, spans: list[Span], broader: dict[str, str]) -> str:
+    """``text`` with ``spans`` replaced, and then any identifier that this has laid bare.
+
+    A card number right after an IP address is one: until then, its digits ran on from that address.
+    """
+    while spans:
+        text = rewrite(text, spans, partial(_replacement, text, broader))
+        spans = find_identifiers(text)
+    return text
+
+
 def _sanitise(texts: pa.Array, fetched: pa.Array, head: SortedHashes, policy: Policy) -> dict:
     words = Words(texts, ALPHANUMERIC)
     tail = SortedHashes.from_arrow(*fetched.flatten().flatten(), width=2)
@@ -167,8 +178,7 @@ def _sanitise(texts: pa.Array, fetched: pa.Array, head: SortedHashes, policy: Po
 
     sanitised, broader = [None] * len(texts), dict(policy.broader_terms)
     for number, spans in found.items():
-        text = texts[number].as_py()
-        sanitised[number] = rewrite(text, spans, partial(_replacement, text, broader))
+        sanitised[number] = _masked(texts[number].as_py(), spans, broader)
     listed = [found.get(number, []) for number in range(len(texts))]
     return {"personal_data": listed, "sanitised_text": sanitised}
 
@@ -208,8 +218,9 @@ class Sanitiser:
 
         Spans are ordered by kind and then start: ``email``, ``ip``, ``card``, ``phone`` and
         ``protected`` entities, which become ``[EMAIL]`` and so on, then the ``generalised`` and the
-        ``removed`` terms of the policy. A null or empty text has no spans
-        and stays as it is. Repeated rows are treated alike. Clashing columns are replaced.
+        ``removed`` terms of the policy. An identifier that only shows once these are replaced is
+        masked too. A null or empty text has no spans and stays as it is. Repeated rows are treated
+        alike. Clashing columns are replaced.
         """
         head, policy, fetched = self.table.head, self.policy, spare_name(docs, "fetched")
         measure = Measure(

@@ -106,6 +106,12 @@ def test_listed_terms_are_protected_and_broader_terms_used(spark):
     assert column(found, "personal_data")[0] == [("protected", 0, 7), ("generalised", 15, 21)]
 
 
+def test_an_identifier_that_masking_lays_bare_is_masked_too(spark):
+    docs = documents(spark, ["10.0.0.1 4111 1111 1111 1111", "a@b.c7 4111111111111111"])
+    sanitised = Sanitiser.fit(docs).sanitise(docs)
+    assert column(sanitised, "text") == ["[IP] [CARD]", "[EMAIL] [CARD]"]
+
+
 def test_the_query_keeps_every_span_of_the_plain_patterns(spark, medium_dir):
     expected = {}
     for doc_id, text in rows_of(
