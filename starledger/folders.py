@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from functools import cache
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java(jvm: Any, class_name: str, member: str = "") -> Any:
+    """A Java class or its static ``member``. Each search goes through all jars, so it is kept."""
+    found = getattr(jvm, class_name)
+    return getattr(found, member) if member else found
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -34,11 +43,12 @@ class Location:
             return []
         jvm = self.spark._jvm
         listing = self._system.listStatus(self._hadoop_path)
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listing)
+        paths = _java(jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(listing)
         # Joined inside the JVM: fetching entries one by one costs a call each.
-        entries = self.spark.sparkContext._gateway.new_array(jvm.Object, len(paths))
-        jvm.System.arraycopy(paths, 0, entries, 0, len(paths))
-        joined = jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", entries)
+        count, gateway = len(paths), self.spark.sparkContext._gateway
+        entries = gateway.new_array(_java(jvm, "java.lang.Object"), count)
+        _java(jvm, "java.lang.System", "arraycopy")(paths, 0, entries, 0, count)
+        joined = _java(jvm, "org.apache.commons.lang3.StringUtils", "joinWith")("\n", entries)
         names = (line.rpartition("/")[2] for line in joined.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
