@@ -108,7 +108,7 @@ def test_listed_terms_are_protected_and_broader_terms_used(spark):
 
 def test_an_identifier_that_masking_lays_bare_is_masked_too(spark):
     docs = documents(spark, ["10.0.0.1 4111 1111 1111 1111", "a@b.c7 4111111111111111"])
-    sanitised = Sanitiser.fit(docs).sanitise(docs)
+    sanitised = Sanitiser.fit(documents(spark, letters())).sanitise(docs)
     assert column(sanitised, "text") == ["[IP] [CARD]", "[EMAIL] [CARD]"]
 
 
