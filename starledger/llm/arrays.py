@@ -12,10 +12,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-# Primes 1, 2, 3 and 5 of the XXH64 hash, and the seed of Spark's ``xxhash64``.
+# The primes of the XXH64 hash, and the seed of Spark's ``xxhash64``.
 _PRIME_1 = np.uint64(0x9E3779B185EBCA87)
 _PRIME_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _PRIME_3 = np.uint64(0x165667B19E3779F9)
+_PRIME_4 = np.uint64(0x85EBCA77C2B2AE63)
 _PRIME_5 = np.uint64(0x27D4EB2F165667C5)
 _SPARK_SEED = 42
 
@@ -31,12 +32,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def spark_hash(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """What Spark's ``xxhash64`` gives for these non-negative 32-bit integer columns."""
+def spark_hash(columns: Iterable[np.ndarray], longs: Iterable[np.ndarray] = ()) -> np.ndarray:
+    """Spark's ``xxhash64`` of non-negative 32-bit ``columns`` followed by 64-bit ``longs``."""
     state = np.array([_SPARK_SEED], np.uint64)
     for column in columns:
         state = (state + _PRIME_5 + np.uint64(4)) ^ (column.astype(np.uint64) * _PRIME_1)
         state = mix(((state << 23) | (state >> 41)) * _PRIME_2 + _PRIME_3)
+    for column in longs:
+        lane = column.astype(np.uint64) * _PRIME_2
+        state = (state + _PRIME_5 + np.uint64(8)) ^ (((lane << 31) | (lane >> 33)) * _PRIME_1)
+        state = mix(((state << 27) | (state >> 37)) * _PRIME_1 + _PRIME_4)
     return state.view(np.int64)
 
 

@@ -8,6 +8,9 @@ where ``backoff`` is the log of the mass that a context leaves to the next short
 is how much likelier a seen n-gram is than that mass alone makes it. Whatever was never seen adds
 zero. A text's log-probability is thus a plain sum of table entries, which may be looked up in any
 order and on any machine.
+
+Symbols are 32-bit numbers from ``FIRST_SYMBOL`` up or, where they are ``hashed``, 64-bit hashes,
+which need no list of the alphabet.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql.window import Window
 from starledger.llm.arrays import bounds_of, combine, distinct, ranges, spark_hash, window_hashes
 from starledger.llm.batches import Measure, partial_counts
 from starledger.llm.hashed import Features
+from starledger.operators.skew import lookup, rows_per_task
 from starledger.scratch import materialize
 
 START, END, FIRST_SYMBOL = 0, 1, 2
@@ -35,7 +39,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 def _grams(
-    symbols: np.ndarray, bounds: np.ndarray, order: int
+    symbols: np.ndarray, bounds: np.ndarray, order: int, hashed: bool
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The distinct n-grams as columns, which one ends at each token, and the tokens' bounds.
 
@@ -47,37 +51,49 @@ def _grams(
     padded = np.pad(closed, (order - 1, 0), constant_values=START).astype(np.uint64)
     starts = ranges(bounds[:-1] + order * np.arange(len(sizes)), sizes + 1)
     kinds, examples = distinct(window_hashes(padded, order)[starts])
-    columns = [padded[starts[examples] + shift].astype(np.int32) for shift in range(order)]
+    symbol_type = np.int64 if hashed else np.int32
+    columns = [padded[starts[examples] + shift].astype(symbol_type) for shift in range(order)]
     return columns, kinds, bounds_of(sizes + 1)
 
 
 def count_grams(
-    docs: DataFrame, symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], order: int
+    docs: DataFrame,
+    symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    order: int,
+    hashed: bool = False,
 ) -> DataFrame:
     """``model``, ``gram`` and ``count`` over all ``text`` of each integer ``model`` in ``docs``.
 
-    ``symbols_of`` turns texts into symbols from ``FIRST_SYMBOL`` up, and their bounds.
+    ``symbols_of`` turns texts into symbols and their bounds.
     """
     names = [f"symbol_{place}" for place in range(order)]
 
     def compute(texts: pa.Array, models: pa.Array) -> dict:
-        columns, kinds, bounds = _grams(*symbols_of(texts), order)
+        columns, kinds, bounds = _grams(*symbols_of(texts), order, hashed)
         token_models = np.repeat(models.to_numpy(), np.diff(bounds))
         pairs, examples = distinct(combine([token_models, kinds]))
         symbols = {name: column[kinds[examples]] for name, column in zip(names, columns)}
         return {"model": token_models[examples], **symbols, "count": np.bincount(pairs)}
 
-    schema = ", ".join(["model int", *[f"{name} int" for name in names], "count long"])
+    symbol_type = "long" if hashed else "int"
+    schema = ", ".join(["model int", *[f"{name} {symbol_type}" for name in names], "count long"])
     counts = partial_counts(docs, Measure(schema, compute, [F.col("model")]))
     summed = counts.groupBy("model", *names).agg(F.sum("count").alias("count"))
     return summed.select("model", F.array(*names).alias("gram"), "count")
 
 
-def gram_features(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Features:
+def gram_features(
+    symbols: np.ndarray, bounds: np.ndarray, order: int, hashed: bool = False
+) -> Features:
     """The entries of :func:`estimate` that add up to each token's natural log-probability."""
-    columns, kinds, token_bounds = _grams(symbols, bounds, order)
+    columns, kinds, token_bounds = _grams(symbols, bounds, order, hashed)
+
+    def key(role: int, part: list[np.ndarray]) -> np.ndarray:
+        roles = np.full(len(columns[0]), role)
+        return spark_hash([roles], part) if hashed else spark_hash([roles, *part])
+
     keys = [
-        spark_hash([np.full(len(columns[0]), role), *part])
+        key(role, part)
         for first in range(order)
         for role, part in ((_GAIN, columns[first:]), (_BACKOFF, columns[first:-1]))
     ]
@@ -115,30 +131,52 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("model", "length").agg(F.array(*discounts).alias("discounts"))
 
 
-def _discounted(grams: DataFrame) -> DataFrame:
-    """Each n-gram's ``own`` probability and the share ``left`` over in its context.
-
-    A context has at most one row per symbol, so no window outgrows the alphabet.
-    """
-    context = Window.partitionBy("model", "context")
-    total = F.sum("count").over(context)
+def _with_discount_and_context(grams: DataFrame) -> DataFrame:
     return (
         grams.join(F.broadcast(_discounts(grams)), ["model", "length"])
         .withColumn("discount", F.element_at("discounts", F.least("count", F.lit(3)).cast("int")))
         .withColumn("context", F.xxhash64(F.lit(_BACKOFF), F.slice("gram", 1, F.col("length") - 1)))
-        .select(
-            "model",
-            "length",
-            "context",
-            "frequency",
-            F.xxhash64(F.lit(_GAIN), "gram").alias("key"),
-            F.xxhash64(F.lit(_GAIN), F.slice("gram", 2, F.col("length") - 1)).alias("shorter"),
-            ((F.col("count") - F.col("discount")) / total).alias("own"),
-            (F.sum("discount").over(context) / total).alias("left"),
-        )
     )
 
 
+def _discounted(grams: DataFrame, total: Column, withheld: Column) -> DataFrame:
+    """Each n-gram's ``own`` probability and the share ``left`` over in its context, stored.
+
+    ``total`` and ``withheld`` are the sums of the counts and of the discounts in that context.
+    """
+    shares = grams.select(
+        "model",
+        "length",
+        "context",
+        "frequency",
+        F.xxhash64(F.lit(_GAIN), "gram").alias("key"),
+        F.xxhash64(F.lit(_GAIN), F.slice("gram", 2, F.col("length") - 1)).alias("shorter"),
+        ((F.col("count") - F.col("discount")) / total).alias("own"),
+        (withheld / total).alias("left"),
+    )
+    return materialize(shares, "grams").rows
+
+
+def _discounted_by_window(grams: DataFrame) -> DataFrame:
+    """For an alphabet that fits one task: a context has at most one row per symbol."""
+    context = Window.partitionBy("model", "context")
+    sums = (F.sum(name).over(context) for name in ("count", "discount"))
+    return _discounted(_with_discount_and_context(grams), *sums)
+
+
+def _discounted_by_join(grams: DataFrame) -> DataFrame:
+    """For any alphabet: the rows of a context that many symbols follow are spread over tasks."""
+    stored, context = materialize(grams, "all-gram-counts"), ["model", "context"]
+    rows = _with_discount_and_context(stored.rows)
+    sums = F.sum("count").alias("total"), F.sum("discount").alias("withheld")
+    contexts = materialize(rows.groupBy(*context).agg(*sums), "gram-contexts")
+    joined = lookup(rows, contexts.rows, context, "inner")
+    discounted = _discounted(joined, F.col("total"), F.col("withheld"))
+    stored.discard()
+    contexts.discard()
+    return discounted
+
+
 def estimate(counts: DataFrame, order: int, models: int, alphabet: int) -> DataFrame:
     """``key``, ``model``, ``weight`` and ``frequency`` of the models numbered below ``models``.
 
@@ -147,7 +185,10 @@ def estimate(counts: DataFrame, order: int, models: int, alphabet: int) -> DataF
     """
     longest = materialize(counts.withColumn("frequency", F.col("count")), "gram-counts")
     grams = _with_continuation_counts(longest.rows, order).withColumn("length", F.size("gram"))
-    discounted = materialize(_discounted(grams), "grams").rows
+    if alphabet <= rows_per_task(counts.sparkSession):
+        discounted = _discounted_by_window(grams)
+    else:
+        discounted = _discounted_by_join(grams)
     longest.discard()
 
     probability = F.col("own") + F.col("left") * F.col("lower")

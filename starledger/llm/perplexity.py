@@ -7,13 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import combine, distinct, reduce_segments, window_hashes
 from starledger.llm.batches import Measure
 from starledger.llm.frames import quantiles, spare_name, stored_copy, with_results
-from starledger.llm.word_models import WordModels
+from starledger.llm.word_models import EVERY_WORD, WordModels
 from starledger.llm.words import NON_SPACE, Words, byte_classes, flat_bytes, translate
 from starledger.operators.skew import lookup
 from starledger.scratch import materialize
@@ -21,6 +21,7 @@ from starledger.scratch import materialize
 _SYMBOLS = byte_classes(rb"[#*$%&|<>]")
 _LINES = byte_classes(rb"[^\n]")
 _REPEAT_WINDOW = 3
+_SCORES = ("word_perplexity", "perplexity")
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,10 @@ class QualityRules:
     A language's band reaches ``fence`` interquartile ranges of log-perplexity beyond its quartiles.
     Unlike a fixed percentile, that rejects next to nothing of a clean corpus. The range counts as
     ``min_spread`` at least, so that a flood of copies cannot close the band around itself.
+    Both scores go by the wider of their two ranges: the word model draws the texts that it has
+    counted so close together that, by its own range, a third copy would make a text boilerplate.
+
+    ``own_symbol_share`` concerns only the shape model; the word model has every word.
     """
 
     min_words: int = 50
@@ -79,48 +84,67 @@ TEXT_STATISTICS = Measure(
 
 
 def _bands(scored: DataFrame, language: str, band: str, rules: QualityRules) -> DataFrame:
+    """Per ``language``, a struct ``band`` with the two limits of each score."""
     eligible = scored.where(~F.col("base_failed"))
-    quartiles = quantiles(eligible, language, F.log("perplexity"), {"lower": 0.25, "upper": 0.75})
-    reach = rules.fence * F.greatest(F.col("upper") - F.col("lower"), F.lit(rules.min_spread))
-    limits = F.array(F.exp(F.col("lower") - reach), F.exp(F.col("upper") + reach))
-    return materialize(quartiles.select(language, limits.alias(band)), "bands").rows
+    by_words, by_shapes = (
+        quantiles(eligible, language, F.log(name), {f"lower_{name}": 0.25, f"upper_{name}": 0.75})
+        for name in _SCORES
+    )
+    quartiles = {name: (F.col(f"lower_{name}"), F.col(f"upper_{name}")) for name in _SCORES}
+    spreads = [upper - lower for lower, upper in quartiles.values()]
+    reach = rules.fence * F.greatest(*spreads, F.lit(rules.min_spread))
+    limits = [
+        F.array(F.exp(lower - reach), F.exp(upper + reach)).alias(name)
+        for name, (lower, upper) in quartiles.items()
+    ]
+    bands = by_words.join(by_shapes, language).select(language, F.struct(*limits).alias(band))
+    return materialize(bands, "bands").rows
 
 
 def perplexity_filter(
     docs: DataFrame, clean_text: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Judge every document by two base rules and by the perplexity band of its ``lang``.
+    """Judge every document by two base rules and by two perplexity bands of its ``lang``.
 
-    The modified Kneser-Ney model is counted on all of ``clean_text``, or else on all of ``docs``.
-    Noise lies above a band and boilerplate below it. The result has the columns of ``docs`` but
-    ``text``, and:
+    Two modified Kneser-Ney models are counted on all of ``clean_text``, or else on all of ``docs``.
+    The first has the n-grams of all words, and boilerplate lies below its band. It also learns by
+    heart any noise that it has counted. So the second knows rare words only by their shape and
+    count, and noise lies outside its band. The result has the columns of ``docs`` but ``text``,
+    and:
 
     * ``n_words`` (between ASCII white space), ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``),
       ``n_dup_lines`` (non-blank lines equal to an earlier one) and ``n_repeat_words`` (words within
       a run of three that the text has more than once).
     * ``base_failed``: too few words, or too many repeated ones. Such texts do not shape the bands.
-    * ``perplexity``, ``min_perplexity``, ``max_perplexity``, and ``kept``: the base rules hold and
-      the perplexity is within the band, limits included.
+    * ``word_perplexity``, ``min_word_perplexity``, ``max_word_perplexity``: the score and the band
+      of the word model.
+    * ``perplexity``, ``min_perplexity``, ``max_perplexity``: those of the shape model.
+    * ``kept``: the base rules hold and both scores are within their bands, limits included.
 
     A null or blank text has counts of zero and fails. Documents with a null ``lang`` share a band.
     A language in which every document fails has null limits. Repeated rows count as often as they
     occur and are judged alike. Clashing columns are replaced.
     """
     corpus = docs if clean_text is None else clean_text
-    model = WordModels.fit([corpus], rules.order, rules.own_symbol_share)
+    models = WordModels.fit([corpus], rules.order, EVERY_WORD, rules.own_symbol_share)
     likelihood, language, band = (spare_name(docs, name) for name in ("fit", "language", "band"))
+
+    def perplexity(model: int) -> Column:
+        return F.exp(-F.col(likelihood)["sums"][model] / F.col(likelihood)["tokens"])
+
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = with_results(
-        model.log_probabilities(docs, likelihood, also=TEXT_STATISTICS),
+        models.log_probabilities(docs, likelihood, also=TEXT_STATISTICS),
         base_failed=(F.col("n_words") < rules.min_words) | too_repetitive,
-        perplexity=F.exp(-F.col(likelihood)["sums"][0] / F.col(likelihood)["tokens"]),
+        word_perplexity=perplexity(0),
+        perplexity=perplexity(1),
     )
     scored = stored_copy(measured.drop(likelihood)).withColumn(language, F.struct("lang"))
 
-    low, high = F.col(band)[0], F.col(band)[1]
-    return with_results(
-        lookup(scored, _bands(scored, language, band, rules), [language]),
-        min_perplexity=low,
-        max_perplexity=high,
-        kept=~F.col("base_failed") & F.col("perplexity").between(low, high),
-    ).drop(language, band)
+    limits, kept = {}, ~F.col("base_failed")
+    for name in _SCORES:
+        low, high = F.col(band)[name][0], F.col(band)[name][1]
+        limits |= {f"min_{name}": low, f"max_{name}": high}
+        kept &= F.col(name).between(low, high)
+    banded = lookup(scored, _bands(scored, language, band, rules), [language])
+    return with_results(banded, **limits, kept=kept).drop(language, band)

@@ -116,9 +116,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text statistics and perplexity, and whether the quality rules keep it."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     verdicts = perplexity_filter(_documents(spark, sf_dir, "lang"))
-    return verdicts.select(
-        "doc_id", *base, "kept", "perplexity", "min_perplexity", "max_perplexity"
-    )
+    by_shapes = ["perplexity", "min_perplexity", "max_perplexity"]
+    by_words = ["word_perplexity", "min_word_perplexity", "max_word_perplexity"]
+    return verdicts.select("doc_id", *base, "kept", *by_shapes, *by_words)
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,24 +1,24 @@
 """Word n-gram models over one shared, complete vocabulary.
 
-Tokens are runs of letters and digits, with A-Z in lower case, and runs of other marks. A frequent
-token is a symbol of its own. Any other stands in n-grams for its shape, and is then chosen among
-the words of that shape by its own count (the class model of Brown et al., 1992):
+Tokens are runs of letters and digits, with A-Z in lower case, and runs of other marks. In a model
+of ``EVERY_WORD``, a token's symbol is its 64-bit hash, so all n-grams of the corpus are counted.
+
+In a shape model, only a frequent token is a symbol of its own. Any other stands in n-grams for its
+shape, and is then chosen among the words of that shape by its own count (Brown et al., 1992):
 
     p(word | history) = p(symbol | earlier symbols) * p(word | symbol)
 
-So every word of the corpus is counted and scored, while the number of n-grams levels off however
-large the corpus grows.
+Such a model knows no phrases of rare words, and for that reason cannot learn noise by heart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,11 @@ from starledger.llm.arrays import reduce_segments, spark_hash
 from starledger.llm.batches import Measure, partial_counts
 from starledger.llm.hashed import Features, HashedTable, SortedHashes
 from starledger.llm.words import ALPHANUMERIC_OR_MARKS, Words, byte_classes, flat_bytes, translate
-from starledger.scratch import materialize
+from starledger.scratch import Materialized, materialize
+
+EVERY_WORD = 0.0
+
+_Reader = Callable[[pa.Array], list[Features]]
 
 # A shape is the highest of these classes among a token's bytes, and a band of lengths.
 _BYTE_KINDS = byte_classes(rb"[\x80-\xff]", rb"[0-9]", rb"[^a-z]")
@@ -77,23 +81,86 @@ def _word_entries(rare: DataFrame, models: int) -> DataFrame:
     )
 
 
+def _word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(texts, ALPHANUMERIC_OR_MARKS)
+    return words.term_hashes[words.ids], words.bounds
+
+
+def _fit_every_word(
+    docs: DataFrame, vocabulary: Materialized, order: int, models: int
+) -> tuple[DataFrame, _Reader]:
+    """The table entries of models in which all tokens stand for themselves, and their reader."""
+
+    def features(texts: pa.Array) -> list[Features]:
+        return [kneser_ney.gram_features(*_word_symbols(texts), order, hashed=True)]
+
+    counts = kneser_ney.count_grams(docs, _word_symbols, order, hashed=True)
+    # Beside the vocabulary, the end of a text and one unknown word can be predicted.
+    weights = kneser_ney.estimate(counts, order, models, alphabet=vocabulary.row_count + 2)
+    return kneser_ney.table_entries(weights, models), features
+
+
+def _fit_shapes(
+    docs: DataFrame, vocabulary: Materialized, order: int, models: int, own_symbol_share: float
+) -> tuple[DataFrame, _Reader]:
+    """The table entries of models in which rare tokens stand for their shape, and their reader."""
+    is_frequent = F.col("frequency") >= own_symbol_share * (vocabulary.measures["tokens"] or 0)
+    keys = np.sort(vocabulary.rows.where(is_frequent).select("key").toArrow()["key"].to_numpy())
+    numbers = kneser_ney.FIRST_SYMBOL + _SHAPES + np.arange(len(keys))
+    frequent = docs.sparkSession.sparkContext.broadcast(SortedHashes(keys, numbers[:, None]))
+
+    def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts, ALPHANUMERIC_OR_MARKS)
+        return _term_symbols(words, frequent.value)[0][words.ids], words.bounds
+
+    def features(texts: pa.Array) -> list[Features]:
+        words = Words(texts, ALPHANUMERIC_OR_MARKS)
+        symbols, is_frequent = _term_symbols(words, frequent.value)
+        rare = np.flatnonzero(~is_frequent[words.ids])
+        keys = [words.term_hashes, spark_hash([np.array([_SHAPE_KEY]), symbols])]
+        return [
+            kneser_ney.gram_features(symbols[words.ids], words.bounds, order),
+            Features(keys, words.ids[rare], np.searchsorted(rare, words.bounds)),
+        ]
+
+    counts = kneser_ney.count_grams(docs, symbols_of, order)
+    weights = kneser_ney.estimate(counts, order, models, alphabet=1 + _SHAPES + len(keys))
+    choices = _word_entries(vocabulary.rows.where(~is_frequent), models)
+    return kneser_ney.table_entries(weights, models).unionByName(choices), features
+
+
+def _side_by_side(parts: Sequence[DataFrame], models: int) -> DataFrame:
+    """The entries of all ``parts``, each with keys and places among the values of its own."""
+    zeros = F.array_repeat(F.lit(0).cast("float"), models)
+    placed = [
+        part.select(
+            F.col("key").bitwiseXOR(number).alias("key"),
+            F.concat(*["values" if n == number else zeros for n in range(len(parts))]),
+            "frequency",
+        )
+        for number, part in enumerate(parts)
+    ]
+    return reduce(DataFrame.union, placed).toDF("key", "values", "frequency")
+
+
 @dataclass(frozen=True)
 class WordModels:
     """Modified Kneser-Ney models of several corpora, alike in vocabulary, order and smoothing."""
 
-    order: int
-    frequent: Broadcast
+    readers: Sequence[_Reader]
     table: HashedTable
 
     @classmethod
-    def fit(cls, corpora: Sequence[DataFrame], order: int, own_symbol_share: float) -> WordModels:
-        """One model for the whole ``text`` of each of ``corpora``.
+    def fit(cls, corpora: Sequence[DataFrame], order: int, *own_symbol_shares: float) -> WordModels:
+        """For one share after another, a model of the whole ``text`` of each of ``corpora``.
 
-        A token is a symbol of its own if it makes up ``own_symbol_share`` of all tokens. At most
-        ``1 / own_symbol_share`` can, which bounds the list that is sent to the executors.
+        With ``EVERY_WORD``, the default, all tokens stand for themselves. Any other share gives
+        shape models, in which a token does so if it makes up that share of all tokens. At most
+        ``1 / share`` can, which bounds the list that is sent to the executors.
         """
-        if order < 1 or not 1e-6 <= own_symbol_share <= 1:
-            raise ValueError("order must be positive and own_symbol_share between 1e-6 and 1")
+        shares = own_symbol_shares or (EVERY_WORD,)
+        if order < 1 or not all(share == EVERY_WORD or 1e-6 <= share <= 1 for share in shares):
+            raise ValueError("order must be positive and own_symbol_share 0 or between 1e-6 and 1")
         models = len(corpora)
         tagged = [rows.select("text", F.lit(n).alias("model")) for n, rows in enumerate(corpora)]
         docs = reduce(DataFrame.union, tagged)
@@ -105,23 +172,16 @@ class WordModels:
             F.sum("count").alias("frequency"),
         )
         vocabulary = materialize(by_word, "vocabulary", tokens=F.sum("frequency"))
-        is_frequent = F.col("frequency") >= own_symbol_share * (vocabulary.measures["tokens"] or 0)
-        keys = np.sort(vocabulary.rows.where(is_frequent).select("key").toArrow()["key"].to_numpy())
-        symbols = kneser_ney.FIRST_SYMBOL + _SHAPES + np.arange(len(keys))
-        frequent = docs.sparkSession.sparkContext.broadcast(SortedHashes(keys, symbols[:, None]))
-
-        def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words = Words(texts, ALPHANUMERIC_OR_MARKS)
-            return _term_symbols(words, frequent.value)[0][words.ids], words.bounds
-
-        counts = kneser_ney.count_grams(docs, symbols_of, order)
-        weights = kneser_ney.estimate(counts, order, models, alphabet=1 + _SHAPES + len(keys))
-        entries = kneser_ney.table_entries(weights, models).unionByName(
-            _word_entries(vocabulary.rows.where(~is_frequent), models)
-        )
-        table = HashedTable(entries, models)
+        fitted = [
+            _fit_every_word(docs, vocabulary, order, models)
+            if share == EVERY_WORD
+            else _fit_shapes(docs, vocabulary, order, models, share)
+            for share in shares
+        ]
+        parts, readers = zip(*fitted)
+        table = HashedTable(_side_by_side(parts, models), models * len(parts))
         vocabulary.discard()
-        return cls(order, frequent, table)
+        return cls(readers, table)
 
     def log_probabilities(
         self, docs: DataFrame, into: str, also: Measure | None = None
@@ -131,16 +191,13 @@ class WordModels:
         ``sums`` holds the text's natural log-probability under each model, and ``tokens`` the
         number of predictions: one per token and one for the end of the text.
         """
-        order, frequent = self.order, self.frequent
+        readers = self.readers
 
         def features(texts: pa.Array) -> list[Features]:
-            words = Words(texts, ALPHANUMERIC_OR_MARKS)
-            symbols, is_frequent = _term_symbols(words, frequent.value)
-            rare = np.flatnonzero(~is_frequent[words.ids])
-            keys = [words.term_hashes, spark_hash([np.array([_SHAPE_KEY]), symbols])]
             return [
-                kneser_ney.gram_features(symbols[words.ids], words.bounds, order),
-                Features(keys, words.ids[rare], np.searchsorted(rare, words.bounds)),
+                Features([keys ^ number for keys in group.keys], group.kinds, group.bounds)
+                for number, read in enumerate(readers)
+                for group in read(texts)
             ]
 
         return self.table.add_up(docs, features, into, also)

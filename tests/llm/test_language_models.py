@@ -11,7 +11,7 @@ import pytest
 from starledger.llm import kneser_ney, queries
 from starledger.llm.frames import BROADCAST_BYTES_SETTING
 from starledger.llm.relevance import cross_entropy_difference
-from starledger.llm.word_models import WordModels
+from starledger.llm.word_models import EVERY_WORD, WordModels
 from starledger.session import default_settings
 from starledger.sources.tables import read_table
 from tests.llm.corpora import NORTHERN, SOUTHERN, column, documents, prose
@@ -92,6 +92,12 @@ def textbook_scores(corpora, texts, order, share):
         ]
 
 
+def every_word_scores(corpora, texts, order):
+    vocabulary = {token for corpus in corpora for text in corpus for token in tokens(text)}
+    models = [TextbookModel(map(tokens, corpus), order, len(vocabulary) + 2) for corpus in corpora]
+    return np.array([[model.log_probability(tokens(text)) for model in models] for text in texts])
+
+
 def test_the_textbook_model_is_a_distribution():
     model = TextbookModel(["abracadabra", "abba", ""], 3, alphabet=7)
     for history in [("<s>", "<s>"), ("a", "b"), ("z", "a"), ("z", "z")]:
@@ -118,6 +124,20 @@ def test_word_models_equal_the_textbook_wherever_their_entries_lie(spark, order,
     np.testing.assert_allclose([fit["sums"] for fit in found], expected, rtol=1e-5)
 
 
+def test_models_of_every_word_equal_the_textbook_beside_shape_models(spark, either_size):
+    draw = random.Random(5)
+    corpora = [
+        [prose(draw, 40, syllables) + ". Kato 42!?" for _ in range(15)] + ["", None]
+        for syllables in (NORTHERN, NORTHERN[:4] + SOUTHERN[:4])
+    ]
+    texts = [*corpora[0][-5:], *corpora[1][:3], prose(draw, 50, SOUTHERN), "ka"]
+    models = WordModels.fit([documents(spark, corpus) for corpus in corpora], 3, EVERY_WORD, 0.004)
+    found = column(models.log_probabilities(documents(spark, texts), "fit"), "fit")
+    by_shapes = np.array(list(textbook_scores(corpora, texts, 3, 0.004))).T
+    expected = np.hstack([every_word_scores(corpora, texts, 3), by_shapes])
+    np.testing.assert_allclose([fit["sums"] for fit in found], expected, rtol=1e-5)
+
+
 def test_unseen_texts_like_the_target_have_the_lower_loss_difference(spark):
     draw = random.Random(2)
     target = documents(spark, [prose(draw, 80, SOUTHERN) for _ in range(30)])
