@@ -14,13 +14,12 @@ def cross_entropy_difference(
     target: DataFrame,
     background: DataFrame | None = None,
     order: int = 2,
-    own_symbol_share: float = 5e-5,
 ) -> DataFrame:
     """How much more each document reads like ``target`` than like ``background``.
 
     Two n-gram models with the same vocabulary, order and smoothing are counted on all ``text`` of
-    the two corpora; the background is ``docs`` unless another is given. The result has the columns
-    of ``docs`` but ``text``, and:
+    the two corpora; the background is ``docs`` unless another is given. Every word stands for
+    itself in the n-grams, however rare. The result has the columns of ``docs`` but ``text``, and:
 
     * ``n_tokens``: the words and runs of marks in the text.
     * ``target_loss``, ``background_loss``: nats per prediction, the end of the text included.
@@ -32,7 +31,7 @@ def cross_entropy_difference(
     """
     corpora = [target, docs if background is None else background]
     name = spare_name(docs, "likelihood")
-    scored = WordModels.fit(corpora, order, own_symbol_share).log_probabilities(docs, name)
+    scored = WordModels.fit(corpora, order).log_probabilities(docs, name)
     predictions, sums = F.col(name)["tokens"], F.col(name)["sums"]
     target_loss, background_loss = (F.when(predictions > 1, -sums[n] / predictions) for n in (0, 1))
     return with_results(

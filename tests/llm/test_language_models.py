@@ -14,7 +14,7 @@ from starledger.llm.relevance import cross_entropy_difference
 from starledger.llm.word_models import EVERY_WORD, WordModels
 from starledger.session import default_settings
 from starledger.sources.tables import read_table
-from tests.llm.corpora import NORTHERN, SOUTHERN, column, documents, prose
+from tests.llm.corpora import NORTHERN, SOUTHERN, column, documents, numbered, prose
 
 SHAPES = 16
 
@@ -153,6 +153,19 @@ def test_unseen_texts_like_the_target_have_the_lower_loss_difference(spark):
     assert apart[40:] == within[40:] == [None, None]
 
 
+def test_a_target_phrase_of_rare_words_gets_credit_for_their_order(spark, either_size):
+    # Each word of the phrase makes up less than one in 30,000 tokens.
+    phrase, filler = numbered("term", 8), " ".join(numbered("common", 10) * 10_000)
+    target, texts = [" ".join(phrase)], [" ".join(phrase), " ".join(phrase[::-1]), filler]
+    scores = cross_entropy_difference(documents(spark, texts), documents(spark, target))
+    rows = scores.orderBy("doc_id").collect()
+    assert rows[0].loss_difference < rows[1].loss_difference - 1
+    predictions = [[len(tokens(text)) + 1] for text in texts]
+    expected = -every_word_scores([target, texts], texts, 2) / predictions
+    losses = [(row.target_loss, row.background_loss) for row in rows]
+    np.testing.assert_allclose(losses, expected, atol=1e-5)
+
+
 def test_junk_is_further_from_the_good_documents_than_unlabelled_text(spark, medium_dir):
     scores = queries.relevance_scores(spark, medium_dir)
     rows = scores.join(read_table(spark, medium_dir, "labels"), "doc_id", "left").toPandas()
