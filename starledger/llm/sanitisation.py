@@ -34,7 +34,8 @@ PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 class Policy:
     """What is protected beside identifiers, and how much disclosure is tolerated.
 
-    A term goes with an entity if it stands within ``context_words`` of it. From a disclosure of
+    A term goes with an entity if it stands anywhere in the same text; where fewer than
+    ``min_texts`` texts mention the entity, only within ``context_words``. From a disclosure of
     ``generalise_at`` it gives way to its entry in ``broader_terms``, or else to its class: name,
     number or term. From ``remove_at`` it is cut out. That holds near any entity, and everywhere
     once ``min_texts`` texts that are no copies of each other have it with the same one; less could
@@ -74,12 +75,13 @@ def _word_ranges(words: Words, number: int, spans: list[Span]) -> tuple[np.ndarr
 
 
 def _contexts(texts: pa.Array, policy: Policy) -> dict:
-    """A row for each entity of each text, with the distinct terms around its mentions.
+    """A row for each text that mentions ``entities``, with its distinct ``terms`` outside of them.
 
+    ``near`` has, for each of the entities, those of the terms that stand around its mentions.
     ``family`` is the text's smallest hash of a word pair, which copies and most near copies share.
     """
     words = Words(texts, ALPHANUMERIC)
-    names, families, contexts = [], [], []
+    names, families, contexts, terms = [], [], [], []
     for number, spans in _mentions(texts, words, policy).items():
         text, (start, end) = texts[number].as_py(), words.bounds[number : number + 2]
         hashes = words.term_hashes[words.ids[start:end]]
@@ -93,10 +95,16 @@ def _contexts(texts: pa.Array, policy: Policy) -> dict:
             name = str(hashes[first]) if span.kind == PROTECTED else entity_name(text, span)
             terms_of.setdefault(name, set()).update(hashes[near][plain[near]].tolist())
         names += terms_of
-        contexts += map(list, terms_of.values())
-        families += [mix(window_hashes(np.pad(hashes, 1), 2)).min() >> 1] * len(terms_of)
+        contexts.append(list(map(list, terms_of.values())))
+        terms.append(np.unique(hashes[plain]))
+        families.append(mix(window_hashes(np.pad(hashes, 1), 2)).min() >> 1)
     entities = string_hashes(pa.array(names, pa.string()))
-    return {"entity": entities, "family": np.array(families, np.int64), "terms": contexts}
+    return {
+        "family": np.array(families, np.int64),
+        "entities": list_array(entities, np.cumsum([0, *map(len, contexts)])),
+        "near": contexts,
+        "terms": terms,
+    }
 
 
 def _texts_per_term(texts: pa.Array) -> dict:
@@ -115,9 +123,15 @@ def _disclosures(
 ) -> DataFrame:
     """Per term ``key``, two ``values``: its highest well-attested disclosure, and its highest."""
     families = F.count_distinct("family")
-    entities = contexts.groupBy("entity").agg(families.alias("mentioned"))
+    each_entity = F.inline(F.arrays_zip("entities", "near")).alias("entity", "terms")
+    mentions = contexts.select("row", "family", each_entity)
+    entities = mentions.groupBy("entity").agg(families.alias("mentioned"))
+    counted = lookup(mentions, entities, ["entity"], "inner")
+    recurs = F.col("mentioned") >= policy.min_texts
+    whole_texts = contexts.select("row", "terms")
     pairs = (
-        lookup(contexts, entities, ["entity"], "inner")
+        lookup(counted.where(recurs).drop("terms"), whole_texts, ["row"], "inner")
+        .unionByName(counted.where(~recurs))
         .withColumn("key", F.explode("terms"))
         .groupBy("entity", "mentioned", "key")
         .agg(families.alias("together"), F.count("*").alias("with_copies"))
@@ -195,9 +209,11 @@ class Sanitiser:
         """Count entities, terms and their co-occurrences in all ``text`` of ``corpus``."""
         if not 0 < policy.generalise_at <= policy.remove_at:
             raise ValueError("generalise_at must be positive and at most remove_at")
-        schema = "entity long, family long, terms array<long>"
+        schema = "family long, entities array<long>, near array<array<long>>, terms array<long>"
         emitted = emit_rows(corpus, Measure(schema, partial(_contexts, policy=policy)))
-        contexts = materialize(emitted, "contexts")
+        # Row numbers are safe to join on once they are written.
+        numbered = emitted.withColumn("row", F.monotonically_increasing_id())
+        contexts = materialize(numbered, "contexts")
         frequencies = materialize(_term_frequencies(corpus), "terms")
         disclosures = _disclosures(contexts.rows, frequencies.rows, corpus.count(), policy)
         exceeds = F.col("values")[1] >= F.lit(policy.generalise_at).cast("float")

@@ -96,6 +96,18 @@ def test_revealing_terms_are_removed_or_generalised_wherever_they_occur(spark, e
     assert column(sanitised, "n_chars") == [len(text) for text in results]
 
 
+def test_a_term_far_from_a_recurring_entity_counts_in_full(spark, either_size):
+    texts = [f"Zorblat Quux {letter(n, 'Z@example.org')}" for n in range(2)]
+    texts += [f"Zorblat {letter(2, 'Quux Z@example.org')}"]
+    texts += [f"Plugh {letter(n, 'P@example.org')}" for n in (3, 4, 4, 4)]
+    docs = documents(spark, texts + [letter(n, "regards") for n in range(5, 60)])
+    results = column(Sanitiser.fit(docs).sanitise(docs), "text")
+    masked = [re.sub(r".@example\.org", "[EMAIL]", text) for text in texts]
+    assert results[:3] == [re.sub("Zorblat|Quux", "", text) for text in masked[:3]]
+    # Two texts and their copies do not attest the other address, so its far terms stay.
+    assert results[3:7] == masked[3:]
+
+
 def test_listed_terms_are_protected_and_broader_terms_used(spark):
     endings = ["Fooitis: takes barzol"] * 6 + ["sells Barzol"] + ["takes a walk"] * 100
     texts = [letter(n, ending) for n, ending in enumerate(endings)]
