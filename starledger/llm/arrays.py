@@ -6,6 +6,7 @@ A batch of texts is held as one flat array plus ``bounds``: the items of text ``
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable
 
 import numpy as np
@@ -16,10 +17,13 @@ import pyarrow as pa
 _PRIME_1 = np.uint64(0x9E3779B185EBCA87)
 _PRIME_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _PRIME_3 = np.uint64(0x165667B19E3779F9)
-_PRIME_4 = np.uint64(0x85EBCA77C2B2AE63)
 _PRIME_5 = np.uint64(0x27D4EB2F165667C5)
 _SPARK_SEED = 42
 
+# How many numbers there are, how many of them do not fit a byte, and the bytes that those take.
+_PACKED_SHAPE = struct.Struct("<IIB")
+_LARGE = 255
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of integers into evenly spread unsigned 64-bit values."""
@@ -32,16 +36,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def spark_hash(columns: Iterable[np.ndarray], longs: Iterable[np.ndarray] = ()) -> np.ndarray:
-    """Spark's ``xxhash64`` of non-negative 32-bit ``columns`` followed by 64-bit ``longs``."""
+def spark_hash(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """Spark's ``xxhash64`` of non-negative 32-bit ``columns``."""
     state = np.array([_SPARK_SEED], np.uint64)
     for column in columns:
         state = (state + _PRIME_5 + np.uint64(4)) ^ (column.astype(np.uint64) * _PRIME_1)
         state = mix(((state << 23) | (state >> 41)) * _PRIME_2 + _PRIME_3)
-    for column in longs:
-        lane = column.astype(np.uint64) * _PRIME_2
-        state = (state + _PRIME_5 + np.uint64(8)) ^ (((lane << 31) | (lane >> 33)) * _PRIME_1)
-        state = mix(((state << 27) | (state >> 37)) * _PRIME_1 + _PRIME_4)
     return state.view(np.int64)
 
 
@@ -69,6 +69,63 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, positions
 
 
+def sorted_kinds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit ``hashes`` in ascending order, and the place of each there."""
+    # Sorting values is much faster than sorting positions, so the positions ride in the low bits.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    kinds = np.empty(len(hashes), np.int64)
+    kinds[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), kinds
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Non-negative whole numbers, compressed; small ones take under a byte."""
+    large = numbers.compress(numbers >= _LARGE)
+    large = large.astype(np.min_scalar_type(large.max(initial=0)))
+    planes = large.view(np.uint8).reshape(-1, large.itemsize).T
+    content = np.minimum(numbers, _LARGE).astype(np.uint8).tobytes() + planes.tobytes()
+    shape = _PACKED_SHAPE.pack(len(numbers), len(large), large.itemsize)
+    return shape + pa.compress(content, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """What was given to :func:`pack`."""
+    size, count, width = _PACKED_SHAPE.unpack_from(packed)
+    content = pa.decompress(packed[_PACKED_SHAPE.size :], size + count * width, "zstd")
+    content = np.frombuffer(content, np.uint8)
+    numbers = content[:size].astype(np.int64)
+    large = np.column_stack(list(content[size:].reshape(width, count))).ravel().view(f"u{width}")
+    numbers[np.flatnonzero(content[:size] == _LARGE)] = large
+    return numbers
+
+
+def pack_columns(matrix: np.ndarray) -> bytes:
+    """Like :func:`pack`, for a matrix with many equal columns: a repeat points to the first."""
+    if len(matrix) == 1:
+        return pack(np.concatenate([matrix.shape, matrix[0]]))
+    kinds, examples = distinct(combine(matrix))
+    is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
+    firsts = matrix.take(examples, axis=1).ravel()
+    return pack(np.concatenate([matrix.shape, np.where(is_first, 0, kinds + 1), firsts]))
+
+
+def unpack_columns(packed: bytes) -> np.ndarray:
+    """What was given to :func:`pack_columns`."""
+    (rows, columns), numbers = np.split(unpack(packed), [2])
+    if rows == 1:
+        return numbers[None]
+    kinds, firsts = numbers[:columns] - 1, numbers[columns:].reshape(rows, -1)
+    kinds[kinds < 0] = np.arange(firsts.shape[1])
+    return firsts.take(kinds, axis=1)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive segments with these sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -52,14 +52,15 @@ class Measure:
         )
 
 
-def _prepare(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Send the workers the package, and keep batches small unless the session chose a size."""
     ship_package(spark)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
 
 
-def _readable_text() -> Column:
+def readable_text() -> Column:
+    """``text`` as valid UTF-8, and empty where it is null."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
@@ -74,7 +75,7 @@ def chunks(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
 
 def annotate(docs: DataFrame, measure: Measure) -> DataFrame:
     """``docs`` with the columns of ``measure``. Only its inputs travel to Python."""
-    _prepare(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields, compute = StructType.fromDDL(measure.schema), measure.compute
     schema = to_arrow_schema(fields)
 
@@ -85,7 +86,7 @@ def annotate(docs: DataFrame, measure: Measure) -> DataFrame:
     # The function is pure. The mark only keeps the optimizer from running it again for a filter.
     function = F.arrow_udf(measure_texts, fields).asNondeterministic()
     result = spare_name(docs, "measured")
-    measured = docs.withColumn(result, function(_readable_text(), *measure.inputs))
+    measured = docs.withColumn(result, function(readable_text(), *measure.inputs))
     return measured.drop(*fields.names).select("*", f"{result}.*").drop(result)
 
 
@@ -107,7 +108,7 @@ def _map_chunks(
     measure: Measure,
     finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
 ) -> DataFrame:
-    _prepare(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields, compute = StructType.fromDDL(measure.schema), measure.compute
     schema = to_arrow_schema(fields)
 
@@ -115,7 +116,7 @@ def _map_chunks(
         parts = (part for batch in batches for part in chunks(*batch.columns))
         return finish(pa.RecordBatch.from_pydict(compute(*part), schema) for part in parts)
 
-    return docs.select(_readable_text(), *measure.inputs).mapInArrow(read_texts, fields)
+    return docs.select(readable_text(), *measure.inputs).mapInArrow(read_texts, fields)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,13 +9,12 @@ is how much likelier a seen n-gram is than that mass alone makes it. Whatever wa
 zero. A text's log-probability is thus a plain sum of table entries, which may be looked up in any
 order and on any machine.
 
-Symbols are 32-bit numbers from ``FIRST_SYMBOL`` up or, where they are ``hashed``, 64-bit hashes,
-which need no list of the alphabet.
+Symbols are 32-bit numbers from ``FIRST_SYMBOL`` up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -39,7 +38,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 def _grams(
-    symbols: np.ndarray, bounds: np.ndarray, order: int, hashed: bool
+    symbols: np.ndarray, bounds: np.ndarray, order: int
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The distinct n-grams as columns, which one ends at each token, and the tokens' bounds.
 
@@ -51,8 +50,7 @@ def _grams(
     padded = np.pad(closed, (order - 1, 0), constant_values=START).astype(np.uint64)
     starts = ranges(bounds[:-1] + order * np.arange(len(sizes)), sizes + 1)
     kinds, examples = distinct(window_hashes(padded, order)[starts])
-    symbol_type = np.int64 if hashed else np.int32
-    columns = [padded[starts[examples] + shift].astype(symbol_type) for shift in range(order)]
+    columns = [padded[starts[examples] + shift].astype(np.int32) for shift in range(order)]
     return columns, kinds, bounds_of(sizes + 1)
 
 
@@ -60,7 +58,6 @@ def count_grams(
     docs: DataFrame,
     symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
     order: int,
-    hashed: bool = False,
 ) -> DataFrame:
     """``model``, ``gram`` and ``count`` over all ``text`` of each integer ``model`` in ``docs``.
 
@@ -69,28 +66,25 @@ def count_grams(
     names = [f"symbol_{place}" for place in range(order)]
 
     def compute(texts: pa.Array, models: pa.Array) -> dict:
-        columns, kinds, bounds = _grams(*symbols_of(texts), order, hashed)
+        columns, kinds, bounds = _grams(*symbols_of(texts), order)
         token_models = np.repeat(models.to_numpy(), np.diff(bounds))
         pairs, examples = distinct(combine([token_models, kinds]))
         symbols = {name: column[kinds[examples]] for name, column in zip(names, columns)}
         return {"model": token_models[examples], **symbols, "count": np.bincount(pairs)}
 
-    symbol_type = "long" if hashed else "int"
-    schema = ", ".join(["model int", *[f"{name} {symbol_type}" for name in names], "count long"])
+    schema = ", ".join(["model int", *[f"{name} int" for name in names], "count long"])
     counts = partial_counts(docs, Measure(schema, compute, [F.col("model")]))
     summed = counts.groupBy("model", *names).agg(F.sum("count").alias("count"))
     return summed.select("model", F.array(*names).alias("gram"), "count")
 
 
-def gram_features(
-    symbols: np.ndarray, bounds: np.ndarray, order: int, hashed: bool = False
-) -> Features:
+def gram_features(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Features:
     """The entries of :func:`estimate` that add up to each token's natural log-probability."""
-    columns, kinds, token_bounds = _grams(symbols, bounds, order, hashed)
+    columns, kinds, token_bounds = _grams(symbols, bounds, order)
 
     def key(role: int, part: list[np.ndarray]) -> np.ndarray:
         roles = np.full(len(columns[0]), role)
-        return spark_hash([roles], part) if hashed else spark_hash([roles, *part])
+        return spark_hash([roles, *part])
 
     keys = [
         key(role, part)
@@ -131,6 +125,16 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("model", "length").agg(F.array(*discounts).alias("discounts"))
 
 
+def discounts_of(seen: Sequence[int]) -> list[float]:
+    """The three discounts, from how many n-grams were ``seen`` once, twice, 3 and 4 times."""
+    discounts = []
+    for count, fallback in enumerate(FALLBACK_DISCOUNTS, 1):
+        divisor = (seen[0] + 2 * seen[1]) * seen[count - 1]
+        estimated = count - (count + 1) * seen[0] * seen[count] / divisor if divisor else 0
+        discounts.append(estimated if 0 < estimated < count else fallback)
+    return discounts
+
+
 def _with_discount_and_context(grams: DataFrame) -> DataFrame:
     return (
         grams.join(F.broadcast(_discounts(grams)), ["model", "length"])

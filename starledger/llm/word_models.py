@@ -13,9 +13,10 @@ Such a model knows no phrases of rare words, and for that reason cannot learn no
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,14 @@ from pyspark.sql import functions as F
 
 from starledger.llm import kneser_ney
 from starledger.llm.arrays import reduce_segments, spark_hash
-from starledger.llm.batches import Measure, partial_counts
+from starledger.llm.batches import Measure, annotate, partial_counts
+from starledger.llm.frames import spare_name, stored_copy
+from starledger.llm.gram_blocks import text_key, text_likelihoods
 from starledger.llm.hashed import Features, HashedTable, SortedHashes
 from starledger.llm.words import ALPHANUMERIC_OR_MARKS, Words, byte_classes, flat_bytes, translate
+from starledger.operators.skew import lookup
 from starledger.scratch import Materialized, materialize
+from starledger.session import passing_shuffles
 
 EVERY_WORD = 0.0
 
@@ -81,25 +86,6 @@ def _word_entries(rare: DataFrame, models: int) -> DataFrame:
     )
 
 
-def _word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts, ALPHANUMERIC_OR_MARKS)
-    return words.term_hashes[words.ids], words.bounds
-
-
-def _fit_every_word(
-    docs: DataFrame, vocabulary: Materialized, order: int, models: int
-) -> tuple[DataFrame, _Reader]:
-    """The table entries of models in which all tokens stand for themselves, and their reader."""
-
-    def features(texts: pa.Array) -> list[Features]:
-        return [kneser_ney.gram_features(*_word_symbols(texts), order, hashed=True)]
-
-    counts = kneser_ney.count_grams(docs, _word_symbols, order, hashed=True)
-    # Beside the vocabulary, the end of a text and one unknown word can be predicted.
-    weights = kneser_ney.estimate(counts, order, models, alphabet=vocabulary.row_count + 2)
-    return kneser_ney.table_entries(weights, models), features
-
-
 def _fit_shapes(
     docs: DataFrame, vocabulary: Materialized, order: int, models: int, own_symbol_share: float
 ) -> tuple[DataFrame, _Reader]:
@@ -143,12 +129,38 @@ def _side_by_side(parts: Sequence[DataFrame], models: int) -> DataFrame:
     return reduce(DataFrame.union, placed).toDF("key", "values", "frequency")
 
 
+def _fit_shape_table(
+    corpora: Sequence[DataFrame], order: int, shares: Sequence[float]
+) -> tuple[Sequence[_Reader], HashedTable]:
+    """The readers of the shape models of each of ``shares``, and one table for all of them."""
+    models = len(corpora)
+    tagged = [rows.select("text", F.lit(n).alias("model")) for n, rows in enumerate(corpora)]
+    docs = reduce(DataFrame.union, tagged)
+
+    schema = "model int, key long, shape int, count long"
+    counted = partial_counts(docs, Measure(schema, _count_words, [F.col("model")]))
+    by_word = counted.groupBy("key", "shape").agg(
+        kneser_ney.per_model(F.col("count"), models).alias("counts"),
+        F.sum("count").alias("frequency"),
+    )
+    vocabulary = materialize(by_word, "vocabulary", tokens=F.sum("frequency"))
+    parts, readers = zip(*[_fit_shapes(docs, vocabulary, order, models, share) for share in shares])
+    table = HashedTable(_side_by_side(parts, models), models * len(parts))
+    vocabulary.discard()
+    return readers, table
+
+
 @dataclass(frozen=True)
 class WordModels:
-    """Modified Kneser-Ney models of several corpora, alike in vocabulary, order and smoothing."""
+    """Modified Kneser-Ney models of several corpora, alike in vocabulary, order and smoothing.
+
+    Models of every word are never stored, but counted on the ``corpora`` whenever texts are scored.
+    Shape models are counted on first use, after those, so that both never need disk at once.
+    """
 
-    readers: Sequence[_Reader]
-    table: HashedTable
+    corpora: Sequence[DataFrame]
+    order: int
+    shares: Sequence[float]
 
     @classmethod
     def fit(cls, corpora: Sequence[DataFrame], order: int, *own_symbol_shares: float) -> WordModels:
@@ -161,27 +173,18 @@ class WordModels:
         shares = own_symbol_shares or (EVERY_WORD,)
         if order < 1 or not all(share == EVERY_WORD or 1e-6 <= share <= 1 for share in shares):
             raise ValueError("order must be positive and own_symbol_share 0 or between 1e-6 and 1")
-        models = len(corpora)
-        tagged = [rows.select("text", F.lit(n).alias("model")) for n, rows in enumerate(corpora)]
-        docs = reduce(DataFrame.union, tagged)
-
-        schema = "model int, key long, shape int, count long"
-        counted = partial_counts(docs, Measure(schema, _count_words, [F.col("model")]))
-        by_word = counted.groupBy("key", "shape").agg(
-            kneser_ney.per_model(F.col("count"), models).alias("counts"),
-            F.sum("count").alias("frequency"),
-        )
-        vocabulary = materialize(by_word, "vocabulary", tokens=F.sum("frequency"))
-        fitted = [
-            _fit_every_word(docs, vocabulary, order, models)
-            if share == EVERY_WORD
-            else _fit_shapes(docs, vocabulary, order, models, share)
-            for share in shares
-        ]
-        parts, readers = zip(*fitted)
-        table = HashedTable(_side_by_side(parts, models), models * len(parts))
-        vocabulary.discard()
-        return cls(readers, table)
+        return cls(corpora, order, shares)
+
+    @cached_property
+    def _shape_models(self) -> tuple[Sequence[_Reader], HashedTable | None]:
+        shares = [share for share in self.shares if share != EVERY_WORD]
+        with passing_shuffles(self.corpora[0].sparkSession):
+            return _fit_shape_table(self.corpora, self.order, shares) if shares else ((), None)
+
+    @property
+    def table(self) -> HashedTable | None:
+        """The entries of the shape models, if there are any."""
+        return self._shape_models[1]
 
     def log_probabilities(
         self, docs: DataFrame, into: str, also: Measure | None = None
@@ -191,7 +194,28 @@ class WordModels:
         ``sums`` holds the text's natural log-probability under each model, and ``tokens`` the
         number of predictions: one per token and one for the end of the text.
         """
-        readers = self.readers
+        if EVERY_WORD not in self.shares:
+            return self._by_shapes(docs, into, also)
+        key, words, shapes = (spare_name(docs, name) for name in ("text_key", "words", "shapes"))
+        likelihoods = text_likelihoods(docs, self.corpora, self.order)
+        by_words = likelihoods.select("key", F.struct("tokens", "sums")).toDF(key, words)
+        rows = docs.withColumn(key, text_key())
+        if self.table:
+            rows = self._by_shapes(rows, shapes, also)
+        elif also:
+            rows = annotate(rows, also)
+        with passing_shuffles(docs.sparkSession):
+            joined = lookup(stored_copy(rows.drop("text")), by_words, [key])
+
+        models = len(self.corpora)
+        firsts = itertools.count(1, models)
+        by_shapes = (F.slice(F.col(shapes)["sums"], first, models) for first in firsts)
+        sums = [F.col(words)["sums"] if s == EVERY_WORD else next(by_shapes) for s in self.shares]
+        result = F.struct(F.col(words)["tokens"].alias("tokens"), F.concat(*sums).alias("sums"))
+        return joined.withColumn(into, result).drop(key, words, shapes)
+
+    def _by_shapes(self, docs: DataFrame, into: str, also: Measure | None) -> DataFrame:
+        readers, table = self._shape_models
 
         def features(texts: pa.Array) -> list[Features]:
             return [
@@ -200,4 +224,4 @@ class WordModels:
                 for group in read(texts)
             ]
 
-        return self.table.add_up(docs, features, into, also)
+        return table.add_up(docs, features, into, also)

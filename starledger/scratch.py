@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starledger.folders import OwnFolder
 from starledger.session import is_single_process
@@ -79,3 +80,37 @@ def materialize(rows: DataFrame, purpose: str, **measures: Column) -> Materializ
     # Without dictionaries the write is faster, and the file size is closer to the size in memory.
     observed.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.path)
     return Materialized(spark.read.schema(rows.schema).parquet(folder.path), folder, observation)
+
+
+class Lots:
+    """A table that is stored by its column ``lot``, below ``count``, and freed lot by lot.
+
+    A step that reads some lots, writes their outcome and discards them never holds two full copies.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, schema: StructType, count: int):
+        self._folder, self._schema = _new_folder(spark, purpose), schema
+        self._lots = [OwnFolder(spark, self._folder.path, "folder=lot") for _ in range(count)]
+        for lot in self._lots:
+            lot.make_folder()
+
+    def append(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+        """Add ``rows``, and return the aggregates ``measures`` of them."""
+        observation = Observation()
+        aggregates = [column.alias(name) for name, column in measures.items()]
+        observed = rows.observe(observation, F.count("*").alias("row_count"), *aggregates)
+        folder = F.lit([lot.name.removeprefix("folder=") for lot in self._lots])[F.col("lot")]
+        placed = observed.select(*self._schema.names, folder.alias("folder"))
+        writer = placed.write.mode("append").option("parquet.enable.dictionary", False)
+        writer.partitionBy("folder").parquet(self._folder.path)
+        return observation.get
+
+    def read(self, lots: Iterable[int] | None = None) -> DataFrame:
+        """The rows of these ``lots``, or of all."""
+        chosen = self._lots if lots is None else [self._lots[lot] for lot in lots]
+        return self._folder.spark.read.schema(self._schema).parquet(*[lot.path for lot in chosen])
+
+    def discard(self, lots: Iterable[int]) -> None:
+        """Free the files of these ``lots``, which cannot be read afterwards."""
+        for lot in lots:
+            self._lots[lot].remove()
