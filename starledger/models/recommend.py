@@ -10,6 +10,9 @@ of good ratings. A product is scored on the shelf where that is highest:
 Within a shelf that order is the same for everybody. So a reviewer's best unrated products are among
 the leaders of their shelves and of the catalog, and the exact top of all products is found from a
 number of candidates that is proportional to the number of ratings.
+
+Most of those are never listed. The scores at a few marked places of each shelf give a floor that a
+reviewer's whole list is sure to reach, and show from where on a shelf stays below it.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.times import recency
@@ -47,6 +50,11 @@ def _shelves() -> Column:
     return F.when(F.size(shelves) > 0, shelves)
 
 
+def _stride(place: Column) -> Column:
+    """How far apart the marks around a ``place`` are: every doubling of the places has four."""
+    return F.pow(2, F.greatest(F.length(F.bin(place)) - 3, F.lit(0))).cast("long")
+
+
 @dataclass(frozen=True)
 class Recommender:
     """The settings of the model.
@@ -76,21 +84,26 @@ class Recommender:
             lambda: materialize(self._of_active_reviewers(rated), "own-ratings").rows,
         )
 
-        wanted = self._wanted_places(own, charts)
-        from_catalog = self.curiosity * F.col("catalog_share")
-        from_shelf = F.when(F.col("shelf") != _CATALOG, F.col("picks") * F.col("share"))
-        score = (F.zeroifnull(from_shelf) + from_catalog) / (F.col("total") + self.curiosity)
-        candidates = lookup(wanted, charts, ["shelf", "place"], "inner")
+        # All but the most active reviewers stay in one task, which passes on only their best.
+        part = F.pmod(F.xxhash64("asin"), F.ceil(F.col("total") / _PLACES_PER_ROW))
         unrated = (
-            candidates.select(*PAIR, comparable(score).alias("score"))
+            self._candidates(self._depths(own, charts), charts)
             .unionByName(own, allowMissingColumns=True)
-            .groupBy(*PAIR)
-            .agg(F.max("score").alias("score"), F.count("total").alias("own_ratings"))
-            .where(F.col("own_ratings") == 0)
+            .withColumn("part", part)
+            .repartition("reviewer_id", "part")
+            .groupBy(*PAIR, "part")
+            .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_own"))
+            .where(~F.col("is_own"))
         )
         placed = top_places(unrated, ["reviewer_id"], F.col("score"), "asin", self.length)
         return placed.select("reviewer_id", "place", "asin", "score")
 
+    def _score(self) -> Column:
+        from_catalog = self.curiosity * F.col("catalog_share")
+        from_shelf = F.when(F.col("shelf") != _CATALOG, F.col("picks") * F.col("share"))
+        chances = F.zeroifnull(from_shelf) + from_catalog
+        return comparable(chances / (F.col("total") + self.curiosity))
+
     def _charts(self, rated: DataFrame, metadata: DataFrame) -> DataFrame:
         """Every rated product's ``place`` and ``share`` on each of its shelves and overall."""
         popularity = (
@@ -121,18 +134,43 @@ class Recommender:
         )
         return lookup(rated.select(*PAIR), active, ["reviewer_id"], "inner")
 
-    def _wanted_places(self, own: DataFrame, charts: DataFrame) -> DataFrame:
-        """For each active reviewer and shelf, enough places to hold ``length`` unrated products."""
-        habits = (
+    def _depths(self, own: DataFrame, charts: DataFrame) -> DataFrame:
+        """The shelves that can add to each reviewer's list, with the ``last`` place that can."""
+        habit = ["reviewer_id", "total", "shelf", "picks"]
+        # So many places of a shelf hold ``length`` unrated products.
+        enough = F.col("picks") + self.length
+        counted = (
             lookup(own, charts.select("asin", "shelf"), ["asin"], "inner")
             .groupBy("reviewer_id", "total", "shelf")
             .agg(F.count("*").alias("picks"))
+            .withColumn("place", enough + F.pmod(-enough, _stride(enough)))
         )
+        place, stride = F.col("place"), _stride(F.col("place"))
+        habits = materialize(counted, "habits").rows
+        marks = materialize(charts.where(place % stride == 0).drop("asin"), "marks").rows
+
+        # A shelf that ends before the mark has no score there, and so promises nothing.
+        floor = F.max(self._score()).over(Window.partitionBy("reviewer_id"))
+        floors = lookup(habits, marks, ["shelf", "place"]).select(*habit, floor.alias("floor"))
+        return (
+            lookup(floors, marks, ["shelf"], "inner", skewed_like=habits)
+            .where((place <= enough) & (F.isnull("floor") | (self._score() >= F.col("floor"))))
+            .groupBy(*habit)
+            .agg(F.max(F.least(enough, place + stride - 1)).alias("last"))
+        )
+
+    def _candidates(self, depths: DataFrame, charts: DataFrame) -> DataFrame:
+        """The pairs down to the ``last`` place of each reviewer and shelf, with their ``score``."""
         # A very active reviewer needs many places, so those are dealt out to tasks in runs.
-        last = F.col("picks") + self.length
-        run_starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
-        runs = habits.withColumn("first", F.explode(run_starts))
-        tasks = shuffle_partitions(own.sparkSession)
-        dealt = materialize(runs.repartition(tasks, "reviewer_id", "first"), "habits").rows
-        run_end = F.least(last, F.col("first") + _PLACES_PER_ROW - 1)
-        return dealt.withColumn("place", F.explode(F.sequence("first", run_end)))
+        run_starts = F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_ROW))
+        runs = depths.withColumn("first", F.explode(run_starts))
+        tasks = shuffle_partitions(depths.sparkSession)
+        dealt = materialize(runs.repartition(tasks, "reviewer_id", "first"), "runs").rows
+        run_end = F.least("last", F.col("first") + _PLACES_PER_ROW - 1)
+        wanted = dealt.withColumn("place", F.explode(F.sequence("first", run_end)))
+
+        deepest = materialize(dealt.groupBy("shelf").agg(F.max("last").alias("deepest")), "depths")
+        reached = lookup(charts, deepest.rows, ["shelf"], "inner").where("place <= deepest")
+        leaders = materialize(reached.drop("deepest"), "leaders").rows
+        found = lookup(wanted, leaders, ["shelf", "place"], "inner")
+        return found.select(*PAIR, "total", self._score().alias("score"))

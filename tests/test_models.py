@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.models import similarity
+from starledger.models import recommend, similarity
 from starledger.models.alternating import fit_biases
 from starledger.models.campaigns import CampaignDetector, campaign_report
 from starledger.models.cold_start import predict_unrated
@@ -224,6 +224,27 @@ def test_recommendations_equal_scoring_every_product(spark, odd_dir, as_if_huge)
     assert_rows(learning.recommend_products(spark, odd_dir), expected)
 
 
+def test_shelves_that_cannot_reach_a_list_yield_no_candidates(spark, monkeypatch):
+    hits = [(f"hit{n:02}", "Hits") for n in range(20)]
+    niches = [(f"niche{shelf}-{n}", f"Niche{shelf}") for shelf in range(8) for n in range(30)]
+    records = [(n, asin, [[shelf]]) for n, (asin, shelf) in enumerate(hits + niches)]
+    metadata = frame(spark, "record_no long, asin string, categories array<array<string>>", records)
+    pairs = [(f"fan{n}-{asin}", asin) for asin, _ in hits for n in range(10)]
+    pairs += [(f"fan-{asin}", asin) for asin, _ in niches]
+    pairs += [("active", asin) for asin, _ in hits[:2] + niches[::30]]
+    ratings = frame(spark, RATING, [(*pair, 5.0, "1700000000") for pair in pairs])
+    ranked, top_places = [], recommend.top_places
+
+    def count_and_place(rows, *arguments):
+        ranked.append(rows.count())
+        return top_places(rows, *arguments)
+
+    monkeypatch.setattr(recommend, "top_places", count_and_place)
+    found = Recommender().recommend(current_ratings(ratings), metadata, NEW_YEAR.date())
+    assert_rows(found.select("place", "asin"), [(n - 1, f"hit{n:02}") for n in range(2, 12)])
+    assert 10 <= ranked[0] <= len(hits)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_segments_explain_most_of_the_variance(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
