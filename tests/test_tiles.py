@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.folders import OwnFolder
-from starledger.models.alternating import reputation_weighted
+from starledger.models.alternating import fit_biases, reputation_weighted
 from starledger.operators.skew import TASK_ROWS_SETTING
 from starledger.session import default_settings
 from tests.compare import assert_rows, rows_of
@@ -60,3 +60,8 @@ def test_a_reviewer_who_is_split_among_tiles_has_one_weight(spark):
     expected = rows_of(reputation_weighted(rows, iterations=2))
     with default_settings(spark, {TASK_ROWS_SETTING: "20"}):
         assert_rows(reputation_weighted(rows, iterations=2), expected)
+
+
+def test_a_bias_iteration_shuffles_under_a_byte_per_rating(spark, shuffled):
+    fit_biases(ratings(spark), iterations=3)
+    assert 0 < max(shuffled[1:]) < RATINGS
