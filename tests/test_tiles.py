@@ -65,3 +65,8 @@ def test_a_reviewer_who_is_split_among_tiles_has_one_weight(spark):
 def test_a_bias_iteration_shuffles_under_a_byte_per_rating(spark, shuffled):
     fit_biases(ratings(spark), iterations=3)
     assert 0 < max(shuffled[1:]) < RATINGS
+
+
+def test_an_iteration_that_checks_for_convergence_shuffles_under_a_byte_per_rating(spark, shuffled):
+    fit_biases(ratings(spark), iterations=4, damping=3.0, tolerance=1e-9)
+    assert 0 < max(shuffled[1:]) < RATINGS
