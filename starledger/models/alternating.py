@@ -18,11 +18,13 @@ from starledger.models.tiles import Rule, tiled
 from starledger.operators.skew import lookup
 from starledger.schemas import PAIR
 from starledger.scratch import Materialized, materialize
+from starledger.session import small_tasks
 
 
 def _store(ratings: DataFrame) -> Materialized:
     mean = F.coalesce(F.avg("overall"), F.lit(MIDDLE_STARS))
-    return materialize(ratings.select(*PAIR, "overall"), "ratings", mean=mean)
+    with small_tasks(ratings):
+        return materialize(ratings.select(*PAIR, "overall"), "ratings", mean=mean)
 
 
 def _compared(values: DataFrame, before: Materialized) -> Materialized:

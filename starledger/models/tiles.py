@@ -215,7 +215,9 @@ def tiled(ratings: Materialized) -> Iterator[RatingTiles]:
             layout.write.format("noop").mode("append").save()
             return layout, stored.rows
 
-        tiles, full = held(placed.groupBy("tile").applyInArrow(_new_tile, tile_schema), "tile")
+        # Dealt by hash, several tiles would meet in one task, and their sort would spill.
+        by_tile = placed.repartitionById(count, "tile").groupBy("tile")
+        tiles, full = held(by_tile.applyInArrow(_new_tile, tile_schema), "tile")
         by_block = F.arrays_zip(F.col("blocks").alias("block"), "asins")
         wanted = full.select("tile", F.inline(by_block))
         blocks, full = held(wanted.groupBy("block").applyInArrow(_new_block, block_schema), "block")

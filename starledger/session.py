@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_COALESCED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Rows with short keys weigh twice as much in a shuffle as in a file, and ten times in a hash table.
+_SMALL_TASK_BYTES = 8 << 20
+_MOST_INITIAL_PARTITIONS = 10_000
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -82,6 +90,36 @@ def passing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within the block, tasks read so little of the files behind ``rows`` that they need not spill.
+
+    This is for aggregates with nearly as many groups as rows. More input then makes more tasks, on
+    both sides of the shuffle, and not larger ones. A session's still smaller tasks are kept.
+    """
+    spark = rows.sparkSession
+    size = estimated_bytes(rows) if rows.inputFiles() else 0
+    tasks = min(size // _SMALL_TASK_BYTES, _MOST_INITIAL_PARTITIONS)
+    initial = int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        _SPLIT_BYTES: min(as_bytes(spark.conf.get(_SPLIT_BYTES)), _SMALL_TASK_BYTES),
+        _COALESCED_BYTES: min(as_bytes(spark.conf.get(_COALESCED_BYTES)), 2 * _SMALL_TASK_BYTES),
+        _INITIAL_PARTITIONS: max(initial, tasks),
+    }
+    chosen = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so a lost executor only costs time."""

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.folders import OwnFolder
+from starledger.models import alternating, tiles
 from starledger.models.alternating import fit_biases, reputation_weighted
 from starledger.operators.skew import TASK_ROWS_SETTING
+from starledger.scratch import materialize
 from starledger.session import default_settings
 from tests.compare import assert_rows, rows_of
 
@@ -70,3 +72,36 @@ def test_a_bias_iteration_shuffles_under_a_byte_per_rating(spark, shuffled):
 def test_an_iteration_that_checks_for_convergence_shuffles_under_a_byte_per_rating(spark, shuffled):
     fit_biases(ratings(spark), iterations=4, damping=3.0, tolerance=1e-9)
     assert 0 < max(shuffled[1:]) < RATINGS
+
+
+@pytest.fixture
+def largest_task(monkeypatch):
+    """The most rows that one task wrote of each stored table, by the table's purpose."""
+    sizes = {}
+
+    def store_and_measure(rows, purpose, **measures):
+        stored = materialize(rows, purpose, **measures)
+        by_file = stored.rows.groupBy("_metadata.file_path").count()
+        sizes[purpose] = by_file.agg(F.max("count")).first()[0]
+        return stored
+
+    for module in (alternating, tiles):
+        monkeypatch.setattr(module, "materialize", store_and_measure)
+    return sizes
+
+
+def test_tasks_stay_small_in_a_session_with_few_large_partitions(spark, tmp_path, largest_task):
+    count, path = 400_000, str(tmp_path / "history")
+    long_name = F.sha2(F.concat("reviewer_id", "asin"), 512)
+    ratings(spark, count).withColumn("reviewer_id", long_name).write.parquet(path)
+    pairs = spark.read.parquet(path).groupBy("reviewer_id", "asin")
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+    }
+    with default_settings(spark, settings):
+        before = spark.conf.getAll
+        fit_biases(pairs.agg(F.max("overall").alias("overall")), iterations=1)
+        assert spark.conf.getAll == before
+    assert largest_task["ratings"] < count / 4
+    assert largest_task["rating-tiles"] == 1
