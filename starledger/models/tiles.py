@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starledger.operators.skew import HotKeys, rows_per_task
@@ -30,6 +30,7 @@ _TILES_PER_CORE = 2
 _TILE_ROWS_PER_TASK_ROW = 4
 
 _PRODUCT_SUMS = "block int, tile int, first array<double>, second array<double>"
+_REVIEWER_SUMS = "name binary, first double, second double"
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,8 @@ def _new_tile(ratings: pa.Table) -> pa.Table:
         "products": products.indices.take(order),
         "split": split,
         "split_names": reviewers.dictionary.take(split),
+        "reviewer_names": reviewers.dictionary,
+        "nameless": products.indices.filter(ratings["asin"].combine_chunks().is_null()).unique(),
         "blocks": blocks,
         "bounds": bounds.astype(np.int32),
         "asins": _lists(products.dictionary, bounds),
@@ -98,9 +101,13 @@ def _sums(tile: pa.Table, rule: Rule, side: str, others: np.ndarray) -> list[np.
     return [np.bincount(_items(tile, side).to_numpy(), term) for term in terms]
 
 
+def _by_rating(tile: pa.Table, sent: pa.Table) -> np.ndarray:
+    """The value that was ``sent`` for the product of each rating."""
+    return _items(sent.sort_by("block"), "values").to_numpy()[_items(tile, "products").to_numpy()]
+
+
 def _reviewer_sums(tile: pa.Table, rule: Rule, sent: pa.Table) -> list[np.ndarray]:
-    values = _items(sent.sort_by("block"), "values").to_numpy()
-    return _sums(tile, rule, "reviewers", values[_items(tile, "products").to_numpy()])
+    return _sums(tile, rule, "reviewers", _by_rating(tile, sent))
 
 
 def _product_sums(tile: pa.Table, rule: Rule, others: np.ndarray) -> pa.Table:
@@ -125,14 +132,12 @@ class RatingTiles:
         def add_up(tile: pa.Table) -> pa.Table:
             return _product_sums(tile, product, np.full(len(_items(tile, "stars")), reviewer_value))
 
-        return self._values(self.tiles.groupBy("tile").applyInArrow(add_up, _PRODUCT_SUMS), product)
+        by_tile = self.tiles.drop("reviewer_names").groupBy("tile")
+        return self._values(by_tile.applyInArrow(add_up, _PRODUCT_SUMS), product)
 
     def step(self, values: DataFrame, reviewer: Rule, product: Rule) -> DataFrame:
         """The products' next values, by way of the reviewers' values that follow from these."""
-        picked = F.transform("places", lambda own: F.transform(own, lambda n: F.col("values")[n]))
-        routes = F.arrays_zip(F.col("tiles").alias("tile"), picked.alias("values"))
-        sent = self.blocks.join(values.hint("merge"), "block").select("block", F.inline(routes))
-        met = self.tiles.groupBy("tile").cogroup(sent.groupBy("tile"))
+        met = self.tiles.drop("reviewer_names").groupBy("tile").cogroup(self._sent(values))
 
         def add_up_split(tile: pa.Table, received: pa.Table) -> pa.Table:
             split = _items(tile, "split").to_numpy()
@@ -142,7 +147,7 @@ class RatingTiles:
         whole = {}
         if self.has_split_reviewers:
             # These are hot keys, of which there is only a bounded number.
-            parts = met.applyInArrow(add_up_split, "name binary, first double, second double")
+            parts = met.applyInArrow(add_up_split, _REVIEWER_SUMS)
             totals = parts.groupBy("name").sum("first", "second").collect()
             whole = {bytes(name): reviewer.value(*sums) for name, *sums in totals}
 
@@ -159,6 +164,47 @@ class RatingTiles:
         pairs = F.arrays_zip(F.col("asins").alias("asin"), F.col("values").alias("value"))
         return self.names.join(values, "block").select(F.inline(pairs))
 
+    def reviewers(self, values: DataFrame, reviewer: Rule) -> DataFrame:
+        """``reviewer_id``, as text, and the ``value`` that follows from the products' ``values``.
+
+        The layout must have been made ``with_reviewers``. A rating without a product is left out.
+        """
+
+        def sums_of(tile: pa.Table, received: pa.Table, split: bool) -> pa.Table:
+            counted = ~np.isin(_items(tile, "products").to_numpy(), _items(tile, "nameless"))
+            owners = _items(tile, "reviewers").to_numpy()[counted]
+            present = np.flatnonzero(np.bincount(owners))
+            chosen = present[np.isin(present, _items(tile, "split")) == split]
+            terms = reviewer.terms(_items(tile, "stars").to_numpy(), _by_rating(tile, received))
+            sums = [np.bincount(owners, term[counted])[chosen].astype(float) for term in terms]
+            names = _items(tile, "reviewer_names").take(chosen)
+            return pa.table([names, *sums], ["name", "first", "second"])
+
+        def valued(sums: pa.Table) -> pa.Table:
+            value = reviewer.value(sums["first"].to_numpy(), sums["second"].to_numpy())
+            return pa.table({"name": sums["name"], "value": value})
+
+        def of_whole(tile: pa.Table, received: pa.Table) -> pa.Table:
+            return valued(sums_of(tile, received, split=False))
+
+        def of_split(tile: pa.Table, received: pa.Table) -> pa.Table:
+            return sums_of(tile, received, split=True)
+
+        met = self.tiles.groupBy("tile").cogroup(self._sent(values))
+        found = met.applyInArrow(of_whole, "name binary, value double")
+        if self.has_split_reviewers:
+            parts = met.applyInArrow(of_split, _REVIEWER_SUMS)
+            totals = parts.groupBy("name").sum("first", "second").toDF(*parts.columns)
+            found = found.union(totals.groupBy("name").applyInArrow(valued, found.schema))
+        return found.select(F.col("name").cast("string").alias("reviewer_id"), "value")
+
+    def _sent(self, values: DataFrame) -> GroupedData:
+        """For each tile, the values of its products."""
+        picked = F.transform("places", lambda own: F.transform(own, lambda n: F.col("values")[n]))
+        routes = F.arrays_zip(F.col("tiles").alias("tile"), picked.alias("values"))
+        sent = self.blocks.join(values.hint("merge"), "block").select("block", F.inline(routes))
+        return sent.groupBy("tile")
+
     def _values(self, sums: DataFrame, product: Rule) -> DataFrame:
         def add_up(block: pa.Table, received: pa.Table) -> pa.Table:
             places, parts = _items(block, "places").flatten().to_numpy(), received.sort_by("tile")
@@ -177,8 +223,11 @@ def _tile_count(ratings: Materialized) -> int:
 
 
 @contextmanager
-def tiled(ratings: Materialized) -> Iterator[RatingTiles]:
-    """The layout of ``reviewer_id``, ``asin`` and ``overall``, held for the block."""
+def tiled(ratings: Materialized, with_reviewers: bool = False) -> Iterator[RatingTiles]:
+    """The layout of ``reviewer_id``, ``asin`` and ``overall``, held for the block.
+
+    Only ``with_reviewers`` does it keep the names of all reviewers.
+    """
     spark, count = ratings.rows.sparkSession, _tile_count(ratings)
     ship_package(spark)
     hot = HotKeys.find(ratings.rows, ["reviewer_id"])
@@ -198,7 +247,7 @@ def tiled(ratings: Materialized) -> Iterator[RatingTiles]:
     tile_schema = (
         "tile int, stars array<double>, reviewers array<int>, products array<int>,"
         " split array<int>, split_names array<binary>, blocks array<int>, bounds array<int>,"
-        f" asins array<array<{name_type}>>"
+        f" reviewer_names array<binary>, nameless array<int>, asins array<array<{name_type}>>"
     )
     block_schema = (
         f"block int, tiles array<int>, places array<array<int>>, asins array<{name_type}>"
@@ -217,7 +266,8 @@ def tiled(ratings: Materialized) -> Iterator[RatingTiles]:
 
         # Dealt by hash, several tiles would meet in one task, and their sort would spill.
         by_tile = placed.repartitionById(count, "tile").groupBy("tile")
-        tiles, full = held(by_tile.applyInArrow(_new_tile, tile_schema), "tile")
+        built = by_tile.applyInArrow(_new_tile, tile_schema)
+        tiles, full = held(built if with_reviewers else built.drop("reviewer_names"), "tile")
         by_block = F.arrays_zip(F.col("blocks").alias("block"), "asins")
         wanted = full.select("tile", F.inline(by_block))
         blocks, full = held(wanted.groupBy("block").applyInArrow(_new_block, block_schema), "block")

@@ -40,7 +40,7 @@ def _split_at(ratings: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame]:
 
 def debiased_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's average, corrected for how harsh or generous its reviewers are."""
-    return fit_biases(_current(spark, data_dir)).adjusted_ratings()
+    return fit_biases(_current(spark, data_dir), with_reviewers=False).adjusted_ratings()
 
 
 def reputation_weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

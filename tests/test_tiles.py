@@ -105,3 +105,23 @@ def test_tasks_stay_small_in_a_session_with_few_large_partitions(spark, tmp_path
         assert spark.conf.getAll == before
     assert largest_task["ratings"] < count / 4
     assert largest_task["rating-tiles"] == 1
+
+
+def test_the_biases_of_reviewers_shuffle_under_a_byte_per_rating(spark, shuffled):
+    reviewers = materialize(fit_biases(ratings(spark), iterations=2).reviewers, "reviewers")
+    reviewers.discard()
+    assert reviewers.row_count == RATINGS / 3
+    assert 0 < max(shuffled[1:]) < RATINGS
+
+
+@pytest.mark.parametrize("id_type", ["string", "long"])
+def test_each_reviewer_has_one_bias_from_all_ratings_of_named_products(spark, as_if_huge, id_type):
+    rows = [(0, f"P{n}", 1.0 + n % 5) for n in range(100)]
+    rows += [(1 + n // 3, f"P{n % 7}", 1.0 + n % 4) for n in range(90)]
+    rows += [(1, "P0", 1.0), (None, "P1", 2.0), (0, None, 5.0), (1, None, 5.0), (99, None, 1.0)]
+    schema = f"reviewer_id {id_type}, asin string, overall double"
+    given = spark.createDataFrame(rows, schema)
+    model = fit_biases(given, iterations=2)
+    bias = F.sum(F.col("overall") - model.mean - F.col("product_bias")) / (F.count("*") + 5)
+    expected = given.join(model.products, "asin").groupBy("reviewer_id").agg(bias)
+    assert_rows(model.reviewers, rows_of(expected))
