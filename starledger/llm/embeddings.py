@@ -9,6 +9,7 @@ the network find a few telling words in long texts from few examples.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -73,10 +74,27 @@ class Spellings:
 
 
 class Embeddings:
-    """The table of hashed word and n-gram vectors."""
-
-    def __init__(self) -> None:
-        self.table = np.zeros((_ROWS, _WIDTH), np.float32)
+    """The table of hashed word and n-gram vectors.
+
+    Most rows stay zero, so it travels compressed, and a process that only passes it on never
+    unpacks it.
+    """
+
+    def __init__(self, packed: bytes | None = None) -> None:
+        self._packed = packed
+
+    def __reduce__(self) -> tuple:
+        if "table" not in vars(self):
+            return Embeddings, (self._packed,)
+        return Embeddings, (pa.compress(self.table, "zstd", asbytes=True),)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The vectors, one per row."""
+        table = np.zeros((_ROWS, _WIDTH), np.float32)
+        if self._packed is not None:
+            pa.CompressedInputStream(pa.BufferReader(self._packed), "zstd").readinto(table)
+        return table
 
     def set_evidence(self, evidence: np.ndarray) -> None:
         """Replace the counted value of every row."""

@@ -25,7 +25,7 @@ from starledger.llm.arrays import list_array, matrix_array, mix, reduce_segments
 from starledger.llm.batches import Measure, annotate
 from starledger.llm.frames import join_by_key, row_key, spare_name
 from starledger.operators.graph import connected_components
-from starledger.operators.skew import compactly, lookup
+from starledger.operators.skew import compactly, lookup, uncompiled_if_few
 from starledger.scratch import Materialized, materialize
 
 # In each pass a text tries this many times more partners than in the one before.
@@ -238,27 +238,44 @@ def _merged(components: DataFrame, bridges: DataFrame, nodes: Materialized) -> D
     return _store(renamed.distinct(), "components", nodes).rows
 
 
-def _components(docs: DataFrame, nodes: Materialized, similarity: Similarity) -> DataFrame:
-    """``node`` and ``component`` of the nodes that have links."""
-    spokes = _spokes(nodes)
-    fits_hub = similarity.links(F.col("hub_size"), F.col("hub_size"), F.col("size"))
-    ends = F.when(fits_hub, F.array("hub", "node")).when(F.col("members") > 2, F.array("node"))
-    texts = _texts_of(docs, nodes, spokes.rows.select(F.explode(ends)))
-    stars = spokes.rows.where(fits_hub).select("hub", "node").toDF("source", "target")
-    candidates = _store(stars.distinct(), "candidates", spokes)
-    components = connected_components(_confirmed(candidates, texts.rows, similarity).rows)
-
-    queued = _queued(_prefixes(texts.rows, _unsettled(spokes, components), similarity), similarity)
+def _bridged(
+    components: DataFrame,
+    queued: Materialized,
+    texts: DataFrame,
+    nodes: Materialized,
+    similarity: Similarity,
+) -> DataFrame:
+    """``components`` after all ``queued`` partners have had their turn."""
     first, after = 0, 2
     while queued.row_count and first <= queued.measures["last_turn"]:
         is_due = (F.col("turn") >= first) & (F.col("turn") < after)
         pairs = _crossing_pairs(queued.rows, components, is_due, similarity)
         candidates = _store(pairs.distinct(), "candidates", queued)
         if candidates.row_count:
-            bridges = _confirmed(candidates, texts.rows, similarity)
+            bridges = _confirmed(candidates, texts, similarity)
             if bridges.row_count:
                 components = _merged(components, bridges.rows, nodes)
         first, after = after, after * _PARTNER_GROWTH
+    return components
+
+
+def _components(docs: DataFrame, nodes: Materialized, similarity: Similarity) -> DataFrame:
+    """``node`` and ``component`` of the nodes that have links."""
+    spokes = _spokes(nodes)
+    fits_hub = similarity.links(F.col("hub_size"), F.col("hub_size"), F.col("size"))
+    ends = F.when(fits_hub, F.array("hub", "node")).when(F.col("members") > 2, F.array("node"))
+    stars = spokes.rows.where(fits_hub).select("hub", "node").toDF("source", "target")
+    with uncompiled_if_few(docs.sparkSession, spokes.row_count):
+        texts = _texts_of(docs, nodes, spokes.rows.select(F.explode(ends)))
+        candidates = _store(stars.distinct(), "candidates", spokes)
+        components = connected_components(_confirmed(candidates, texts.rows, similarity).rows)
+        unsettled = _unsettled(spokes, components)
+
+    with uncompiled_if_few(docs.sparkSession, unsettled.measures["shingles"]):
+        prefixes = _prefixes(texts.rows, unsettled, similarity)
+    with uncompiled_if_few(docs.sparkSession, max(spokes.row_count, prefixes.row_count)):
+        queued = _queued(prefixes, similarity)
+        components = _bridged(components, queued, texts.rows, nodes, similarity)
     for table in (spokes, texts, queued):
         table.discard()
     return components
