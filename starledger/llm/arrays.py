@@ -95,12 +95,12 @@ def pack(numbers: np.ndarray) -> bytes:
     return shape + pa.compress(content, "zstd", asbytes=True)
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    """What was given to :func:`pack`."""
+def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
+    """What was given to :func:`pack`, in a ``dtype`` that can hold it."""
     size, count, width = _PACKED_SHAPE.unpack_from(packed)
     content = pa.decompress(packed[_PACKED_SHAPE.size :], size + count * width, "zstd")
     content = np.frombuffer(content, np.uint8)
-    numbers = content[:size].astype(np.int64)
+    numbers = content[:size].astype(dtype)
     large = np.column_stack(list(content[size:].reshape(width, count))).ravel().view(f"u{width}")
     numbers[np.flatnonzero(content[:size] == _LARGE)] = large
     return numbers

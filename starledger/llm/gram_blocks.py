@@ -47,6 +47,7 @@ from starledger.session import passing_shuffles
 BLOCK_TOKENS_SETTING = "spark.starledger.llm.blockTokens"
 
 _DEFAULT_BLOCK_TOKENS = 1_200_000
+_CACHED_TOKENS = 16_000
 _BUCKETS_PER_PASS = 12
 _MOST_PASSES = 8
 _LOTS = 16
@@ -79,12 +80,24 @@ def text_key() -> Column:
 
 
 def _pack_hashes(hashes: np.ndarray) -> bytes:
-    """Hashes as the steps between them, which compress where the hashes ascend."""
-    return pack(np.diff(hashes, prepend=np.uint64(0)))
+    """The steps between the hashes' top three bytes, which compress where they ascend.
+
+    The other five bytes are noise, and are kept as they are.
+    """
+    high = (hashes >> 32).astype(np.uint32)
+    steps = np.diff(high >> 8, prepend=np.uint32(0)) & 0xFFFFFF
+    count = len(hashes).to_bytes(4, "little")
+    return b"".join([count, hashes.astype("<u4"), high.astype(np.uint8), pack(steps)])
 
 
 def _unpack_hashes(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed)).view(np.uint64)
+    count = int.from_bytes(packed[:4], "little")
+    hashes = np.cumsum(unpack(packed[4 + 5 * count :])).view(np.uint64)
+    hashes <<= 8
+    hashes |= np.frombuffer(packed, np.uint8, count, 4 + 4 * count)
+    hashes <<= 32
+    hashes |= np.frombuffer(packed, "<u4", count, 4)
+    return hashes
 
 
 def _new_block(parts: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -126,20 +139,26 @@ def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     return texts.mapInArrow(gather, from_arrow_schema(_NEW_BLOCK))
 
 
-def _hashes(block: dict, length: int) -> np.ndarray:
-    """The hash of the ``length`` symbols that end at each place; ``START`` fills up a history."""
-    symbols = _unpack_hashes(block["terms"]).take(unpack(block["ids"]))
-    hashes, starts = symbols, bounds_of(unpack(block["sizes"]))[:-1]
-    for _ in range(length - 1):
-        hashes = combine([np.roll(hashes, 1), symbols])
-        hashes[starts] = START
-    return hashes
+def _hashes(block: dict, length: int) -> Iterator[np.ndarray]:
+    """The hash of the ``length`` symbols that end at each place; ``START`` fills up a history.
+
+    They come for a few whole texts at a time, so that the arrays stay in the processor's cache.
+    """
+    terms, ids = _unpack_hashes(block["terms"]), unpack(block["ids"], np.uint32)
+    bounds = bounds_of(unpack(block["sizes"]))
+    cuts = np.searchsorted(bounds, [*range(0, len(ids), _CACHED_TOKENS), len(ids)])
+    for first, last in pairwise(np.unique(cuts)):
+        hashes = symbols = terms.take(ids[bounds[first] : bounds[last]])
+        for _ in range(length - 1):
+            hashes = combine([np.roll(hashes, 1), symbols])
+            hashes[bounds[first:last] - bounds[first]] = START
+        yield hashes
 
 
 def _grams(block: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of a block's distinct n-grams, and which of them ends at each place."""
     if length > 1:
-        return sorted_kinds(_hashes(block, length))
+        return sorted_kinds(np.concatenate([*_hashes(block, length)]))
     keys, kinds = sorted_kinds(_unpack_hashes(block["terms"]))
     return keys, kinds[unpack(block["ids"])]
 
@@ -176,9 +195,10 @@ class _Level:
         """A block's n-grams of one pass: with its ``offer``, or else with how often they occur."""
         buckets = range(turn * self.buckets, (turn + 1) * self.buckets)
         needs_stream = self.length > 1 or not block["offer"]
-        hashes = _hashes(block, self.length) if needs_stream else _unpack_hashes(block["terms"])
-        is_due = (hashes >= self.lowest(buckets.start)) & (hashes <= self.lowest(buckets.stop) - 1)
-        keys, occurrences = np.unique(hashes.compress(is_due), return_counts=True)
+        parts = _hashes(block, self.length) if needs_stream else [_unpack_hashes(block["terms"])]
+        low, high = self.lowest(buckets.start), self.lowest(buckets.stop) - 1
+        due = [hashes.compress((hashes >= low) & (hashes <= high)) for hashes in parts]
+        keys, occurrences = np.unique(np.concatenate(due), return_counts=True)
         if block["offer"]:
             counts = unpack_columns(block["offer"])
         else:

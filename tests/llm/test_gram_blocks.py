@@ -1,12 +1,15 @@
 """Models of every word where texts span many blocks, and the disk that they take."""
 
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from starledger.folders import OwnFolder
-from starledger.llm.arrays import pack, pack_columns, sorted_kinds, unpack, unpack_columns
+from starledger.llm import gram_blocks
+from starledger.llm.arrays import mix, pack, pack_columns, sorted_kinds, unpack, unpack_columns
 from starledger.llm.gram_blocks import BLOCK_TOKENS_SETTING
 from starledger.llm.word_models import WordModels
 from starledger.session import default_settings
@@ -58,3 +61,22 @@ def test_trigrams_of_all_words_are_stored_in_less_than_the_text(spark, tmp_path,
     docs = documents(spark, texts)
     assert len(WordModels.fit([docs], 3).log_probabilities(docs, "fit").collect()) == len(texts)
     assert 0 < max(sizes) < sum(map(len, texts))
+
+
+def test_a_pass_counts_its_trigrams_without_holding_the_hashes_of_the_whole_block():
+    sizes = np.array([0, 40_000, 0, *[500] * 800, 0])
+    ids = np.random.default_rng(0).integers(0, 30, sizes.sum())
+    texts = (np.arange(len(sizes)), sizes, mix(np.arange(1, 31)), ids)
+    (block,) = gram_blocks._new_block([texts]).to_pylist()
+    level = gram_blocks._Level(length=3, models=1, passes=8, buckets=2)
+    tracemalloc.start()
+    passes = [level.questions(block | {"offer": None}, turn) for turn in range(level.passes)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 12 * len(ids)
+
+    padded = [[-1, -1, *text.tolist(), -2] for text in np.split(ids, np.cumsum(sizes)[:-1])]
+    expected = Counter(gram for text in padded for gram in zip(text, text[1:], text[2:]))
+    packed = [counts for asked in passes for counts in asked["counts"].to_pylist()]
+    counts = np.hstack([unpack_columns(part)[0] for part in packed])
+    assert sorted(counts[counts > 0]) == sorted(expected.values())
