@@ -69,20 +69,37 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, positions
 
 
-def sorted_kinds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct unsigned 64-bit ``hashes`` in ascending order, and the place of each there."""
+def sorted_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit ``hashes``, ascending; the order of all; which there are new."""
     # Sorting values is much faster than sorting positions, so the positions ride in the low bits.
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
-    ordered = hashes[order]
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    ordered = hashes.take(order)
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]
-        ordered = hashes[order]
+        ordered = hashes.take(order)
     is_new = np.ones(len(hashes), bool)
     is_new[1:] = ordered[1:] != ordered[:-1]
-    kinds = np.empty(len(hashes), np.int64)
-    kinds[order] = np.cumsum(is_new) - 1
-    return ordered.compress(is_new), kinds
+    return ordered.compress(is_new), order, is_new
+
+
+def run_numbers(order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """For each hash that was given to :func:`sorted_runs`, its place among the distinct ones."""
+    numbers = is_new.astype(np.int32 if len(order) < 1 << 31 else np.int64)
+    numbers[:1] = 0
+    kinds = np.empty_like(numbers)
+    kinds[order] = np.cumsum(numbers, dtype=numbers.dtype, out=numbers)
+    return kinds
+
+
+def sorted_kinds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit ``hashes`` in ascending order, and the place of each there."""
+    keys, order, is_new = sorted_runs(hashes)
+    return keys, run_numbers(order, is_new).astype(np.int64)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -106,24 +123,49 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     return numbers
 
 
+def coded(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix with many equal columns as a short table of them, and the place of each there."""
+    if len(matrix) > 1:
+        codes, examples = distinct(combine(matrix))
+        return matrix.take(examples, axis=1), codes
+    codes, large = matrix[0].copy(), np.flatnonzero(matrix[0] >= _LARGE)
+    codes[large] = np.arange(_LARGE, _LARGE + len(large))
+    return np.concatenate([np.arange(_LARGE), matrix[0].take(large)])[None], codes
+
+
+def pack_coded(table: np.ndarray, codes: np.ndarray) -> bytes:
+    """Like :func:`pack`, for the columns ``codes`` of ``table``: a repeat points to the first."""
+    shape = (len(table), len(codes))
+    if len(table) == 1:
+        return pack(np.concatenate([shape, table[0].take(codes)]))
+    kinds, used = pd.factorize(codes, size_hint=min(len(codes), table.shape[1]))
+    is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
+    firsts = table.take(used, axis=1).ravel()
+    return pack(np.concatenate([shape, (kinds + 1) * ~is_first, firsts]))
+
+
+def unpack_coded(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A table and codes for the columns that were given to :func:`pack_coded`."""
+    numbers = unpack(packed)
+    (rows, columns), numbers = numbers[:2], numbers[2:]
+    if rows == 1:
+        return coded(numbers[None])
+    codes, table = numbers[:columns] - 1, numbers[columns:].reshape(rows, -1)
+    codes[np.flatnonzero(codes < 0)] = np.arange(table.shape[1])
+    return table.copy(), codes
+
+
 def pack_columns(matrix: np.ndarray) -> bytes:
-    """Like :func:`pack`, for a matrix with many equal columns: a repeat points to the first."""
+    """:func:`pack_coded` for a whole matrix."""
     if len(matrix) == 1:
         return pack(np.concatenate([matrix.shape, matrix[0]]))
-    kinds, examples = distinct(combine(matrix))
-    is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
-    firsts = matrix.take(examples, axis=1).ravel()
-    return pack(np.concatenate([matrix.shape, np.where(is_first, 0, kinds + 1), firsts]))
+    return pack_coded(*coded(matrix))
 
 
 def unpack_columns(packed: bytes) -> np.ndarray:
     """What was given to :func:`pack_columns`."""
-    (rows, columns), numbers = np.split(unpack(packed), [2])
-    if rows == 1:
-        return numbers[None]
-    kinds, firsts = numbers[:columns] - 1, numbers[columns:].reshape(rows, -1)
-    kinds[kinds < 0] = np.arange(firsts.shape[1])
-    return firsts.take(kinds, axis=1)
+    table, codes = unpack_coded(packed)
+    return table.take(codes, axis=1)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from typing import Any
 
@@ -27,6 +29,8 @@ _HELD_COUNTS = 600_000
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 * _CHUNK_BYTES
 
+BlockFunction = Callable[[dict], Mapping[str, Any]]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -59,6 +63,16 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
 
 
+@cache
+def settle_worker() -> None:
+    """Once per Python worker, exempt the loaded modules from garbage collection.
+
+    A worker collects after every task, and walking those modules costs more than a short task.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def readable_text() -> Column:
     """``text`` as valid UTF-8, and empty where it is null."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -103,6 +117,33 @@ def partial_counts(docs: DataFrame, measure: Measure) -> DataFrame:
     return _map_chunks(docs, measure, _add_up)
 
 
+def emit_from_blocks(blocks: DataFrame, schema: str, compute: BlockFunction) -> DataFrame:
+    """Like :func:`emit_rows`, where one row holds many texts and ``compute`` gets it as a dict."""
+    return _map_blocks(blocks, schema, compute, lambda batches: batches)
+
+
+def partial_block_counts(blocks: DataFrame, schema: str, compute: BlockFunction) -> DataFrame:
+    """Like :func:`partial_counts`, for the rows of :func:`emit_from_blocks`."""
+    return _map_blocks(blocks, schema, compute, _add_up)
+
+
+def _map_blocks(
+    blocks: DataFrame,
+    columns: str,
+    compute: BlockFunction,
+    finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    fields = StructType.fromDDL(columns)
+    schema = to_arrow_schema(fields)
+
+    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return finish(pa.RecordBatch.from_pydict(compute(row), schema) for row in rows)
+
+    return blocks.mapInArrow(read_blocks, fields)
+
+
 def _map_chunks(
     docs: DataFrame,
     measure: Measure,

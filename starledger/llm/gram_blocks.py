@@ -10,69 +10,93 @@ texts are stored as blocks of word numbers, and from the longest n-grams down to
 3. The owner counts the n-gram towards its ending and its context, which are one word shorter.
 
 In the end a block has the counts of the whole corpus for each of its own n-grams. Both shuffles run
-in several passes, so that only a part of their files is on disk at any time.
+in several passes, so that only a part of their files is on disk at any time. Passes cost time, so
+they are small only where the disk is fullest.
+
+Shape models read the same blocks. For them, the single words take steps 1 and 2 beforehand.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starledger.llm.arrays import (
     bounds_of,
+    coded,
     combine,
+    distinct,
     matrix_array,
+    mix,
     pack,
+    pack_coded,
     pack_columns,
     reduce_segments,
+    run_numbers,
     sorted_kinds,
+    sorted_runs,
     unpack,
+    unpack_coded,
     unpack_columns,
 )
-from starledger.llm.batches import chunks, prepare_workers, readable_text
-from starledger.llm.kneser_ney import END, FIRST_SYMBOL, START, discounts_of
+from starledger.llm.batches import chunks, prepare_workers, readable_text, settle_worker
+from starledger.llm.kneser_ney import END, FIRST_SYMBOL, START, Grams, discounts_of
 from starledger.llm.words import ALPHANUMERIC_OR_MARKS, Words
-from starledger.scratch import Lots, materialize
-from starledger.session import passing_shuffles
+from starledger.scratch import Lots, Materialized, materialize
+from starledger.session import default_settings, passing_shuffles
 
 BLOCK_TOKENS_SETTING = "spark.starledger.llm.blockTokens"
 
 _DEFAULT_BLOCK_TOKENS = 1_200_000
 _CACHED_TOKENS = 16_000
 _BUCKETS_PER_PASS = 12
-_MOST_PASSES = 8
 _LOTS = 16
 _UNCOUNTED = -1
 
+# Answers for the longest n-grams are small. Others pile up, so each pass asks less than the last.
+_FEW_PASSES = 3
+_MOST_PASSES = 5
+_PASS_RATIO = 0.8
+
+# At Spark's own cost of 4 MB for opening a file, a task would read only a block or two.
+_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 # A model's tally: how many n-grams have a count of 1, 2, 3, 4 and more, and the sum of the counts.
 _TALLIES = 6
 
 _BYTES = pa.binary()
 _ADDRESS = {"block": pa.int64(), "lot": pa.int32()}
-_TEXTS = {"text_keys": _BYTES, "sizes": _BYTES, "terms": _BYTES, "ids": _BYTES}
+_TEXTS = dict.fromkeys(["text_keys", "sizes", "terms", "numbers", "occurrences", "ids"], _BYTES)
 _ROLE = {"model": pa.int32(), "scored": pa.bool_()}
-_NEW_BLOCK = pa.schema(_TEXTS | {"tokens": pa.int64(), "term_count": pa.int64()})
+_SIZES = dict.fromkeys(["tokens", "term_count", "words"], pa.int64())
+_NEW_BLOCK = pa.schema(_TEXTS | _SIZES | {"shapes": _BYTES})
 _BLOCK = pa.schema(
     _ADDRESS | _ROLE | _TEXTS | {"sums": pa.list_(_BYTES), "offers": pa.list_(_BYTES)}
 )
+_FIRST_BLOCK = _BLOCK.append(_NEW_BLOCK.field("shapes"))
+_NUMBERED_BLOCK = pa.schema([*_FIRST_BLOCK, ("owned", _BYTES), ("word_counts", _BYTES)])
 _QUESTION = pa.schema(
     _ADDRESS | {"model": pa.int32(), "bucket": pa.int32(), "keys": _BYTES, "counts": _BYTES}
 )
 _ANSWER = pa.schema(
     _ADDRESS
-    | {"bucket": pa.int32(), "sums": _BYTES, "owned": _BYTES, "tally": pa.list_(pa.int64())}
+    | {"bucket": pa.int32(), "sums": _BYTES, "owned": _BYTES, "ranks": _BYTES}
+    | {"tally": pa.list_(pa.int64())}
 )
 _SCORE = pa.schema({"key": pa.int64(), "tokens": pa.int64(), "sums": pa.list_(pa.float64())})
 
+_Shapes = Callable[[pa.Array], np.ndarray]
+
 
 def text_key() -> Column:
     """What a text is known by among the :func:`text_likelihoods`."""
@@ -102,33 +126,46 @@ def _unpack_hashes(packed: bytes) -> np.ndarray:
 
 def _new_block(parts: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """Chunks of texts as one row. Each text runs from ``START`` to ``END``; common ids are low."""
-    keys, sizes, terms, ids = zip(*parts)
+    keys, sizes, terms, ids, *shapes = zip(*parts)
     firsts = bounds_of([len(own) for own in terms])
     keys, sizes, terms = map(np.concatenate, (keys, sizes, terms))
     terms, kinds = sorted_kinds(terms.view(np.uint64))
     ids = np.concatenate([kinds[first:][own] for first, own in zip(firsts, ids)])
-    commonest = np.argsort(-np.bincount(ids), kind="stable")
-    ids = (FIRST_SYMBOL + np.argsort(commonest))[ids]
+    occurrences = np.bincount(ids)
+    commonest = np.argsort(-occurrences, kind="stable")
+    ranks = np.empty(len(terms), np.uint32)
+    ranks[commonest] = FIRST_SYMBOL + np.arange(len(terms))
+    ids = ranks.take(ids)
     ids = np.insert(ids, np.repeat(bounds_of(sizes), 2)[1:-1], np.tile([START, END], len(sizes)))
     terms = np.insert(terms[commonest], 0, [START, END])
     block = {
         "text_keys": keys.tobytes(),
         "sizes": pack(sizes + 2),
         "terms": _pack_hashes(terms),
+        "occurrences": pack(np.insert(occurrences[commonest], 0, [len(sizes)] * 2)),
         "ids": pack(ids),
         "tokens": len(ids),
         "term_count": len(terms),
+        "words": sizes.sum(),
     }
+    if shapes:
+        by_kind = np.empty(len(commonest), np.int64)
+        by_kind[kinds] = np.concatenate(shapes[0])
+        block["shapes"] = pack(by_kind[commonest])
     return pa.RecordBatch.from_pylist([block], _NEW_BLOCK)
 
 
-def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
+def _blocks(docs: DataFrame, block_tokens: int, shapes_of: _Shapes | None) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         held, tokens = [], 0
         for texts, keys in (part for batch in batches for part in chunks(*batch.columns)):
             words = Words(texts, ALPHANUMERIC_OR_MARKS)
-            held.append((keys.to_numpy().copy(), words.counts, words.term_hashes, words.ids))
-            tokens += len(words.ids) + 2 * len(texts)
+            hashes = words.fingerprints()
+            ids, examples = distinct(hashes)
+            part = (keys.to_numpy().copy(), words.counts, hashes.take(examples), ids)
+            held.append((*part, shapes_of(words.spelled(examples))) if shapes_of else part)
+            tokens += len(ids) + 2 * len(texts)
             if tokens >= block_tokens:
                 yield _new_block(held)
                 held, tokens = [], 0
@@ -139,72 +176,180 @@ def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     return texts.mapInArrow(gather, from_arrow_schema(_NEW_BLOCK))
 
 
-def _hashes(block: dict, length: int) -> Iterator[np.ndarray]:
-    """The hash of the ``length`` symbols that end at each place; ``START`` fills up a history.
-
-    They come for a few whole texts at a time, so that the arrays stay in the processor's cache.
-    """
-    terms, ids = _unpack_hashes(block["terms"]), unpack(block["ids"], np.uint32)
-    bounds = bounds_of(unpack(block["sizes"]))
-    cuts = np.searchsorted(bounds, [*range(0, len(ids), _CACHED_TOKENS), len(ids)])
-    for first, last in pairwise(np.unique(cuts)):
-        hashes = symbols = terms.take(ids[bounds[first] : bounds[last]])
-        for _ in range(length - 1):
-            hashes = combine([np.roll(hashes, 1), symbols])
-            hashes[bounds[first:last] - bounds[first]] = START
-        yield hashes
-
-
-def _grams(block: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of a block's distinct n-grams, and which of them ends at each place."""
-    if length > 1:
-        return sorted_kinds(np.concatenate([*_hashes(block, length)]))
-    keys, kinds = sorted_kinds(_unpack_hashes(block["terms"]))
-    return keys, kinds[unpack(block["ids"])]
-
-
-def _examples(kinds: np.ndarray) -> np.ndarray:
-    places = np.empty(kinds.max() + 1, np.int64)
-    places[kinds] = np.arange(len(kinds))
-    return places
+class Block:
+    """A stored row of texts, unpacked as far as it is used."""
+
+    def __init__(self, row: dict):
+        self._row = row
+
+    @cached_property
+    def text_keys(self) -> np.ndarray:
+        """The :func:`text_key` of each text."""
+        return np.frombuffer(self._row["text_keys"], np.int64)
+
+    @cached_property
+    def terms(self) -> np.ndarray:
+        """``START``, ``END`` and the hashes of the distinct words."""
+        if self._row["terms"]:
+            return _unpack_hashes(self._row["terms"])
+        return mix(np.cumsum(unpack(self._row["numbers"], np.uint64)))
+
+    @cached_property
+    def occurrences(self) -> np.ndarray:
+        """How often this block has each of the ``terms``."""
+        return unpack(self._row["occurrences"])
+
+    @cached_property
+    def ids(self) -> np.ndarray:
+        """Which of the ``terms`` stands at each place."""
+        return unpack(self._row["ids"], np.uint32)
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """What divides the places among the texts."""
+        return bounds_of(unpack(self._row["sizes"]))
+
+    @cached_property
+    def word_hashes(self) -> np.ndarray:
+        """The distinct words alone, by their signed hashes."""
+        return self.terms[FIRST_SYMBOL:].view(np.int64)
+
+    @cached_property
+    def shapes(self) -> np.ndarray:
+        """The shape of each of the ``word_hashes``, if shapes were stored."""
+        return unpack(self._row["shapes"])
+
+    @cached_property
+    def word_counts(self) -> np.ndarray:
+        """A row per corpus: how often all of it has each word, if shapes were stored."""
+        return unpack_columns(self._row["word_counts"])
+
+    @cached_property
+    def owned(self) -> np.ndarray:
+        """Which words this block alone speaks for, if shapes were stored."""
+        return unpack(self._row["owned"], bool)
+
+    def symbol_grams(self, symbols: np.ndarray, order: int) -> Grams:
+        """The n-grams of the texts, where each word stands for its entry of ``symbols``."""
+        symbols = np.concatenate([[START, END], symbols]).astype(np.int32)
+        kinds, places = distinct(np.concatenate([*self.hashes(order, mix(symbols))]))
+        # The first kind is the start of a text, which is no token.
+        columns, places = [], places[1:]
+        for _ in range(order):
+            columns.insert(0, symbols.take(self.ids.take(places)))
+            places = places - (columns[0] != START)
+        return columns, kinds.compress(kinds > 0) - 1, self.bounds - np.arange(len(self.bounds))
+
+    def stretches(self) -> Iterator[np.ndarray]:
+        """The ``bounds`` of a few whole texts at a time, whose arrays fit the processor's cache."""
+        size = self.bounds[-1]
+        cuts = np.searchsorted(self.bounds, [*range(0, size, _CACHED_TOKENS), size])
+        return (self.bounds[first : last + 1] for first, last in pairwise(np.unique(cuts)))
+
+    def hashes(self, length: int, terms: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """By stretches, the hash of the ``length`` terms that end at each place.
+
+        ``START`` fills up a history. Other ``terms`` may stand for those of the block.
+        """
+        terms = self.terms if terms is None else terms
+        for bounds in self.stretches():
+            hashes = symbols = terms.take(self.ids[bounds[0] : bounds[-1]])
+            for _ in range(length - 1):
+                hashes = np.concatenate([symbols[:1], combine([hashes[:-1], symbols[1:]])])
+                hashes[bounds[:-1] - bounds[0]] = START
+            yield hashes
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``sorted_runs`` of the :meth:`hashes`."""
+        return sorted_runs(np.concatenate([*self.hashes(length)]))
+
+    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the distinct n-grams, and which of them ends at each place."""
+        keys, order, is_new = self.runs(length) if length > 1 else sorted_runs(self.terms)
+        kinds = run_numbers(order, is_new)
+        return keys, kinds if length > 1 else kinds.take(self.ids)
+
+    def spread(self, length: int, codes: np.ndarray) -> np.ndarray:
+        """For each place, the entry of ``codes`` for the one of the :meth:`grams` ending there."""
+        codes = codes.astype(np.min_scalar_type(codes.max()))
+        if length == 1:
+            return codes.take(sorted_kinds(self.terms)[1]).take(self.ids)
+        _, order, is_new = self.runs(length)
+        is_new[0] = False
+        by_place = np.empty(len(order), codes.dtype)
+        by_place[order] = codes.take(np.cumsum(is_new))
+        return by_place
+
+    def examples(self, length: int) -> np.ndarray:
+        """For each of the :meth:`grams`, one place at which it ends."""
+        _, order, is_new = self.runs(length)
+        return order.compress(is_new)
+
+
+def _portions(total: int, count: int, ratio: float = 1.0) -> list[range]:
+    """``range(total)`` in ``count`` parts, none empty, each about ``ratio`` times the last."""
+    shares = np.cumsum([0, *ratio ** np.arange(count)])
+    firsts = [n + round((total - count) * share / shares[-1]) for n, share in enumerate(shares)]
+    return [range(*pair) for pair in pairwise(firsts)]
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The n-grams of one ``length``, cut by hash into ``passes`` of ``buckets`` ranges each."""
+    """The n-grams of one ``length``, cut by hash into ``passes`` of ``buckets`` ranges on average.
+
+    Each pass has ``ratio`` times as many as the one before. If ``ranked``, an answer also has the
+    place of each key among all of its bucket.
+    """
 
     length: int
     models: int
     passes: int
     buckets: int
+    ratio: float = 1.0
+    ranked: bool = False
 
     @classmethod
-    def sized(cls, length: int, models: int, keys: int, bucket_keys: int) -> _Level:
+    def sized(cls, length: int, order: int, models: int, keys: int, bucket_keys: int) -> _Level:
+        most, ratio = (_FEW_PASSES, 1.0) if length == order else (_MOST_PASSES, _PASS_RATIO)
         buckets = max(1, math.ceil(keys / bucket_keys))
-        passes = min(_MOST_PASSES, math.ceil(buckets / _BUCKETS_PER_PASS))
-        return cls(length, models, passes, math.ceil(buckets / passes))
+        passes = min(most, math.ceil(buckets / _BUCKETS_PER_PASS))
+        return cls(length, models, passes, math.ceil(buckets / passes), ratio)
+
+    @property
+    def turns(self) -> list[range]:
+        return _portions(self.passes * self.buckets, self.passes, self.ratio)
 
     def lowest(self, bucket: int) -> int:
         return (bucket << 64) // (self.passes * self.buckets)
 
-    def cuts(self, keys: np.ndarray, buckets: range) -> Iterator[tuple[int, int]]:
+    def cuts(self, keys: np.ndarray, buckets: Sequence[int]) -> Iterator[tuple[int, int]]:
         lowest = np.array([self.lowest(bucket) for bucket in buckets], np.uint64)
         return pairwise([*np.searchsorted(keys, lowest), len(keys)])
 
+    def due(self, block: Block, buckets: range) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of a block's distinct n-grams in ``buckets``, and their counts."""
+        low, high = self.lowest(buckets.start), self.lowest(buckets.stop) - 1
+        if self.length == 1:
+            chosen = np.flatnonzero((block.terms >= low) & (block.terms <= high))
+            keys, order, _ = sorted_runs(block.terms.take(chosen))
+            return keys, block.occurrences.take(chosen.take(order))
+        parts = block.hashes(self.length)
+        hashes = np.concatenate([part.compress((part >= low) & (part <= high)) for part in parts])
+        hashes.sort()
+        firsts = np.flatnonzero(np.append(len(hashes) > 0, hashes[1:] != hashes[:-1]))
+        return hashes.take(firsts), np.diff(firsts, append=len(hashes))
+
     def questions(self, block: dict, turn: int) -> pa.RecordBatch:
         """A block's n-grams of one pass: with its ``offer``, or else with how often they occur."""
-        buckets = range(turn * self.buckets, (turn + 1) * self.buckets)
-        needs_stream = self.length > 1 or not block["offer"]
-        parts = _hashes(block, self.length) if needs_stream else [_unpack_hashes(block["terms"])]
-        low, high = self.lowest(buckets.start), self.lowest(buckets.stop) - 1
-        due = [hashes.compress((hashes >= low) & (hashes <= high)) for hashes in parts]
-        keys, occurrences = np.unique(np.concatenate(due), return_counts=True)
+        buckets = self.turns[turn]
+        keys, occurrences = self.due(Block(block), buckets)
         if block["offer"]:
-            counts = unpack_columns(block["offer"])
+            table, codes = unpack_coded(block["offer"])
         else:
-            counts = occurrences[None] * (keys != START)
+            table, codes = coded(occurrences[None] * (keys != START))
         rows = [
-            dict(block, bucket=n, keys=_pack_hashes(keys[a:b]), counts=pack_columns(counts[:, a:b]))
+            block
+            | dict(bucket=n, keys=_pack_hashes(keys[a:b]), counts=pack_coded(table, codes[a:b]))
             for n, (a, b) in zip(buckets, self.cuts(keys, buckets))
             if a < b
         ]
@@ -222,13 +367,19 @@ class _Level:
         for row, own in zip(asked, kinds):
             owned = np.zeros(len(own), bool)
             if row["model"] != _UNCOUNTED:
-                for total, counts in zip(sums[row["model"]], unpack_columns(row["counts"])):
-                    total[own] += counts
-                owned = unowned[row["model"], own]
-                unowned[row["model"], own] = False
+                table, codes = unpack_coded(row["counts"])
+                adds = table.any(axis=0).take(codes)
+                places, added = own.compress(adds), table.take(codes.compress(adds), axis=1)
+                for total, counts in zip(sums[row["model"]], added):
+                    np.add.at(total, places, counts)
+                owned = unowned[row["model"]].take(own)
+                unowned[row["model"]][own] = False
             row["owned"] = np.packbits(owned).tobytes()
+        table, codes = coded(sums.reshape(-1, len(keys)))
+        codes = codes.astype(np.min_scalar_type(table.shape[1]))
         for row, own in zip(asked, kinds):
-            row["sums"] = pack_columns(sums.reshape(-1, len(keys)).take(own, axis=1))
+            row["sums"] = pack_coded(table, codes.take(own))
+            row["ranks"] = pack(np.diff(own, prepend=0)) if self.ranked else None
         tallies = [
             [*np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum()]
             for counts in sums[:, 0]
@@ -236,88 +387,130 @@ class _Level:
         asked[0]["tally"] = np.append(tallies, sums[:, 0].any(axis=0).sum())
         return pa.Table.from_pylist(asked, _ANSWER)
 
-    def offers(self, block: dict, counts: np.ndarray) -> list[bytes]:
+    def offers(self, block: Block, counts: np.ndarray) -> list[bytes]:
         """For each pass, what the longer n-grams that a block owns, with ``counts``, add here.
 
         An ending gets one for each. A context gets how many have a count of 1, 2, and 3 or more,
         and by how much those exceed 3.
         """
-        places = _examples(_grams(block, self.length + 1)[1])[counts > 0]
-        keys, kinds = _grams(block, self.length)
-        counts, contexts = counts[counts > 0], kinds[places - 1]
+        places = block.examples(self.length + 1).compress(counts > 0)
+        keys, kinds = block.grams(self.length)
+        counts, contexts = counts.compress(counts > 0), kinds.take(places - 1)
         offer = np.empty((5, len(keys)), np.int64)
-        offer[0] = np.bincount(kinds[places], minlength=len(keys))
-        for row, weights in zip(offer[1:], (counts == 1, counts == 2, counts > 2, counts - 3)):
-            row[:] = np.bincount(contexts[weights > 0], weights[weights > 0], len(keys))
-        firsts = range(0, self.passes * self.buckets, self.buckets)
+        offer[0] = np.bincount(kinds.take(places), minlength=len(keys))
+        for row, chosen in zip(offer[1:], (counts == 1, counts == 2, counts > 2)):
+            row[:] = np.bincount(contexts.compress(chosen), minlength=len(keys))
+        common = np.flatnonzero(counts > 3)
+        offer[4] = np.bincount(contexts[common], counts[common] - 3, len(keys))
+        firsts = [buckets.start for buckets in self.turns]
         return [pack_columns(offer[:, a:b]) for a, b in self.cuts(keys, firsts)]
 
 
 def _ask(blocks: DataFrame, level: _Level, turn: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         return (level.questions(block, turn) for batch in batches for block in batch.to_pylist())
 
     def answer(bucket: pa.Table) -> pa.Table:
+        settle_worker()
         return level.answers(bucket)
 
     offer = F.get("offers", turn).alias("offer")
+    # Every bucket answers to all lots; without the hint, each task would write a file to each.
     return (
-        blocks.select(*_ADDRESS, "model", "sizes", "terms", "ids", offer)
+        blocks.select(*_ADDRESS, "model", *_TEXTS, offer)
         .mapInArrow(ask, from_arrow_schema(_QUESTION))
         .groupBy("bucket")
         .applyInArrow(answer, from_arrow_schema(_ANSWER))
+        .hint("rebalance", "lot")
     )
 
 
-def _received(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sums of all of a block's n-grams in the order of their hashes, and which ones it owns."""
+def _received(answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``coded`` sums of a block's n-grams in the order of their hashes, and which it owns."""
     rows = answers.sort_by("bucket").select(["sums", "owned"]).to_pylist()
-    sums = [unpack_columns(row["sums"]) for row in rows]
+    tables, parts = zip(*[unpack_coded(row["sums"]) for row in rows])
+    table, merged = coded(np.hstack(tables))
+    firsts = bounds_of([own.shape[1] for own in tables])
+    codes = [merged[first:].take(part) for first, part in zip(firsts, parts)]
     owned = [
-        np.unpackbits(np.frombuffer(row["owned"], np.uint8), count=part.shape[1])
-        for row, part in zip(rows, sums)
+        np.unpackbits(np.frombuffer(row["owned"], np.uint8), count=len(part))
+        for row, part in zip(rows, parts)
     ]
-    return np.hstack(sums), np.concatenate(owned)
+    return table, np.concatenate(codes), np.concatenate(owned)
+
+
+def _numbered(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """The blocks with the counts of their words, and with numbers in place of the words' hashes.
+
+    A word's number is its bucket and its rank there. Those lie close together and pack tightly.
+    """
+
+    def number(own: pa.Table, answered: pa.Table) -> pa.Table:
+        settle_worker()
+        (block,), (table, codes, owned) = own.to_pylist(), _received(answered)
+        rows = answered.sort_by("bucket").select(["bucket", "ranks"]).to_pylist()
+        numbers = [(row["bucket"] << 32) + np.cumsum(unpack(row["ranks"])) for row in rows]
+        kinds = sorted_kinds(Block(block).terms)[1]
+        steps = np.diff(np.concatenate(numbers).take(kinds), prepend=0)
+        block |= {
+            "terms": None,
+            "numbers": pack(steps.view(np.uint64)),
+            "owned": pack(owned.take(kinds[FIRST_SYMBOL:])),
+            "word_counts": pack_coded(table, codes.take(kinds[FIRST_SYMBOL:])),
+        }
+        return pa.Table.from_pylist([block], _NUMBERED_BLOCK)
+
+    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return both.applyInArrow(number, from_arrow_schema(_NUMBERED_BLOCK))
 
 
 def _handed_down(blocks: DataFrame, answers: DataFrame, shorter: _Level) -> DataFrame:
     """The blocks with their answers added to ``sums``, and with ``offers`` for the next level."""
 
     def hand_down(own: pa.Table, answered: pa.Table) -> pa.Table:
-        (block,), (sums, owned) = own.to_pylist(), _received(answered)
-        counts = sums.reshape(shorter.models, -1, len(owned))[block["model"], 0] * owned
-        block["offers"] = shorter.offers(block, counts)
+        settle_worker()
+        (block,), (table, codes, owned) = own.to_pylist(), _received(answered)
+        counts = np.split(table, shorter.models)[block["model"]][0].take(codes) * owned
+        block["offers"] = shorter.offers(Block(block), counts)
         if block["scored"]:
-            block["sums"].insert(0, pack_columns(sums))
+            block["sums"].insert(0, pack_coded(table, codes))
         return pa.Table.from_pylist([block], _BLOCK)
 
-    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    needed = blocks.select(*_BLOCK.names).drop("offers")
+    both = needed.groupBy("block").cogroup(answers.groupBy("block"))
     return both.applyInArrow(hand_down, from_arrow_schema(_BLOCK))
 
 
-def _interpolated(
-    counts: np.ndarray,
-    lower: np.ndarray | float,
-    followers: np.ndarray,
-    contexts: np.ndarray | int,
-    tally: np.ndarray,
-    uniform: float = 1.0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of n-grams, given the ``lower`` one of their endings, and their weight.
+class _Estimate:
+    """One model at one length: ``counts`` of n-grams, and the ``followers`` of contexts.
 
-    The weight is what this length adds to the log-probability: a backoff and a gain, rounded like
-    the entries of a stored model. The backoff of single words includes the ``uniform`` probability.
+    The backoff of single words includes the ``uniform`` probability.
     """
-    discounts = np.array([0, *discounts_of(tally[:4].tolist())])
-    once, twice, more, excess = followers
-    total = np.maximum(once + 2 * twice + 3 * more + excess, 1)
-    withheld = discounts[1] * once + discounts[2] * twice + discounts[3] * more
-    left = np.where(withheld > 0, withheld / total, 1)
-    own = (counts - discounts[np.minimum(counts, 3)]) / total[contexts]
-    inherited = left[contexts] * lower
-    backoff = np.log(left * uniform).astype(np.float32)[contexts]
-    gain = np.log1p(own / inherited).astype(np.float32)
-    return own + inherited, np.add(backoff, gain, dtype=np.float64)
+
+    def __init__(
+        self, counts: np.ndarray, followers: np.ndarray, tally: np.ndarray, uniform: float = 1.0
+    ):
+        discounts = np.array([0, *discounts_of(tally[:4].tolist())])
+        once, twice, more, excess = followers
+        withheld = discounts[1] * once + discounts[2] * twice + discounts[3] * more
+        self._kept = counts - discounts[np.minimum(counts, 3)]
+        self._total = np.maximum(once + 2 * twice + 3 * more + excess, 1.0)
+        self._left = np.where(withheld > 0, withheld / self._total, 1)
+        self._backoff = np.log(self._left * uniform).astype(np.float32)
+
+    def interpolated(
+        self, grams: np.ndarray, contexts: np.ndarray | int, lower: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of n-grams, given the ``lower`` one of their endings, and their weight.
+
+        The weight is what this length adds to the log-probability: a backoff and a gain, rounded
+        like the entries of a stored model.
+        """
+        own = self._kept.take(grams) / self._total.take(contexts)
+        inherited = self._left.take(contexts) * lower
+        gain = np.log1p(own / inherited).astype(np.float32)
+        return own + inherited, np.add(self._backoff.take(contexts), gain, dtype=np.float64)
 
 
 def _scored(blocks: DataFrame, answers: DataFrame, totals: np.ndarray) -> DataFrame:
@@ -329,46 +522,53 @@ def _scored(blocks: DataFrame, answers: DataFrame, totals: np.ndarray) -> DataFr
     # Beside the vocabulary and the end of a text, one unknown word can be predicted.
     models, alphabet = tallies.shape[1], max(totals[0, -1], 1) + 1
 
-    def of_words(counts: np.ndarray, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def of_texts(
+        block: Block, sums: Sequence[np.ndarray], codes: Sequence[np.ndarray], model: int
+    ) -> Iterator[np.ndarray]:
+        tally, *others = tallies[:, model]
         once, twice, more = tally[0], tally[1], tally[2:-1].sum()
         followers = np.array([[once], [twice], [more], [tally[-1] - once - 2 * twice - 3 * more]])
-        return _interpolated(counts, 1 / alphabet, followers, 0, tally, 1 / alphabet)
+        words = _Estimate(sums[0][0], followers, tally, 1 / alphabet)
+        word_chances, word_logs = words.interpolated(np.arange(sums[0].shape[1]), 0, 1 / alphabet)
+        longer = [
+            _Estimate(own[0], below[1:], tally)
+            for (below, own), tally in zip(pairwise(sums), others)
+        ]
+        for bounds in block.stretches():
+            here = [own[bounds[0] : bounds[-1]].astype(np.int64) for own in codes]
+            chances, logs = word_chances.take(here[0]), word_logs.take(here[0])
+            for estimate, (shorter, grams) in zip(longer, pairwise(here)):
+                chances, weights = estimate.interpolated(grams, np.roll(shorter, 1), chances)
+                logs += weights
+            logs[bounds[:-1] - bounds[0]] = 0
+            yield reduce_segments(np.add, logs, bounds - bounds[0])
 
     def score(own: pa.Table, answered: pa.Table) -> pa.Table:
         if not len(own):
             return _SCORE.empty_table()
-        (block,) = own.to_pylist()
-        sums, kinds = np.split(_received(answered)[0], models), _grams(block, 1)[1]
-        chances, weights = zip(*[of_words(part[0], tally) for part, tally in zip(sums, tallies[0])])
-        logs = np.column_stack(weights)
-        for length, packed in enumerate(block["sums"], 2):
-            longer_sums = np.split(unpack_columns(packed), models)
-            _, longer = _grams(block, length)
-            places = _examples(longer)
-            endings, contexts = kinds[places], kinds[places - 1]
-            by_model = zip(longer_sums, chances, sums, tallies[length - 1])
-            estimates = [
-                _interpolated(part[0], lower[endings], below[1:], contexts, tally)
-                for part, lower, below, tally in by_model
-            ]
-            chances, weights = zip(*estimates)
-            logs = logs.take(endings, axis=0) + np.column_stack(weights)
-            sums, kinds = longer_sums, longer
-        logs, bounds = logs.take(kinds, axis=0), bounds_of(unpack(block["sizes"]))
-        logs[bounds[:-1]] = 0
-        by_text = matrix_array(reduce_segments(np.add, logs, bounds))
-        keys = np.frombuffer(block["text_keys"], np.int64)
-        return pa.table([keys, np.diff(bounds) - 1, by_text], schema=_SCORE)
+        settle_worker()
+        (row,) = own.to_pylist()
+        block = Block(row)
+        levels = [_received(answered)[:2], *map(unpack_coded, row["sums"])]
+        codes = [block.spread(length, codes) for length, (_, codes) in enumerate(levels, 1)]
+        by_model = enumerate(zip(*[np.split(table, models) for table, _ in levels]))
+        logs = [np.concatenate([*of_texts(block, sums, codes, model)]) for model, sums in by_model]
+        by_text = matrix_array(np.column_stack(logs))
+        return pa.table([block.text_keys, np.diff(block.bounds) - 1, by_text], schema=_SCORE)
 
     both = blocks.where("scored").drop("offers").groupBy("block").cogroup(answers.groupBy("block"))
     return both.applyInArrow(score, from_arrow_schema(_SCORE))
 
 
-def _all_blocks(docs: DataFrame, corpora: Sequence[DataFrame], block_tokens: int) -> DataFrame:
+def _all_blocks(
+    docs: DataFrame, corpora: Sequence[DataFrame], block_tokens: int, shapes_of: _Shapes | None
+) -> DataFrame:
     """The blocks of all texts. If ``docs`` is one of the corpora, its blocks serve as both."""
     own = next((model for model, rows in enumerate(corpora) if rows is docs), _UNCOUNTED)
     parts = [
-        _blocks(rows, block_tokens).withColumns({"model": F.lit(n), "scored": F.lit(n == own)})
+        _blocks(rows, block_tokens, shapes_of).withColumns(
+            {"model": F.lit(n), "scored": F.lit(n == own)}
+        )
         for n, rows in (dict(enumerate(corpora)) | {own: docs}).items()
     ]
     numbered = reduce(DataFrame.union, parts).withColumn("block", F.monotonically_increasing_id())
@@ -377,55 +577,112 @@ def _all_blocks(docs: DataFrame, corpora: Sequence[DataFrame], block_tokens: int
     return numbered.withColumns({"lot": lot.cast("int"), "sums": nothing, "offers": nothing})
 
 
-def text_likelihoods(docs: DataFrame, corpora: Sequence[DataFrame], order: int) -> DataFrame:
-    """One row for each distinct text of ``docs``, under its :func:`text_key` as ``key``.
+def _new_lots(spark: SparkSession, purpose: str, schema: pa.Schema) -> Lots:
+    return Lots(spark, purpose, from_arrow_schema(schema), _LOTS)
+
 
-    ``sums`` holds its natural log-probability under a model of each of ``corpora``, and ``tokens``
-    the number of predictions. The models share one vocabulary.
+@dataclass(frozen=True)
+class WordBlocks:
+    """Stored rows of about ``block_tokens`` each, with the totals of their tokens and terms.
+
+    ``words`` counts the words of the corpora alone.
     """
-    spark, models = docs.sparkSession, len(corpora)
+
+    spark: SparkSession
+    lots: Lots
+    models: int
+    block_tokens: int
+    tokens: int
+    terms: int
+    words: int
+
+    def counted(self) -> DataFrame:
+        """The rows of the corpora, each with its ``model``, to be read as a :class:`Block`."""
+        return self.lots.read().where(F.col("model") != _UNCOUNTED)
+
+    def scored(self) -> DataFrame:
+        """The rows of the documents, likewise."""
+        return self.lots.read().where("scored")
+
+    def level(self, length: int, order: int) -> _Level:
+        """How the n-grams of this ``length`` are dealt out for a model of that ``order``."""
+        keys = self.tokens if length > 1 else self.terms
+        return _Level.sized(length, order, self.models, keys, self.block_tokens)
+
+
+def _answered(spark: SparkSession, blocks: Lots, level: _Level) -> tuple[Lots, np.ndarray]:
+    """The answers of all passes; the models' tallies, followed by the number of distinct keys."""
+    answers = _new_lots(spark, "gram-sums", _ANSWER)
+    sums = [F.zeroifnull(F.sum(F.col("tally")[n])) for n in range(level.models * _TALLIES + 1)]
+    tallies = [
+        answers.append(_ask(blocks.read(), level, turn), tally=F.array(*sums))["tally"]
+        for turn in range(level.passes)
+    ]
+    return answers, np.sum(tallies, axis=0)
+
+
+def _used_up(blocks: Lots, answers: Lots, shares: Sequence[range]) -> Iterator[list[DataFrame]]:
+    """One share of the blocks after another with its answers; each is freed after its use."""
+    for share in shares:
+        yield [blocks.read(share), answers.read(share)]
+        blocks.discard(share)
+        answers.discard(share)
+
+
+def _with_vocabulary(texts: WordBlocks) -> WordBlocks:
+    answers, _ = _answered(texts.spark, texts.lots, replace(texts.level(1, 1), ranked=True))
+    lots = _new_lots(texts.spark, "word-blocks", _NUMBERED_BLOCK)
+    for share in _used_up(texts.lots, answers, _portions(_LOTS, texts.level(2, 2).passes)):
+        lots.append(_numbered(*share))
+    return replace(texts, lots=lots)
+
+
+@contextmanager
+def word_blocks(
+    docs: DataFrame, corpora: Sequence[DataFrame], shapes_of: _Shapes | None = None
+) -> Iterator[WordBlocks]:
+    """All texts, split into words once for every model, and the settings for working on them.
+
+    With ``shapes_of``, a block also has each word's shape and its counts in the corpora.
+    """
+    spark = docs.sparkSession
     prepare_workers(spark)
     size = int(spark.conf.get(BLOCK_TOKENS_SETTING, str(_DEFAULT_BLOCK_TOKENS)))
-
-    def new_lots(purpose: str, schema: pa.Schema) -> Lots:
-        return Lots(spark, purpose, from_arrow_schema(schema), _LOTS)
-
-    tally = F.array(*[F.zeroifnull(F.sum(F.col("tally")[n])) for n in range(models * _TALLIES + 1)])
-    totals = np.zeros((order, models * _TALLIES + 1), np.int64)
-
-    def answered(blocks: Lots, level: _Level, shares: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """One share of the blocks after another with its answers; each is freed after its use."""
-        answers = new_lots("gram-sums", _ANSWER)
-        for turn in range(level.passes):
-            measures = answers.append(_ask(blocks.read(), level, turn), tally=tally)
-            totals[level.length - 1] += measures["tally"]
-        for share in (range(first, _LOTS, shares) for first in range(shares)):
-            yield blocks.read(share), answers.read(share)
-            blocks.discard(share)
-            answers.discard(share)
-
-    with passing_shuffles(spark):
-        blocks = new_lots("word-blocks", _BLOCK)
-        sizes = blocks.append(
-            _all_blocks(docs, corpora, size),
+    with passing_shuffles(spark), default_settings(spark, _FILE_SETTINGS):
+        lots = _new_lots(spark, "word-blocks", _FIRST_BLOCK)
+        totals = lots.append(
+            _all_blocks(docs, corpora, size, shapes_of),
             tokens=F.zeroifnull(F.sum("tokens")),
             terms=F.zeroifnull(F.sum("term_count")),
+            words=F.zeroifnull(F.sum(F.when(F.col("model") != _UNCOUNTED, F.col("words")))),
         )
-        levels = [
-            _Level.sized(length, models, sizes["tokens" if length > 1 else "terms"], size)
-            for length in range(order, 0, -1)
-        ]
-        shares = _LOTS if levels[0].passes == _MOST_PASSES else levels[0].passes
-        for level, shorter in pairwise(levels):
-            asking, blocks = blocks, new_lots("word-blocks", _BLOCK)
-            for own, answers in answered(asking, level, shares):
-                blocks.append(_handed_down(own, answers, shorter))
-        scores = [
-            materialize(_scored(own, answers, totals), "text-scores")
-            for own, answers in answered(blocks, levels[-1], shares)
-        ]
-        merged = reduce(DataFrame.union, [part.rows for part in scores]).dropDuplicates(["key"])
-        likelihoods = materialize(merged, "text-scores").rows
-    for part in scores:
-        part.discard()
-    return likelihoods
+        sizes = [totals[name] for name in ("tokens", "terms", "words")]
+        texts = WordBlocks(spark, lots, len(corpora), size, *sizes)
+        if shapes_of:
+            texts = _with_vocabulary(texts)
+        yield texts
+    texts.lots.discard(range(_LOTS))
+
+
+def text_likelihoods(texts: WordBlocks, order: int) -> list[Materialized]:
+    """In parts, a row for each scored text under its :func:`text_key` as ``key``.
+
+    ``sums`` holds its natural log-probability under a model of each corpus, and ``tokens`` the
+    number of predictions. The models share one vocabulary. This uses up the ``texts``.
+    """
+    spark, blocks, totals = texts.spark, texts.lots, []
+    levels = [texts.level(length, order) for length in range(order, 0, -1)]
+    for level, shorter in pairwise(levels):
+        answers, tallies = _answered(spark, blocks, level)
+        totals.insert(0, tallies)
+        shares = _portions(_LOTS, _LOTS if level.passes == _MOST_PASSES else level.passes)
+        asking, blocks = blocks, _new_lots(spark, "word-blocks", _BLOCK)
+        for share in _used_up(asking, answers, shares):
+            blocks.append(_handed_down(*share, shorter))
+    answers, tallies = _answered(spark, blocks, levels[-1])
+    # Scores are small, so each share leaves room for one of twice its size.
+    shares = _portions(_LOTS, max(level.passes for level in levels), 2.0)
+    return [
+        materialize(_scored(*share, np.array([tallies, *totals])), "text-scores")
+        for share in _used_up(blocks, answers, shares)
+    ]

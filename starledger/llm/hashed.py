@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import bounds_of, list_array, matrix_array, reduce_segments
-from starledger.llm.batches import Measure, annotate
+from starledger.llm.batches import Measure, annotate, emit_from_blocks
 from starledger.llm.frames import broadcast_bytes, spare_name, stored_copy
 from starledger.operators.skew import lookup
-from starledger.scratch import materialize
+from starledger.scratch import Materialized, materialize
 
 _FREQUENCY_BITS = 56
 
@@ -117,10 +117,41 @@ class HashedTable:
         result = F.struct(F.col(tokens).alias("tokens"), F.col(sums).alias("sums"))
         return scored.withColumn(into, result).drop(tokens, sums, missed)
 
+    def add_up_blocks(
+        self,
+        blocks: DataFrame,
+        read: Callable[[dict], tuple[np.ndarray, np.ndarray, Sequence[Features]]],
+    ) -> Materialized:
+        """``key``, ``tokens`` and ``sums`` as in :meth:`add_up`, where one row holds many texts.
+
+        ``read`` gives the keys of a row's texts, the sums that they start from, and their features.
+        """
+        head, has_tail = self.head, self.tail is not None
+
+        def compute(row: dict) -> dict:
+            keys, sums, groups = read(row)
+            totals, absent = _sum_from_head(head.value, groups, has_tail)
+            tokens = np.diff(groups[0].bounds)
+            return dict(key=keys, tokens=tokens, sums=matrix_array(sums + totals), missed=absent)
+
+        schema = "key long, tokens long, sums array<double>, missed array<long>"
+        scored = emit_from_blocks(blocks, schema, compute)
+        if not has_tail:
+            return materialize(scored.drop("missed"), "scores")
+        stored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+        whole = self._with_tail(stored.rows, "row", "sums", "missed").drop("missed")
+        scores = materialize(whole, "scores")
+        stored.discard()
+        return scores
+
     def _add_tail(self, scored: DataFrame, sums: str, missed: str) -> DataFrame:
-        row, rest = spare_name(scored, "row"), spare_name(scored, "rest")
+        row = spare_name(scored, "row")
         # Row numbers are safe to join on once they are written.
         stored = stored_copy(scored.withColumn(row, F.monotonically_increasing_id()))
+        return self._with_tail(stored, row, sums, missed)
+
+    def _with_tail(self, stored: DataFrame, row: str, sums: str, missed: str) -> DataFrame:
+        rest = spare_name(stored, "rest")
         wanted = stored.select(row, F.explode(missed).alias("key"))
         totals = F.array(*[F.sum(F.col("values")[n]) for n in range(self.width)])
         found = lookup(wanted, self.tail, ["key"], "inner").groupBy(row).agg(totals.alias(rest))

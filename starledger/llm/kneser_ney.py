@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starledger.llm.arrays import bounds_of, combine, distinct, ranges, spark_hash, window_hashes
-from starledger.llm.batches import Measure, partial_counts
+from starledger.llm.batches import Measure, partial_block_counts, partial_counts
 from starledger.llm.hashed import Features
 from starledger.operators.skew import lookup, rows_per_task
 from starledger.scratch import materialize
@@ -36,14 +36,12 @@ _GAIN, _BACKOFF = 0, 1
 # For counts of 1, 2 and 3 or more, where the counts of counts give no usable estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# The distinct n-grams as columns, which one ends at each token, and the tokens' bounds.
+Grams = tuple[list[np.ndarray], np.ndarray, np.ndarray]
 
-def _grams(
-    symbols: np.ndarray, bounds: np.ndarray, order: int
-) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The distinct n-grams as columns, which one ends at each token, and the tokens' bounds.
 
-    A text's tokens are its symbols and a closing ``END``; its history starts as all ``START``.
-    """
+def _grams(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Grams:
+    """A text's tokens are its symbols and a closing ``END``; its history starts all ``START``."""
     sizes = np.diff(bounds)
     gap = [END] + [START] * (order - 1)
     closed = np.insert(symbols, np.repeat(bounds[1:], order), np.tile(gap, len(sizes)))
@@ -63,7 +61,7 @@ def count_grams(
 
     ``symbols_of`` turns texts into symbols and their bounds.
     """
-    names = [f"symbol_{place}" for place in range(order)]
+    names, schema = _count_columns(order)
 
     def compute(texts: pa.Array, models: pa.Array) -> dict:
         columns, kinds, bounds = _grams(*symbols_of(texts), order)
@@ -72,15 +70,41 @@ def count_grams(
         symbols = {name: column[kinds[examples]] for name, column in zip(names, columns)}
         return {"model": token_models[examples], **symbols, "count": np.bincount(pairs)}
 
-    schema = ", ".join(["model int", *[f"{name} int" for name in names], "count long"])
-    counts = partial_counts(docs, Measure(schema, compute, [F.col("model")]))
+    return _summed(partial_counts(docs, Measure(schema, compute, [F.col("model")])), names)
+
+
+def count_block_grams(
+    blocks: DataFrame, grams_of: Callable[[dict], Grams], order: int
+) -> DataFrame:
+    """Like :func:`count_grams`, for rows that each hold many texts of one ``model``."""
+    names, schema = _count_columns(order)
+
+    def compute(row: dict) -> dict:
+        columns, kinds, _ = grams_of(row)
+        models = np.full(len(columns[0]), row["model"])
+        return {"model": models, **dict(zip(names, columns)), "count": np.bincount(kinds)}
+
+    return _summed(partial_block_counts(blocks, schema, compute), names)
+
+
+def _count_columns(order: int) -> tuple[list[str], str]:
+    names = [f"symbol_{place}" for place in range(order)]
+    return names, ", ".join(["model int", *[f"{name} int" for name in names], "count long"])
+
+
+def _summed(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     summed = counts.groupBy("model", *names).agg(F.sum("count").alias("count"))
     return summed.select("model", F.array(*names).alias("gram"), "count")
 
 
 def gram_features(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Features:
     """The entries of :func:`estimate` that add up to each token's natural log-probability."""
-    columns, kinds, token_bounds = _grams(symbols, bounds, order)
+    return features_of(_grams(symbols, bounds, order))
+
+
+def features_of(grams: Grams) -> Features:
+    """Like :func:`gram_features`, for n-grams that were found already."""
+    columns, kinds, token_bounds = grams
 
     def key(role: int, part: list[np.ndarray]) -> np.ndarray:
         roles = np.full(len(columns[0]), role)
@@ -88,7 +112,7 @@ def gram_features(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Featur
 
     keys = [
         key(role, part)
-        for first in range(order)
+        for first in range(len(columns))
         for role, part in ((_GAIN, columns[first:]), (_BACKOFF, columns[first:-1]))
     ]
     return Features(keys, kinds, token_bounds)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.arrays import combine, distinct, reduce_segments, window_hashes
+from starledger.llm.arrays import combine, distinct, window_hashes
 from starledger.llm.batches import Measure
 from starledger.llm.frames import quantiles, spare_name, stored_copy, with_results
 from starledger.llm.word_models import EVERY_WORD, WordModels
@@ -21,6 +21,8 @@ from starledger.scratch import materialize
 _SYMBOLS = byte_classes(rb"[#*$%&|<>]")
 _LINES = byte_classes(rb"[^\n]")
 _REPEAT_WINDOW = 3
+_SLOT_BITS = 12
+_SLOTS_PER_WORD = 4
 _SCORES = ("word_perplexity", "perplexity")
 
 
@@ -46,9 +48,13 @@ class QualityRules:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    windows = window_hashes(words.term_hashes[words.ids], _REPEAT_WINDOW)
+    windows = window_hashes(words.fingerprints(), _REPEAT_WINDOW)
     texts = words.text_numbers
     starts = np.flatnonzero(texts[: len(windows)] == texts[_REPEAT_WINDOW - 1 :])
+    # Equal windows of a text share a slot, so one that is alone in its slot needs no closer look.
+    slots = (windows.take(starts) >> (64 - _SLOT_BITS)).view(np.int64)
+    slots += _SLOTS_PER_WORD * words.bounds.take(texts.take(starts))
+    starts = starts.compress((np.bincount(slots) > 1).take(slots))
     kinds, _ = distinct(combine([windows[starts], texts[starts]]))
     repeated = starts[np.bincount(kinds)[kinds] > 1]
     covered = np.zeros(len(texts), bool)
@@ -66,12 +72,14 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 def _text_statistics(texts: pa.Array) -> dict:
     words = Words(texts, NON_SPACE, lower_ascii=False)
-    data, bounds = flat_bytes(words.terms)
-    symbols = reduce_segments(np.add, translate(data, _SYMBOLS).astype(np.int64), bounds)
+    data, bounds = flat_bytes(texts)
+    symbols = np.flatnonzero(translate(data, _SYMBOLS).view(bool))
+    # Every character of more than one byte lies within a word.
+    further_bytes = np.diff(bounds) - pc.utf8_length(texts).to_numpy()
     return {
         "n_words": words.counts,
-        "word_chars": words.total(pc.utf8_length(words.terms).to_numpy()[words.ids]),
-        "n_symbols": words.total(symbols[words.ids]),
+        "word_chars": words.total(words.sizes) - further_bytes,
+        "n_symbols": np.diff(np.searchsorted(symbols, bounds)),
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": _repeated_words(words),
     }

@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,28 +24,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm import kneser_ney
-from starledger.llm.arrays import reduce_segments, spark_hash
-from starledger.llm.batches import Measure, annotate, partial_counts
+from starledger.llm.arrays import matrix_array, reduce_segments
+from starledger.llm.batches import Measure, annotate, emit_from_blocks
 from starledger.llm.frames import spare_name, stored_copy
-from starledger.llm.gram_blocks import text_key, text_likelihoods
-from starledger.llm.hashed import Features, HashedTable, SortedHashes
-from starledger.llm.words import ALPHANUMERIC_OR_MARKS, Words, byte_classes, flat_bytes, translate
+from starledger.llm.gram_blocks import Block, WordBlocks, text_key, text_likelihoods, word_blocks
+from starledger.llm.hashed import Features, HashedTable
+from starledger.llm.words import byte_classes, flat_bytes, translate
 from starledger.operators.skew import lookup
 from starledger.scratch import Materialized, materialize
 from starledger.session import passing_shuffles
 
 EVERY_WORD = 0.0
 
-_Reader = Callable[[pa.Array], list[Features]]
+# Per text and model the sum of log p(word | symbol), and the n-grams of the symbols.
+_Reader = Callable[[Block], tuple[np.ndarray, Features]]
 
 # A shape is the highest of these classes among a token's bytes, and a band of lengths.
 _BYTE_KINDS = byte_classes(rb"[\x80-\xff]", rb"[0-9]", rb"[^a-z]")
 _LENGTH_BANDS = (4, 8, 16)
 _SHAPES = (max(_BYTE_KINDS) + 1) * (len(_LENGTH_BANDS) + 1)
+_FIRST_WORD = kneser_ney.FIRST_SYMBOL + _SHAPES
 
 # Added to the count of every word of a shape, and to that of one unknown word.
 _PSEUDO_COUNT = 0.5
-_SHAPE_KEY = 2
 
 
 def _shapes(terms: pa.Array) -> np.ndarray:
@@ -55,64 +56,60 @@ def _shapes(terms: pa.Array) -> np.ndarray:
     return kneser_ney.FIRST_SYMBOL + kinds * (len(_LENGTH_BANDS) + 1) + bands
 
 
-def _term_symbols(words: Words, frequent: SortedHashes) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each term, and whether the term has it to itself."""
-    own, is_frequent = frequent.find(words.term_hashes)
-    return np.where(is_frequent, own[:, 0], _shapes(words.terms)), is_frequent
-
-
-def _count_words(texts: pa.Array, models: pa.Array) -> dict:
-    words = Words(texts, ALPHANUMERIC_OR_MARKS)
-    size = max(len(words.terms), 1)
-    counts = np.bincount(np.repeat(models.to_numpy(), words.counts) * size + words.ids)
-    model, term = np.divmod(np.flatnonzero(counts), size)
-    shapes = _shapes(words.terms)[term]
-    return dict(model=model, key=words.term_hashes[term], shape=shapes, count=counts[counts > 0])
-
-
-def _word_entries(rare: DataFrame, models: int) -> DataFrame:
-    """Table entries such that those of a word and of its shape add up to log p(word | shape)."""
-    totals = F.array(*[F.sum(F.col("counts")[model]) for model in range(models)])
-    choices = F.col("choices") + 1
-    shapes = rare.groupBy("shape").agg(
-        totals.alias("counts"), F.count("*").alias("choices"), F.sum("frequency").alias("frequency")
-    )
-    numerators = F.transform("counts", lambda count: F.log1p(count / _PSEUDO_COUNT))
-    denominators = F.transform("counts", lambda count: -F.log(count / _PSEUDO_COUNT + choices))
-    return (
-        rare.select("key", numerators.alias("values"), "frequency")
-        .union(shapes.select(F.xxhash64(F.lit(_SHAPE_KEY), "shape"), denominators, "frequency"))
-        .withColumn("values", F.col("values").cast("array<float>"))
-    )
-
-
-def _fit_shapes(
-    docs: DataFrame, vocabulary: Materialized, order: int, models: int, own_symbol_share: float
-) -> tuple[DataFrame, _Reader]:
+def _vocabulary(texts: WordBlocks, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words with a count of ``least`` or more, and what the others share.
+
+    That is, per model and shape, the log-probability of a word which the model has not seen.
+    """
+
+    def summarize(row: dict) -> dict:
+        block = Block(row)
+        is_frequent = block.word_counts.sum(axis=0) >= least
+        rare = block.owned & ~is_frequent
+        weights = [None, *block.word_counts.compress(rare, axis=1)]
+        sums = [np.bincount(block.shapes.compress(rare), own, _FIRST_WORD) for own in weights]
+        frequent = block.word_hashes[block.owned & is_frequent]
+        return {"frequent": [frequent], "sums": matrix_array(np.array(sums, int).reshape(1, -1))}
+
+    blocks = texts.counted().drop("ids")
+    summaries = emit_from_blocks(blocks, "frequent array<long>, sums array<long>", summarize)
+    stored = materialize(summaries, "vocabulary")
+    keys = stored.rows.select(F.explode("frequent")).toArrow()[0].to_numpy()
+    sums = np.zeros((1 + texts.models, _FIRST_WORD))
+    by_place = stored.rows.select(F.posexplode("sums")).groupBy("pos").sum("col")
+    for place, total in by_place.collect():
+        sums.flat[place] = total
+    stored.discard()
+    choices, counts = sums[0] + 1, sums[1:]
+    return np.sort(keys), -np.log(counts / _PSEUDO_COUNT + choices).astype(np.float32)
+
+
+def _fit_shapes(texts: WordBlocks, order: int, share: float) -> tuple[DataFrame, _Reader]:
     """The table entries of models in which rare tokens stand for their shape, and their reader."""
-    is_frequent = F.col("frequency") >= own_symbol_share * (vocabulary.measures["tokens"] or 0)
-    keys = np.sort(vocabulary.rows.where(is_frequent).select("key").toArrow()["key"].to_numpy())
-    numbers = kneser_ney.FIRST_SYMBOL + _SHAPES + np.arange(len(keys))
-    frequent = docs.sparkSession.sparkContext.broadcast(SortedHashes(keys, numbers[:, None]))
-
-    def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, ALPHANUMERIC_OR_MARKS)
-        return _term_symbols(words, frequent.value)[0][words.ids], words.bounds
-
-    def features(texts: pa.Array) -> list[Features]:
-        words = Words(texts, ALPHANUMERIC_OR_MARKS)
-        symbols, is_frequent = _term_symbols(words, frequent.value)
-        rare = np.flatnonzero(~is_frequent[words.ids])
-        keys = [words.term_hashes, spark_hash([np.array([_SHAPE_KEY]), symbols])]
-        return [
-            kneser_ney.gram_features(symbols[words.ids], words.bounds, order),
-            Features(keys, words.ids[rare], np.searchsorted(rare, words.bounds)),
-        ]
-
-    counts = kneser_ney.count_grams(docs, symbols_of, order)
-    weights = kneser_ney.estimate(counts, order, models, alphabet=1 + _SHAPES + len(keys))
-    choices = _word_entries(vocabulary.rows.where(~is_frequent), models)
-    return kneser_ney.table_entries(weights, models).unionByName(choices), features
+    least = max(share * texts.words, 1)
+    keys, unseen = _vocabulary(texts, least)
+    frequent = texts.spark.sparkContext.broadcast(keys)
+
+    def symbols_of(block: Block) -> np.ndarray:
+        symbols, own = block.shapes.copy(), block.word_counts.sum(axis=0) >= least
+        symbols[own] = _FIRST_WORD + np.searchsorted(frequent.value, block.word_hashes[own])
+        return symbols
+
+    def grams_of(row: dict) -> kneser_ney.Grams:
+        block = Block(row)
+        return block.symbol_grams(symbols_of(block), order)
+
+    def read(block: Block) -> tuple[np.ndarray, Features]:
+        symbols = symbols_of(block)
+        gains = np.log1p(block.word_counts / _PSEUDO_COUNT).astype(np.float32)
+        choices = np.add(gains, unseen[:, block.shapes], dtype=np.float64) * (symbols < _FIRST_WORD)
+        by_term = np.pad(choices, [(0, 0), (kneser_ney.FIRST_SYMBOL, 0)])
+        sums = [reduce_segments(np.add, own.take(block.ids), block.bounds) for own in by_term]
+        return np.column_stack(sums), kneser_ney.features_of(block.symbol_grams(symbols, order))
+
+    counts = kneser_ney.count_block_grams(texts.counted(), grams_of, order)
+    weights = kneser_ney.estimate(counts, order, texts.models, alphabet=1 + _SHAPES + len(keys))
+    return kneser_ney.table_entries(weights, texts.models), read
 
 
 def _side_by_side(parts: Sequence[DataFrame], models: int) -> DataFrame:
@@ -130,24 +127,11 @@ def _side_by_side(parts: Sequence[DataFrame], models: int) -> DataFrame:
 
 
 def _fit_shape_table(
-    corpora: Sequence[DataFrame], order: int, shares: Sequence[float]
+    texts: WordBlocks, order: int, shares: Sequence[float]
 ) -> tuple[Sequence[_Reader], HashedTable]:
     """The readers of the shape models of each of ``shares``, and one table for all of them."""
-    models = len(corpora)
-    tagged = [rows.select("text", F.lit(n).alias("model")) for n, rows in enumerate(corpora)]
-    docs = reduce(DataFrame.union, tagged)
-
-    schema = "model int, key long, shape int, count long"
-    counted = partial_counts(docs, Measure(schema, _count_words, [F.col("model")]))
-    by_word = counted.groupBy("key", "shape").agg(
-        kneser_ney.per_model(F.col("count"), models).alias("counts"),
-        F.sum("count").alias("frequency"),
-    )
-    vocabulary = materialize(by_word, "vocabulary", tokens=F.sum("frequency"))
-    parts, readers = zip(*[_fit_shapes(docs, vocabulary, order, models, share) for share in shares])
-    table = HashedTable(_side_by_side(parts, models), models * len(parts))
-    vocabulary.discard()
-    return readers, table
+    parts, readers = zip(*[_fit_shapes(texts, order, share) for share in shares])
+    return readers, HashedTable(_side_by_side(parts, texts.models), texts.models * len(parts))
 
 
 @dataclass(frozen=True)
@@ -155,12 +139,13 @@ class WordModels:
     """Modified Kneser-Ney models of several corpora, alike in vocabulary, order and smoothing.
 
     Models of every word are never stored, but counted on the ``corpora`` whenever texts are scored.
-    Shape models are counted on first use, after those, so that both never need disk at once.
+    Shape models are counted on first use. Both read the same blocks of word numbers.
     """
 
     corpora: Sequence[DataFrame]
     order: int
     shares: Sequence[float]
+    _fitted: list = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def fit(cls, corpora: Sequence[DataFrame], order: int, *own_symbol_shares: float) -> WordModels:
@@ -175,16 +160,22 @@ class WordModels:
             raise ValueError("order must be positive and own_symbol_share 0 or between 1e-6 and 1")
         return cls(corpora, order, shares)
 
-    @cached_property
-    def _shape_models(self) -> tuple[Sequence[_Reader], HashedTable | None]:
-        shares = [share for share in self.shares if share != EVERY_WORD]
-        with passing_shuffles(self.corpora[0].sparkSession):
-            return _fit_shape_table(self.corpora, self.order, shares) if shares else ((), None)
+    @property
+    def _shape_shares(self) -> list[float]:
+        return [share for share in self.shares if share != EVERY_WORD]
+
+    def _shape_models(self, texts: WordBlocks) -> tuple[Sequence[_Reader], HashedTable]:
+        if not self._fitted:
+            self._fitted.append(_fit_shape_table(texts, self.order, self._shape_shares))
+        return self._fitted[0]
 
     @property
     def table(self) -> HashedTable | None:
         """The entries of the shape models, if there are any."""
-        return self._shape_models[1]
+        if self._shape_shares and not self._fitted:
+            with word_blocks(self.corpora[0], self.corpora, _shapes) as texts:
+                self._shape_models(texts)
+        return next((table for _, table in self._fitted), None)
 
     def log_probabilities(
         self, docs: DataFrame, into: str, also: Measure | None = None
@@ -194,34 +185,48 @@ class WordModels:
         ``sums`` holds the text's natural log-probability under each model, and ``tokens`` the
         number of predictions: one per token and one for the end of the text.
         """
-        if EVERY_WORD not in self.shares:
-            return self._by_shapes(docs, into, also)
-        key, words, shapes = (spare_name(docs, name) for name in ("text_key", "words", "shapes"))
-        likelihoods = text_likelihoods(docs, self.corpora, self.order)
-        by_words = likelihoods.select("key", F.struct("tokens", "sums")).toDF(key, words)
+        key = spare_name(docs, "text_key")
+        likelihoods = self._likelihoods(docs).select("key", F.struct("tokens", "sums"))
         rows = docs.withColumn(key, text_key())
-        if self.table:
-            rows = self._by_shapes(rows, shapes, also)
-        elif also:
+        if also:
             rows = annotate(rows, also)
+        found = spare_name(rows, "found")
         with passing_shuffles(docs.sparkSession):
-            joined = lookup(stored_copy(rows.drop("text")), by_words, [key])
-
-        models = len(self.corpora)
-        firsts = itertools.count(1, models)
-        by_shapes = (F.slice(F.col(shapes)["sums"], first, models) for first in firsts)
-        sums = [F.col(words)["sums"] if s == EVERY_WORD else next(by_shapes) for s in self.shares]
-        result = F.struct(F.col(words)["tokens"].alias("tokens"), F.concat(*sums).alias("sums"))
-        return joined.withColumn(into, result).drop(key, words, shapes)
-
-    def _by_shapes(self, docs: DataFrame, into: str, also: Measure | None) -> DataFrame:
-        readers, table = self._shape_models
-
-        def features(texts: pa.Array) -> list[Features]:
-            return [
+            joined = lookup(stored_copy(rows.drop("text")), likelihoods.toDF(key, found), [key])
+        return joined.withColumn(into, F.col(found)).drop(key, found)
+
+    def _likelihoods(self, docs: DataFrame) -> DataFrame:
+        """``key``, ``tokens`` and ``sums`` of each distinct text, stored."""
+        with word_blocks(docs, self.corpora, _shapes if self._shape_shares else None) as texts:
+            parts = [("shapes", self._by_shapes(texts))] if self._shape_shares else []
+            if EVERY_WORD in self.shares:
+                parts += [("words", part) for part in text_likelihoods(texts, self.order)]
+
+            words, shapes = (
+                F.first(F.when(F.col("kind") == kind, F.col("sums")), ignorenulls=True)
+                for kind in ("words", "shapes")
+            )
+            firsts = itertools.count(1, texts.models)
+            by_shapes = (F.slice(shapes, first, texts.models) for first in firsts)
+            sums = F.concat(*[words if s == EVERY_WORD else next(by_shapes) for s in self.shares])
+            tagged = [part.rows.withColumn("kind", F.lit(kind)) for kind, part in parts]
+            by_text = reduce(DataFrame.union, tagged).groupBy("key")
+            merged = by_text.agg(F.first("tokens").alias("tokens"), sums.alias("sums"))
+            likelihoods = materialize(merged, "text-scores").rows
+        for _, part in parts:
+            part.discard()
+        return likelihoods
+
+    def _by_shapes(self, texts: WordBlocks) -> Materialized:
+        readers, table = self._shape_models(texts)
+
+        def read_all(row: dict) -> tuple[np.ndarray, np.ndarray, list[Features]]:
+            block = Block(row)
+            choices, groups = zip(*[read(block) for read in readers])
+            features = [
                 Features([keys ^ number for keys in group.keys], group.kinds, group.bounds)
-                for number, read in enumerate(readers)
-                for group in read(texts)
+                for number, group in enumerate(groups)
             ]
+            return block.text_keys, np.hstack(choices), features
 
-        return table.add_up(docs, features, into, also)
+        return table.add_up_blocks(texts.scored(), read_all)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starledger.llm.arrays import bounds_of, mix, owners, ranges, reduce_segments
+from starledger.llm.arrays import bounds_of, combine, mix, owners, ranges, reduce_segments
 
 
 def byte_classes(*patterns: bytes) -> bytes:
@@ -46,6 +46,11 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return mix(reduce_segments(np.add, mix(places << 8 | data), bounds)).view(np.int64)
 
 
+def _strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(sizes), buffers)
+
+
 class Words:
     """The words of a batch of texts, in order.
 
@@ -62,13 +67,48 @@ class Words:
         self._starts = np.flatnonzero(border & inside[1:])
         self._ends = np.flatnonzero(border & inside[:-1])
         self.bounds = np.searchsorted(self._starts, self._offsets)
+        self._inside = inside[1:-1]
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return _strings(self._data[self._inside], self.sizes).dictionary_encode()
 
-        buffers = [bounds_of(self._ends - self._starts), self._data[inside[1:-1]]]
-        encoded = pa.Array.from_buffers(
-            pa.large_string(), len(self._starts), [None, *map(pa.py_buffer, buffers)]
-        ).dictionary_encode()
-        self.terms: pa.Array = encoded.dictionary
-        self.ids: np.ndarray = encoded.indices.to_numpy().astype(np.int64)
+    @cached_property
+    def terms(self) -> pa.Array:
+        """The distinct words."""
+        return self._encoded.dictionary
+
+    @cached_property
+    def ids(self) -> np.ndarray:
+        """For each word, its place among the terms."""
+        return self._encoded.indices.to_numpy().astype(np.int64)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of bytes of each word."""
+        return self._ends - self._starts
+
+    def fingerprints(self) -> np.ndarray:
+        """For each word, an unsigned 64-bit hash of all its bytes; cheaper than finding terms."""
+        eights = np.ndarray(len(self._data), "<u8", np.pad(self._data, (0, 8)), strides=(1,))
+
+        def piece(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            beyond = np.maximum(64 - 8 * left, 0).view(np.uint64)
+            return mix(combine([left, eights[starts] << beyond]))
+
+        sizes = self.sizes
+        hashes, long = piece(self._starts, sizes), np.flatnonzero(sizes > 8)
+        pieces = (sizes.take(long) - 1) >> 3
+        words, steps = np.repeat(long, pieces), 8 * ranges(np.ones_like(long), pieces)
+        rest = piece(self._starts.take(words) + steps, sizes.take(words) - steps)
+        np.add.at(hashes, words, rest)
+        return hashes
+
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        """The words with these numbers."""
+        starts = self._starts.take(chosen)
+        sizes = self._ends.take(chosen) - starts
+        return _strings(self._data.take(ranges(starts, sizes)), sizes)
 
     @cached_property
     def counts(self) -> np.ndarray:

@@ -86,6 +86,7 @@ class Lots:
     """A table that is stored by its column ``lot``, below ``count``, and freed lot by lot.
 
     A step that reads some lots, writes their outcome and discards them never holds two full copies.
+    The files are not compressed, for the rows are expected to hold packed bytes.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, schema: StructType, count: int):
@@ -102,7 +103,7 @@ class Lots:
         folder = F.lit([lot.name.removeprefix("folder=") for lot in self._lots])[F.col("lot")]
         placed = observed.select(*self._schema.names, folder.alias("folder"))
         writer = placed.write.mode("append").option("parquet.enable.dictionary", False)
-        writer.partitionBy("folder").parquet(self._folder.path)
+        writer.partitionBy("folder").parquet(self._folder.path, compression="uncompressed")
         return observation.get
 
     def read(self, lots: Iterable[int] | None = None) -> DataFrame:

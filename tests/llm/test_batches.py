@@ -41,6 +41,16 @@ def test_string_hashes_depend_on_the_string_alone():
     assert len(set(together)) == len(strings)
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from(["a" * 8, "b" * 8, "a", "\x00", "é", " ", " "]))))
+def test_words_have_equal_fingerprints_only_if_they_are_equal(pieces):
+    texts = ["".join(text) for text in pieces]
+    found = words.Words(pa.array(["cut off", *texts], pa.string())[1:], words.NON_SPACE)
+    expected, hashes = " ".join(texts).split(), found.fingerprints().tolist()
+    assert found.spelled(np.arange(len(hashes))).to_pylist() == expected
+    assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
+
+
 def test_numpy_hashes_equal_those_of_spark(spark):
     rows = [(0, 0, 0), (1, 2, 3), (2**31 - 1, 0x10FFFF, 7)]
     hashed = frame(spark, "a int, b int, c int", rows).select(F.xxhash64("a", F.array("b", "c")))

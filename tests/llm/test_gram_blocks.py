@@ -6,15 +6,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starledger.folders import OwnFolder
 from starledger.llm import gram_blocks
 from starledger.llm.arrays import mix, pack, pack_columns, sorted_kinds, unpack, unpack_columns
 from starledger.llm.gram_blocks import BLOCK_TOKENS_SETTING
-from starledger.llm.word_models import WordModels
+from starledger.llm.word_models import EVERY_WORD, WordModels, _shapes
 from starledger.session import default_settings
-from tests.llm.corpora import SOUTHERN, column, documents, prose
-from tests.llm.test_language_models import every_word_scores, tokens
+from tests.llm.corpora import SOUTHERN, column, documents, numbered, prose
+from tests.llm.test_language_models import every_word_scores, textbook_scores, tokens
 
 
 @pytest.mark.parametrize("top", [1, 255, 256, 70_000, 2**62])
@@ -44,6 +45,39 @@ def test_many_blocks_and_passes_equal_the_textbook(spark, order):
     np.testing.assert_allclose([fit["sums"] for fit in found], expected, rtol=1e-5)
 
 
+def test_word_and_shape_models_of_many_blocks_read_their_corpus_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    draw = random.Random(7)
+    corpus = [prose(draw, 60) + ". Kato 42!?" for _ in range(30)] + ["", None]
+    texts = [*corpus[-6:], prose(draw, 60, SOUTHERN)]
+    watched = F.udf(counted, "string").asNondeterministic()("text")
+    with default_settings(spark, {BLOCK_TOKENS_SETTING: "150"}):
+        corpora = [documents(spark, corpus).withColumn("text", watched)]
+        models = WordModels.fit(corpora, 3, EVERY_WORD, 0.004)
+        found = column(models.log_probabilities(documents(spark, texts), "fit"), "fit")
+    assert reads.value == len(corpus)
+    by_shapes = np.array(list(textbook_scores([corpus], texts, 3, 0.004))).T
+    expected = np.hstack([every_word_scores([corpus], texts, 3), by_shapes])
+    np.testing.assert_allclose([fit["sums"] for fit in found], expected, rtol=1e-5)
+
+
+def test_numbered_words_are_stored_in_a_byte_each(spark):
+    docs = documents(spark, [" ".join(numbered(stem, 5000)) for stem in ("ka", "to", "ka")])
+    with default_settings(spark, {BLOCK_TOKENS_SETTING: "4000"}):
+        with gram_blocks.word_blocks(docs, [docs], _shapes) as texts:
+            rows = [row.asDict() for row in texts.scored().collect()]
+    assert all(row["terms"] is None and len(row["numbers"]) < 5000 for row in rows)
+    blocks = [gram_blocks.Block(row) for row in rows]
+    assert len({key for block in blocks for key in block.word_hashes}) == 10_000
+    assert sum(block.owned.sum() for block in blocks) == 10_000
+    assert sorted(block.word_counts.sum() for block in blocks) == [5000, 10_000, 10_000]
+
+
 def test_trigrams_of_all_words_are_stored_in_less_than_the_text(spark, tmp_path, monkeypatch):
     sizes, remove = [], OwnFolder.remove
 
