@@ -453,6 +453,8 @@ def _numbered(blocks: DataFrame, answers: DataFrame) -> DataFrame:
         numbers = [(row["bucket"] << 32) + np.cumsum(unpack(row["ranks"])) for row in rows]
         kinds = sorted_kinds(Block(block).terms)[1]
         steps = np.diff(np.concatenate(numbers).take(kinds), prepend=0)
+        # Every corpus names an owner. That of the first corpus with the word speaks for all.
+        owned &= ((table > 0).argmax(axis=0) == block["model"]).take(codes)
         block |= {
             "terms": None,
             "numbers": pack(steps.view(np.uint64)),
