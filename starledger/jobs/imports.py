index_all_metadata_fields: parse messages and product files once

Symptom: On several executors, rating batches and product JSON files were read and parsed up to twice.
Evidence: Two concurrent actions started on the same empty cache and each filled it; in two runs, 1,000,000 messages cost 1,624,997 and 2,000,000 scanned rows.
Fix: One action fills the cache first (the offset ranges of a batch, a count of the JSON pieces), and only then do the writes run side by side.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1424 -> 1310 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 11.63 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 4554 -> 3034 s, shuffle 17.76 -> 17.76 GB, spill 0.00 -> 0.00 GB, read 68.95 -> 65.30 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1580 -> 1198 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 11.70 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -74,6 +74,8 @@ def _load_pieces(
 ) -> LakeTable:
     unreadable_text = F.when(F.isnull("products"), F.col("text"))
     with cached(parsed.withColumn("text", unreadable_text)) as pieces:
+        # This fills the cache. Actions that start side by side would each parse the files.
+        log.info("parsed %d files and lines for %s", pieces.count(), output)
         products = records(pieces)
         table = LakeTable(parsed.sparkSession, output, products.schema)
         side_by_side(

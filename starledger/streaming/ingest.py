@@ -160,9 +160,11 @@ class _BatchLoader:
     def load(self, messages: DataFrame, batch: str) -> None:
         """Set aside the messages with a ``reason``, upsert the others, then commit the offsets."""
         with cached(self._judge(messages)) as judged:
-            ranges, _ = side_by_side(
+            # This fills the cache. Actions that start side by side would each parse the batch.
+            ranges = self._account_for(judged, batch)
+            side_by_side(
                 messages.sparkSession,
-                lambda: self._account_for(judged, batch),
+                lambda: self._set_aside(judged, ranges, batch),
                 lambda: self._apply(judged.where(F.isnull("reason")), batch),
             )
         if self.settings.group:
@@ -180,7 +182,7 @@ class _BatchLoader:
         return judged.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
 
     def _account_for(self, messages: DataFrame, batch: str) -> list[Row]:
-        """Log and return what the batch took from each partition, and quarantine the rejects."""
+        """Log and return what the batch took from each partition."""
         per_partition = messages.groupBy(*PARTITION).agg(
             *offset_range_columns(),
             F.count_if("malformed").alias("malformed"),
@@ -189,9 +191,12 @@ class _BatchLoader:
         ranges = sorted(per_partition.collect())
         for taken in ranges:
             log.info("batch %s: %s", batch, taken.asDict())
+        return ranges
+
+    def _set_aside(self, messages: DataFrame, ranges: list[Row], batch: str) -> None:
+        """Quarantine the rejects, if the batch's ``ranges`` count any."""
         if any(taken.set_aside for taken in ranges):
             self.quarantine.append(messages.where(F.isnotnull("reason")), batch)
-        return ranges
 
     def _apply(self, ratings: DataFrame, batch: str) -> None:
         """Send the sink what now stands for each id of the batch, and update the ledger."""
