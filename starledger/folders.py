@@ -7,6 +7,7 @@ from contextlib import closing
 from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -91,6 +92,21 @@ class OwnFolder(Location):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    def try_move_to(self, destination: OwnFolder) -> bool:
+        """Rename this folder to one that is not there yet; false if it has to stay where it is."""
+        if not self._system.getUri().equals(destination._system.getUri()):
+            return False
+        self._system.mkdirs(destination._hadoop_path.getParent())
+        names = self.names()
+        try:
+            self.move_to(destination)
+        except (OSError, Py4JJavaError):
+            # Mount points and encryption zones refuse a move; an object store may stop halfway.
+            if self.names() != names:
+                raise
+            return False
+        return True
+
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""
         self._system.cancelDeleteOnExit(self._hadoop_path)

@@ -202,8 +202,8 @@ class _BatchLoader:
         """Send the sink what now stands for each id of the batch, and update the ledger."""
         new = materialize(pair_histories(ratings), "pair-histories")
         if new.row_count:
-            writes = [partial(write, new.rows, batch) for write in (self._send, self.ledger.upsert)]
-            side_by_side(ratings.sparkSession, *writes)
+            self._send(new.rows, batch)
+            self.ledger.upsert(new, batch)
         new.discard()
 
     def _send(self, new: DataFrame, batch: str) -> None:

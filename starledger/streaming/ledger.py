@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.folders import OwnFolder
 from starledger.operators.merge import MergeRule
 from starledger.schemas import ARRIVAL, DOUBLE, INSTANT, TEXT, conform, record
+from starledger.scratch import Materialized
 from starledger.sinks.lake import KeyedTable
 
 PAIR_HISTORY = record(
@@ -35,6 +37,9 @@ class Ledger(KeyedTable):
     Partitions advance at their own pace, so a batch may hold messages that are older than some
     which were applied before. The ledger settles what then stands. It has no product text, and the
     review store needs no column for it.
+
+    ``upsert`` also takes :class:`Materialized` histories, which the caller must not read again.
+    Their files are moved into the ledger, or written anew where the file system cannot move them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,3 +57,11 @@ class Ledger(KeyedTable):
         stored, pending = self.versions_of(histories.select("id"))
         earlier = conform(stored, PAIR_HISTORY).union(conform(pending, PAIR_HISTORY))
         return histories.unionByName(earlier, allowMissingColumns=True)
+
+    def _fill(self, rows: DataFrame | Materialized, number: int, by_month: bool) -> OwnFolder:
+        if isinstance(rows, Materialized):
+            folder = OwnFolder(self.spark, self._data, f"commit={number}")
+            if rows.folder.try_move_to(folder):
+                return folder
+            rows = rows.rows
+        return super()._fill(rows, number, by_month)

@@ -3,14 +3,17 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starledger.folders import Location, OwnFolder
 from starledger.jobs import imports
 from starledger.session import side_by_side
 from starledger.sinks.lake import open_table
 from starledger.sinks.reviews import ReviewIndex
 from starledger.streaming import ingest
 from starledger.streaming.ingest import IngestSettings, ingest_ratings
+from starledger.streaming.ledger import PAIR_HISTORY, Ledger
 from tests.builders import catalog, delivered_as, frame, messages
 from tests.compare import assert_rows
 
@@ -73,3 +76,45 @@ def test_product_files_are_parsed_once_before_actions_share_them(spark, tmp_path
     assert at_forks[0] == parsed.value == len(bodies)
     assert_rows(records.read().select("asin"), [("P",), ("P",)])
     assert_rows(open_table(spark, f"{tmp_path}/unreadable").read().select("text"), [("{broken",)])
+
+
+@pytest.mark.parametrize("can_move", [True, False])
+def test_histories_are_written_once_if_they_can_be_moved(spark, tmp_path, monkeypatch, can_move):
+    lines = ["a,P,1,1", "a,P,1,1", None, "a,P,5,2", "b,P,1,soon"]
+    settings = to_index(spark, settings_for(spark, tmp_path, lines, [2, 3], [4], [0, 1]))
+    written, write = [], DataFrameWriter.parquet
+
+    def note(writer, path):
+        written.append(path)
+        write(writer, path)
+
+    def refuse(source, destination):
+        raise OSError("simulated mount point")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    if not can_move:
+        monkeypatch.setattr(Location, "move_to", refuse)
+    reviews = ingest_ratings(catalog(spark), settings).read()
+    assert_rows(reviews.select("id", "overall", "request_count"), [("aP", 5, 3), ("NANA", 0, 1)])
+
+    ledger = Ledger(spark, f"{settings.checkpoint}/ledger")
+    assert len(ledger.folders()) == 2
+    assert sum(folder in written for folder in ledger.folders()) == (0 if can_move else 2)
+    ledger.compact()
+    assert ledger.read().schema == PAIR_HISTORY
+    entries = ledger.read().selectExpr("id", "first_arrival.msg_id first", "last_arrival.msg_id")
+    assert_rows(entries, [("aP", 0, 3), ("NANA", 2, 2)])
+
+
+def test_a_move_that_stops_halfway_is_an_error(spark, tmp_path, monkeypatch):
+    source, destination = (OwnFolder(spark, str(tmp_path), name) for name in ("from", "to"))
+    for name in ("one", "two"):
+        (source / name).make_empty_file()
+
+    def move_one(source, destination):
+        (source / "one").move_to(destination / "one")
+        raise OSError("simulated outage")
+
+    monkeypatch.setattr(OwnFolder, "move_to", move_one)
+    with pytest.raises(OSError, match="simulated outage"):
+        source.try_move_to(destination)
