@@ -200,14 +200,17 @@ class _BatchLoader:
 
     def _apply(self, ratings: DataFrame, batch: str) -> None:
         """Send the sink what now stands for each id of the batch, and update the ledger."""
-        new = materialize(pair_histories(ratings), "pair-histories")
+        new = materialize(pair_histories(ratings), "pair-histories", oldest=F.min("first_arrival"))
         if new.row_count:
-            self._send(new.rows, batch)
+            self._send(new.rows, new.measures["oldest"].msg_id, batch)
             self.ledger.upsert(new, batch)
         new.discard()
 
-    def _send(self, new: DataFrame, batch: str) -> None:
-        histories = self.ledger.with_earlier(new)
+    def _send(self, new: DataFrame, oldest_msg_id: int | None, batch: str) -> None:
+        # An index holds what older messages said already, and they cannot outrank the batch.
+        # A table needs them too, because the first pair of an id stays.
+        since = oldest_msg_id if self.settings.to_index else None
+        histories = self.ledger.with_earlier(new, since)
         if isinstance(self.sink, ReviewTable):
             # The table's own rows join the same shuffle, before there is any product text.
             stored = self.sink.stored_pairs(new.select("id"))

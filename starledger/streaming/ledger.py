@@ -52,10 +52,16 @@ class Ledger(KeyedTable):
             earliest = F.struct(*[F.lit(None) for _ in ARRIVAL])
             self.replace(stored().withColumns({**unknown, "first_arrival": earliest}))
 
-    def with_earlier(self, histories: DataFrame) -> DataFrame:
-        """New pair ``histories`` together with all entries of their ids; overlap does no harm."""
+    def with_earlier(self, histories: DataFrame, since: int | None = None) -> DataFrame:
+        """New pair ``histories`` together with the entries of their ids; overlap does no harm.
+
+        Entries that end before the ``msg_id`` ``since`` are left out, and Parquet skips the files
+        that have no others.
+        """
         stored, pending = self.versions_of(histories.select("id"))
         earlier = conform(stored, PAIR_HISTORY).union(conform(pending, PAIR_HISTORY))
+        if since is not None:
+            earlier = earlier.where(F.col("last_arrival.msg_id") >= since)
         return histories.unionByName(earlier, allowMissingColumns=True)
 
     def _fill(self, rows: DataFrame | Materialized, number: int, by_month: bool) -> OwnFolder:

@@ -1,5 +1,6 @@
 """How often the ingestion reads and writes its rows, and that sparing a pass changes no result."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from starledger.folders import Location, OwnFolder
 from starledger.jobs import imports
-from starledger.session import side_by_side
+from starledger.schemas import MESSAGE
+from starledger.session import default_settings, side_by_side
 from starledger.sinks.lake import open_table
 from starledger.sinks.reviews import ReviewIndex
+from starledger.sources.topics import replay
 from starledger.streaming import ingest
 from starledger.streaming.ingest import IngestSettings, ingest_ratings
 from starledger.streaming.ledger import PAIR_HISTORY, Ledger
@@ -57,6 +60,29 @@ def watch_parser(spark, monkeypatch):
     return watch
 
 
+@pytest.fixture
+def scanned_rows(monkeypatch):
+    """For each batch, how many rows its lookup of known ids takes from the files of a table."""
+    batches, standing_ratings = [], ingest.standing_ratings
+
+    def measured(histories):
+        session = histories.sparkSession
+        with default_settings(session, {"spark.sql.adaptive.enabled": "false"}):
+            lookup = histories.select("*")
+            lookup.collect()
+        leaves = lookup._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaves.apply(number) for number in range(leaves.size())]
+        rows = Counter()
+        for scan in (scan for scan in scans if scan.nodeName().startswith("Scan parquet")):
+            table = scan.relation().location().rootPaths().head().getParent().getParent()
+            rows[table.getName()] += scan.metrics().apply("numOutputRows").value()
+        batches.append(rows)
+        return standing_ratings(histories)
+
+    monkeypatch.setattr(ingest, "standing_ratings", measured)
+    return lambda table: [rows[table] for rows in batches]
+
+
 def test_messages_are_parsed_once_before_actions_share_them(spark, tmp_path, watch_parser):
     lines = ["a,P,5,1", "a,P,5,1", None, "", "b,P,1,soon"]
     settings = to_index(spark, settings_for(spark, tmp_path, lines, range(len(lines))))
@@ -118,3 +144,25 @@ def test_a_move_that_stops_halfway_is_an_error(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(OwnFolder, "move_to", move_one)
     with pytest.raises(OSError, match="simulated outage"):
         source.try_move_to(destination)
+
+
+def test_the_index_reads_only_ledger_batches_that_can_outrank_a_batch(
+    spark, tmp_path, scanned_rows
+):
+    # Two pairs share the id "abc", and only the first of their products has a title.
+    lines = ["ab,c,1,1", "a,bc,2,1", "r,P,3,1", "ab,c,3,1", "r,P,4,1", "a,bc,5,1"]
+    settings = to_index(spark, settings_for(spark, tmp_path, lines, [0], [1], [4, 5], [2, 3]))
+    reviews = ingest_ratings(catalog(spark, ("c", "Title")), settings).read()
+    documents = reviews.select("id", "asin", "overall", "title", "request_count")
+    assert_rows(documents, [("abc", "bc", 5, "Title", 4), ("rP", "P", 4, None, 2)])
+    assert scanned_rows("ledger") == [0, 0, 0, 2]
+
+
+@pytest.mark.parametrize("msg_id", [7, None])
+def test_offsets_order_messages_with_the_same_or_no_number(spark, tmp_path, msg_id):
+    late = [(msg_id, "ratings", 0, 0, None, "a,P,1,1"), (8, "ratings", 0, 2, None, "b,P,2,1")]
+    for batch in ([(msg_id, "ratings", 0, 1, None, "a,P,5,1")], late):
+        replay(frame(spark, MESSAGE, batch).coalesce(1), f"{tmp_path}/topic", len(batch))
+    settings = to_index(spark, settings_for(spark, tmp_path, []))
+    reviews = ingest_ratings(catalog(spark), settings).read()
+    assert_rows(reviews.select("id", "overall"), [("aP", 5.0), ("bP", 2.0)])
