@@ -85,6 +85,10 @@ class LakeTable:
         """The names under which writes have been published, oldest first."""
         return [commit.label for commit in self._log().newest_first() if commit.label][::-1]
 
+    def pending_batches(self) -> dict[str, int]:
+        """The names of the batches after the latest snapshot, each with its ``commit`` number."""
+        return {commit.label: commit.number for commit in self._log().current().batches}
+
     def has_batch(self, batch: str) -> bool:
         """Whether a write under the name ``batch`` has been published."""
         return self._log().has_batch(batch)

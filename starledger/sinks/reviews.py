@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,11 +57,18 @@ class ReviewTable(KeyedTable):
         super().ensure(create)
         self.stage.ensure(create)
 
-    def stored_pairs(self, ids: DataFrame) -> DataFrame:
-        """``id`` and ``stored`` reviewer and product of the known ``ids``; the highest holds."""
+    def stored_pairs(self, ids: DataFrame, skipped: Collection[str] = ()) -> DataFrame:
+        """``id`` and ``stored`` reviewer and product of the known ``ids``; the highest holds.
+
+        The snapshot counts as commit 0. Pending batches that are named in ``skipped`` are not read.
+        """
         snapshot, pending = self.versions_of(self.names.to_store(ids))
-        versions = self.names.from_store(snapshot.unionByName(pending, allowMissingColumns=True))
-        return versions.select("id", F.struct("commit", *IDENTITY_FIELDS).alias("stored"))
+        if skipped:
+            numbers = [number for name, number in self.pending_batches().items() if name in skipped]
+            pending = pending.where(~F.col("commit").isin(numbers))
+        versions = snapshot.withColumn("commit", F.lit(0)).unionByName(pending)
+        stored = F.struct("commit", *IDENTITY_FIELDS).alias("stored")
+        return self.names.from_store(versions).select("id", stored)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Empty and fill the stage, then update the known ids and insert the new ones.

@@ -17,6 +17,7 @@ from starledger.operators.dimension import Dimension, Reload, current_dimension
 from starledger.operators.parsing import parse_lines
 from starledger.operators.products import latest_records
 from starledger.operators.reviews import (
+    IDENTITY_FIELDS,
     index_documents,
     pair_histories,
     standing_ratings,
@@ -213,8 +214,7 @@ class _BatchLoader:
         histories = self.ledger.with_earlier(new, since)
         if isinstance(self.sink, ReviewTable):
             # The table's own rows join the same shuffle, before there is any product text.
-            stored = self.sink.stored_pairs(new.select("id"))
-            standing = standing_ratings(histories.unionByName(stored, allowMissingColumns=True))
+            standing = standing_ratings(self._with_stored_pairs(histories, new.select("id")))
             self.sink.upsert(table_rows(standing, self.products, new), batch)
             return
         with cached(standing_ratings(histories)) as standing:
@@ -222,3 +222,16 @@ class _BatchLoader:
                 self.sink.upsert(index_documents(standing, self.products), batch)
             else:
                 self.sink.upsert(table_rows(standing, self.products, new), batch)
+
+    def _with_stored_pairs(self, histories: DataFrame, ids: DataFrame) -> DataFrame:
+        """``histories`` together with the ``stored`` pairs that the table has for ``ids``.
+
+        If the ledger's pending batches are pending in the table too, their entries stand in for
+        its rows. They rank below all other rows, because those batches kept the pair they found.
+        """
+        entered, skipped = self.ledger.pending_batches().keys(), ()
+        if entered <= self.sink.pending_batches().keys():
+            own_pair = F.struct(F.lit(-1).cast("long").alias("commit"), *IDENTITY_FIELDS)
+            histories = histories.withColumn("stored", F.when(F.col("pending"), own_pair))
+            skipped = entered
+        return histories.unionByName(self.sink.stored_pairs(ids, skipped), allowMissingColumns=True)

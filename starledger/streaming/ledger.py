@@ -56,10 +56,11 @@ class Ledger(KeyedTable):
         """New pair ``histories`` together with the entries of their ids; overlap does no harm.
 
         Entries that end before the ``msg_id`` ``since`` are left out, and Parquet skips the files
-        that have no others.
+        that have no others. Those of batches after the snapshot are marked as ``pending``.
         """
         stored, pending = self.versions_of(histories.select("id"))
-        earlier = conform(stored, PAIR_HISTORY).union(conform(pending, PAIR_HISTORY))
+        marked = conform(pending, PAIR_HISTORY).withColumn("pending", F.lit(True))
+        earlier = conform(stored, PAIR_HISTORY).unionByName(marked, allowMissingColumns=True)
         if since is not None:
             earlier = earlier.where(F.col("last_arrival.msg_id") >= since)
         return histories.unionByName(earlier, allowMissingColumns=True)

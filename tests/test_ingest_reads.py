@@ -1,5 +1,6 @@
 """How often the ingestion reads and writes its rows, and that sparing a pass changes no result."""
 
+import logging
 from collections import Counter
 from dataclasses import replace
 
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from starledger.folders import Location, OwnFolder
 from starledger.jobs import imports
-from starledger.schemas import MESSAGE
+from starledger.schemas import MESSAGE, REVIEW
 from starledger.session import default_settings, side_by_side
 from starledger.sinks.lake import open_table
-from starledger.sinks.reviews import ReviewIndex
+from starledger.sinks.reviews import ReviewIndex, ReviewTable
 from starledger.sources.topics import replay
 from starledger.streaming import ingest
 from starledger.streaming.ingest import IngestSettings, ingest_ratings
@@ -166,3 +167,39 @@ def test_offsets_order_messages_with_the_same_or_no_number(spark, tmp_path, msg_
     settings = to_index(spark, settings_for(spark, tmp_path, []))
     reviews = ingest_ratings(catalog(spark), settings).read()
     assert_rows(reviews.select("id", "overall"), [("aP", 5.0), ("bP", 2.0)])
+
+
+def test_the_table_does_not_read_back_its_own_batches(spark, tmp_path, scanned_rows, caplog):
+    caplog.set_level(logging.INFO, "starledger")
+    lines = ["ab,c,1,1", "a,bc,2,1", "n,P,1,1", "s,P,1,1", "n,P,2,1", "s,P,2,1", None, ""]
+    settings = settings_for(spark, tmp_path, lines, [1, 2, 3, 6], [0, 4, 5, 7])
+    untouched = [(None, "P", "x", None, 3.0), *[("uP", "P", "u", None, 3.0)] * 2]
+    stored = frame(spark, REVIEW, [*untouched, ("sP", None, "s"), ("sP", None, "s")])
+    ReviewTable(spark, settings.target).replace(stored)
+    reviews = ingest_ratings(catalog(spark), settings).read()
+    written = [("abc", "c", "ab", 2.0), ("nP", "P", "n", 2.0), ("sP", None, "s", 2.0)]
+    expected = [*written, ("NANA", "NA", "NA", 0.0), *[(*row[:3], 3.0) for row in untouched]]
+    assert_rows(reviews.select("id", "asin", "reviewer_id", "overall"), expected)
+    assert "1 updated and 3 inserted" in caplog.text and "4 updated and 0 inserted" in caplog.text
+    of_the_snapshot, with_a_batch_pending = scanned_rows("reviews")
+    assert with_a_batch_pending == of_the_snapshot > 0
+
+
+def test_rows_of_another_writer_keep_their_pair(spark, tmp_path):
+    lines = ["a,P,1,1", "ab,c,2,1", "ab,c,3,1"]
+    table = ingest_ratings(catalog(spark), settings_for(spark, tmp_path, lines, [0]))
+    table.upsert(frame(spark, REVIEW, [("abc", "bc", "a")]), "recovered")
+    ingest_ratings(catalog(spark), settings_for(spark, tmp_path, lines, [1], [2]))
+    pairs = table.read().select("asin", "reviewer_id", "overall")
+    assert_rows(pairs, [("P", "a", 1.0), ("bc", "a", 3.0)])
+
+
+def test_an_id_that_only_the_ledger_knows_counts_as_inserted(spark, tmp_path, caplog):
+    lines = ["a,P,1,1", "a,P,2,1"]
+    table = ingest_ratings(catalog(spark), settings_for(spark, tmp_path, lines, [0]))
+    table.replace(frame(spark, REVIEW, []))
+    caplog.set_level(logging.INFO, "starledger")
+    caplog.clear()
+    ingest_ratings(catalog(spark), settings_for(spark, tmp_path, lines, [1]))
+    assert "0 updated and 1 inserted" in caplog.text
+    assert_rows(table.read().select("id", "overall"), [("aP", 2.0)])
